@@ -1,0 +1,121 @@
+"""A Parquet table that takes upserts and deletes without rewriting what it already holds."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from larder.functions.numeric import decimal_sum
+from larder.sources.workspace import glob_paths
+
+_CHANGES, _SNAPSHOT = "changes", "snapshot"
+
+
+class _Commit(NamedTuple):
+    version: int
+    kind: str
+    path: str
+
+
+class KeyedTable:
+    """A snapshot of rows followed by numbered sets of changes, each an ordinary Parquet folder.
+
+    A folder counts only once Spark has marked it ``_SUCCESS``. So a write is all or nothing, a stopped
+    job leaves the table as it was, and a frame from ``read`` keeps showing the version it was read at.
+    A key may have several rows, which are replaced together; it must not be null. There is one writer
+    at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 32):
+        self.spark = spark
+        self.path = path
+        self.key = list(key)
+        self.compact_after = compact_after
+        self._schemas: dict[str, StructType] = {}
+
+    def version(self) -> int:
+        """The number of the last finished write, or -1 if there is none."""
+        return max((commit.version for commit in self._commits()), default=-1)
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return self.version() >= 0
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        live = self._live_commits()
+        if not live:
+            raise FileNotFoundError(f"Nothing is stored at {self.path} yet")
+        rows = self._load(live[:1])
+        if len(live) == 1:
+            return rows
+        changes = self._load(live[1:])
+        newest_first = Window.partitionBy(self.key).orderBy(F.desc("_version"), "_deleted")
+        current = changes.withColumn("_age", F.rank().over(newest_first)).filter("_age = 1 AND NOT _deleted")
+        return rows.join(changes, self.key, "left_anti").select(rows.columns).union(current.select(rows.columns))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(rows, self.version() + 1, _SNAPSHOT)
+
+    def merge(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
+        """Replace the stored rows of each key in ``rows``, and delete those of other keys in ``clear``."""
+        self._merge(rows, clear, self.version() + 1)
+
+    def add(self, amounts: DataFrame, version: int) -> None:
+        """Add ``amounts`` to the stored numbers of their keys, unless ``version`` is already stored.
+
+        Adding is not repeatable the way an upsert is, so the caller numbers each addition.
+        """
+        stored_version = self.version()
+        if version <= stored_version:
+            return
+        if stored_version >= 0:
+            amounts = amounts.unionByName(self.read().join(amounts, self.key, "left_semi"))
+        sums = [decimal_sum(name).alias(name) for name in amounts.columns if name not in self.key]
+        self._merge(amounts.groupBy(self.key).agg(*sums), None, version)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that new reads no longer use. The table never deletes; a retention job may."""
+        live = self._live_commits()
+        return [commit.path for commit in self._commits() if commit < live[0]]
+
+    def _merge(self, rows: DataFrame, clear: DataFrame | None, version: int) -> None:
+        live = self._live_commits()
+        if not live:
+            self._write(rows, version, _SNAPSHOT)
+            return
+        changes = rows.withColumn("_deleted", F.lit(False))
+        if clear is not None:
+            deletions = clear.select(*self.key, F.lit(True).alias("_deleted"))
+            changes = changes.unionByName(deletions, allowMissingColumns=True)
+        self._write(changes.withColumn("_version", F.lit(version).cast("bigint")), version, _CHANGES)
+        if len(live) >= self.compact_after:
+            self._write(self.read(), version, _SNAPSHOT)
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{version:08d}-{kind}", mode="overwrite")
+        self._schemas[kind] = rows.schema
+
+    def _load(self, commits: Sequence[_Commit]) -> DataFrame:
+        schema = self._schemas.get(commits[0].kind)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*(commit.path for commit in commits))
+
+    def _commits(self) -> list[_Commit]:
+        commits = []
+        for marker in glob_paths(self.spark, f"{self.path}/*-{{{_CHANGES},{_SNAPSHOT}}}/_SUCCESS"):
+            folder = marker.removesuffix("/_SUCCESS")
+            version, kind = folder.rpartition("/")[2].split("-")
+            commits.append(_Commit(int(version), kind, folder))
+        return sorted(commits)
+
+    def _live_commits(self) -> list[_Commit]:
+        commits = self._commits()
+        snapshots = [position for position, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
+        return commits[snapshots[-1] :] if snapshots else []
