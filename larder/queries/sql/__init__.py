@@ -1,15 +1,14 @@
 """What the queries return, stated plainly in DuckDB SQL over the same tables.
 
-Each file is named for what it computes, and the tests compare the query of that name with it. A file may
-start with ``-- uses: a, b`` to read the results of other files under their names.
+Each file is named for what it computes, and the tests compare the query of that name with it. Inside a
+file, ``$name`` stands for the result of another file.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
-_USES = "-- uses:"
-
 
 def names() -> set[str]:
     """The results that have a statement."""
@@ -19,14 +18,5 @@ def names() -> set[str]:
 
 def statement(name: str) -> str:
     """A self-contained statement for the named result."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in _steps(name).items())
-    return f"WITH RECURSIVE {steps}\nSELECT * FROM {name}"
-
-
-def _steps(name: str) -> dict[str, str]:
     text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    steps: dict[str, str] = {}
-    if text.startswith(_USES):
-        for used in text.splitlines()[0].removeprefix(_USES).split(","):
-            steps.update(_steps(used.strip()))
-    return {**steps, name: text}
+    return re.sub(r"\$([a-z_]+)", lambda used: f"(\n{statement(used[1])})", text)
