@@ -2,49 +2,58 @@
 
 Spark's own casts accept too much (``2024-06`` as a date, ``1d`` and ``NaN`` as numbers), so each reader
 checks the written form first. An unreadable cell becomes null and never raises, also in ANSI mode.
+
+The patterns define what is readable. Matching them would be half the cost of scanning the sales, so cells
+of the usual shape, which the cast alone judges rightly, are recognised by a few bytes and skip them.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from larder.settings import FIRST_DAY, LAST_DAY
+from larder.functions.text import byte_between
 
+# The years 1678 to 2261; any other is a typing error.
+_YEAR = r"(?:167[89]|16[89]\d|1[789]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _TIME = rf"\A{_CLOCK}\z"
-_YEAR_FIRST_DATE = rf"\A\s*+\d{{4}}-\d\d-\d\d(?: {_CLOCK})?\s*+\z"
-_MONTH_FIRST_DATE = r"\A\s*+(\d\d?)/(\d\d?)/(\d{4})\s*+\z"
+_YEAR_FIRST_DATE = rf"\A\s*+{_YEAR}-\d\d-\d\d(?: {_CLOCK})?\s*+\z"
+_MONTH_FIRST_DATE = rf"\A\s*+(\d\d?)/(\d\d?)/({_YEAR})\s*+\z"
 _NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
 
-def read_date(cell: Column) -> Column:
+def read_date(cell: str) -> Column:
     """A real day written as ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` or ``M/d/yyyy``, perhaps padded."""
-    reordered = F.regexp_replace(cell, _MONTH_FIRST_DATE, "$3-$1-$2")
-    return F.when(cell.rlike(_YEAR_FIRST_DATE), _plausible_day(cell)).when(
-        cell.rlike(_MONTH_FIRST_DATE), _plausible_day(reordered)
-    )
-
-
-def _plausible_day(text: Column) -> Column:
-    day = text.try_cast("date")
-    return F.when(day.between(FIRST_DAY, LAST_DAY), day)
-
-
-def read_number(cell: Column) -> Column:
+    is_usual = f"""
+        octet_length({cell}) = 10 AND startswith({cell}, '20') AND {byte_between(cell, 10, "0", "9")}
+        AND {byte_between(cell, 5, "-", "-")} AND {byte_between(cell, 8, "-", "-")}"""
+    return F.expr(f"""
+        try_cast(CASE
+            WHEN {is_usual} OR {cell} RLIKE r'{_YEAR_FIRST_DATE}' THEN {cell}
+            WHEN {cell} RLIKE r'{_MONTH_FIRST_DATE}'
+                THEN regexp_replace({cell}, r'{_MONTH_FIRST_DATE}', '$3-$1-$2')
+        END AS date)""")
+
+
+def read_number(cell: str) -> Column:
     """A finite decimal in ASCII digits, with optional sign, exponent and padding."""
-    number = cell.try_cast("double")
-    return F.when(cell.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
+    text = f"string({cell})"
+    is_usual = f"{byte_between(text, 1, '1', '9')} AND {byte_between(text, -1, '0', '9')}"
+    number = f"try_cast(CASE WHEN {is_usual} OR {text} RLIKE r'{_NUMBER}' THEN {text} END AS double)"
+    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
 
 
-def read_second_of_day(cell: Column) -> Column:
+def read_second_of_day(cell: str) -> Column:
     """Seconds since midnight of a time written exactly as ``HH:mm:ss``."""
-    hours, minutes, seconds = (F.substring(cell, start, 2).try_cast("int") for start in (1, 4, 7))
-    return F.when(cell.rlike(_TIME), hours * 3600 + minutes * 60 + seconds)
+    minutes, seconds = (F.substring(cell, start, 2).try_cast("int") for start in (4, 7))
+    return F.when(read_hour(cell).isNotNull(), _hour_digits(cell) * 3600 + minutes * 60 + seconds)
 
 
-def read_hour(cell: Column) -> Column:
+def read_hour(cell: str) -> Column:
     """The hour of a time written exactly as ``HH:mm:ss``."""
-    return F.when(cell.rlike(_TIME), F.substring(cell, 1, 2).try_cast("int"))
+    return F.when(F.col(cell).rlike(_TIME), _hour_digits(cell))
+
+
+def _hour_digits(cell: str) -> Column:
+    return F.substring(cell, 1, 2).try_cast("int")

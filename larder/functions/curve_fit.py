@@ -57,33 +57,35 @@ _FIT = pa.struct({"curve": _CURVE, "fit_error": pa.string()})
 FIT_TYPE = from_arrow_type(_FIT)
 
 
-def fit_curve(history: Column, changepoint_prior: Column | float) -> Column:
+def fit_curve(history: Column, changepoint_prior: Column | float, yearly_min_span: int) -> Column:
     """Fit a date-ordered array of ``(ds, y)``, giving a struct of ``curve`` and ``fit_error``.
 
     A null history gives neither. A failed fit gives only the error, and never stops other series.
     """
     # Marked nondeterministic only so that the optimizer never copies the call into a filter.
     fit = F.arrow_udf(_fit_batch, FIT_TYPE).asNondeterministic()
-    return fit(history["ds"], history["y"], F.lit(changepoint_prior).cast("double"))
+    return fit(history["ds"], history["y"], F.lit(changepoint_prior), F.lit(yearly_min_span))
 
 
-def _fit_batch(dates: pa.Array, amounts: pa.Array, priors: pa.Array) -> pa.Array:
+def _fit_batch(dates: pa.Array, amounts: pa.Array, priors: pa.Array, min_spans: pa.Array) -> pa.Array:
     fits = []
-    for ds, y, prior in zip(dates, amounts, priors.to_pylist()):
+    for ds, y, prior, min_span in zip(dates, amounts, priors.to_pylist(), min_spans.to_pylist()):
         if not ds.is_valid:
             fits.append({})
             continue
+        days = ds.values.cast(pa.int32()).to_numpy()
         try:
             with np.errstate(all="raise", under="ignore"):
-                curve = estimate_curve(ds.values.cast(pa.int32()).to_numpy(), y.values.to_numpy(), prior)
-            fits.append({"curve": curve})
+                fits.append({"curve": estimate_curve(days, y.values.to_numpy(), prior, min_span)})
         except (FloatingPointError, np.linalg.LinAlgError) as error:
             fits.append({"fit_error": str(error)})
     return pa.array(fits, _FIT)
 
 
-def estimate_curve(days: np.ndarray, y: np.ndarray, changepoint_prior: float) -> dict:
+def estimate_curve(days: np.ndarray, y: np.ndarray, changepoint_prior: float, yearly_min_span: int = 0) -> dict:
     """The maximum-posterior curve through amounts ``y`` on ascending epoch ``days``."""
+    if not np.isfinite(y).all():
+        raise FloatingPointError("a day's amount overflows")
     scale = np.abs(y).max() or 1.0
     span = max(int(days[-1] - days[0]), 1)
     bend_days = _bend_days(days)
@@ -93,7 +95,8 @@ def estimate_curve(days: np.ndarray, y: np.ndarray, changepoint_prior: float) ->
         season, variance = np.zeros(2 * (WEEKLY_ORDER + YEARLY_ORDER)), 0.0
     else:
         lines = np.column_stack([np.ones(len(days)), ramps])
-        waves = np.hstack([_fourier(days, WEEK_DAYS, WEEKLY_ORDER), _fourier(days, YEAR_DAYS, YEARLY_ORDER)])
+        yearly = _fourier(days, YEAR_DAYS, YEARLY_ORDER) * (span >= yearly_min_span)
+        waves = np.hstack([_fourier(days, WEEK_DAYS, WEEKLY_ORDER), yearly])
         _, trend, season, variance = _maximise_posterior(lines, waves, y / scale, changepoint_prior)
 
     weekly, sines, cosines = np.split(season, [2 * WEEKLY_ORDER, 2 * WEEKLY_ORDER + YEARLY_ORDER])

@@ -7,7 +7,6 @@ import math
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_MILLION = 1e6
 _FLOAT_NOISE = 1e-15
 _LARGEST_BIGINT = math.nextafter(2.0**63, 0)
 
@@ -41,25 +40,22 @@ def with_buffer(grams: Column, factor: Column | float) -> Column:
     return F.rint(grams * factor)
 
 
-def decimal_sum(value: Column | str, over: WindowSpec | None = None) -> Column:
+def decimal_sum(value: str, over: WindowSpec | None = None) -> Column:
     """A sum of doubles that does not depend on row order for values of up to six decimals.
 
     A plain sum of values like 0.1 varies in its last bits from run to run, enough to flip a rank or a
     rounding tie. Here whole parts and millionths are added up separately, both exactly. Other values
     are added as they are, so nothing is cut off or overflows as it would in a decimal type.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    whole = F.rint(value)
-    fraction = (value - whole) * _MILLION
-    millionths = F.rint(fraction)
-    is_decimal = F.abs(fraction - millionths) <= F.abs(value) * (_FLOAT_NOISE * _MILLION)
-    coarse = F.sum(F.when(is_decimal, whole).otherwise(value))
-    fine = F.sum(F.when(is_decimal, millionths).otherwise(0.0))
+    fraction = f"(({value}) - rint({value})) * 1e6"
+    is_decimal = f"abs({fraction} - rint({fraction})) <= abs({value}) * {_FLOAT_NOISE * 1e6:e}"
+    wholes = F.expr(f"sum(if({is_decimal}, rint({value}), {value}))")
+    millionths = F.expr(f"sum(if({is_decimal}, rint({fraction}), 0))")
     if over is not None:
-        coarse, fine = coarse.over(over), fine.over(over)
-    return coarse + fine / _MILLION
+        wholes, millionths = wholes.over(over), millionths.over(over)
+    return wholes + millionths / 1e6
 
 
-def sum_or_zero(value: Column | str) -> Column:
+def sum_or_zero(value: str) -> Column:
     """``decimal_sum``, but zero where there is nothing to add."""
     return F.coalesce(decimal_sum(value), F.lit(0.0))

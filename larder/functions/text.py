@@ -13,9 +13,21 @@ WHITE_SPACE = (
 )
 
 
-def trim_space(text: Column) -> Column:
+def byte_between(text: str, position: int, low: str, high: str) -> str:
+    """SQL for whether one byte of a text, counted from 1 or from the end, is in an ASCII range.
+
+    Unlike a character, a byte is found without scanning the text.
+    """
+    byte = f"substring(binary({text}), {position}, 1)"
+    if low == high:
+        return f"{byte} = binary('{low}')"
+    return f"{byte} >= binary('{low}') AND {byte} <= binary('{high}')"
+
+
+def trim_space(text: str) -> Column:
     """Trim all Unicode white space; Spark's ``trim`` leaves tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    is_bare = f"{byte_between(text, 1, '!', '~')} AND {byte_between(text, -1, '!', '~')}"
+    return F.expr(f"if({is_bare}, {text}, btrim({text}, '{WHITE_SPACE}'))")
 
 
 def id_from_name(name: Column) -> Column:

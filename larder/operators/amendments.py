@@ -43,13 +43,12 @@ def series_before_and_after(raw_sales: DataFrame, winners: DataFrame) -> DataFra
     replaced = winners.select("line_id", F.lit(True).alias("is_replaced"))
     stored = raw_sales.join(replaced, "line_id", "left")
     added = upserted_lines(winners).withColumn("is_added", F.lit(True))
-    quantity = F.col("quantity")
     return (
         sku_days(clean_sales(stored.unionByName(added, allowMissingColumns=True)))
         .groupBy(SKU, "ds")
         .agg(
-            decimal_sum(F.when(F.col("is_added").isNull(), quantity)).alias("old_y"),
-            decimal_sum(F.when(F.col("is_replaced").isNull(), quantity)).alias("new_y"),
+            decimal_sum("if(is_added, NULL, quantity)").alias("old_y"),
+            decimal_sum("if(is_replaced, NULL, quantity)").alias("new_y"),
         )
     )
 

@@ -38,7 +38,7 @@ def mean_forecast_backtest(series: DataFrame, latest: Column) -> DataFrame:
     the next one, and weeks without sales never need a row.
     """
     so_far = Window.partitionBy(SKU).orderBy("week_end")
-    predicted, actual, origins = F.col("predicted"), F.col("actual"), F.col("origins")
+    predicted, origins = F.col("predicted"), F.col("origins")
     weeks = (
         series.groupBy(SKU, week_end("ds").alias("week_end"))
         .agg(decimal_sum("y").alias("sold"), F.count("*").alias("days"))
@@ -60,8 +60,8 @@ def mean_forecast_backtest(series: DataFrame, latest: Column) -> DataFrame:
         .agg(
             F.sum(origins).cast("int").alias("weeks"),
             whole_units(F.sum(predicted * origins)).alias("predicted_units"),
-            decimal_sum(actual).alias("actual_units"),
-            decimal_sum(predicted * (origins - 1) + F.abs(predicted - actual)).alias("abs_error"),
+            decimal_sum("actual").alias("actual_units"),
+            decimal_sum("predicted * (origins - 1) + abs(predicted - actual)").alias("abs_error"),
         )
         .withColumn("wape", F.try_divide("abs_error", "actual_units"))
     )

@@ -39,7 +39,7 @@ def sku_catalog(sales: DataFrame, recipes: DataFrame) -> DataFrame:
         *(leader(name, "lines").alias(name) for name in _ATTRIBUTES),
         *sale_span,
         # Every clean line has a size, so the rows of that attribute count each unit once.
-        decimal_sum(F.when(F.col("pizza_size").isNotNull(), F.col("units"))).alias("units"),
+        decimal_sum("if(pizza_size IS NULL, 0, units)").alias("units"),
     )
     made = (
         recipe_grams(recipes)

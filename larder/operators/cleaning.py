@@ -27,36 +27,38 @@ def assess_sales(raw: DataFrame) -> DataFrame:
     for such a line can ``missing_id`` and ``price_mismatch`` be true. Works on streams as well.
     """
     require_columns(raw.columns, SALES_CELL_NAMES, "sales")
-    deciding_cells = F.struct(
-        read_date(F.col("order_date")).alias("clean_order_date"),
-        read_number(F.col("quantity")).alias("clean_quantity"),
+    typed = raw.select(
+        "*", _computed_once(clean_order_date=read_date("order_date"), clean_quantity=read_number("quantity"))
+    ).select(
+        "*",
+        read_number("unit_price").alias("clean_unit_price"),
+        read_number("total_price").alias("stated_total"),
+        F.coalesce(SKU, id_from_name(F.col("pizza_name"))).alias(f"clean_{SKU}"),
+        F.coalesce(trim_space("pizza_category"), F.lit(DEFAULT_CATEGORY)).alias("clean_pizza_category"),
     )
-    # Spark copies a plain column's expression into every filter on it. As the output of a one-row
-    # generator, the two cells that decide a line's fate are parsed once, which halves the scan time.
-    typed = raw.select("*", F.inline(F.array(deciding_cells))).withColumns(
-        {"clean_unit_price": read_number(F.col("unit_price")), "_stated": read_number(F.col("total_price"))}
+    expected = round_half_even(F.expr("clean_quantity * clean_unit_price"), 2)
+    price_gap = F.abs(round_half_even(F.col("stated_total"), 2) - expected)
+    mismatch = f"coalesce(nanvl(price_gap, 0) > {PRICE_TOLERANCE}D, false)"
+    return typed.withColumns({"expected_total": expected, "price_gap": price_gap}).selectExpr(
+        "*",
+        f"if({mismatch}, expected_total, stated_total) AS clean_total_price",
+        f"coalesce(upper(pizza_size), '{DEFAULT_SIZE}') AS clean_pizza_size",
+        f"""CASE
+            WHEN clean_order_date IS NULL THEN '{BAD_DATE}'
+            WHEN clean_quantity IS NULL OR clean_quantity <= 0 THEN '{BAD_QUANTITY}'
+        END AS drop_reason""",
+        f"drop_reason IS NULL AND {SKU} IS NULL AS missing_id",
+        f"drop_reason IS NULL AND {mismatch} AS price_mismatch",
     )
-    quantity, stated, expected = F.col("clean_quantity"), F.col("_stated"), F.col("_expected")
-    priced = typed.withColumns(
-        {
-            "_expected": round_half_even(quantity * F.col("clean_unit_price"), 2),
-            "drop_reason": F.when(F.col("clean_order_date").isNull(), BAD_DATE).when(
-                quantity.isNull() | (quantity <= 0), BAD_QUANTITY
-            ),
-        }
-    )
-    price_gap = F.nanvl(F.abs(round_half_even(stated, 2) - expected), F.lit(0.0))
-    mismatch = F.coalesce(price_gap > PRICE_TOLERANCE, F.lit(False))
-    return priced.withColumns(
-        {
-            f"clean_{SKU}": F.coalesce(SKU, id_from_name(F.col("pizza_name"))),
-            "clean_total_price": F.when(mismatch, expected).otherwise(stated),
-            "clean_pizza_category": trim_space(F.coalesce("pizza_category", F.lit(DEFAULT_CATEGORY))),
-            "clean_pizza_size": F.coalesce(F.upper("pizza_size"), F.lit(DEFAULT_SIZE)),
-            "missing_id": is_kept() & F.col(SKU).isNull(),
-            "price_mismatch": is_kept() & mismatch,
-        }
-    ).drop("_stated", "_expected")
+
+
+def _computed_once(**columns: Column) -> Column:
+    """Columns as the output of a one-row generator.
+
+    Spark copies the expression of a plain column into every filter on it, and would parse each cell
+    several times over. It cannot push a filter below the generator whose output the filter reads.
+    """
+    return F.inline(F.array(F.struct([column.alias(name) for name, column in columns.items()])))
 
 
 def is_kept() -> Column:
@@ -67,8 +69,8 @@ def is_kept() -> Column:
 def cleaned_cells(assessed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``columns`` of ``assess_sales``, each with its cleaned value if it has one."""
     cleaned = set(assessed.columns)
-    return assessed.select(
-        [F.col(f"clean_{name}" if f"clean_{name}" in cleaned else f"`{name}`").alias(name) for name in columns]
+    return assessed.selectExpr(
+        *(f"clean_{name} AS {name}" if f"clean_{name}" in cleaned else f"`{name}`" for name in columns)
     )
 
 
@@ -80,7 +82,7 @@ def kept_sales(assessed: DataFrame, columns: Sequence[str]) -> DataFrame:
 def flagged_sales(raw: DataFrame) -> DataFrame:
     """The raw lines that cleaning drops, fills or repairs."""
     has_finding = ~is_kept() | F.col("missing_id") | F.col("price_mismatch")
-    return assess_sales(raw).filter(has_finding).select(raw.columns)
+    return assess_sales(raw).select(*raw.columns, _computed_once(flagged=has_finding)).filter("flagged").drop("flagged")
 
 
 def dropped_sales(raw: DataFrame) -> DataFrame:
@@ -101,11 +103,11 @@ def assess_recipes(raw: DataFrame) -> DataFrame:
     """Every recipe row with trimmed keys and typed grams, and the flags ``missing_grams`` and ``is_complete``."""
     named = raw.toDF(*map(plain_name, raw.columns))
     require_columns(named.columns, RECIPE_CELLS.names, "recipes")
-    grams = read_number(F.col(GRAMS))
+    grams = read_number(GRAMS)
     return named.withColumns(
         {
-            SKU: trim_space(F.col(SKU)),
-            "pizza_ingredients": trim_space(F.col("pizza_ingredients")),
+            SKU: trim_space(SKU),
+            "pizza_ingredients": trim_space("pizza_ingredients"),
             GRAMS: F.coalesce(grams, F.lit(0.0)),
             "missing_grams": grams.isNull(),
             "is_complete": F.col(SKU).isNotNull() & F.col("pizza_ingredients").isNotNull(),

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import json
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.calendar import WEEK
-from larder.functions.numeric import decimal_sum, sum_or_zero
+from larder.functions.numeric import decimal_sum
 from larder.settings import DEFAULTS, Settings
 from larder.sources.schemas import SKU
 from larder.sources.workspace import materialize
@@ -25,7 +24,7 @@ def weekday_profiles(series: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     """The ``units`` of each SKU with enough history, and the seven shares of them sold on each weekday."""
     units = decimal_sum("y")
     shares = [
-        (sum_or_zero(F.when(F.col("weekday") == weekday, F.col("y"))) / units).alias(name)
+        (decimal_sum(f"if(weekday = {weekday}, y, 0)") / units).alias(name)
         for weekday, name in enumerate(_SHARES)
     ]
     return (

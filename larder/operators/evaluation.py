@@ -90,7 +90,7 @@ def tune_changepoint_prior(
         split_histories(histories, settings)
         .filter("can_score")
         .select(SKU, "train", "validate", F.explode(F.lit(list(scales))).alias("prior_scale"))
-        .withColumn("fit", fit_curve(F.col("train"), F.col("prior_scale")))
+        .withColumn("fit", fit_curve(F.col("train"), F.col("prior_scale"), settings.yearly_min_span))
         .select(
             SKU,
             "prior_scale",
@@ -113,7 +113,7 @@ def rolling_origin_backtest(
         .withColumn("origin", F.explode(origins))
         .withColumns({"train": days_through(history, origin), "test": days_after(history, origin, WEEK)})
         .filter((F.size(test) > 0) & (F.size("train") >= settings.min_history))
-        .withColumn("fit", fit_curve(F.col("train"), settings.changepoint_prior))
+        .withColumn("fit", fit_curve(F.col("train"), settings.changepoint_prior, settings.yearly_min_span))
         .select(
             SKU,
             "origin",

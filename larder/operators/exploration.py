@@ -64,7 +64,7 @@ def weekday_units(sales: DataFrame) -> DataFrame:
 
 def with_hour(sales: DataFrame) -> DataFrame:
     """Add the ``hour`` of each sale; null if its time is unreadable."""
-    return sales.withColumn("hour", read_hour(F.col("order_time")))
+    return sales.withColumn("hour", read_hour("order_time"))
 
 
 def weekday_hour_heatmap(hourly_sales: DataFrame) -> DataFrame:
@@ -130,20 +130,32 @@ def price_histogram(counts: DataFrame, bins: int = 30) -> DataFrame:
 def sales_rollup(sales: DataFrame) -> DataFrame:
     """Lines, units, revenue and distinct orders by month, category and size, with subtotals.
 
-    ``depth`` counts the grouped columns; the others hold ``ALL``.
+    ``depth`` counts the grouped columns; the others hold ``ALL``. Orders are counted exactly, as bits in
+    words of 64 neighbouring ids, so far fewer rows are shuffled than one per order and depth.
     """
-    levels = ("sale_month", "pizza_category", "pizza_size")
+    levels = ["sale_month", "pizza_category", "pizza_size"]
+    depths = [[*levels[:depth], "word"] for depth in range(len(levels) + 1)]
+    sums = [
+        F.sum("n_lines").alias("n_lines"),
+        decimal_sum("units").alias("units"),
+        sum_or_zero("revenue").alias("revenue"),
+    ]
+    orders = F.bit_or("orders").alias("orders")
+    lines = sales.withColumnsRenamed({"quantity": "units", "total_price": "revenue"}).withColumns(
+        {
+            "sale_month": month_start("order_date"),
+            "n_lines": F.lit(1),
+            "word": F.shiftright("order_id", 6),
+            "orders": F.expr("shiftleft(1L, int(order_id & 63))"),
+        }
+    )
     totals = (
-        sales.withColumn("sale_month", month_start("order_date"))
-        .rollup(*levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count("*").alias("n_lines"),
-            decimal_sum("quantity").alias("units"),
-            sum_or_zero("total_price").alias("revenue"),
-            F.count_distinct("order_id").alias("n_orders"),
-        )
-        .withColumn("sale_month", F.substring(F.col("sale_month").cast("string"), 1, len("yyyy-MM")))
+        lines.groupBy(*levels, "word")
+        .agg(*sums, orders)
+        .groupingSets(depths, *levels, "word")
+        .agg(*sums, orders, (len(levels) - F.bit_count(F.grouping_id())).alias("depth"))
+        .groupBy("depth", *levels)
+        .agg(*sums, F.coalesce(F.sum(F.bit_count("orders")), F.lit(0)).alias("n_orders"))
     )
-    labels = [F.coalesce(level, F.lit("ALL")).alias(level) for level in levels]
-    return totals.select("depth", *labels, "n_lines", "units", "revenue", "n_orders")
+    month = F.substring(F.col("sale_month").cast("string"), 1, len("yyyy-MM"))
+    return totals.withColumn("sale_month", month).fillna("ALL", levels)

@@ -96,6 +96,23 @@ def weekly_forecast(horizons: DataFrame) -> DataFrame:
     )
 
 
+def implausible_forecasts(horizons: DataFrame, factor: float = 3.0) -> DataFrame:
+    """The SKUs whose model forecasts over ``factor`` times their mean, or under that fraction of it.
+
+    A yearly season fitted to a few weeks of sales can swing far outside them, and the order follows it.
+    """
+    ratio = F.col("ratio")
+    units = horizons.filter(F.col("curve").isNotNull()).select(
+        SKU,
+        "sale_days",
+        F.size("horizon").alias("forecast_days"),
+        horizon_units().alias("forecast_units"),
+        (F.size("horizon") * F.col("units") / F.col("history_days")).alias("mean_units"),
+    )
+    compared = units.withColumn("ratio", F.try_divide("forecast_units", "mean_units"))
+    return compared.filter((ratio > factor) | (ratio < 1 / factor))
+
+
 def mean_units(horizon_days: int) -> Column:
     """Whole units over a horizon at the mean of the columns ``units`` and ``sale_days``."""
     return whole_units(horizon_days * F.col("units") / F.col("sale_days"))
@@ -170,7 +187,7 @@ def settings_sweep(
             F.count_if(days == 0).alias("dropped_skus"),
             F.count_if((days > 0) & (days < horizon)).alias("shortened_skus"),
             F.sum(F.when(F.col(SKU).isNotNull(), days).otherwise(0)).alias("forecast_rows"),
-            sum_or_zero(F.when(is_modelled, F.col("units"))).alias("modelled_units"),
+            sum_or_zero("if(sale_days >= min_history, units, 0)").alias("modelled_units"),
         )
     )
 

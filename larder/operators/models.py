@@ -57,7 +57,7 @@ def fit_where(wanted: Column, history: Column, settings: Settings) -> Column:
     """``fit_curve`` for the wanted rows. The histories of the others are not sent to Python."""
     if not settings.fits_models:
         return F.lit(None).cast(FIT_TYPE)
-    return fit_curve(F.when(wanted, history), settings.changepoint_prior)
+    return fit_curve(F.when(wanted, history), settings.changepoint_prior, settings.yearly_min_span)
 
 
 def train(histories: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

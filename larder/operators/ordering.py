@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import curve as curves
-from larder.functions.numeric import at_least_zero, decimal_sum, or_zero, sum_or_zero, whole_units, with_buffer
+from larder.functions.numeric import at_least_zero, decimal_sum, or_zero, whole_units, with_buffer
 from larder.operators.forecasting import FALLBACK_UPPER, horizon_units
 from larder.operators.models import MEAN_FALLBACK
 from larder.operators.ranking import leader, ranked, top
@@ -86,17 +86,15 @@ def top_ingredients(
 
 def daily_plan(forecast: DataFrame, recipes: DataFrame) -> DataFrame:
     """Each ingredient's need on each forecast day. The low and high cases add up the SKUs' bounds."""
-    grams = F.col("grams")
-    expected = grams * F.col("yhat")
     return (
         forecast.join(recipe_grams(recipes), SKU)
         .groupBy("ingredient", "ds")
         .agg(
             F.count("*").alias("skus"),
-            sum_or_zero(F.when(F.col("method") == MEAN_FALLBACK, expected)).alias("fallback_grams"),
-            decimal_sum(expected).alias("expected_grams"),
-            decimal_sum(grams * F.col("yhat_lower")).alias("low_grams"),
-            decimal_sum(grams * F.col("yhat_upper")).alias("high_grams"),
+            decimal_sum(f"if(method = '{MEAN_FALLBACK}', grams * yhat, 0)").alias("fallback_grams"),
+            decimal_sum("grams * yhat").alias("expected_grams"),
+            decimal_sum("grams * yhat_lower").alias("low_grams"),
+            decimal_sum("grams * yhat_upper").alias("high_grams"),
         )
     )
 
@@ -123,7 +121,7 @@ def service_level_order(horizons: DataFrame, recipes: DataFrame, settings: Setti
         .groupBy("ingredient")
         .agg(
             F.count("*").alias("skus"),
-            decimal_sum(grams * F.col("units")).alias("required_grams"),
+            decimal_sum("grams * units").alias("required_grams"),
             F.sqrt(F.sum(F.pow(grams * F.col("deviation"), 2))).alias("deviation_grams"),
         )
         .withColumn("order_grams", F.ceil(at_least_zero(upper_end)).cast("double"))

@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,10 +65,10 @@ def seasonal_factors(series: DataFrame) -> SeasonalFactors:
 
     seasons, exposure, worst_gap = _fit_proportionally(calendar)
     levels = skus.join(
-        F.broadcast(spark.createDataFrame(exposure, "day bigint, exposure double")),
+        F.broadcast(spark.createDataFrame(exposure)),
         F.unix_date("first_sale") == F.col("day"),
     ).select(F.lit("sku"), SKU, "units", F.col("units") / F.col("exposure"))
-    result = SeasonalFactors(spark.createDataFrame(seasons, _FACTOR_SCHEMA).union(levels), worst_gap)
+    result = SeasonalFactors(spark.createDataFrame(seasons).union(levels), worst_gap)
     if result.sums_met:
         log.info("Seasonal factors meet all sums, within %.1e", worst_gap)
     else:
@@ -75,7 +76,7 @@ def seasonal_factors(series: DataFrame) -> SeasonalFactors:
     return result
 
 
-def _fit_proportionally(calendar: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame, float]:
+def _fit_proportionally(calendar: pd.DataFrame) -> tuple[pa.Table, pa.Table, float]:
     """Scale each kind of factor to its totals in turn. A day's exposure sums the seasons from it on."""
     days = np.arange(calendar["day"].min(), calendar["day"].max() + 1)
     sold, starting = calendar.set_index("day").reindex(days, fill_value=0.0)[["sold", "starting"]].T.to_numpy()
@@ -103,7 +104,8 @@ def _fit_proportionally(calendar: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFr
         if not worst_gap > _SETTLED_GAP:
             break
     rows = [(kind, str(i), totals[kind][i], factors[kind][i]) for kind in members for i in present[kind]]
-    return pd.DataFrame(rows), pd.DataFrame({"day": days, "exposure": exposure()}), worst_gap
+    table = pa.table(list(zip(*rows)), names=["factor_kind", "member", "units", "factor"])
+    return table, pa.table({"day": days, "exposure": exposure()}), worst_gap
 
 
 def pooled_holdout(series: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.cells import read_date, read_hour, read_number
-from larder.functions.numeric import sum_or_zero
+from larder.functions.numeric import at_least_zero, sum_or_zero
 from larder.functions.text import trim_space
 from larder.operators.cleaning import BAD_DATE, BAD_QUANTITY, assess_recipes, assess_sales, is_kept
 from larder.sources.schemas import GRAMS, SKU
@@ -97,16 +97,17 @@ def repeated_lines(raw: DataFrame) -> DataFrame:
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
-    surplus = F.when(is_kept(), (F.col("copies") - 1) * F.col("clean_quantity"))
+    extra_copies, quantity = F.col("copies") - 1, read_number("quantity")
+    adds_units = (extra_copies > 0) & read_date("order_date").isNotNull()
     return (
-        assess_sales(versions)
+        versions.withColumn("surplus", F.when(adds_units, extra_copies * at_least_zero(quantity)))
         .groupBy("line_id")
         .agg(
             F.sum("copies").alias("n_rows"),
             F.count("*").alias("n_versions"),
             F.min("first_received").alias("first_received"),
             F.max("last_received").alias("last_received"),
-            sum_or_zero(surplus).alias("surplus_units"),
+            sum_or_zero("surplus").alias("surplus_units"),
         )
         .filter(F.col("n_rows") > 1)
     )
@@ -134,7 +135,7 @@ def column_profile(raw: DataFrame, table_name: str) -> DataFrame:
     listed = raw.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(raw.columns)).alias("column_name"))
     unreadable = F.coalesce(
         *(
-            F.when(column.isin(*names), value.isNotNull() & read(value).isNull())
+            F.when(column.isin(*names), value.isNotNull() & read("value").isNull())
             for read, names in _CELL_READERS
         )
     )
@@ -145,7 +146,7 @@ def column_profile(raw: DataFrame, table_name: str) -> DataFrame:
         .agg(
             _count(cells, F.lit(True)).alias("n_rows"),
             _count(cells, value.isNull()).alias("n_null"),
-            _count(cells, trim_space(value) == "").alias("n_blank"),
+            _count(cells, trim_space("value") == "").alias("n_blank"),
             F.count(value).alias("n_distinct"),
             F.when(F.count("unreadable") > 0, _count(cells, F.col("unreadable"))).alias("n_unreadable"),
         )

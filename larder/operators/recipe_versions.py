@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.calendar import month_start
-from larder.functions.numeric import decimal_sum, sum_or_zero
+from larder.functions.numeric import decimal_sum
 from larder.operators.cleaning import clean_recipes
 from larder.operators.ordering import recipe_grams
 from larder.sources.schemas import GRAMS, SKU
@@ -69,12 +69,11 @@ def usage_by_version(series: DataFrame, recipes: DataFrame, revisions: DataFrame
         .agg(decimal_sum("y").alias("y"))
     )
     same_version = (F.col("sold_sku") == F.col(SKU)) & F.col("in_force").eqNullSafe(F.col("sheet_id"))
-    used = F.col("y") * F.col("grams")
     return (
         units.join(original_recipes(recipes).unionByName(revisions), same_version)
         .groupBy("ingredient", "month_start")
         .agg(
-            decimal_sum(used).alias("used_grams"),
-            sum_or_zero(F.when(F.col("sheet_id").isNotNull(), used)).alias("revised_grams"),
+            decimal_sum("y * grams").alias("used_grams"),
+            decimal_sum("if(sheet_id IS NULL, 0, y * grams)").alias("revised_grams"),
         )
     )

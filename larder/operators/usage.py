@@ -22,7 +22,7 @@ def daily_usage(series: DataFrame, recipes: DataFrame) -> DataFrame:
     return (
         series.join(recipe_grams(recipes), SKU)
         .groupBy("ingredient", "ds")
-        .agg(decimal_sum(F.col("y") * F.col("grams")).alias("used_grams"), F.count("*").alias("skus"))
+        .agg(decimal_sum("y * grams").alias("used_grams"), F.count("*").alias("skus"))
     )
 
 
@@ -71,7 +71,6 @@ def overuse_alerts(usage: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 def buffer_sweep(weeks: DataFrame, percents: Sequence[int] = (0, 5, 10, 20, 30, 50)) -> DataFrame:
     """How often last week's use plus each buffer would have covered a week of ``weekly_usage``, and at what waste."""
-    spare = F.col("spare")
     ordered = with_buffer(F.col("prev_grams"), (100 + F.col("buffer_pct")) / 100)
     return (
         weeks.filter(F.col("prev_grams").isNotNull())
@@ -80,9 +79,9 @@ def buffer_sweep(weeks: DataFrame, percents: Sequence[int] = (0, 5, 10, 20, 30,
         .groupBy("ingredient", "buffer_pct")
         .agg(
             F.count("*").cast("int").alias("weeks"),
-            F.count_if(spare >= 0).cast("int").alias("covered_weeks"),
-            decimal_sum(at_least_zero(spare)).alias("surplus_grams"),
-            decimal_sum(at_least_zero(-spare)).alias("short_grams"),
+            F.count_if(F.col("spare") >= 0).cast("int").alias("covered_weeks"),
+            decimal_sum("greatest(spare, 0)").alias("surplus_grams"),
+            decimal_sum("greatest(-spare, 0)").alias("short_grams"),
         )
     )
 
@@ -100,7 +99,7 @@ def stock_carryover(weeks: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return (
         weeks.filter(F.col("prev_grams").isNotNull())
         .withColumn("target_grams", with_buffer(F.col("prev_grams"), settings.buffer_factor))
-        .withColumn("used_so_far", decimal_sum(used, so_far))
+        .withColumn("used_so_far", decimal_sum("used_grams", so_far))
         .withColumn("closing_grams", supplied - used_so_far)
         .withColumn("opening_grams", F.lag("closing_grams", default=0.0).over(so_far))
         .select(

@@ -7,48 +7,42 @@ after a stop.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from larder.operators.amendments import is_counted, series_changes, upserted_lines, winning_amendments
 from larder.operators.cleaning import clean_sales
 from larder.operators.series import daily_series, sku_days
-from larder.sources.keyed_table import KeyedTable
-from larder.sources.schemas import AMENDMENTS, SKU
-from larder.sources.sinks import write_table
-from larder.sources.workspace import materialize, path_exists
+from larder.sources.schemas import SKU
+from larder.sources.sinks import side_by_side, write_table
+from larder.sources.stored_tables import Journal, KeyedTable
+from larder.sources.workspace import materialize, stage
 
-_COUNTED, _QUARANTINED = "counted", "quarantined"
 _SKU_DAY = [SKU, "ds"]
 
 
 class AmendmentLog:
-    """Each amendment ever received, once. Those of an unknown kind are kept apart, in quarantine."""
+    """Each amendment ever received, once: upserts and voids in ``counted``, all others in ``quarantine``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.path = path
+        self.counted = Journal(spark, f"{folder}/counted")
+        self.quarantine = Journal(spark, f"{folder}/quarantine")
 
     def record(self, batch: DataFrame) -> DataFrame:
         """Log the new messages of ``batch``, and return all counted ones ever logged for its lines."""
-        unseen = batch.select(AMENDMENTS.names).distinct()
-        if path_exists(self.spark, self.path):
-            unseen = unseen.join(self._read(), "amendment_id", "left_anti")
-        status = F.when(is_counted(), _COUNTED).otherwise(_QUARANTINED)
-        unseen.withColumn("status", status).write.partitionBy("status").parquet(self.path, mode="append")
-        return self.counted().join(batch.select("line_id").distinct(), "line_id", "left_semi")
-
-    def counted(self) -> DataFrame:
-        """All upserts and voids."""
-        return self._read().filter(F.col("status") == _COUNTED).drop("status")
 
-    def quarantined(self) -> DataFrame:
-        """All amendments of an unknown kind."""
-        return self._read().filter(F.col("status") == _QUARANTINED).drop("status")
+        def log_unseen(journal: Journal, messages: DataFrame) -> None:
+            if journal.versions():
+                messages = messages.join(journal.read(), "amendment_id", "left_anti")
+            journal.append(messages)
 
-    def _read(self) -> DataFrame:
-        return self.spark.read.schema(StructType(list(AMENDMENTS)).add("status", "string")).parquet(self.path)
+        distinct = batch.distinct()
+        parts = {self.counted: distinct.filter(is_counted()), self.quarantine: distinct.filter(~is_counted())}
+        side_by_side(self.spark, [partial(log_unseen, *part) for part in parts.items()])
+        return self.counted.read().join(batch, "line_id", "left_semi")
 
 
 class StoredSales:
@@ -65,7 +59,7 @@ class StoredSales:
 
     def merge(self, amendments: DataFrame) -> None:
         """Replace all rows of each amended line by its winning upsert, or by nothing if a void wins."""
-        winners = materialize(winning_amendments(self.log.record(amendments)))
+        winners = stage(winning_amendments(self.log.record(amendments)))
         self.table.merge(upserted_lines(winners).withColumn("amended", F.lit(True)), clear=winners)
 
 
@@ -90,8 +84,8 @@ class StoredSeries:
         would not bring back the digits that it drowned.
         """
         original = self.spark.read.parquet(self._lines_path)
-        concerned = materialize(self.log.record(amendments))
-        touched = materialize(
+        concerned = stage(self.log.record(amendments))
+        touched = stage(
             original.join(concerned, "line_id", "left_semi")
             .unionByName(_clean_lines(upserted_lines(concerned)))
             .select(_SKU_DAY)
@@ -101,8 +95,9 @@ class StoredSeries:
         def on_touched_days(rows: DataFrame) -> DataFrame:
             return rows.join(touched, _SKU_DAY, "left_semi")
 
-        unamended = on_touched_days(original).join(self.log.counted(), "line_id", "left_anti")
-        amended = on_touched_days(_clean_lines(upserted_lines(winning_amendments(self.log.counted()))))
+        logged = self.log.counted.read()
+        unamended = on_touched_days(original).join(logged, "line_id", "left_anti")
+        amended = on_touched_days(_clean_lines(upserted_lines(winning_amendments(logged))))
         before, after = on_touched_days(self.table.read()), materialize(daily_series(unamended.unionByName(amended)))
         self.table.merge(after, clear=touched)
         return series_changes(before, after)

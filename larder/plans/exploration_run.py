@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.numeric import sum_or_zero
 from larder.operators import exploration
-from larder.plans.tallies import tally_sales
+from larder.plans.tallies import SalesTallies
 from larder.sources.sinks import write_all, write_csv, write_table
 
 EXPLORATION_TALLIES = ("hours", "products", "prices")
@@ -18,23 +17,23 @@ EXPLORATION_TALLIES = ("hours", "products", "prices")
 _CONTROL_MEASURES = ("revenue", "n_lines", "units")
 
 
-def exploration_tables(tallies: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def exploration_tables(tallies: SalesTallies) -> dict[str, DataFrame]:
     """The seven exploration tables by name, from the ``EXPLORATION_TALLIES`` of the sales."""
-    hours = tallies["hours"]
+    hours = tallies.clean("hours")
     return {
         "daily_revenue_trend": exploration.daily_revenue_trend(hours),
         "category_revenue_share": exploration.category_revenue_share(hours),
-        "top_products": exploration.top_products(tallies["products"]),
+        "top_products": exploration.top_products(tallies.clean("products")),
         "monthly_category_units": exploration.monthly_category_units(hours),
         "weekday_units": exploration.weekday_units(hours),
         "weekday_hour_heatmap": exploration.weekday_hour_heatmap(hours),
-        "price_histogram": exploration.price_histogram(tallies["prices"]),
+        "price_histogram": exploration.price_histogram(tallies.clean("prices")),
     }
 
 
 def run_exploration(raw_sales: DataFrame, folder: str) -> DataFrame:
     """Write the seven tables, and return each one's row count and total as read back from ``folder``."""
-    written = write_all(exploration_tables(tally_sales(raw_sales, EXPLORATION_TALLIES)), folder)
+    written = write_all(exploration_tables(SalesTallies(raw_sales, EXPLORATION_TALLIES)), folder)
     return reduce(DataFrame.union, (_control_totals(name, table) for name, table in written.items()))
 
 

@@ -11,8 +11,8 @@ from larder.operators.forecasting import daily_forecast, weekly_forecast, with_h
 from larder.operators.models import gather_histories, train
 from larder.plans.forecast_run import report_failed_fits
 from larder.settings import DEFAULTS, Settings
-from larder.sources.keyed_table import KeyedTable
 from larder.sources.schemas import SKU
+from larder.sources.stored_tables import KeyedTable
 from larder.sources.workspace import materialize
 
 

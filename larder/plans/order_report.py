@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -14,6 +15,8 @@ from larder.plans.purchase_plan import PurchasePlan
 from larder.sources.schemas import SKU
 from larder.sources.sinks import write_all, write_csv
 
+log = logging.getLogger(__name__)
+
 NOT_AVAILABLE = "N/A"
 DIGEST_INGREDIENTS = 10
 
@@ -92,10 +95,6 @@ class OrderReport:
             lines.append(f"{rank:>3}. {ingredient}: {kg:,.3f} kg")
         return "\n".join(lines)
 
-    def publish(self, folder: str) -> None:
-        """Write each sheet as a CSV table in ``folder``, replacing an earlier one."""
-        write_all(self.sheets(), folder, write_csv)
-
     def _period(self) -> str:
         if self.last_sale is None:
             return NOT_AVAILABLE
@@ -107,3 +106,11 @@ class OrderReport:
 
     def _buffer(self) -> str:
         return f"{self.plan.settings.safety_buffer * 100:g}%"
+
+
+def publish_report(plan: PurchasePlan, folder: str, generated_at: datetime | None) -> OrderReport:
+    """Write each sheet as a CSV table in ``folder``, replacing an earlier one, and log the digest."""
+    report = OrderReport.of(plan, generated_at)
+    write_all(report.sheets(), folder, write_csv)
+    log.info("%s", report.digest())
+    return report

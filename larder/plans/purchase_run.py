@@ -3,26 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.cleaning import clean_recipes
-from larder.operators.forecasting import daily_forecast, weekly_outlook
+from larder.operators.forecasting import daily_forecast, implausible_forecasts, weekly_outlook
 from larder.operators.ordering import top_ingredients, without_recipe
 from larder.operators.quality import recipe_quality_counts, sales_quality_measures
 from larder.operators.series import daily_series, top_skus
 from larder.plans.exploration_run import EXPLORATION_TALLIES, exploration_tables
-from larder.plans.order_report import OrderReport
+from larder.plans.order_report import publish_report
 from larder.plans.preparation import report_sales_counts
 from larder.plans.purchase_plan import PurchasePlan, plan_purchase
-from larder.plans.tallies import FINDINGS, tally_sales
+from larder.plans.tallies import SalesTallies
 from larder.settings import DEFAULTS, Settings
 from larder.sources.readers import read_input
 from larder.sources.schemas import RECIPE_CELLS, SALES_CELLS
-from larder.sources.sinks import write_all, write_csv
+from larder.sources.sinks import side_by_side, write_all, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -48,18 +48,19 @@ def run_purchase(
     raw_sales = read_input(spark, sales_path, SALES_CELLS)
     raw_recipes = read_input(spark, recipes_path, RECIPE_CELLS)
 
-    tallies = tally_sales(raw_sales, [FINDINGS, "sku_days", *(EXPLORATION_TALLIES if with_reports else ())])
-    series, recipes = daily_series(tallies["sku_days"]), clean_recipes(raw_recipes)
+    tallies = SalesTallies(raw_sales, ["sku_days", *(EXPLORATION_TALLIES if with_reports else ())])
+    series, recipes = daily_series(tallies.clean("sku_days")), clean_recipes(raw_recipes)
     plan = plan_purchase(series, recipes, settings)
 
     results = {"purchase_order": plan.order, "weekly_forecast": plan.weekly, "model_evaluation": plan.evaluation}
-    write_all(results, folder, write_csv)
-    _report_quality(plan, tallies[FINDINGS], raw_recipes, f"{folder}/quality")
+    steps = [
+        partial(write_all, results, folder, write_csv),
+        partial(_report_quality, plan, tallies.assessed("sku_days"), raw_recipes, f"{folder}/quality"),
+    ]
     if with_reports:
-        write_all(_analysis_tables(plan, tallies, series, recipes), f"{folder}/analysis")
-        report = OrderReport.of(plan, generated_at or datetime.now())
-        report.publish(f"{folder}/report")
-        log.info("%s", report.digest())
+        steps.append(partial(_write_analysis, plan, tallies, series, recipes, f"{folder}/analysis"))
+        steps.append(partial(publish_report, plan, f"{folder}/report", generated_at or datetime.now()))
+    side_by_side(spark, steps)
     return plan
 
 
@@ -75,12 +76,14 @@ def _report_quality(plan: PurchasePlan, findings: DataFrame, raw_recipes: DataFr
         log.warning("%d forecast SKU(s) have no recipe; see %s/unmatched_skus", unmatched, folder)
 
 
-def _analysis_tables(
-    plan: PurchasePlan, tallies: Mapping[str, DataFrame], series: DataFrame, recipes: DataFrame
-) -> dict[str, DataFrame]:
+def _write_analysis(
+    plan: PurchasePlan, tallies: SalesTallies, series: DataFrame, recipes: DataFrame, folder: str
+) -> None:
     forecast = daily_forecast(plan.models, plan.settings)
-    return {
+    tables = {
         **exploration_tables(tallies),
         "top_sku_weekly_outlook": weekly_outlook(top_skus(series), series, forecast),
         "top_ingredients": top_ingredients(plan.weekly, recipes, plan.settings),
+        "implausible_forecasts": implausible_forecasts(plan.models),
     }
+    write_all(tables, folder)

@@ -14,36 +14,38 @@ from larder.sources.schemas import SALES_CELL_NAMES, SKU
 from larder.sources.sinks import write_table
 from larder.sources.workspace import scratch_folder
 
-FINDINGS = "findings"
 TALLY_KEYS = {
-    FINDINGS: ("missing_id", "price_mismatch"),
-    "sku_days": (SKU, "order_date"),
+    "sku_days": (SKU, "order_date", "missing_id", "price_mismatch"),
     "hours": ("order_date", "hour", "pizza_category"),
     "products": ("pizza_name",),
     "prices": ("pizza_size", "unit_price"),
 }
 
-
-def tally_sales(raw: DataFrame, names: Sequence[str]) -> dict[str, DataFrame]:
-    """``n_lines``, ``quantity`` and ``total_price`` by the keys of each named tally.
-
-    All tallies count clean lines, except ``findings``, which counts dropped ones too, by ``drop_reason``.
-    """
-    assessed = assess_sales(raw)
-    lines = with_hour(cleaned_cells(assessed, [*SALES_CELL_NAMES, "drop_reason", *TALLY_KEYS[FINDINGS]]))
-    sets = {name: ["drop_reason", *TALLY_KEYS[name]] for name in names}
-    keys = list(dict.fromkeys(key for grouped in sets.values() for key in grouped))
-    tallies = lines.groupingSets(list(sets.values()), *keys).agg(
-        F.count("*").alias("n_lines"),
-        decimal_sum("quantity").alias("quantity"),
-        decimal_sum("total_price").alias("total_price"),
-        F.grouping_id().alias("tally"),
-    )
-    stored = write_table(tallies, scratch_folder(raw.sparkSession, "tallies"), partition_by=["tally"])
-
-    def tally(name: str) -> DataFrame:
-        grouping_id = int("".join("0" if key in sets[name] else "1" for key in keys), 2)
-        rows = stored.filter(F.col("tally") == grouping_id).select(*sets[name], "n_lines", "quantity", "total_price")
-        return rows if name == FINDINGS else rows.filter(is_kept()).drop("drop_reason")
-
-    return {name: tally(name) for name in names}
+_MEASURES = ("n_lines", "quantity", "total_price")
+
+
+class SalesTallies:
+    """``n_lines``, ``quantity`` and ``total_price`` by the keys of each named tally, stored once."""
+
+    def __init__(self, raw_sales: DataFrame, names: Sequence[str]):
+        findings = ("drop_reason", "missing_id", "price_mismatch")
+        lines = with_hour(cleaned_cells(assess_sales(raw_sales), [*SALES_CELL_NAMES, *findings]))
+        self._sets = {name: ["drop_reason", *TALLY_KEYS[name]] for name in names}
+        self._keys = list(dict.fromkeys(key for keys in self._sets.values() for key in keys))
+        tallies = lines.groupingSets(list(self._sets.values()), *self._keys).agg(
+            F.count("*").alias("n_lines"),
+            decimal_sum("quantity").alias("quantity"),
+            decimal_sum("total_price").alias("total_price"),
+            F.grouping_id().alias("tally"),
+        )
+        self._stored = write_table(tallies, scratch_folder(raw_sales.sparkSession, "tallies"), ["tally"])
+
+    def assessed(self, name: str) -> DataFrame:
+        """A tally of all lines, the dropped ones apart by their ``drop_reason``."""
+        keys = self._sets[name]
+        grouping_id = int("".join("0" if key in keys else "1" for key in self._keys), 2)
+        return self._stored.filter(F.col("tally") == grouping_id).select(*keys, *_MEASURES)
+
+    def clean(self, name: str) -> DataFrame:
+        """A tally of the clean lines."""
+        return self.assessed(name).filter(is_kept()).drop("drop_reason")

@@ -9,9 +9,9 @@ from larder.functions.numeric import decimal_sum
 from larder.operators.cleaning import clean_sales
 from larder.operators.recipe_versions import newest_revisions, original_recipes, recipe_revisions, version_stamp
 from larder.operators.series import sku_days
-from larder.sources.keyed_table import KeyedTable
 from larder.sources.schemas import SKU
 from larder.sources.sheets import SALES_SHEET, is_accepted, sheet_rows
+from larder.sources.stored_tables import Journal, KeyedTable
 from larder.sources.workspace import materialize
 
 LOADED, COPY, REJECTED = "loaded", "copy", "rejected"
@@ -45,7 +45,7 @@ class SeriesWithSheets:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, f"{folder}/series", [SKU, "ds"])
-        self._ledger = KeyedTable(spark, f"{folder}/ledger", ["sheet_id"])
+        self._ledger = Journal(spark, f"{folder}/ledger")
 
     def start_from(self, series: DataFrame) -> None:
         """Store ``series``, unless an earlier run already has."""
@@ -60,10 +60,11 @@ class SeriesWithSheets:
         """Enter ``sheets`` in the ledger, and add to the series what the ledger has and it lacks."""
         if not self.table.exists():
             raise FileNotFoundError(f"No series is stored at {self.table.path}; call start_from first")
-        batch = self._ledger.version() + 2
-        self._ledger.merge(self._entries(sheets).withColumn("batch", F.lit(batch)))
-        pending = self._ledger.read().filter(F.col("batch") > self.table.version()).select(F.inline("sku_days"))
-        self.table.add(pending.withColumn("sheet_units", F.col("y")), version=batch)
+        added_through = self.table.version()
+        version = max([added_through, *self._ledger.versions()]) + 1
+        self._ledger.append(self._entries(sheets), version)
+        pending = self._ledger.read(after=added_through).select(F.inline("sku_days"))
+        self.table.add(pending.withColumn("sheet_units", F.col("y")), version)
 
     def _entries(self, sheets: DataFrame) -> DataFrame:
         arrived = sheets.select(
@@ -73,7 +74,7 @@ class SeriesWithSheets:
             F.sha2("csv_text", 256).alias("digest"),
             is_accepted(SALES_SHEET).alias("accepted"),
         )
-        known = self._ledger.read() if self._ledger.exists() else arrived.limit(0)
+        known = self._ledger.read() if self._ledger.versions() else arrived.limit(0)
         unseen = materialize(arrived.join(known, "sheet_id", "left_anti"))
         # Spark keeps one sheet per digest in each partition before the shuffle, however many copies there are.
         earliest_first = Window.partitionBy("digest").orderBy("received_at", "sheet_id")

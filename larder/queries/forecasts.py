@@ -69,6 +69,11 @@ def weekly_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return write_weekly_forecast(Inputs(spark, folder).series(), output).drop("method")
 
 
+def implausible_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """SKUs whose modelled week is far from their mean, for a planner to check before the order goes out."""
+    return forecasting.implausible_forecasts(train_models(Inputs(spark, folder).series()))
+
+
 def top_sku_weekly_outlook(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly actual units beside the forecast for the six best sellers. Only their models are fitted."""
     days = Inputs(spark, folder).shared_series()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from larder.operators.forecasting import daily_forecast, forecast_skus, mean_wee
 from larder.operators.series import latest_day, sku_totals
 from larder.plans.backfill import OrderArchive
 from larder.plans.forecast_run import holdout_order, train_models
-from larder.plans.order_report import OrderReport
+from larder.plans.order_report import publish_report
 from larder.plans.purchase_plan import plan_purchase
 from larder.plans.purchase_run import run_purchase
 from larder.queries.inputs import Inputs
@@ -21,8 +20,6 @@ from larder.settings import MEAN_ONLY
 from larder.sources.schemas import SKU
 from larder.sources.workspace import materialize, scratch_folder
 
-log = logging.getLogger(__name__)
-
 
 def weekly_purchase_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole weekly job with all its reports; returns the ranked and buffered purchase order."""
@@ -41,10 +38,8 @@ def order_report(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     last_arrival = inputs.raw_sales().agg(F.max("received_at").cast("string").substr(1, 19)).first()[0]
     plan = plan_purchase(inputs.series(), inputs.recipes())
-    report = OrderReport.of(plan, datetime.fromisoformat(last_arrival) if last_arrival else None)
-    report.publish(scratch_folder(spark, "order_report"))
-    log.info("%s", report.digest())
-    return report.summary()
+    generated_at = datetime.fromisoformat(last_arrival) if last_arrival else None
+    return publish_report(plan, scratch_folder(spark, "order_report"), generated_at).summary()
 
 
 def recipe_explosion(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from larder.plans.uploads import SeriesWithSheets, StoredRecipes
 from larder.queries.inputs import Inputs
 from larder.sources.readers import in_batches
 from larder.sources.schemas import SKU
-from larder.sources.workspace import materialize, scratch_folder
+from larder.sources.workspace import materialize, scratch_folder, stage
 
 
 def merge_sales_amendments(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ def refit_changed_skus(spark: SparkSession, folder: str) -> DataFrame:
     models.train(series.table.read())
     models.update_weekly_forecast()
 
-    changed = materialize(series.amend(inputs.amendments()).select(SKU, F.lit(True).alias("refitted")).distinct())
+    changed = stage(series.amend(inputs.amendments()).select(SKU, F.lit(True).alias("refitted")).distinct())
     models.refit(series.table.read(), changed)
     models.update_weekly_forecast()
     weekly = models.weekly.read().join(changed, SKU, "left").fillna({"refitted": False})
@@ -78,7 +78,8 @@ def usage_by_recipe_version(spark: SparkSession, folder: str) -> DataFrame:
 def order_revision_delta(spark: SparkSession, folder: str) -> DataFrame:
     """A change order: how corrections and recipe revisions alter the mean-based order already placed."""
     inputs = Inputs(spark, folder)
-    days = materialize(series_before_and_after(inputs.raw_sales(), winning_amendments(inputs.amendments())))
+    winners = stage(winning_amendments(inputs.amendments()))
+    days = materialize(series_before_and_after(inputs.raw_sales(), winners))
     recipes = inputs.recipes()
     revised = as_clean_recipes(current_recipes(recipes, recipe_revisions(inputs.recipe_sheets())))
 

@@ -6,11 +6,9 @@ from dataclasses import dataclass
 from datetime import date
 from statistics import NormalDist
 
-# Sale dates outside these years are typing errors. The range also bounds every per-day group: however
-# many order lines a SKU has, its daily series never has more than CALENDAR_DAYS rows.
-FIRST_DAY = date(1678, 1, 1)
-LAST_DAY = date(2261, 12, 31)
-CALENDAR_DAYS = (LAST_DAY - FIRST_DAY).days + 1
+# The number of days that a sale can be dated on. It bounds every per-day group: however many order
+# lines a SKU has, its daily series never has more rows than this.
+CALENDAR_DAYS = (date(2261, 12, 31) - date(1678, 1, 1)).days + 1
 
 
 @dataclass(frozen=True)
@@ -23,6 +21,8 @@ class Settings:
         min_history: Sale days that a SKU needs for a model; with fewer it is forecast by its mean.
         seed: Seed of the steps that need a random start. Forecasts use no randomness.
         changepoint_prior: Scale of the prior on slope changes; larger lets trends bend more.
+        yearly_min_span: Days that a series must span to get a yearly season. By default every model
+            has one, although a season fitted to part of a year can swing far outside it.
         interval_width: Probability that a prediction interval should cover.
         holdout_days: Days at the end of each series that are held out to score its model.
         extend_stale: Forecast the whole horizon for modelled SKUs that have not sold lately. By
@@ -35,6 +35,7 @@ class Settings:
     min_history: int = 20
     seed: int = 42
     changepoint_prior: float = 0.1
+    yearly_min_span: int = 0
     interval_width: float = 0.90
     holdout_days: int = 7
     extend_stale: bool = False

@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 SKU = "pizza_name_id"
@@ -82,6 +81,6 @@ def conform(frame: DataFrame, schema: StructType, source: str) -> DataFrame:
     names = [plain_name(name) for name in frame.columns]
     require_columns(names, schema.names, source)
     by_position = frame.toDF(*(f"_{position}" for position in range(len(names))))
-    return by_position.select(
-        [F.col(f"_{names.index(field.name)}").cast(field.dataType).alias(field.name) for field in schema]
+    return by_position.selectExpr(
+        *(f"CAST(_{names.index(f.name)} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
     )

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.text import trim_space
+from larder.functions.text import WHITE_SPACE
 from larder.sources.schemas import SALES_CELL_NAMES, SKU
 
 # RFC 4180. A stray quote reads as ordinary text, so that broken quoting never stops a job. The
@@ -60,28 +60,26 @@ def split_records(sheets: DataFrame, layout: SheetLayout) -> DataFrame:
 
     A sheet without data records keeps one row, whose ``row_no`` is null.
     """
-    records, header, fields = F.col("records"), F.col("header"), F.col("fields")
-    described = (
-        sheets.withColumn("header", _header(layout))
-        .select(
-            "sheet_id",
-            "received_at",
-            F.regexp_extract_all(_text(), F.lit(_RECORD), 0).alias("records"),
-            F.size(header).alias("n_columns"),
-            F.array_join(_missing(header, layout), ",").alias("missing_columns"),
-            F.array([F.array_position(header, name).cast("int") - 1 for name in layout.headers]).alias("at"),
-        )
+    positions = [f"int(array_position(header, '{name}')) - 1" for name in layout.headers]
+    described = sheets.withColumns({"text": _text(), "header": _header(layout)}).select(
+        "sheet_id",
+        "received_at",
+        F.size("header").alias("n_columns"),
+        F.array_join(_missing(F.col("header"), layout), ",").alias("missing_columns"),
+        F.expr(f"array({', '.join(positions)}) AS positions"),
+        F.regexp_extract_all("text", F.lit(_RECORD), 0).alias("records"),
     )
-    sheet_columns = ["sheet_id", "received_at", "n_columns", "missing_columns"]
-    data = F.posexplode_outer(F.slice(records, 2, F.size(records))).alias("position", "record")
-    rows = described.select(*sheet_columns, "at", data).withColumn("fields", _split_fields(F.col("record")))
-    return rows.select(
-        *sheet_columns,
-        (F.col("missing_columns") == "").alias("accepted"),
-        (F.col("position") + 1).alias("row_no"),
+    rows = described.selectExpr("*", "posexplode_outer(slice(records, 2, size(records))) AS (position, record)")
+    return rows.withColumn("fields", _split_fields(F.col("record"))).selectExpr(
+        "sheet_id",
+        "received_at",
+        "n_columns",
+        "missing_columns",
+        "missing_columns = '' AS accepted",
+        "position + 1 AS row_no",
         "record",
-        (F.array_size(fields) != F.col("n_columns")).alias("is_ragged"),
-        *(_cell(F.get(fields, F.col("at")[i])).alias(name) for i, name in enumerate(layout.columns)),
+        "array_size(fields) != n_columns AS is_ragged",
+        *(f"nullif(get(fields, positions[{i}]), '') AS {name}" for i, name in enumerate(layout.columns)),
     )
 
 
@@ -91,16 +89,14 @@ def is_accepted(layout: SheetLayout) -> Column:
 
 
 def _text() -> Column:
-    text = F.coalesce("csv_text", F.lit(""))
-    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.expr(f"coalesce(if(startswith(csv_text, '{_BYTE_ORDER_MARK}'), substr(csv_text, 2), csv_text), '')")
 
 
 def _header(layout: SheetLayout) -> Column:
-    def name(field: Column) -> Column:
-        return trim_space(_unquote(field)) if layout.trim_headers else _unquote(field)
-
-    first_record = F.regexp_substr(_text(), F.lit(_RECORD))
-    return F.coalesce(F.transform(_split_fields(first_record), name), F.array().cast("array<string>"))
+    names = _split_fields(F.regexp_substr(_text(), F.lit(_RECORD)))
+    if layout.trim_headers:
+        names = F.transform(names, lambda name: F.btrim(name, F.lit(WHITE_SPACE)))
+    return F.coalesce(names, F.array())
 
 
 def _missing(header: Column, layout: SheetLayout) -> Column:
@@ -109,7 +105,7 @@ def _missing(header: Column, layout: SheetLayout) -> Column:
 
 def _split_fields(record: Column) -> Column:
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:
@@ -117,10 +113,6 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def _cell(field: Column) -> Column:
-    return F.when(~field.isin("", '""'), _unquote(field))
-
-
 def validate_sheets(sheets: DataFrame, layout: SheetLayout) -> DataFrame:
     """The shape of each sheet, and whether it has the columns that loading needs."""
     return (

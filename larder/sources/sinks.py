@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,8 +13,6 @@ from pyspark.sql import DataFrame
 from larder.sources.readers import CSV_DIALECT
 from larder.sources.workspace import path_exists
 
-_PARALLEL_WRITES = 8
-
 Written = TypeVar("Written")
 
 
@@ -31,13 +30,17 @@ def write_csv(frame: DataFrame, path: str) -> None:
 def write_all(
     tables: Mapping[str, DataFrame], folder: str, write: Callable[[DataFrame, str], Written] = write_table
 ) -> dict[str, Written]:
-    """Write each table under its name. They run side by side, as a small one leaves most cores idle."""
-    with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(frame.sparkSession)(write), frame, f"{folder}/{name}")
-            for name, frame in tables.items()
-        }
-    return {name: done.result() for name, done in writes.items()}
+    """Write each table under its name in ``folder``, all side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(write, frame, f"{folder}/{name}") for name, frame in tables.items()]
+    return dict(zip(tables, side_by_side(spark, writes)))
+
+
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Written]]) -> list[Written]:
+    """Run independent steps at once, since the jobs of a small table leave most cores idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
 
 
 def read_like(frame: DataFrame, path: str) -> DataFrame:

@@ -41,6 +41,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a table, whose real size Spark knows when it plans a join.
+
+    Use it for the lesser side of a join with the sales: Spark then broadcasts it only if it is small,
+    and otherwise shuffles both sides afresh, which lets it split a hot key.
+    """
+    spark, path = frame.sparkSession, scratch_folder(frame.sparkSession, "stage")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern`` on any file system that Spark can read."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)

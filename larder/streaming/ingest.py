@@ -40,8 +40,7 @@ class SalesIngest(FeedJob):
             months = clean_sales(batch).agg(F.collect_set(month_start("order_date"))).first()[0]
             stored = read_like(lines, self._sales_path).filter(F.col("sale_month").isin(months))
             lines = lines.join(stored, "fingerprint", "left_anti")
-        by_month = lines.hint("rebalance", "sale_month").write.partitionBy("sale_month")
-        by_month.parquet(self._sales_path, mode="append")
+        lines.write.partitionBy("sale_month").parquet(self._sales_path, mode="append")
 
     def result(self) -> DataFrame:
         layout = _distinct_clean_lines(self.spark.createDataFrame([], SALES))
@@ -53,6 +52,8 @@ class SalesIngest(FeedJob):
 
 
 def _distinct_clean_lines(raw: DataFrame) -> DataFrame:
-    fingerprint = F.unhex(F.sha2(F.to_json(F.struct(_LINE_COLUMNS)), 256))
+    # 128 bits. The hash skips nulls, so it is also told which cells those are.
+    cells = [*_LINE_COLUMNS, *(F.isnull(name) for name in _LINE_COLUMNS)]
+    fingerprint = F.struct([F.xxhash64(F.lit(half), *cells).alias(half) for half in ("high", "low")])
     lines = raw.select(_LINE_COLUMNS).distinct().withColumn("fingerprint", fingerprint)
     return clean_sales(lines).withColumn("sale_month", month_start("order_date"))

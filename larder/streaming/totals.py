@@ -13,8 +13,8 @@ from larder.operators.ordering import purchase_order
 from larder.operators.quality import sales_quality_measures
 from larder.operators.series import sku_days
 from larder.settings import DEFAULTS, Settings
-from larder.sources.keyed_table import KeyedTable
 from larder.sources.schemas import SKU
+from larder.sources.stored_tables import KeyedTable
 from larder.streaming.feed import FeedJob
 
 _SECONDS_PER_HOUR = 3600
@@ -70,7 +70,7 @@ class HourlySales(RunningTotals):
         grace = F.make_dt_interval(hours=F.lit(self.grace_hours), secs=second)
         return (
             clean_sales(feed)
-            .withColumn("second", read_second_of_day(F.col("order_time")))
+            .withColumn("second", read_second_of_day("order_time"))
             .withColumns(
                 {
                     "ds": F.col("order_date"),
@@ -82,8 +82,8 @@ class HourlySales(RunningTotals):
             .groupBy(*self.key)
             .agg(
                 F.count_if(on_time).alias("n_lines"),
-                sum_or_zero(F.when(on_time, F.col("quantity"))).alias("units"),
-                sum_or_zero(F.when(on_time, F.col("total_price"))).alias("revenue"),
+                sum_or_zero("if(on_time, quantity, 0)").alias("units"),
+                sum_or_zero("if(on_time, total_price, 0)").alias("revenue"),
                 F.count_if(~on_time).alias("late_lines"),
             )
         )

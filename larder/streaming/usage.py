@@ -17,8 +17,8 @@ from larder.operators.ordering import without_recipe
 from larder.operators.series import daily_series
 from larder.operators.usage import daily_usage, overuse_alerts, sliding_usage
 from larder.settings import DEFAULTS, Settings
-from larder.sources.keyed_table import KeyedTable
 from larder.sources.schemas import SKU
+from larder.sources.stored_tables import KeyedTable
 from larder.sources.workspace import materialize
 from larder.streaming.feed import FeedJob
 
@@ -28,25 +28,27 @@ log = logging.getLogger(__name__)
 class _UsageJob(FeedJob):
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, recipes: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, recipes: DataFrame, settings: Settings):
         super().__init__(spark, folder)
         self.recipes = recipes
+        self.settings = settings
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return clean_sales(feed).select(SKU, "order_date", "quantity")
 
 
 class SlidingUsage(_UsageJob):
-    """Grams of each ingredient over every seven days, and the units of sold SKUs that have no recipe."""
+    """Each ingredient's grams in every period as long as the horizon, and sold SKUs without a recipe."""
 
-    def __init__(self, spark: SparkSession, folder: str, recipes: DataFrame):
-        super().__init__(spark, folder, recipes)
+    def __init__(self, spark: SparkSession, folder: str, recipes: DataFrame, settings: Settings = DEFAULTS):
+        super().__init__(spark, folder, recipes, settings)
         self.usage = KeyedTable(spark, f"{folder}/sliding_usage", ["ingredient", "period_end"])
         self.unmatched = KeyedTable(spark, f"{folder}/unmatched_skus", [SKU])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         series = materialize(daily_series(batch))
-        self.usage.add(sliding_usage(daily_usage(series, self.recipes)), version=batch_id)
+        periods = sliding_usage(daily_usage(series, self.recipes), self.settings.horizon_days)
+        self.usage.add(periods, version=batch_id)
         unmatched = without_recipe(series, self.recipes).select(SKU, F.col("y").alias("units"))
         self.unmatched.add(unmatched, version=batch_id)
         if count := self.unmatched.read().count():
@@ -64,8 +66,7 @@ class OveruseAlerts(_UsageJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, recipes: DataFrame, settings: Settings = DEFAULTS):
-        super().__init__(spark, folder, recipes)
-        self.settings = settings
+        super().__init__(spark, folder, recipes, settings)
         self.usage = KeyedTable(spark, f"{folder}/daily_usage", ["ingredient", "ds"])
         self.alerts = KeyedTable(spark, f"{folder}/alerts", ["ingredient", "week_end"])
 

@@ -1,0 +1,41 @@
+"""Every query that SQL can state returns what its statement does."""
+
+import random
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
+from larder.cli import QUERIES
+from larder.queries import sql
+from tests.expected import assert_matches_statement
+
+ALWAYS_FILLED = {"line_id", "received_at", "amendment_id", "amended_at", "sheet_id", "file_name"}
+REPEATED_SHARES = {
+    "pizza_sales": 0.05,
+    "pizza_recipes": 0.05,
+    "sales_amendments": 0.05,
+    "sales_sheets": 0,
+    "recipe_sheets": 0,
+}
+
+
+@pytest.fixture(scope="module")
+def rough_data(small_data, tmp_path_factory):
+    """The small tables, shuffled and deliberately spoiled with more nulls and repeated rows."""
+    folder, chance = tmp_path_factory.mktemp("rough"), random.Random(0)
+    for name, repeated_share in REPEATED_SHARES.items():
+        table = pq.read_table(f"{small_data}/{name}.parquet")
+        rows = [
+            {column: cell for column, cell in row.items() if column in ALWAYS_FILLED or chance.random() > 0.03}
+            for row in table.to_pylist()
+        ]
+        rows += chance.choices(rows, k=int(repeated_share * len(rows)))
+        chance.shuffle(rows)
+        pq.write_table(pa.Table.from_pylist(rows, table.schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", sorted(sql.names() & set(QUERIES)))
+def test_query_matches_its_statement(spark, rough_data, name):
+    assert_matches_statement(QUERIES[name](spark, rough_data), name, rough_data)
