@@ -51,6 +51,8 @@ def _fit_on_train(split: DataFrame, settings: Settings) -> DataFrame:
 
 def with_holdout_error(histories: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``holdout_mape``: the error on the last days of a model fitted without them, if there is one."""
+    if not settings.fits_models:
+        return histories.withColumn("holdout_mape", F.lit(None).cast("double"))
     fitted = _fit_on_train(split_histories(histories, settings), settings)
     error = mape(F.col("validate"), _by_curve("holdout.curve"))
     return fitted.select(*histories.columns, error.alias("holdout_mape"))

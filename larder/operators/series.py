@@ -95,9 +95,9 @@ def holdout_split(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     )
 
 
-def top_skus(series: DataFrame, limit: int = 6) -> DataFrame:
-    """The SKUs with the most units."""
-    return top(sku_totals(series).select(SKU, "units"), "units", SKU, limit)
+def top_skus(totals: DataFrame, limit: int = 6) -> DataFrame:
+    """The SKUs with the most ``units``, from one row per SKU."""
+    return top(totals.select(SKU, "units"), "units", SKU, limit)
 
 
 def volume_ranking(series: DataFrame) -> DataFrame:

@@ -17,10 +17,10 @@ EXPLORATION_TALLIES = ("hours", "products", "prices")
 _CONTROL_MEASURES = ("revenue", "n_lines", "units")
 
 
-def exploration_tables(tallies: SalesTallies) -> dict[str, DataFrame]:
-    """The seven exploration tables by name, from the ``EXPLORATION_TALLIES`` of the sales."""
+def write_exploration(tallies: SalesTallies, folder: str) -> dict[str, DataFrame]:
+    """Write the seven exploration tables from the ``EXPLORATION_TALLIES``, and return them by name."""
     hours = tallies.clean("hours")
-    return {
+    tables = {
         "daily_revenue_trend": exploration.daily_revenue_trend(hours),
         "category_revenue_share": exploration.category_revenue_share(hours),
         "top_products": exploration.top_products(tallies.clean("products")),
@@ -29,11 +29,12 @@ def exploration_tables(tallies: SalesTallies) -> dict[str, DataFrame]:
         "weekday_hour_heatmap": exploration.weekday_hour_heatmap(hours),
         "price_histogram": exploration.price_histogram(tallies.clean("prices")),
     }
+    return write_all(tables, folder)
 
 
 def run_exploration(raw_sales: DataFrame, folder: str) -> DataFrame:
     """Write the seven tables, and return each one's row count and total as read back from ``folder``."""
-    written = write_all(exploration_tables(SalesTallies(raw_sales, EXPLORATION_TALLIES)), folder)
+    written = write_exploration(SalesTallies(raw_sales, EXPLORATION_TALLIES), folder)
     return reduce(DataFrame.union, (_control_totals(name, table) for name, table in written.items()))
 
 

@@ -13,8 +13,8 @@ from larder.operators.cleaning import clean_recipes
 from larder.operators.forecasting import daily_forecast, implausible_forecasts, weekly_outlook
 from larder.operators.ordering import top_ingredients, without_recipe
 from larder.operators.quality import recipe_quality_counts, sales_quality_measures
-from larder.operators.series import daily_series, top_skus
-from larder.plans.exploration_run import EXPLORATION_TALLIES, exploration_tables
+from larder.operators.series import daily_series, sku_days, top_skus
+from larder.plans.exploration_run import EXPLORATION_TALLIES, write_exploration
 from larder.plans.order_report import publish_report
 from larder.plans.preparation import report_sales_counts
 from larder.plans.purchase_plan import PurchasePlan, plan_purchase
@@ -49,18 +49,27 @@ def run_purchase(
     raw_recipes = read_input(spark, recipes_path, RECIPE_CELLS)
 
     tallies = SalesTallies(raw_sales, ["sku_days", *(EXPLORATION_TALLIES if with_reports else ())])
-    series, recipes = daily_series(tallies.clean("sku_days")), clean_recipes(raw_recipes)
-    plan = plan_purchase(series, recipes, settings)
+    order_step = partial(_order, tallies, raw_recipes, settings, folder)
+    if not with_reports:
+        return order_step()
 
+    plan, _ = side_by_side(spark, [order_step, partial(write_exploration, tallies, f"{folder}/analysis")])
+    report_steps = [
+        partial(_analyse_forecast, plan, tallies, clean_recipes(raw_recipes), f"{folder}/analysis"),
+        partial(publish_report, plan, f"{folder}/report", generated_at or datetime.now()),
+    ]
+    side_by_side(spark, report_steps)
+    return plan
+
+
+def _order(tallies: SalesTallies, raw_recipes: DataFrame, settings: Settings, folder: str) -> PurchasePlan:
+    plan = plan_purchase(daily_series(tallies.clean("sku_days")), clean_recipes(raw_recipes), settings)
     results = {"purchase_order": plan.order, "weekly_forecast": plan.weekly, "model_evaluation": plan.evaluation}
     steps = [
         partial(write_all, results, folder, write_csv),
         partial(_report_quality, plan, tallies.assessed("sku_days"), raw_recipes, f"{folder}/quality"),
     ]
-    if with_reports:
-        steps.append(partial(_write_analysis, plan, tallies, series, recipes, f"{folder}/analysis"))
-        steps.append(partial(publish_report, plan, f"{folder}/report", generated_at or datetime.now()))
-    side_by_side(spark, steps)
+    side_by_side(raw_recipes.sparkSession, steps)
     return plan
 
 
@@ -76,13 +85,11 @@ def _report_quality(plan: PurchasePlan, findings: DataFrame, raw_recipes: DataFr
         log.warning("%d forecast SKU(s) have no recipe; see %s/unmatched_skus", unmatched, folder)
 
 
-def _write_analysis(
-    plan: PurchasePlan, tallies: SalesTallies, series: DataFrame, recipes: DataFrame, folder: str
-) -> None:
+def _analyse_forecast(plan: PurchasePlan, tallies: SalesTallies, recipes: DataFrame, folder: str) -> None:
+    sold = sku_days(tallies.clean("sku_days")).withColumnRenamed("quantity", "y")
     forecast = daily_forecast(plan.models, plan.settings)
     tables = {
-        **exploration_tables(tallies),
-        "top_sku_weekly_outlook": weekly_outlook(top_skus(series), series, forecast),
+        "top_sku_weekly_outlook": weekly_outlook(top_skus(plan.models), sold, forecast),
         "top_ingredients": top_ingredients(plan.weekly, recipes, plan.settings),
         "implausible_forecasts": implausible_forecasts(plan.models),
     }

@@ -77,7 +77,7 @@ def implausible_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 def top_sku_weekly_outlook(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly actual units beside the forecast for the six best sellers. Only their models are fitted."""
     days = Inputs(spark, folder).shared_series()
-    best_sellers = materialize(series.top_skus(days))
+    best_sellers = materialize(series.top_skus(series.sku_totals(days)))
     their_days = days.join(F.broadcast(best_sellers), SKU, "left_semi")
     horizons = forecasting.with_horizon(models.train(gather_histories(their_days)), latest=latest_day(days))
     return forecasting.weekly_outlook(best_sellers, days, forecasting.daily_forecast(horizons))

@@ -32,7 +32,7 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_skus(spark: SparkSession, folder: str) -> DataFrame:
     """The six best-selling SKUs by units."""
-    return series.top_skus(Inputs(spark, folder).series())
+    return series.top_skus(series.sku_totals(Inputs(spark, folder).series()))
 
 
 def monthly_category_units(spark: SparkSession, folder: str) -> DataFrame:
