@@ -8,6 +8,7 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 _FLOAT_NOISE = 1e-15
+_EXACT_INTEGERS = 2.0**53
 _LARGEST_BIGINT = math.nextafter(2.0**63, 0)
 
 
@@ -53,7 +54,9 @@ def decimal_sum(value: str, over: WindowSpec | None = None) -> Column:
     millionths = F.expr(f"sum(if({is_decimal}, rint({fraction}), 0))")
     if over is not None:
         wholes, millionths = wholes.over(over), millionths.over(over)
-    return wholes + millionths / 1e6
+    # While all millionths fit a double exactly, one division gives the double nearest to the true sum.
+    fits = (millionths != 0) & (F.abs(wholes) < _EXACT_INTEGERS / 1e6)
+    return F.when(fits, (wholes * 1e6 + millionths) / 1e6).otherwise(wholes + millionths / 1e6)
 
 
 def sum_or_zero(value: str) -> Column:

@@ -9,6 +9,7 @@ from larder.functions.numeric import decimal_sum
 from larder.operators.cleaning import clean_sales
 from larder.operators.series import sku_days
 from larder.sources.schemas import SALES_CELL_NAMES, SKU
+from larder.sources.workspace import materialize, stage
 
 UPSERT, VOID = "upsert", "void"
 
@@ -38,19 +39,21 @@ def upserted_lines(amendments: DataFrame) -> DataFrame:
     )
 
 
-def series_before_and_after(raw_sales: DataFrame, winners: DataFrame) -> DataFrame:
-    """Each SKU day's units without (``old_y``) and with (``new_y``) the amendments, in one scan of the sales."""
-    replaced = winners.select("line_id", F.lit(True).alias("is_replaced"))
-    stored = raw_sales.join(replaced, "line_id", "left")
+def series_before_and_after(raw_sales: DataFrame, amendments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The daily series without and with the amendments, both from one scan of the sales."""
+    winners = stage(winning_amendments(amendments))
+    stored = raw_sales.join(winners.select("line_id", F.lit(True).alias("is_replaced")), "line_id", "left")
     added = upserted_lines(winners).withColumn("is_added", F.lit(True))
-    return (
+    both = materialize(
         sku_days(clean_sales(stored.unionByName(added, allowMissingColumns=True)))
         .groupBy(SKU, "ds")
         .agg(
-            decimal_sum("if(is_added, NULL, quantity)").alias("old_y"),
-            decimal_sum("if(is_replaced, NULL, quantity)").alias("new_y"),
+            decimal_sum("if(is_added, NULL, quantity)").alias("before"),
+            decimal_sum("if(is_replaced, NULL, quantity)").alias("after"),
         )
     )
+    before, after = (both.select(SKU, "ds", F.col(side).alias("y")).dropna() for side in ("before", "after"))
+    return before, after
 
 
 def series_changes(old_series: DataFrame, new_series: DataFrame) -> DataFrame:

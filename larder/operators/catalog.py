@@ -10,7 +10,7 @@ from larder.operators.ordering import recipe_grams
 from larder.operators.ranking import leader
 from larder.operators.series import sku_days
 from larder.sources.schemas import SKU
-from larder.sources.workspace import materialize
+from larder.sources.workspace import materialize, stage
 
 _ATTRIBUTES = ("pizza_name", "pizza_category", "pizza_size")
 
@@ -54,15 +54,14 @@ def sku_catalog(sales: DataFrame, recipes: DataFrame) -> DataFrame:
 def sku_suggestions(sales: DataFrame, recipes: DataFrame) -> DataFrame:
     """For lines whose id has no recipe, the id under which the same product and size usually sells."""
     product = ["pizza_name", "pizza_size"]
-    known = recipes.select(SKU).distinct().withColumn("has_recipe", F.lit(True))
+    known = stage(recipes.select(SKU).distinct().withColumn("has_recipe", F.lit(True)))
     variants = materialize(
         sales.filter(F.col("pizza_name").isNotNull())
         .groupBy(SKU, *product)
         .agg(F.count("*").alias("n_lines"), decimal_sum("quantity").alias("units"))
         .join(known, SKU, "left")
     )
-    # Stored, this side is shuffled afresh, which lets Spark split a product with very many wrong ids.
-    usual = materialize(
+    usual = stage(
         variants.filter("has_recipe")
         .groupBy(product)
         .agg(leader(SKU, "n_lines").alias("suggested_id"), F.max("n_lines").alias("support"))

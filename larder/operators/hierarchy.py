@@ -14,7 +14,7 @@ from larder.operators.ranking import leader
 from larder.operators.series import sku_days
 from larder.settings import DEFAULTS, Settings
 from larder.sources.schemas import SKU
-from larder.sources.workspace import materialize
+from larder.sources.workspace import materialize, stage
 
 CATEGORY = "pizza_category"
 
@@ -60,7 +60,7 @@ def reconciled_forecast(sales: DataFrame, settings: Settings = DEFAULTS) -> Data
 def _scale_to_category(parts: DataFrame, wholes: DataFrame) -> DataFrame:
     # Grouped and stored rather than a window, so that Spark can split a category that holds most SKUs.
     sums = parts.groupBy(CATEGORY, "ds").agg(F.sum("base_yhat").alias("base_sum"), F.count("*").alias("skus"))
-    targets = materialize(sums.join(wholes, [CATEGORY, "ds"]))
+    targets = stage(sums.join(wholes, [CATEGORY, "ds"]))
     share = F.coalesce(F.try_divide("base_yhat", "base_sum"), 1 / F.col("skus"))
     reconciled = (F.col("category_yhat") * share).alias("reconciled_yhat")
     return parts.join(targets, [CATEGORY, "ds"]).select(

@@ -1,6 +1,6 @@
 """Carry corrections to order lines into stored tables.
 
-Every amendment is logged first, and a table is then set to what the log says about the lines concerned.
+A batch is logged first, and a table is then set to what the log says about the lines concerned.
 That outcome does not depend on what the table held, so batches may come in any order, twice, or again
 after a stop.
 """
@@ -24,25 +24,24 @@ _SKU_DAY = [SKU, "ds"]
 
 
 class AmendmentLog:
-    """Each amendment ever received, once: upserts and voids in ``counted``, all others in ``quarantine``."""
+    """What is kept of the amendments: each batch's winner per line, and those of unknown kind in quarantine.
+
+    An amendment that loses within its own batch can never win, so a line has at most one row per batch.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.counted = Journal(spark, f"{folder}/counted")
+        self.contenders = Journal(spark, f"{folder}/contenders")
         self.quarantine = Journal(spark, f"{folder}/quarantine")
 
     def record(self, batch: DataFrame) -> DataFrame:
-        """Log the new messages of ``batch``, and return all counted ones ever logged for its lines."""
-
-        def log_unseen(journal: Journal, messages: DataFrame) -> None:
-            if journal.versions():
-                messages = messages.join(journal.read(), "amendment_id", "left_anti")
-            journal.append(messages)
-
-        distinct = batch.distinct()
-        parts = {self.counted: distinct.filter(is_counted()), self.quarantine: distinct.filter(~is_counted())}
-        side_by_side(self.spark, [partial(log_unseen, *part) for part in parts.items()])
-        return self.counted.read().join(batch, "line_id", "left_semi")
+        """Log ``batch``, and return all contenders ever logged for its lines."""
+        steps = [
+            partial(_append_unseen, self.contenders, winning_amendments(batch)),
+            partial(_append_unseen, self.quarantine, batch.filter(~is_counted()).distinct()),
+        ]
+        side_by_side(self.spark, steps)
+        return self.contenders.read().join(batch.select("line_id").distinct(), "line_id", "left_semi")
 
 
 class StoredSales:
@@ -95,7 +94,7 @@ class StoredSeries:
         def on_touched_days(rows: DataFrame) -> DataFrame:
             return rows.join(touched, _SKU_DAY, "left_semi")
 
-        logged = self.log.counted.read()
+        logged = self.log.contenders.read()
         unamended = on_touched_days(original).join(logged, "line_id", "left_anti")
         amended = on_touched_days(_clean_lines(upserted_lines(winning_amendments(logged))))
         before, after = on_touched_days(self.table.read()), materialize(daily_series(unamended.unionByName(amended)))
@@ -105,3 +104,7 @@ class StoredSeries:
 
 def _clean_lines(raw_sales: DataFrame) -> DataFrame:
     return sku_days(clean_sales(raw_sales)).select("line_id", SKU, "ds", "quantity")
+
+
+def _append_unseen(journal: Journal, amendments: DataFrame) -> None:
+    journal.append(amendments.join(journal.read(), "amendment_id", "left_anti") if journal.versions() else amendments)

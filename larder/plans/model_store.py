@@ -17,7 +17,7 @@ from larder.sources.workspace import materialize
 
 
 class ModelStore:
-    """One stored model per SKU, with its ``settings`` and the ``last_day`` it was trained on."""
+    """One stored model per SKU, with its ``settings``, its ``last_day`` and a ``fingerprint`` of its input."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
         self.settings = settings
@@ -26,7 +26,7 @@ class ModelStore:
 
     def train(self, series: DataFrame) -> None:
         """Fit all SKUs of ``series`` and replace the stored models."""
-        self.models.replace(self._fit(series))
+        self.models.replace(train(self._histories(series), self.settings))
         report_failed_fits(self.models.read())
 
     def forecast(self, days: int) -> DataFrame:
@@ -34,13 +34,17 @@ class ModelStore:
         settings = replace(self.settings, horizon_days=days, extend_stale=True)
         return daily_forecast(with_horizon(self.models.read(), settings), settings)
 
-    def refit(self, series: DataFrame, changed: DataFrame) -> None:
-        """Fit again only the SKUs named in ``changed``, and drop those that are no longer in ``series``."""
-        if self.settings.fill_gaps:
-            raise ValueError("With fill_gaps, a new latest day changes every series; use train instead")
-        skus = changed.select(SKU).distinct()
-        self.models.merge(self._fit(series.join(skus, SKU, "left_semi")), clear=skus)
-        report_failed_fits(self.models.read())
+    def refit(self, series: DataFrame) -> DataFrame:
+        """Fit again only the SKUs whose series changed, drop those that are gone, and return the former.
+
+        Changes are found by comparing fingerprints, so none is missed if an earlier run stopped midway.
+        """
+        stored = self.models.read().select(SKU, F.col("fingerprint").alias("trained_on"))
+        changed = self._histories(series).join(stored, SKU, "left").filter("NOT (fingerprint <=> trained_on)")
+        refitted = materialize(train(changed.drop("trained_on"), self.settings))
+        self.models.merge(refitted, clear=stored.join(series.select(SKU).distinct(), SKU, "left_anti"))
+        report_failed_fits(refitted)
+        return refitted.select(SKU)
 
     def update_weekly_forecast(self) -> None:
         """Bring the stored weekly forecast in line with the models, writing only the rows that differ.
@@ -55,6 +59,7 @@ class ModelStore:
         fresh, stored = materialize(fresh), self.weekly.read()
         self.weekly.merge(fresh.join(stored, fresh.columns, "left_anti"), stored.join(fresh, SKU, "left_anti"))
 
-    def _fit(self, series: DataFrame) -> DataFrame:
+    def _histories(self, series: DataFrame) -> DataFrame:
         used = F.struct([F.lit(value).alias(name) for name, value in asdict(self.settings).items()])
-        return train(gather_histories(series, self.settings), self.settings).withColumn("settings", used)
+        stamps = {"settings": used, "fingerprint": F.xxhash64("history", used)}
+        return gather_histories(series, self.settings).withColumns(stamps)

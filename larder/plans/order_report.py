@@ -3,114 +3,81 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.calendar import WEEK
+from larder.functions.numeric import round_half_even
 from larder.operators.evaluation import evaluation_summary
 from larder.operators.series import latest_day
 from larder.plans.purchase_plan import PurchasePlan
+from larder.settings import Settings
 from larder.sources.schemas import SKU
 from larder.sources.sinks import write_all, write_csv
+from larder.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 NOT_AVAILABLE = "N/A"
-DIGEST_INGREDIENTS = 10
-
-
-@dataclass(frozen=True)
-class OrderReport:
-    """A plan with its headline figures."""
-
-    plan: PurchasePlan
-    generated_at: datetime | None
-    last_sale: date | None
-    ingredients: int
-    skus: int
-    seasonal_skus: int
-    fallback_skus: int
-    overall_mape: float | None
-
-    @classmethod
-    def of(cls, plan: PurchasePlan, generated_at: datetime | None) -> OrderReport:
-        """Compute the headline figures of ``plan``."""
-        figures = (
-            evaluation_summary(plan.evaluation)
-            .drop("scored_skus")
-            .withColumn("last_sale", latest_day(plan.models, "last_day"))
-            .withColumn("ingredients", plan.order.agg(F.count("*")).scalar())
-        )
-        return cls(plan, generated_at, **figures.first().asDict())
-
-    def summary(self) -> DataFrame:
-        """The nine ``field`` and ``value`` rows that describe the run, by ``position``."""
-        fields = {
-            "Report Generated": f"{self.generated_at:%Y-%m-%d %H:%M}" if self.generated_at else NOT_AVAILABLE,
-            "Forecast Period": self._period(),
-            "Forecast Horizon": self._horizon(),
-            "Total SKUs Modelled": str(self.skus),
-            "Seasonal Models": str(self.seasonal_skus),
-            "Mean-Fallback Models": str(self.fallback_skus),
-            "Overall MAPE (%)": NOT_AVAILABLE if self.overall_mape is None else f"{self.overall_mape:.2%}",
-            "Safety Buffer Applied": self._buffer(),
-            "Total Ingredients": str(self.ingredients),
-        }
-        rows = self.plan.order.sparkSession.range(0, len(fields), 1, 1)
-        index = F.col("id").cast("int")
-        return rows.select(
-            (index + 1).alias("position"),
-            F.lit(list(fields))[index].alias("field"),
-            F.lit(list(fields.values()))[index].alias("value"),
-        )
-
-    def sheets(self) -> dict[str, DataFrame]:
-        """The four sheets by name, with the column titles that purchasing expects."""
-        plan, days = self.plan, self.plan.settings.horizon_days
-        period = "Next Week" if days == 7 else f"Next {days} Days"
-        return {
-            "Summary": self.summary().select("field", "value").toDF("Field", "Value"),
-            "Purchase Order": plan.order.toDF(
-                "#",
-                "Ingredient",
-                "Base Requirement (g)",
-                f"Order Qty incl. {self._buffer()} Buffer (g)",
-                "Order Qty (kg)",
-            ),
-            "Forecast by SKU": plan.weekly.orderBy(SKU).toDF("Pizza SKU", f"Predicted Units ({period})"),
-            "Model Evaluation": plan.evaluation.select(SKU, "mape_pct", "method")
-            .orderBy(SKU)
-            .toDF("Pizza SKU", "MAPE (%)", "Method"),
-        }
-
-    def digest(self) -> str:
-        """A few lines of text for a log or a message."""
-        lines = [f"Ordering {self.ingredients} ingredients for {self._horizon()}"]
-        if self.overall_mape is not None:
-            lines.append(f"Overall MAPE of the models: {self.overall_mape:.2%}")
-        largest = self.plan.order.filter(F.col("rank") <= DIGEST_INGREDIENTS)
-        for rank, ingredient, kg in sorted(largest.select("rank", "ingredient", "with_buffer_kg").collect()):
-            lines.append(f"{rank:>3}. {ingredient}: {kg:,.3f} kg")
-        return "\n".join(lines)
-
-    def _period(self) -> str:
-        if self.last_sale is None:
-            return NOT_AVAILABLE
-        days = (1, self.plan.settings.horizon_days)
-        return "  to  ".join((self.last_sale + timedelta(day)).isoformat() for day in days)
-
-    def _horizon(self) -> str:
-        return f"{self.plan.settings.horizon_days} days"
-
-    def _buffer(self) -> str:
-        return f"{self.plan.settings.safety_buffer * 100:g}%"
-
-
-def publish_report(plan: PurchasePlan, folder: str, generated_at: datetime | None) -> OrderReport:
-    """Write each sheet as a CSV table in ``folder``, replacing an earlier one, and log the digest."""
-    report = OrderReport.of(plan, generated_at)
-    write_all(report.sheets(), folder, write_csv)
-    log.info("%s", report.digest())
-    return report
+
+
+def summarise(plan: PurchasePlan, generated_at: datetime | None) -> DataFrame:
+    """Nine rows of ``position``, ``field`` and ``value`` that describe a run."""
+    days, latest = plan.settings.horizon_days, latest_day(plan.models, "last_day")
+    first_day, last_day = (F.date_add(latest, ahead).cast("string") for ahead in (1, days))
+    percent = round_half_even(100 * F.col("overall_mape"), 2)
+    # The fields of the summary sheet, in the order in which they are shown.
+    fields = {
+        "Report Generated": F.lit(generated_at and f"{generated_at:%Y-%m-%d %H:%M}"),
+        "Forecast Period": F.concat(first_day, F.lit("  to  "), last_day),
+        "Forecast Horizon": F.lit(f"{days} days"),
+        "Total SKUs Modelled": F.col("skus"),
+        "Seasonal Models": F.col("seasonal_skus"),
+        "Mean-Fallback Models": F.col("fallback_skus"),
+        "Overall MAPE (%)": F.when(percent.isNotNull(), F.format_string("%.2f%%", percent)),
+        "Safety Buffer Applied": F.lit(_buffer_label(plan.settings)),
+        "Total Ingredients": plan.order.agg(F.count("*")).scalar(),
+    }
+    values = F.array([F.coalesce(value.cast("string"), F.lit(NOT_AVAILABLE)) for value in fields.values()])
+    entries = F.posexplode(F.map_from_arrays(F.lit(list(fields)), values)).alias("position", "field", "value")
+    return evaluation_summary(plan.evaluation).select(entries).withColumn("position", F.col("position") + 1)
+
+
+def report_sheets(plan: PurchasePlan, summary: DataFrame) -> dict[str, DataFrame]:
+    """The four sheets by name, under the column titles that purchasing expects."""
+    days, buffer = plan.settings.horizon_days, _buffer_label(plan.settings)
+    period = "Next Week" if days == WEEK else f"Next {days} Days"
+    scores = plan.evaluation.select(SKU, "mape_pct", "method")
+    return {
+        "Summary": summary.select("field", "value").toDF("Field", "Value"),
+        "Purchase Order": plan.order.toDF(
+            "#", "Ingredient", "Base Requirement (g)", f"Order Qty incl. {buffer} Buffer (g)", "Order Qty (kg)"
+        ),
+        "Forecast by SKU": plan.weekly.orderBy(SKU).toDF("Pizza SKU", f"Predicted Units ({period})"),
+        "Model Evaluation": scores.orderBy(SKU).toDF("Pizza SKU", "MAPE (%)", "Method"),
+    }
+
+
+def digest(plan: PurchasePlan, limit: int = 10) -> str:
+    """A few lines of text for a log or a message, ending with the ``limit`` largest ingredients."""
+    lines = [f"Ordering {plan.order.count()} ingredients for {plan.settings.horizon_days} days"]
+    overall_mape = evaluation_summary(plan.evaluation).first()["overall_mape"]
+    if overall_mape is not None:
+        lines.append(f"Overall MAPE of the models: {overall_mape:.2%}")
+    largest = plan.order.filter(F.col("rank") <= limit).select("rank", "ingredient", "with_buffer_kg")
+    lines.extend(f"{rank:>3}. {ingredient}: {kg:,.3f} kg" for rank, ingredient, kg in sorted(largest.collect()))
+    return "\n".join(lines)
+
+
+def publish_report(plan: PurchasePlan, folder: str, generated_at: datetime | None) -> DataFrame:
+    """Write each sheet as a CSV table that replaces an earlier one, log the digest and return the summary."""
+    summary = materialize(summarise(plan, generated_at))
+    write_all(report_sheets(plan, summary), folder, write_csv)
+    log.info("%s", digest(plan))
+    return summary
+
+
+def _buffer_label(settings: Settings) -> str:
+    return f"{settings.safety_buffer * 100:g}%"

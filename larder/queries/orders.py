@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +34,9 @@ def mean_purchase_run(spark: SparkSession, folder: str) -> DataFrame:
 def order_report(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the order as four sheets and a digest, dated by the last arrival; returns the summary."""
     inputs = Inputs(spark, folder)
-    last_arrival = inputs.raw_sales().agg(F.max("received_at").cast("string").substr(1, 19)).first()[0]
+    (last_arrival,) = inputs.raw_sales().agg(F.max("received_at")).first()
     plan = plan_purchase(inputs.series(), inputs.recipes())
-    generated_at = datetime.fromisoformat(last_arrival) if last_arrival else None
-    return publish_report(plan, scratch_folder(spark, "order_report"), generated_at).summary()
+    return publish_report(plan, scratch_folder(spark, "order_report"), last_arrival)
 
 
 def recipe_explosion(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.amendments import series_before_and_after, winning_amendments
+from larder.operators.amendments import series_before_and_after
 from larder.operators.forecasting import mean_weekly_forecast
 from larder.operators.ordering import order_delta, purchase_order
 from larder.operators.recipe_versions import as_clean_recipes, current_recipes, recipe_revisions, usage_by_version
@@ -16,7 +16,7 @@ from larder.plans.uploads import SeriesWithSheets, StoredRecipes
 from larder.queries.inputs import Inputs
 from larder.sources.readers import in_batches
 from larder.sources.schemas import SKU
-from larder.sources.workspace import materialize, scratch_folder, stage
+from larder.sources.workspace import scratch_folder
 
 
 def merge_sales_amendments(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,16 +37,14 @@ def amend_daily_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def refit_changed_skus(spark: SparkSession, folder: str) -> DataFrame:
     """The stored weekly forecast after only the SKUs whose history was corrected were trained again."""
-    inputs, output = Inputs(spark, folder), scratch_folder(spark, "refit_changed_skus")
-    series, models = StoredSeries(spark, output), ModelStore(spark, output)
-    series.start_from(inputs.raw_sales())
-    models.train(series.table.read())
-    models.update_weekly_forecast()
-
-    changed = stage(series.amend(inputs.amendments()).select(SKU, F.lit(True).alias("refitted")).distinct())
-    models.refit(series.table.read(), changed)
-    models.update_weekly_forecast()
-    weekly = models.weekly.read().join(changed, SKU, "left").fillna({"refitted": False})
+    inputs, store = Inputs(spark, folder), ModelStore(spark, scratch_folder(spark, "refit_changed_skus"))
+    before, after = series_before_and_after(inputs.raw_sales(), inputs.amendments())
+    store.train(before)
+    store.update_weekly_forecast()
+
+    refitted = store.refit(after).withColumn("refitted", F.lit(True))
+    store.update_weekly_forecast()
+    weekly = store.weekly.read().join(refitted, SKU, "left").fillna({"refitted": False})
     return weekly.select(SKU, "refitted", "method", "predicted_qty_week")
 
 
@@ -78,13 +76,8 @@ def usage_by_recipe_version(spark: SparkSession, folder: str) -> DataFrame:
 def order_revision_delta(spark: SparkSession, folder: str) -> DataFrame:
     """A change order: how corrections and recipe revisions alter the mean-based order already placed."""
     inputs = Inputs(spark, folder)
-    winners = stage(winning_amendments(inputs.amendments()))
-    days = materialize(series_before_and_after(inputs.raw_sales(), winners))
+    before, after = series_before_and_after(inputs.raw_sales(), inputs.amendments())
     recipes = inputs.recipes()
     revised = as_clean_recipes(current_recipes(recipes, recipe_revisions(inputs.recipe_sheets())))
-
-    def order(units: str, recipes: DataFrame) -> DataFrame:
-        series = days.withColumnRenamed(units, "y").dropna(subset="y")
-        return purchase_order(mean_weekly_forecast(sku_totals(series)), recipes)
-
-    return order_delta(order("old_y", recipes), order("new_y", revised))
+    placed = purchase_order(mean_weekly_forecast(sku_totals(before)), recipes)
+    return order_delta(placed, purchase_order(mean_weekly_forecast(sku_totals(after)), revised))

@@ -44,8 +44,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 def stage(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a table, whose real size Spark knows when it plans a join.
 
-    Use it for the lesser side of a join with the sales: Spark then broadcasts it only if it is small,
-    and otherwise shuffles both sides afresh, which lets it split a hot key.
+    Use it for the lesser side of a join whose other side may have a hot key. Spark then broadcasts it only
+    if it is small, and otherwise shuffles both sides afresh, which lets it split that key.
     """
     spark, path = frame.sparkSession, scratch_folder(frame.sparkSession, "stage")
     frame.write.parquet(path)

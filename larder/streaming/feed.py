@@ -12,13 +12,16 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from larder.sources.schemas import SALES
+from larder.sources.schemas import SALES, require_columns
+from larder.sources.workspace import path_exists
 
 
 def read_feed(spark: SparkSession, path: str, max_files_per_batch: int = 1000) -> DataFrame:
     """Raw order lines as a stream, from a Parquet file or from a folder in which such files arrive."""
-    # The file source refuses a plain path to a single file, but takes a glob that matches only it.
     path = path.rstrip("/")
+    if path.endswith(".parquet") or path_exists(spark, f"{path}/*.parquet"):
+        require_columns(spark.read.parquet(path).columns, SALES.names, path)
+    # The file source refuses a plain path to a single file, but takes a glob that matches only it.
     pattern = f"{path[:-1]}[{path[-1]}]" if path.endswith(".parquet") else path
     return spark.readStream.schema(SALES).option("maxFilesPerTrigger", max_files_per_batch).parquet(pattern)
 

@@ -124,7 +124,7 @@ def test_decimal_sum_is_exact_in_any_order(spark, partitions):
 
 
 def test_decimal_sum_keeps_tiny_and_huge_values(spark):
-    values = [1e-12, 1 / 3, 1e300, None]
+    values = [1e-12, 0.93, 1 / 3, 1e15 + 0.5, 1e300, None]
     table = spark.createDataFrame(pa.table({"value": values}))
     assert dict(table.groupBy("value").agg(decimal_sum("value")).collect()) == dict(zip(values, values))
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from larder.cli import main
-from larder.plans.order_report import OrderReport
+from larder.plans.order_report import digest
 from larder.plans.purchase_run import run_purchase
 from larder.sources import schemas
 from larder.sources.schemas import SKU
@@ -71,9 +71,9 @@ def test_the_summary_agrees_with_the_evaluation(plan, output):
         ("Safety Buffer Applied", "10%"),
         ("Total Ingredients", "3"),
     ]
-    digest = OrderReport.of(plan, None).digest().splitlines()
-    assert digest[:2] == ["Ordering 3 ingredients for 7 days", f"Overall MAPE of the models: {float(percent):.2f}%"]
-    assert len(digest) == 5 and digest[2].startswith("  1. Dough: ")
+    lines = digest(plan).splitlines()
+    assert lines[:2] == ["Ordering 3 ingredients for 7 days", f"Overall MAPE of the models: {float(percent):.2f}%"]
+    assert len(lines) == 5 and lines[2].startswith("  1. Dough: ")
 
 
 def test_all_sheets_and_analysis_tables_are_written(plan, output):
@@ -106,7 +106,8 @@ def test_a_rerun_from_csv_with_other_settings_replaces_everything(spark, paths,
     main(["purchase-run", *inputs, "--output", folder, "--horizon-days", "10", "--safety-buffer", "0.29"])
     (ordered,) = read_csv(f"{folder}/report/Purchase Order")
     assert ordered["Order Qty incl. 29% Buffer (g)"] == "129.0"
-    assert read_csv(f"{folder}/report/Forecast by SKU") == [{"Pizza SKU": "rare", "Predicted Units (Next 10 Days)": "20"}]
+    (forecast,) = read_csv(f"{folder}/report/Forecast by SKU")
+    assert forecast == {"Pizza SKU": "rare", "Predicted Units (Next 10 Days)": "20"}
     assert {"Field": "Overall MAPE (%)", "Value": "N/A"} in read_csv(f"{folder}/report/Summary")
     assert len(read_csv(f"{folder}/purchase_order")) == len(read_csv(f"{folder}/model_evaluation")) == 1
 

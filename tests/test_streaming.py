@@ -102,3 +102,15 @@ def test_sold_skus_without_a_recipe_are_reported(spark, till, folder, caplog):
     assert rows(usage) == [("Salt", day(end), 10) for end in range(7)]
     assert rows(job.unmatched.read()) == [("A", 5)]
     assert "1 sold SKU(s) have no recipe" in caplog.text
+
+
+@pytest.mark.parametrize("file", ["sales.parquet", "sales.parquet/part-0.parquet"])
+def test_a_table_is_a_feed_whether_it_is_a_file_or_a_folder(spark, tmp_path, folder, file):
+    write_parquet(tmp_path / file, [line()], schemas.SALES)
+    assert DailySeries(spark, folder).catch_up(read_feed(spark, f"{tmp_path}/sales.parquet")).count() == 1
+
+
+def test_a_feed_that_lacks_a_column_is_refused(spark, tmp_path):
+    write_parquet(tmp_path / "1.parquet", [line()], schemas.SALES_CELLS)
+    with pytest.raises(schemas.MissingColumnsError, match="received_at"):
+        read_feed(spark, str(tmp_path))

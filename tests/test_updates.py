@@ -158,17 +158,19 @@ def test_stored_models_forecast_like_fresh_ones_and_include_stale_skus(spark, fo
 
 def test_refitting_changed_skus_equals_a_full_run_when_the_latest_day_moves(spark, folder):
     unchanged = {"steady": [2] * 30, "fading": [3] * 24}
-    first = ModelStore(spark, folder, Settings(seed=1))
+    first = ModelStore(spark, folder)
     first.train(series(spark, **unchanged, corrected=[1] * 19, voided=[4]))
     first.update_weekly_forecast()
 
     amended = series(spark, **unchanged, corrected=[1] * 31)
-    store = ModelStore(spark, folder, Settings(seed=2))
-    store.refit(amended, changed=series(spark, corrected=[1], voided=[1]))
+    store = ModelStore(spark, folder)
+    assert rows(store.refit(amended)) == [("corrected",)]
     store.update_weekly_forecast()
     assert_same_rows(store.weekly.read(), weekly_forecast(train_models(amended)))
     assert lookup(store.weekly.read(), SKU, "predicted_qty_week") == {"steady": 12, "corrected": 7}
-    assert lookup(store.models.read(), SKU, "settings.seed") == {"steady": 1, "fading": 1, "corrected": 2}
+    assert lookup(store.models.read(), SKU, "sale_days") == {"steady": 30, "fading": 24, "corrected": 31}
+    assert store.refit(amended).count() == 0
+    assert ModelStore(spark, folder, Settings(min_history=25)).refit(amended).count() == 3
 
 
 def test_backfill_sees_only_what_had_arrived_and_replaces_only_its_dates(spark, folder):
