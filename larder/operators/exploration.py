@@ -1,7 +1,8 @@
 """The tables that a planner looks at before trusting a forecast.
 
 Apart from the rollup they only add up ``quantity`` and ``total_price``, so they give the same result for
-clean order lines and for tallies of them. That lets one scan of the sales serve all of them.
+clean order lines and for tallies of them. That lets one scan of the sales serve all of them. What is
+broadcast has one row per weekday or per standard size.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ of fits per series costs a single shuffle. A *model* is a history's totals with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import curve as curves
@@ -16,6 +16,7 @@ from larder.functions.numeric import decimal_sum
 from larder.operators.series import gap_filled_series, latest_day
 from larder.settings import DEFAULTS, Settings
 from larder.sources.schemas import SKU
+from larder.sources.workspace import is_single_machine
 
 SEASONAL_TREND, MEAN_FALLBACK = "seasonal_trend", "mean_fallback"
 
@@ -28,10 +29,8 @@ def gather_histories(
     With ``settings.fill_gaps`` a history has zeros for days without a sale, through ``latest`` or else
     the latest day of ``series``.
     """
-    spark = series.sparkSession
-    # Fitting is heavy on few bytes. An explicit count keeps Spark from merging the small partitions.
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    days = series.select(key, "ds", "y", F.lit(False).alias("is_filled")).repartition(tasks, key)
+    days = series.select(key, "ds", "y", F.lit(False).alias("is_filled"))
+    days = days.repartition(_fitting_tasks(series.sparkSession), key)
     if settings.fill_gaps:
         days = gap_filled_series(days, latest_day(series) if latest is None else latest, key)
     return days.groupBy(key).agg(
@@ -43,6 +42,14 @@ def gather_histories(
     )
 
 
+def _fitting_tasks(spark: SparkSession) -> int:
+    """Fitting is heavy on few bytes, so the count is explicit: left alone, Spark would merge the partitions."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_machine(spark.sparkContext.master):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def days_through(history: Column, day: Column) -> Column:
     """The part of a history on or before ``day``."""
     return F.filter(history, lambda point: point["ds"] <= day)

@@ -29,6 +29,7 @@ def ranked(
     ``row_number`` would sort a whole table, or a whole ``within`` group, in one task. Here rows are
     sorted into ranges and numbered in place, and only the sizes of the ranges are brought together.
     With ``running_total``, a column of that name sums ``measure`` over this and all better ranks.
+    Without ``within``, the rows come in rank order.
     """
     # Range bounds are sampled, so the sorted rows are stored before they are read twice.
     ranges = materialize(

@@ -75,6 +75,7 @@ def heavy_skus(sales: DataFrame, share: float = 0.01, slack: float = 0.001) -> D
         .groupBy(month_start("ds").alias("month_start"), SKU)
         .agg(decimal_sum("quantity").alias("approx_units"))
     )
+    # One row per calendar month, so it is safe to broadcast.
     months = monthly.groupBy("month_start").agg(decimal_sum("approx_units").alias("month_units"))
     return (
         monthly.join(F.broadcast(months), "month_start")

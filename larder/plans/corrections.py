@@ -84,24 +84,24 @@ class StoredSeries:
         """
         original = self.spark.read.parquet(self._lines_path)
         concerned = stage(self.log.record(amendments))
-        touched = stage(
-            original.join(concerned, "line_id", "left_semi")
-            .unionByName(_clean_lines(upserted_lines(concerned)))
-            .select(_SKU_DAY)
-            .distinct()
-        )
-
-        def on_touched_days(rows: DataFrame) -> DataFrame:
-            return rows.join(touched, _SKU_DAY, "left_semi")
+        versions = _look_up(original, concerned, ["line_id"]).union(_clean_lines(upserted_lines(concerned)))
+        touched = stage(versions.select(_SKU_DAY).distinct())
 
         logged = self.log.contenders.read()
-        unamended = on_touched_days(original).join(logged, "line_id", "left_anti")
-        amended = on_touched_days(_clean_lines(upserted_lines(winning_amendments(logged))))
-        before, after = on_touched_days(self.table.read()), materialize(daily_series(unamended.unionByName(amended)))
+        unamended = _look_up(original, touched, _SKU_DAY).join(logged, "line_id", "left_anti")
+        amended = _clean_lines(upserted_lines(winning_amendments(logged))).join(touched, _SKU_DAY, "left_semi")
+        before = self.table.read().join(touched, _SKU_DAY, "left_semi")
+        after = materialize(daily_series(unamended.unionByName(amended)))
         self.table.merge(after, clear=touched)
         return series_changes(before, after)
 
 
+def _look_up(lines: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
+    """The lines with a wanted key. Ids and days rise with time, so their range lets the scan skip most files."""
+    lowest, highest = wanted.agg(F.min(key[-1]), F.max(key[-1])).first()
+    return lines.filter(F.col(key[-1]).between(lowest, highest)).join(wanted, key, "left_semi")
+
+
 def _clean_lines(raw_sales: DataFrame) -> DataFrame:
     return sku_days(clean_sales(raw_sales)).select("line_id", SKU, "ds", "quantity")
 

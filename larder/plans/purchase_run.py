@@ -23,6 +23,7 @@ from larder.settings import DEFAULTS, Settings
 from larder.sources.readers import read_input
 from larder.sources.schemas import RECIPE_CELLS, SALES_CELLS
 from larder.sources.sinks import side_by_side, write_all, write_csv
+from larder.sources.workspace import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -47,9 +48,11 @@ def run_purchase(
     """
     raw_sales = read_input(spark, sales_path, SALES_CELLS)
     raw_recipes = read_input(spark, recipes_path, RECIPE_CELLS)
+    if not with_reports and path_exists(spark, f"{folder}/analysis"):
+        raise FileExistsError(f"{folder} holds reports that a run without reports would leave out of date")
 
     tallies = SalesTallies(raw_sales, ["sku_days", *(EXPLORATION_TALLIES if with_reports else ())])
-    order_step = partial(_order, tallies, raw_recipes, settings, folder)
+    order_step = partial(_write_order, tallies, raw_recipes, settings, folder)
     if not with_reports:
         return order_step()
 
@@ -62,7 +65,7 @@ def run_purchase(
     return plan
 
 
-def _order(tallies: SalesTallies, raw_recipes: DataFrame, settings: Settings, folder: str) -> PurchasePlan:
+def _write_order(tallies: SalesTallies, raw_recipes: DataFrame, settings: Settings, folder: str) -> PurchasePlan:
     plan = plan_purchase(daily_series(tallies.clean("sku_days")), clean_recipes(raw_recipes), settings)
     results = {"purchase_order": plan.order, "weekly_forecast": plan.weekly, "model_evaluation": plan.evaluation}
     steps = [

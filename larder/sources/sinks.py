@@ -11,15 +11,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.sources.readers import CSV_DIALECT
-from larder.sources.workspace import path_exists
 
-Written = TypeVar("Written")
+Result = TypeVar("Result")
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return what is now stored there."""
     frame.write.partitionBy(*partition_by).parquet(path, mode="overwrite")
-    return read_like(frame, path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -28,24 +27,16 @@ def write_csv(frame: DataFrame, path: str) -> None:
 
 
 def write_all(
-    tables: Mapping[str, DataFrame], folder: str, write: Callable[[DataFrame, str], Written] = write_table
-) -> dict[str, Written]:
+    tables: Mapping[str, DataFrame], folder: str, write: Callable[[DataFrame, str], Result] = write_table
+) -> dict[str, Result]:
     """Write each table under its name in ``folder``, all side by side."""
     spark = next(iter(tables.values())).sparkSession
     writes = [partial(write, frame, f"{folder}/{name}") for name, frame in tables.items()]
     return dict(zip(tables, side_by_side(spark, writes)))
 
 
-def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Written]]) -> list[Written]:
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent steps at once, since the jobs of a small table leave most cores idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
-
-
-def read_like(frame: DataFrame, path: str) -> DataFrame:
-    """Read a Parquet table that has the columns of ``frame``; it is empty if not yet written."""
-    spark = frame.sparkSession
-    if not path_exists(spark, path):
-        return frame.limit(0)
-    return spark.read.schema(frame.schema).parquet(path).select([f"`{name}`" for name in frame.columns])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.functions.numeric import decimal_sum
-from larder.sources.workspace import glob_paths, stage
+from larder.sources.workspace import glob_paths, materialize
 
 
 class Journal:
@@ -101,7 +101,7 @@ class KeyedTable:
         sums = [decimal_sum(name).alias(name) for name in amounts.columns if name not in self.key]
         totals = amounts.groupBy(self.key).agg(*sums)
         if self.exists():
-            added = stage(totals)
+            added = materialize(totals)
             totals = added.unionByName(self.read().join(added, self.key, "left_semi")).groupBy(self.key).agg(*sums)
         self._merge(totals, None, version)
 

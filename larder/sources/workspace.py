@@ -21,9 +21,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def is_single_machine(master: str) -> bool:
+    """Whether a master URL runs all tasks on this machine."""
+    return master.startswith("local")
+
+
 def single_machine_folder(master: str) -> str:
     """A new temporary folder that lasts until this process ends. It is refused on a cluster."""
-    if not master.startswith("local"):
+    if not is_single_machine(master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="larder-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.calendar import month_start
 from larder.operators.cleaning import clean_sales, dropped_sales
 from larder.sources.schemas import SALES
-from larder.sources.sinks import read_like
-from larder.sources.workspace import path_exists
+from larder.sources.sinks import side_by_side, write_table
+from larder.sources.workspace import materialize
 from larder.streaming.feed import FeedJob
 
 _LINE_COLUMNS = [name for name in SALES.names if name != "received_at"]
+_STORED_SCHEMA = """
+    line_id bigint, order_id bigint, order_date date, order_time string, pizza_name_id string, pizza_name string,
+    quantity double, unit_price double, total_price double, pizza_category string, pizza_size string,
+    fingerprint struct<high: bigint, low: bigint>, batch_id bigint, sale_month date"""
 
 
 class SalesIngest(FeedJob):
-    """Appends new clean lines to a table partitioned by month of sale, and sets invalid rows aside.
+    """Appends new clean lines to a stored table, and sets invalid rows aside.
 
     A copy may come any time after its original, so streaming state would have to hold every line ever
     sold. Instead each stored line carries a ``fingerprint`` of its raw cells, and a batch is checked
-    against the stored months that it has lines for. The same check makes a repeated batch add nothing.
+    against the stored days that it has lines for. Each batch has a partition of its own, which a
+    repeated batch writes anew.
     """
 
     output_mode = "append"
@@ -34,22 +41,25 @@ class SalesIngest(FeedJob):
         return feed
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        dropped_sales(batch).write.parquet(f"{self._quarantine_path}/batch_id={batch_id}", mode="overwrite")
         lines = _distinct_clean_lines(batch)
-        if path_exists(self.spark, self._sales_path):
-            months = clean_sales(batch).agg(F.collect_set(month_start("order_date"))).first()[0]
-            stored = read_like(lines, self._sales_path).filter(F.col("sale_month").isin(months))
-            lines = lines.join(stored, "fingerprint", "left_anti")
-        lines.write.partitionBy("sale_month").parquet(self._sales_path, mode="append")
+        if batch_id > 0:
+            lines = _not_among(materialize(lines), self._stored().filter(F.col("batch_id") < batch_id))
+        writes = [
+            partial(write_table, lines, f"{self._sales_path}/batch_id={batch_id}", ["sale_month"]),
+            partial(write_table, dropped_sales(batch), f"{self._quarantine_path}/batch_id={batch_id}"),
+        ]
+        side_by_side(batch.sparkSession, writes)
 
     def result(self) -> DataFrame:
-        layout = _distinct_clean_lines(self.spark.createDataFrame([], SALES))
-        return read_like(layout, self._sales_path).select(_LINE_COLUMNS)
+        return self._stored().select(_LINE_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """Every row with a bad date or quantity, with that ``finding`` and the ``batch_id`` it came in."""
         return self.spark.read.parquet(self._quarantine_path)
 
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(_STORED_SCHEMA).parquet(self._sales_path)
+
 
 def _distinct_clean_lines(raw: DataFrame) -> DataFrame:
     # 128 bits. The hash skips nulls, so it is also told which cells those are.
@@ -57,3 +67,11 @@ def _distinct_clean_lines(raw: DataFrame) -> DataFrame:
     fingerprint = F.struct([F.xxhash64(F.lit(half), *cells).alias(half) for half in ("high", "low")])
     lines = raw.select(_LINE_COLUMNS).distinct().withColumn("fingerprint", fingerprint)
     return clean_sales(lines).withColumn("sale_month", month_start("order_date"))
+
+
+def _not_among(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored copies are looked up first, so that a small batch has the table scanned but not shuffled."""
+    (days,) = lines.agg(F.collect_set("order_date")).first()
+    months = list({day.replace(day=1) for day in days})
+    candidates = stored.filter(F.col("sale_month").isin(months) & F.col("order_date").isin(days))
+    return lines.join(candidates.join(lines, "fingerprint", "left_semi"), "fingerprint", "left_anti")

@@ -98,6 +98,11 @@ def test_data_problems_are_reported(spark, plan, output):
     assert rows(spark.read.parquet(f"{output}/quality/sales_counts")) == [(403, 0, 1, 0, 0, 402)]
 
 
+def test_a_run_without_reports_never_leaves_stale_ones(spark, paths, plan, output):
+    with pytest.raises(FileExistsError):
+        run_purchase(spark, *paths, output, with_reports=False)
+
+
 def test_a_rerun_from_csv_with_other_settings_replaces_everything(spark, paths, tmp_path, folder):
     run_purchase(spark, *paths, folder)
     (tmp_path / "sales.csv").write_text(f"{SALES_HEADER}\n1/5/2024,,rare,,2,,,,\n")
