@@ -30,6 +30,8 @@ _RECENT_SPANS = (7, 28, 91)
 _FEATURES = ("long_mean", "weekday_mean", *(f"mean_{span}" for span in _RECENT_SPANS))
 # The weights are pulled toward "predict the long mean" as hard as about this many units sold would pull.
 _PRIOR_UNITS = 30.0
+# A SKU with fewer days known a week ahead is too new for the model, and is predicted by its plain mean.
+_MIN_KNOWN_DAYS = 14
 
 
 class SeasonalFactors(NamedTuple):
@@ -150,7 +152,7 @@ def _lagged_means(series: DataFrame) -> DataFrame:
             }
         )
         .withColumns({f"mean_{span}": recent_mean(span) for span in _RECENT_SPANS})
-        .withColumn("long_mean", F.try_divide(units, days))
+        .withColumn("long_mean", F.when(days >= _MIN_KNOWN_DAYS, F.try_divide(units, days)))
         .withColumn("weekday_mean", F.avg("y").over(same_weekday.rowsBetween(Window.unboundedPreceding, -1)))
         .select(SKU, "ds", "y", "is_training", "baseline", *_FEATURES)
     )

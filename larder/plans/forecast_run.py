@@ -15,7 +15,7 @@ from larder.operators.series import latest_day
 from larder.operators.usage import daily_usage, order_against_usage
 from larder.settings import DEFAULTS, Settings
 from larder.sources.schemas import SKU
-from larder.sources.sinks import write_csv
+from larder.sources.sinks import write_all, write_csv
 from larder.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -57,13 +57,9 @@ def write_weekly_forecast(
 
 
 def write_model_evaluation(series: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Score each SKU's model, write the CSV table ``model_evaluation`` and log its summary."""
+    """Score each SKU's model, and write the CSV tables ``model_evaluation`` and ``evaluation_summary``."""
     evaluation = model_evaluation(train_models(series, settings, score=True))
-    write_csv(evaluation, f"{folder}/model_evaluation")
-    log.info(
-        "%(seasonal_skus)d SKUs are modelled and %(fallback_skus)d averaged; mean MAPE is %(overall_mape)s",
-        evaluation_summary(evaluation).first().asDict(),
-    )
+    write_all({"model_evaluation": evaluation, "evaluation_summary": evaluation_summary(evaluation)}, folder, write_csv)
     return evaluation
 
 

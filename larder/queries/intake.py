@@ -8,6 +8,7 @@ from larder.operators import catalog, quality
 from larder.plans import preparation
 from larder.queries.inputs import Inputs
 from larder.sources import sheets
+from larder.sources.readers import read_table
 from larder.sources.sheets import RECIPE_SHEET, SALES_SHEET
 from larder.sources.workspace import scratch_folder
 
@@ -53,8 +54,8 @@ def clean_recipes(spark: SparkSession, folder: str) -> DataFrame:
 def input_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """The numbers of rows and columns of both raw inputs: the quickest check that a delivery is whole."""
     inputs = Inputs(spark, folder)
-    sales = quality.table_shape(inputs.raw_sales(), "pizza_sales")
-    return sales.union(quality.table_shape(inputs.raw_recipes(), "pizza_recipes"))
+    sales = quality.table_shape(read_table(spark, inputs.sales_path), "pizza_sales")
+    return sales.union(quality.table_shape(read_table(spark, inputs.recipes_path), "pizza_recipes"))
 
 
 def input_column_profile(spark: SparkSession, folder: str) -> DataFrame:

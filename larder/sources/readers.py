@@ -17,17 +17,20 @@ CSV_DIALECT = {
 }
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a file, folder or glob as it is stored: all-text CSV if it ends in ``.csv``, else Parquet."""
+    if path.rstrip("/").lower().endswith((".csv", ".csv.gz")):
+        return spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    return spark.read.parquet(path)
+
+
 def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the columns of ``schema`` from a file, folder or glob: CSV if it ends in ``.csv``, else Parquet.
+    """Read the columns of ``schema``, with their declared types.
 
     Columns are checked against the file before any row is read. Handing the schema straight to Spark's
     reader would turn a missing column into silent nulls, and so into an empty purchase order.
     """
-    if path.rstrip("/").lower().endswith((".csv", ".csv.gz")):
-        stored = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False).csv(path)
-    else:
-        stored = spark.read.parquet(path)
-    return conform(stored, schema, path)
+    return conform(read_table(spark, path), schema, path)
 
 
 def in_batches(backlog: DataFrame, time: str, batches: int = 3) -> list[DataFrame]:

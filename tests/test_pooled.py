@@ -72,3 +72,10 @@ def test_equal_profiles_share_a_cluster(spark):
     days = series(spark, a=[1] * 7, b=[5] * 7, c=[1] * 6 + [9], too_short=[1])
     found = clustering.cluster_profiles(days, settings=Settings(min_history=7))
     assert rows(found, SKU, "cluster_id") == [("a", 1), ("b", 1), ("c", 2)]
+
+
+def test_a_cluster_that_runs_empty_is_started_afresh(spark):
+    profiles = clustering.weekday_profiles(series(spark, a=[1] * 21, b=[1, 2, 1] * 7 + [9], c=[1] * 20 + [90]))
+    _, centres, numbers = clustering._settle(profiles, [[1 / 7] * 7, [50.0] * 7])
+    assert numbers == [1, 2]
+    assert centres[1][6] == pytest.approx(92 / 110)

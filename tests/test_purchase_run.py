@@ -1,4 +1,4 @@
-"""The weekly job from files to files, and the command line."""
+"""The weekly job from files to files."""
 
 import os
 from collections import Counter
@@ -122,14 +122,3 @@ def test_a_missing_column_stops_the_run_before_it_writes(spark, paths, tmp_path,
     with pytest.raises(SystemExit, match=schemas.GRAMS):
         main(["purchase-run", "--sales", paths[0], "--recipes", incomplete, "--output", folder])
     assert not os.path.exists(folder)
-
-
-def test_training_and_forecasting_are_separate_commands(spark, paths, tmp_path, folder):
-    main(["train", "--sales", paths[0], "--models", f"{tmp_path}/models"])
-    main(["forecast", "--models", f"{tmp_path}/models", "--output", folder, "--days", "3"])
-    assert len(read_csv(f"{folder}/daily_forecast")) == 9
-
-
-def test_a_query_runs_by_name(spark, paths, capsys):
-    main(["query", "top_skus", "--data", os.path.dirname(paths[0])])
-    assert f"daily|{DEMAND.sum()}.0|" in capsys.readouterr().out

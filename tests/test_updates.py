@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from larder.operators.amendments import series_before_and_after, series_changes
 from larder.operators.forecasting import daily_forecast, weekly_forecast
 from larder.operators.recipe_versions import recipe_revisions, usage_by_version
 from larder.plans.backfill import OrderArchive
@@ -13,6 +14,8 @@ from larder.plans.corrections import StoredSales, StoredSeries
 from larder.plans.forecast_run import train_models
 from larder.plans.model_store import ModelStore
 from larder.plans.uploads import SeriesWithSheets, StoredRecipes
+from larder.queries import updates
+from larder.queries.inputs import Inputs
 from larder.settings import Settings
 from larder.sources import schemas
 from larder.sources.schemas import SKU
@@ -173,6 +176,16 @@ def test_refitting_changed_skus_equals_a_full_run_when_the_latest_day_moves(spar
     assert ModelStore(spark, folder, Settings(min_history=25)).refit(amended).count() == 3
 
 
+def test_exactly_the_amended_skus_are_refitted(spark, small_data):
+    inputs = Inputs(spark, small_data)
+    before, after = series_before_and_after(inputs.raw_sales(), inputs.amendments())
+    changed = {row[SKU] for row in series_changes(before, after).collect()}
+    full_run = rows(weekly_forecast(train_models(after)), SKU, "method", "predicted_qty_week")
+    refitted = rows(updates.refit_changed_skus(spark, small_data))
+    assert refitted == [(sku, sku in changed, method, units) for sku, method, units in full_run]
+    assert {row[1] for row in refitted} == {True, False}
+
+
 def test_backfill_sees_only_what_had_arrived_and_replaces_only_its_dates(spark, folder):
     late, undated = line("a", 0, 3, received_at=datetime(2024, 1, 8)), line(on=21, order_date=None)
     raw, menu = raw_sales(spark, [line("a", 0, 1), late, undated]), recipes(spark, [("a", "Salt", 10)])
