@@ -7,12 +7,13 @@ few shared coefficients are solved from those, and applied to every SKU in Spark
 from __future__ import annotations
 
 import logging
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from larder.functions.calendar import WEEK
@@ -116,15 +117,21 @@ def pooled_holdout(series: DataFrame) -> DataFrame:
     A day's units are a weighted sum of the SKU's own means over several spans, all known a week ahead,
     with weights that depend on the weekday and are shared by all SKUs. ``baseline`` is the plain mean.
     """
-    is_training = F.col("is_training")
-    days = materialize(_lagged_means(series))
-    known = F.col("long_mean").isNotNull()
-    weights = F.lit(_fit_weights(days.filter(is_training & known)).tolist())
+    is_training, is_known = F.col("is_training"), F.col("long_mean").isNotNull()
+    test_day = F.when(~is_training, F.struct(SKU, "ds", "y", "baseline", *_FEATURES))
+    # One pass: training days collapse into one row of sums per weekday, while each test day stays a row.
+    summary = materialize(
+        _lagged_means(series)
+        .filter(F.when(is_training, is_known).otherwise(F.col("baseline").isNotNull()))
+        .groupBy(F.weekday("ds").alias("weekday"), test_day.alias("test_day"))
+        .agg(_weighted_products().alias("products"))
+    )
+    weights = _solve_weights(summary.filter(F.col("test_day").isNull()).select("weekday", "products").collect())
     prediction = sum(F.col("weights")[i] * F.col(name) for i, name in enumerate(_FEATURES))
-    yhat = F.when(known, at_least_zero(prediction)).otherwise(F.col("baseline"))
+    yhat = F.when(is_known, at_least_zero(prediction)).otherwise(F.col("baseline"))
     return (
-        days.filter(~is_training & F.col("baseline").isNotNull())
-        .withColumn("weights", weights[F.weekday("ds")])
+        summary.filter(F.col("test_day").isNotNull())
+        .select("test_day.*", F.lit(weights.tolist())[F.col("weekday")].alias("weights"))
         .select(SKU, "ds", "y", "baseline", yhat.alias("yhat"))
     )
 
@@ -158,15 +165,18 @@ def _lagged_means(series: DataFrame) -> DataFrame:
     )
 
 
-def _fit_weights(training: DataFrame) -> np.ndarray:
-    """Ridge regression per weekday. Counts scatter more the higher they are, so busy SKUs weigh less."""
-    columns, size = (*_FEATURES, "y"), len(_FEATURES)
-    upper = np.triu_indices(size + 1)
-    weighted = training.withColumn("weight", 1 / (F.col("mean_28") + 1))
-    products = [F.sum(F.col("weight") * F.col(columns[i]) * F.col(columns[j])) for i, j in zip(*upper)]
-    prior = np.eye(size)[0]
+def _weighted_products() -> Column:
+    """Sums of the products of features and units. Counts scatter more the higher they are, so busy SKUs weigh less."""
+    pairs = combinations_with_replacement((*_FEATURES, "y"), 2)
+    return F.array([F.expr(f"sum({first} * {second} / (mean_28 + 1))") for first, second in pairs])
+
+
+def _solve_weights(products_by_weekday: list[Row]) -> np.ndarray:
+    """One ridge regression per weekday."""
+    size = len(_FEATURES)
+    upper, prior = np.triu_indices(size + 1), np.eye(size)[0]
     weights = np.tile(prior, (WEEK, 1))
-    for weekday, *sums in weighted.groupBy(F.weekday("ds")).agg(*products).collect():
+    for weekday, sums in products_by_weekday:
         if np.isfinite(sums).all():
             moments = np.zeros((size + 1, size + 1))
             moments[upper] = moments.T[upper] = sums

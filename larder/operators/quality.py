@@ -10,6 +10,7 @@ from larder.functions.numeric import at_least_zero, sum_or_zero
 from larder.functions.text import trim_space
 from larder.operators.cleaning import BAD_DATE, BAD_QUANTITY, assess_recipes, assess_sales, is_kept
 from larder.sources.schemas import GRAMS, SKU
+from larder.sources.workspace import materialize, stage
 
 _CELL_READERS = (
     (read_date, ("order_date",)),
@@ -89,10 +90,13 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 def repeated_lines(raw: DataFrame) -> DataFrame:
     """Line ids received more than once, and the units that the extra copies add to the clean sales.
 
-    Rows that differ in anything but their arrival are different versions: the id was reused.
+    Rows that differ in anything but their arrival are different versions: the id was reused. The repeated
+    ids are found from the id column alone, so that only their few rows are compared cell by cell.
     """
-    content = [name for name in raw.columns if name != "received_at"]
-    versions = raw.groupBy(content).agg(
+    repeated_ids = stage(raw.groupBy("line_id").count().filter("count > 1").select("line_id"))
+    # Stored, so that the join is free to split a hot id instead of keeping it together for the grouping.
+    repeats = materialize(raw.join(repeated_ids, "line_id", "left_semi"))
+    versions = repeats.groupBy([name for name in raw.columns if name != "received_at"]).agg(
         F.count("*").alias("copies"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
@@ -109,7 +113,6 @@ def repeated_lines(raw: DataFrame) -> DataFrame:
             F.max("last_received").alias("last_received"),
             sum_or_zero("surplus").alias("surplus_units"),
         )
-        .filter(F.col("n_rows") > 1)
     )
 
 
