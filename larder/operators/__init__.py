@@ -1 +1,6 @@
-"""The steps of demand planning, each from DataFrames to a DataFrame. None writes an output."""
+"""The steps of demand planning, each from DataFrames to a DataFrame. None writes an output.
+
+Most are lazy. One that reads an intermediate result of its own several times stores it in the shared
+folder first, and so starts Spark jobs when it is called. An input that feeds several steps, usually the
+daily series, is for the caller to ``materialize``.
+"""

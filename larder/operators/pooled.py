@@ -1,32 +1,23 @@
-"""Models that are shared by all SKUs, so that sparse ones learn from the others.
+"""One demand model across all SKUs, so that sparse ones learn from the others.
 
-Spark reduces the series to sufficient statistics whose size does not depend on the number of SKUs. The
-few shared coefficients are solved from those, and applied to every SKU in Spark again.
+Spark builds the features and reduces them to sums whose size does not depend on the number of SKUs. The
+few shared weights are solved from those, and applied to every SKU in Spark again.
 """
 
 from __future__ import annotations
 
-import logging
 from itertools import combinations_with_replacement
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from larder.functions.calendar import WEEK
-from larder.functions.numeric import at_least_zero, sum_or_zero
-from larder.operators.series import gap_filled_series, latest_day, sku_totals
+from larder.functions.numeric import at_least_zero
+from larder.operators.series import gap_filled_series, latest_day
 from larder.sources.schemas import SKU
 from larder.sources.workspace import materialize
 
-log = logging.getLogger(__name__)
-
-_FACTOR_SCHEMA = "factor_kind string, member string, units double, factor double"
-_MAX_SWEEPS, _SETTLED_GAP, _ACCEPTED_GAP = 20_000, 1e-10, 1e-6
-
 _RECENT_SPANS = (7, 28, 91)
 _FEATURES = ("long_mean", "weekday_mean", *(f"mean_{span}" for span in _RECENT_SPANS))
 # The weights are pulled toward "predict the long mean" as hard as about this many units sold would pull.
@@ -35,82 +26,6 @@ _PRIOR_UNITS = 30.0
 _MIN_KNOWN_DAYS = 14
 
 
-class SeasonalFactors(NamedTuple):
-    """The factors, and the greatest relative gap between a fitted and an actual total."""
-
-    factors: DataFrame
-    worst_gap: float
-
-    @property
-    def sums_met(self) -> bool:
-        """Whether fitted values add up to the actual units of every SKU, weekday and month."""
-        return self.worst_gap <= _ACCEPTED_GAP
-
-
-def seasonal_factors(series: DataFrame) -> SeasonalFactors:
-    """Explain the gap-filled series as SKU level times weekday factor times month factor.
-
-    SKUs that start on the same day are on sale on the same days, so they enter the fit only through
-    their joint units. That leaves two numbers per calendar day to iterate on.
-    """
-    spark = series.sparkSession
-    skus = materialize(sku_totals(series))
-    sold = series.select("ds", F.col("y").alias("sold"))
-    starting = skus.select(F.col("first_sale").alias("ds"), F.col("units").alias("starting"))
-    calendar = (
-        sold.unionByName(starting, allowMissingColumns=True)
-        .groupBy(F.unix_date("ds").alias("day"))
-        .agg(sum_or_zero("sold").alias("sold"), sum_or_zero("starting").alias("starting"))
-        .toPandas()
-    )
-    if calendar.empty:
-        return SeasonalFactors(spark.createDataFrame([], _FACTOR_SCHEMA), 0.0)
-
-    seasons, exposure, worst_gap = _fit_proportionally(calendar)
-    levels = skus.join(
-        F.broadcast(spark.createDataFrame(exposure)),
-        F.unix_date("first_sale") == F.col("day"),
-    ).select(F.lit("sku"), SKU, "units", F.col("units") / F.col("exposure"))
-    result = SeasonalFactors(spark.createDataFrame(seasons).union(levels), worst_gap)
-    if result.sums_met:
-        log.info("Seasonal factors meet all sums, within %.1e", worst_gap)
-    else:
-        log.warning("Seasonal factors do not meet all sums; the worst is off by %.1e of itself", worst_gap)
-    return result
-
-
-def _fit_proportionally(calendar: pd.DataFrame) -> tuple[pa.Table, pa.Table, float]:
-    """Scale each kind of factor to its totals in turn. A day's exposure sums the seasons from it on."""
-    days = np.arange(calendar["day"].min(), calendar["day"].max() + 1)
-    sold, starting = calendar.set_index("day").reindex(days, fill_value=0.0)[["sold", "starting"]].T.to_numpy()
-    dates = pd.to_datetime(days, unit="D")
-    members = {"weekday": dates.weekday.to_numpy(), "month": dates.month.to_numpy()}
-    totals = {kind: np.bincount(member, sold) for kind, member in members.items()}
-    factors = {kind: np.ones_like(total) for kind, total in totals.items()}
-
-    def seasons() -> np.ndarray:
-        return factors["weekday"][members["weekday"]] * factors["month"][members["month"]]
-
-    def exposure() -> np.ndarray:
-        return seasons()[::-1].cumsum()[::-1]
-
-    def correction(kind: str) -> np.ndarray:
-        fitted = np.bincount(members[kind], (starting / exposure()).cumsum() * seasons())
-        return np.divide(totals[kind], fitted, out=np.ones_like(fitted), where=fitted > 0)
-
-    present = {kind: np.unique(member) for kind, member in members.items()}
-    for _ in range(_MAX_SWEEPS):
-        for kind in members:
-            factors[kind] *= correction(kind)
-            factors[kind] /= factors[kind][present[kind]].mean()
-        worst_gap = max(float(np.abs(correction(kind) - 1).max()) for kind in members)
-        if not worst_gap > _SETTLED_GAP:
-            break
-    rows = [(kind, str(i), totals[kind][i], factors[kind][i]) for kind in members for i in present[kind]]
-    table = pa.table(list(zip(*rows)), names=["factor_kind", "member", "units", "factor"])
-    return table, pa.table({"day": days, "exposure": exposure()}), worst_gap
-
-
 def pooled_holdout(series: DataFrame) -> DataFrame:
     """Train one regression on all SKUs up to a week before the end, and predict that last week.
 

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators import baselines, evaluation, forecasting, hierarchy, models, pooled, series
+from larder.operators import (
+    baselines,
+    coverage,
+    evaluation,
+    forecasting,
+    hierarchy,
+    models,
+    pooled,
+    seasonality,
+    series,
+)
 from larder.operators.models import gather_histories
 from larder.operators.series import latest_day
 from larder.plans.forecast_run import train_models, write_model_evaluation, write_weekly_forecast
@@ -35,12 +45,12 @@ def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Before any fit: which SKUs get a model, how many forecast days, and which can be scored."""
-    return forecasting.forecast_coverage(Inputs(spark, folder).series())
+    return coverage.forecast_coverage(Inputs(spark, folder).series())
 
 
 def forecast_settings_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How horizon and minimum history change which SKUs are modelled, averaged or left out of the order."""
-    return forecasting.settings_sweep(Inputs(spark, folder).shared_totals())
+    return coverage.settings_sweep(Inputs(spark, folder).shared_totals())
 
 
 def mean_fallback_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +120,7 @@ def category_reconciled_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def pooled_seasonal_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Weekday and month factors shared by all SKUs, and each SKU's level freed of them."""
-    return pooled.seasonal_factors(Inputs(spark, folder).shared_series()).factors
+    return seasonality.seasonal_factors(Inputs(spark, folder).shared_series()).factors
 
 
 def pooled_demand_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import hierarchy, ordering, replay, sketches, usage
-from larder.operators.forecasting import daily_forecast, forecast_skus, mean_weekly_forecast
+from larder.operators.coverage import forecast_skus
+from larder.operators.forecasting import daily_forecast, mean_weekly_forecast
 from larder.operators.series import latest_day, sku_totals
 from larder.plans.backfill import OrderArchive
 from larder.plans.forecast_run import holdout_order, train_models

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+SESSION_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Intermediate results are checkpointed; let Spark drop each one when nothing uses it any more.
@@ -25,8 +25,11 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("larder").config(map={**SESSION_DEFAULTS, **(conf or {})})
+    """Start or reuse a session, with ``conf`` on top of ``SESSION_CONF``.
+
+    Without ``master``, the one given to ``spark-submit`` applies.
+    """
+    builder = SparkSession.builder.appName("larder").config(map={**SESSION_CONF, **(conf or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

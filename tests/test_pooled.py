@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from larder.operators import clustering, pooled
+from larder.operators import clustering, pooled, seasonality
 from larder.operators.series import gap_filled_series, latest_day
 from larder.settings import Settings
 from larder.sources.schemas import SKU
@@ -24,7 +24,7 @@ def random_demand(skus, days, rates):
 
 def test_factors_reproduce_every_total(spark):
     days = series(spark, **random_demand(12, 150, [0, 0.5, 0.5, 1, 2, 3, 1]))
-    result = pooled.seasonal_factors(days)
+    result = seasonality.seasonal_factors(days)
     factors = result.factors.toPandas().set_index(["factor_kind", "member"])
     filled = gap_filled_series(days, latest_day(days)).toPandas()
     dates = pd.to_datetime(filled["ds"]).dt
@@ -39,7 +39,7 @@ def test_factors_reproduce_every_total(spark):
 
 
 def test_factors_that_cannot_meet_the_totals_are_reported(spark, caplog):
-    assert not pooled.seasonal_factors(series(spark, first={0: 1}, second={1: 1})).sums_met
+    assert not seasonality.seasonal_factors(series(spark, first={0: 1}, second={1: 1})).sums_met
     assert "do not meet" in caplog.text
 
 
