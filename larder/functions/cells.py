@@ -4,7 +4,7 @@ Spark's own casts accept too much (``2024-06`` as a date, ``1d`` and ``NaN`` as
 checks the written form first. An unreadable cell becomes null and never raises, also in ANSI mode.
 
 The patterns define what is readable. Matching them would be half the cost of scanning the sales, so cells
-of the usual shape, which the cast alone judges rightly, are recognised by a few bytes and skip them.
+of the usual shape, which the cast alone reads rightly, are recognised by a few bytes and skip them.
 """
 
 from __future__ import annotations

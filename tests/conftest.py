@@ -16,8 +16,6 @@ def spark(tmp_path_factory):
         "spark.default.parallelism": "3",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
-        # Tiny jobs never run long enough to repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     return build_session("local[*]", conf)
 

@@ -1,4 +1,4 @@
-"""Compare a DataFrame with the SQL statement of the same result."""
+"""Compare a result with its SQL statement."""
 
 from pathlib import Path
 
@@ -8,16 +8,14 @@ import pandas as pd
 from larder.queries import sql
 
 
-def assert_matches_statement(result, name, folder):
-    """Check columns, types and rows against DuckDB over the Parquet files in ``folder``."""
+def assert_matches_statement(actual, name, folder):
+    """Check an Arrow table's columns, types and rows against DuckDB over the Parquet files in ``folder``."""
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         expected = database.sql(sql.statement(name)).to_arrow_table()
-    actual = result.toArrow()
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(
-        zip(expected.schema.names, expected.schema.types)
-    )
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     pd.testing.assert_frame_equal(_sorted(actual.to_pandas()), _sorted(expected.to_pandas()), rtol=1e-9)
 
 

@@ -2,6 +2,7 @@
 
 import functools
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -40,14 +41,14 @@ def rough_data(small_data, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", sorted(sql.names() & set(QUERIES)))
-def test_query_matches_its_statement(spark, rough_data, name):
-    assert_matches_statement(QUERIES[name](spark, rough_data), name, rough_data)
-
-
 @pytest.fixture(scope="module")
 def result(spark, rough_data):
-    return functools.cache(lambda name: QUERIES[name](spark, rough_data).toArrow())
+    """Gives a query's rows by name. Each leaves most cores idle, so several are computed ahead at once."""
+    run = functools.cache(lambda name: QUERIES[name](spark, rough_data).toArrow())
+    pool = ThreadPoolExecutor(4)
+    ahead = {name: pool.submit(run, name) for name in sorted(QUERIES)}
+    yield lambda name: run(name) if ahead[name].cancel() else ahead[name].result()
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +60,11 @@ def assert_close(actual, expected):
     pd.testing.assert_series_equal(actual, expected, check_names=False, check_dtype=False, rtol=1e-9)
 
 
+@pytest.mark.parametrize("name", sorted(set(QUERIES) & sql.names()))
+def test_query_matches_its_statement(result, rough_data, name):
+    assert_matches_statement(result(name), name, rough_data)
+
+
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - sql.names()))
 def test_estimates_are_finite(result, name):
     assert result(name).num_rows > 0

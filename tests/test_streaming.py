@@ -68,7 +68,8 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, small_data, till, fol
     random.Random(0).shuffle(lines)
     job(*arguments).catch_up(till.deliver(lines[:3000]))
     stop_before_commit(job(*arguments), till.deliver(lines[3000:-40]))
-    assert_matches_statement(job(*arguments).catch_up(till.deliver(lines[-40:])), statement, small_data)
+    result = job(*arguments).catch_up(till.deliver(lines[-40:]))
+    assert_matches_statement(result.toArrow(), statement, small_data)
 
 
 def test_ingest_drops_only_true_copies_and_quarantines_each_row_once(spark, till, folder):
