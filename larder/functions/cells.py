@@ -25,14 +25,14 @@ _NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
 def read_date(cell: str) -> Column:
     """A real day written as ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` or ``M/d/yyyy``, perhaps padded."""
+    text = f"string({cell})"
     is_usual = f"""
-        octet_length({cell}) = 10 AND startswith({cell}, '20') AND {byte_between(cell, 10, "0", "9")}
-        AND {byte_between(cell, 5, "-", "-")} AND {byte_between(cell, 8, "-", "-")}"""
+        octet_length({text}) = 10 AND startswith({text}, '20') AND {byte_between(text, 10, "0", "9")}
+        AND {byte_between(text, 5, "-", "-")} AND {byte_between(text, 8, "-", "-")}"""
     return F.expr(f"""
         try_cast(CASE
-            WHEN {is_usual} OR {cell} RLIKE r'{_YEAR_FIRST_DATE}' THEN {cell}
-            WHEN {cell} RLIKE r'{_MONTH_FIRST_DATE}'
-                THEN regexp_replace({cell}, r'{_MONTH_FIRST_DATE}', '$3-$1-$2')
+            WHEN {is_usual} OR {text} RLIKE r'{_YEAR_FIRST_DATE}' THEN {text}
+            WHEN {text} RLIKE r'{_MONTH_FIRST_DATE}' THEN regexp_replace({text}, r'{_MONTH_FIRST_DATE}', '$3-$1-$2')
         END AS date)""")
 
 
@@ -44,16 +44,12 @@ def read_number(cell: str) -> Column:
     return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
 
 
-def read_second_of_day(cell: str) -> Column:
-    """Seconds since midnight of a time written exactly as ``HH:mm:ss``."""
-    minutes, seconds = (F.substring(cell, start, 2).try_cast("int") for start in (4, 7))
-    return F.when(read_hour(cell).isNotNull(), _hour_digits(cell) * 3600 + minutes * 60 + seconds)
-
-
 def read_hour(cell: str) -> Column:
     """The hour of a time written exactly as ``HH:mm:ss``."""
-    return F.when(F.col(cell).rlike(_TIME), _hour_digits(cell))
+    return F.when(F.col(cell).rlike(_TIME), F.substring(cell, 1, 2).try_cast("int"))
 
 
-def _hour_digits(cell: str) -> Column:
-    return F.substring(cell, 1, 2).try_cast("int")
+def read_second_of_day(cell: str) -> Column:
+    """Seconds since midnight of a time written exactly as ``HH:mm:ss``."""
+    minutes, seconds = (F.substring(cell, start, 2).try_cast("int") for start in (4, 7))
+    return read_hour(cell) * 3600 + minutes * 60 + seconds

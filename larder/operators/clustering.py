@@ -17,6 +17,7 @@ Points = list[list[float]]
 
 _SHARES = [f"share_{weekday}" for weekday in range(WEEK)]
 _MAX_PASSES = 200
+# Clusters have settled once no more than this share of SKUs would still move.
 _SETTLED_SHARE = 0.009
 
 

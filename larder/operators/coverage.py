@@ -1,4 +1,7 @@
-"""Which SKUs a run will model, average or leave out, known before anything is fitted."""
+"""Which SKUs a run will model, average or leave out, known before anything is fitted.
+
+This describes runs on sale days only. With ``fill_gaps``, every SKU is forecast for the whole horizon.
+"""
 
 from __future__ import annotations
 

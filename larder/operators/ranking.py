@@ -29,7 +29,7 @@ def ranked(
     ``row_number`` would sort a whole table, or a whole ``within`` group, in one task. Here rows are
     sorted into ranges and numbered in place, and only the sizes of the ranges are brought together.
     With ``running_total``, a column of that name sums ``measure`` over this and all better ranks.
-    Without ``within``, the rows come in rank order.
+    With neither option, the rows come in rank order.
     """
     # Range bounds are sampled, so the sorted rows are stored before they are read twice.
     ranges = materialize(
@@ -57,8 +57,7 @@ def ranked(
     return placed.select(columns)
 
 
-def leader(candidate: Column | str, score: Column | str) -> Column:
+def leader(candidate: str, score: str) -> Column:
     """Aggregate: the non-null ``candidate`` with the greatest ``score``, ties to the first in sort order."""
-    candidate, score = (F.col(given) if isinstance(given, str) else given for given in (candidate, score))
-    standing = F.struct((-score).alias("behind"), candidate.alias("candidate"))
-    return F.min(F.when(candidate.isNotNull(), standing))["candidate"]
+    standing = F.struct((-F.col(score)).alias("behind"), candidate)
+    return F.min(F.when(F.col(candidate).isNotNull(), standing))[candidate]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,6 @@ class ModelStore:
         self.weekly.merge(fresh.join(stored, fresh.columns, "left_anti"), stored.join(fresh, SKU, "left_anti"))
 
     def _histories(self, series: DataFrame) -> DataFrame:
-        used = F.struct([F.lit(value).alias(name) for name, value in asdict(self.settings).items()])
+        used = F.lit(json.dumps(asdict(self.settings)))
         stamps = {"settings": used, "fingerprint": F.xxhash64("history", used)}
         return gather_histories(series, self.settings).withColumns(stamps)

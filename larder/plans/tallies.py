@@ -25,7 +25,10 @@ _MEASURES = ("n_lines", "quantity", "total_price")
 
 
 class SalesTallies:
-    """``n_lines``, ``quantity`` and ``total_price`` by the keys of each named tally, stored once."""
+    """``n_lines``, ``quantity`` and ``total_price`` by the keys of each named tally.
+
+    Creating it scans the sales and stores the tallies in the shared folder.
+    """
 
     def __init__(self, raw_sales: DataFrame, names: Sequence[str]):
         findings = ("drop_reason", "missing_id", "price_mismatch")
@@ -43,6 +46,7 @@ class SalesTallies:
     def assessed(self, name: str) -> DataFrame:
         """A tally of all lines, the dropped ones apart by their ``drop_reason``."""
         keys = self._sets[name]
+        # Spark numbers a grouping set by one bit per key, set where the key is left out.
         grouping_id = int("".join("0" if key in keys else "1" for key in self._keys), 2)
         return self._stored.filter(F.col("tally") == grouping_id).select(*keys, *_MEASURES)
 

@@ -11,11 +11,6 @@ SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Intermediate results are checkpointed; let Spark drop each one when nothing uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A late line may correct any past day, so streaming totals are kept for good: on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A run has a few hundred small stages; share and keep their compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",

@@ -2,12 +2,14 @@
 
 No job here sets a watermark. A line counts on its sale day however late it comes, so results never
 depend on how the feed was cut into batches. What jobs keep in Spark's state is aggregated to days, hours
-or SKUs, never single lines; ``build_session`` puts that state in RocksDB.
+or SKUs, never single lines.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 from larder.sources.schemas import SALES, require_columns
 from larder.sources.workspace import path_exists
 
+# A late line may correct any past day, so totals are kept for good: on disk, not on the heap.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_feed(spark: SparkSession, path: str, max_files_per_batch: int = 1000) -> DataFrame:
     """Raw order lines as a stream, from a Parquet file or from a folder in which such files arrive."""
@@ -53,15 +63,31 @@ class FeedJob(ABC):
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the feed with a batch every ``interval``; without one, stop at the end of what is there."""
-        writer = (
-            self.transform(feed)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self.store)
-        )
-        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        with _unless_set(feed.sparkSession, _STATE_STORE):
+            return (
+                self.transform(feed)
+                .writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self.folder}/progress")
+                .foreachBatch(self.store)
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, and return the ``result``."""
         self.start(feed).awaitTermination()
         return self.result()
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session has not chosen itself. A query keeps those it was started with."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

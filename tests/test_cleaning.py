@@ -70,6 +70,11 @@ def test_repeats_and_other_columns_pass_through(spark):
     assert clean_sales(raw).count() == 2
 
 
+def test_cleaning_clean_sales_changes_nothing(spark):
+    cleaned = sales(spark, DIRTY_LINES)
+    assert_same_rows(clean_sales(cleaned), cleaned)
+
+
 def test_a_missing_column_is_named(spark):
     with pytest.raises(MissingColumnsError, match="quantity, pizza_size"):
         clean_sales(raw_sales(spark, []).drop("pizza_size", "quantity"))

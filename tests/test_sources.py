@@ -27,7 +27,7 @@ def test_csv_output_reads_back_exactly(spark, tmp_path):
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     path = tmp_path / "recipes.csv"
-    path.write_text(" Items_Qty_In_Grams ,note,pizza_ingredients,pizza_name_id\n40 g,-,Salt,a\n")
+    path.write_text(" Items_Qty_In_Grams ,note,pizza_ingredients,pizza_name_id\r\n40 g,-,Salt,a\r\n", "utf-8-sig")
     assert rows(read_input(spark, str(path), schemas.RECIPE_CELLS)) == [("a", "Salt", "40 g")]
 
 

@@ -115,3 +115,11 @@ def test_a_feed_that_lacks_a_column_is_refused(spark, tmp_path):
     write_parquet(tmp_path / "1.parquet", [line()], schemas.SALES_CELLS)
     with pytest.raises(schemas.MissingColumnsError, match="received_at"):
         read_feed(spark, str(tmp_path))
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, till, folder):
+    before = spark.conf.getAll
+    query = QualityMonitor(spark, folder).start(till.deliver([line()]))
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.getAll == before

@@ -150,9 +150,10 @@ def test_stored_models_forecast_like_fresh_ones_and_include_stale_skus(spark, fo
     days = series(spark, noisy=np.random.default_rng(7).poisson(9, 60) + 1, stale=[2] * 25)
     ModelStore(spark, folder).train(days)
     store = ModelStore(spark, folder)
-    assert rows(store.models.read(), SKU, "last_day", "settings.min_history") == [
-        ("noisy", day(59), 20),
-        ("stale", day(24), 20),
+    min_history = F.get_json_object("settings", "$.min_history")
+    assert rows(store.models.read(), "last_day", SKU, min_history) == [
+        (day(24), "stale", "20"),
+        (day(59), "noisy", "20"),
     ]
     stored = rows(store.forecast(days=28))
     assert stored[:7] == rows(daily_forecast(train_models(days)))
