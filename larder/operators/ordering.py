@@ -1,7 +1,8 @@
 """From forecast units to ingredient grams and the purchase order.
 
 Recipes grow with the menu, so they are never broadcast by hint: Spark does so while they are small, and
-otherwise shuffles them and splits skewed partitions.
+otherwise shuffles them. It splits a very long recipe only if it shuffles the forecast as well, so pass a
+stored forecast rather than one that is still grouped by SKU.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.operators import hierarchy, ordering, replay, sketches, usage
 from larder.operators.coverage import forecast_skus
 from larder.operators.forecasting import daily_forecast, mean_weekly_forecast
-from larder.operators.series import latest_day, sku_totals
+from larder.operators.series import latest_day
 from larder.plans.backfill import OrderArchive
 from larder.plans.forecast_run import holdout_order, train_models
 from larder.plans.order_report import publish_report
@@ -43,13 +43,13 @@ def order_report(spark: SparkSession, folder: str) -> DataFrame:
 def recipe_explosion(spark: SparkSession, folder: str) -> DataFrame:
     """Each SKU's mean weekly units through its recipe, to trace every ordered gram back to a SKU."""
     inputs = Inputs(spark, folder)
-    return ordering.explode_recipes(mean_weekly_forecast(sku_totals(inputs.series())), inputs.recipes())
+    return ordering.explode_recipes(mean_weekly_forecast(inputs.shared_totals()), inputs.recipes())
 
 
 def top_ingredients(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty largest ingredients of the mean-based order, each with the SKU that needs most of it."""
     inputs = Inputs(spark, folder)
-    return ordering.top_ingredients(mean_weekly_forecast(sku_totals(inputs.series())), inputs.recipes())
+    return ordering.top_ingredients(mean_weekly_forecast(inputs.shared_totals()), inputs.recipes())
 
 
 def unmatched_skus(spark: SparkSession, folder: str) -> DataFrame:
