@@ -57,11 +57,22 @@ def stage(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def _locate(spark: SparkSession, location: str) -> tuple:
+    """The Hadoop file system and path of a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def qualified_uri(spark: SparkSession, location: str) -> str:
+    """The full URI, with its scheme, of the place that Spark takes ``location`` to mean."""
+    files, path = _locate(spark, location)
+    return files.makeQualified(path).toUri().toASCIIString()
+
+
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern`` on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
-    return [match.getPath().toString() for match in matches or ()]
+    files, path = _locate(spark, pattern)
+    return [match.getPath().toString() for match in files.globStatus(path) or ()]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
