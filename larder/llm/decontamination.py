@@ -8,17 +8,31 @@ so a hash collision reports nothing. All of it is built-in expressions and joins
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.expressions import around, ascii_lower, let, matches, positions, text_key, whole_text
+from larder.llm.expressions import (
+    WORD_CHARACTER,
+    around,
+    ascii_lower,
+    constant_array,
+    let,
+    mark_hash,
+    mark_position,
+    marks,
+    matches,
+    positions,
+    sliding,
+    text_key,
+    whole_text,
+    window_hashes,
+)
 from larder.llm.tables import join_side, measured
 
-# A run of ASCII letters, digits and non-ASCII characters.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# A mark is a k-gram's hash with its position in the low bits, so the least mark is the leftmost least hash.
-_POSITION_BITS = 31
-_POSITION_MASK = (1 << _POSITION_BITS) - 1
+_WORD = f"{WORD_CHARACTER}+"
+_MAX_SIEVE_WORDS = 1 << 16
 
 
 def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -67,7 +81,7 @@ def _occurrences(documents: DataFrame, benchmark: DataFrame, window: int, gram:
     """Every occurrence of an item's window: ``document``, ``item_id``, ``start`` and ``length`` in words."""
     if not 1 <= gram <= window:
         raise ValueError("gram must lie between 1 and window")
-    windows, found = measured(_item_windows(benchmark, window), lengths=F.collect_set("length"))
+    windows, found = measured(_item_windows(benchmark, window), lengths=F.collect_set("length"), count=F.count("*"))
     # For each k-gram size, the shortest window that relies on it. Items under ``gram`` words are their own k-gram.
     guarantees = {min(length, gram): length for length in sorted(found["lengths"] or [window], reverse=True)}
     lead = window - gram
@@ -75,27 +89,48 @@ def _occurrences(documents: DataFrame, benchmark: DataFrame, window: int, gram:
     def first_mark(size: int, span: int) -> Column:
         return F.when(F.least("length", F.lit(gram)) == size, _winnow(F.col("words"), size, span)[0])
 
+    # Items join in only after a hit is extended, so a phrase that many items share multiplies no rows.
+    marked = windows.withColumn("mark", F.coalesce(*(first_mark(size, span) for size, span in guarantees.items())))
+    anchors = marked.select(mark_hash(F.col("mark")), mark_position(F.col("mark")), "length")
+    anchors = join_side(anchors.toDF("fingerprint", "offset", "length").distinct())
+    passages = join_side(windows.select("item_id", "length", F.array_join("words", " ").alias("passage")).distinct())
+    sift = _sieve(anchors, found["count"])
+
     def fingerprints(words: Column) -> Column:
         def with_context(mark: Column) -> Column:
-            context = let(_position(mark), lambda at: F.array(*around(words, at, range(-lead, window))))
-            return F.struct(_fingerprint(mark), _position(mark).alias("position"), context.alias("context"))
+            context = let(mark_position(mark), lambda at: F.array(*around(words, at, range(-lead, window))))
+            return F.struct(mark_hash(mark), mark_position(mark), context)
 
-        return F.transform(F.concat(*(_winnow(words, size, span) for size, span in guarantees.items())), with_context)
+        kept = F.concat(*(_winnow(words, size, span) for size, span in guarantees.items()))
+        return F.transform(sift(kept), with_context)
 
-    marked = windows.withColumn("mark", F.coalesce(*(first_mark(size, span) for size, span in guarantees.items())))
-    # Items join in only after a hit is extended, so a phrase that many items share multiplies no rows.
-    anchors = marked.select(_fingerprint(F.col("mark")), _position(F.col("mark")).alias("offset"), "length").distinct()
-    passages = windows.select("item_id", "length", F.array_join("words", " ").alias("passage")).distinct()
     return (
         documents.select(_document(), _words().alias("words"))
-        .select("document", F.inline(let(F.col("words"), fingerprints)))
-        .join(join_side(anchors), "fingerprint")
+        .select("document", F.inline(let(F.col("words"), fingerprints)).alias("fingerprint", "position", "context"))
+        .join(anchors, "fingerprint")
         .withColumn("passage", F.array_join(F.slice("context", lead + 1 - F.col("offset"), F.col("length")), " "))
-        .join(join_side(passages), ["passage", "length"])
+        .join(passages, ["passage", "length"])
         .select("document", "item_id", (F.col("position") - F.col("offset")).alias("start"), "length")
     )
 
 
+def _sieve(anchors: DataFrame, n_windows: int) -> Callable[[Column], Column]:
+    """Drops marks that certainly match no anchor, by a bitmap of bounded size, before they are given a context."""
+    size = min(n_windows + 1, _MAX_SIEVE_WORDS)
+
+    def word_of(fingerprint: Column) -> Column:
+        return F.pmod(F.shiftright(fingerprint, 6), F.lit(size))
+
+    bit = F.expr("shiftleft(1L, int(fingerprint & 63))")
+    words = dict(anchors.groupBy(word_of(F.col("fingerprint"))).agg(F.bit_or(bit)).collect())
+    bitmap = constant_array(words.get(index, 0) for index in range(size))
+
+    def may_match(bits: Column, mark: Column) -> Column:
+        return F.getbit(bits[word_of(mark_hash(mark))], mark_hash(mark).bitwiseAND(63).cast("int")) == 1
+
+    return lambda candidates: let(bitmap, lambda bits: F.filter(candidates, lambda mark: may_match(bits, mark)))
+
+
 def _words() -> Column:
     return matches(ascii_lower(whole_text()), _WORD)
 
@@ -111,21 +146,4 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _winnow(words: Column, size: int, span: int) -> Column:
     """The distinct marks of ``size`` words that are the least within some ``span`` consecutive words."""
-
-    def mark(start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*around(words, start, range(size))), _POSITION_BITS).bitwiseOR(start)
-
-    def minima(marks: Column) -> Column:
-        starts = positions(F.size(words) - span + 1)
-        return F.array_distinct(F.transform(starts, lambda at: F.least(*around(marks, at, range(span - size + 1)))))
-
-    marks = F.transform(positions(F.size(words) - size + 1), mark)
-    return marks if span == size else let(marks, minima)
-
-
-def _fingerprint(mark: Column) -> Column:
-    return F.shiftright(mark, _POSITION_BITS).alias("fingerprint")
-
-
-def _position(mark: Column) -> Column:
-    return mark.bitwiseAND(_POSITION_MASK).cast("int")
+    return F.array_distinct(sliding(marks(window_hashes(words, size)), span - size + 1, F.least))

@@ -3,12 +3,24 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NON_SPACE = r"[^\x20\x09-\x0D]"
+
+def _listed(characters: Iterable[str]) -> str:
+    return "".join(f"\\x{ord(character):02X}" for character in characters)
+
+
+# Java tests a class of listed characters with one lookup, but a class of ranges range by range.
+NON_SPACE = f"[^{_listed(string.whitespace)}]"
+PUNCTUATION = f"[{_listed(string.punctuation)}]"
+# An ASCII letter or digit, or any character beyond ASCII.
+WORD_CHARACTER = f"[^{_listed(c for c in map(chr, range(128)) if not c.isalnum())}]"
+
+_POSITION_BITS = 31
 
 
 def whole_text() -> Column:
@@ -53,3 +65,41 @@ def positions(count: Column) -> Column:
 def around(values: Column, position: Column, offsets: range) -> list[Column]:
     """The elements at ``offsets`` from a position, null beyond either end. Unlike ``slice``, it copies no array."""
     return [F.get(values, position + offset if offset else position) for offset in offsets]
+
+
+def sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """One value for every ``width`` consecutive ones, from combining two stretches, which may overlap, at a time."""
+
+    def widened(stretches: Column, step: int) -> Column:
+        count = F.greatest(F.size(stretches) - step, F.lit(0))
+        return F.zip_with(F.slice(stretches, 1, count), F.slice(stretches, step + 1, count), lambda a, b: combine(a, b))
+
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = let(values, partial(widened, step=step)), covered + step
+    return values
+
+
+def window_hashes(words: Column, width: int) -> Column:
+    """A 64-bit hash of every ``width`` consecutive words."""
+    return sliding(F.transform(words, lambda word: F.xxhash64(word)), width, F.xxhash64)
+
+
+def marks(hashes: Column) -> Column:
+    """Each hash with its position in the low bits, so that plain numbers order by hash and then from the left."""
+    return F.transform(hashes, lambda value, position: F.shiftleft(value, _POSITION_BITS).bitwiseOR(position))
+
+
+def mark_hash(mark: Column) -> Column:
+    """The 33 bits of its hash that a mark keeps."""
+    return F.shiftright(mark, _POSITION_BITS)
+
+
+def mark_position(mark: Column) -> Column:
+    """The position of a mark."""
+    return mark.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+
+
+def constant_array(numbers: Iterable[int]) -> Column:
+    """One string that Spark folds into an array of longs. A list literal would cost a JVM call per element."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")
