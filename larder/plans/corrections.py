@@ -2,7 +2,7 @@
 
 A batch is logged first, and a table is then set to what the log says about the lines concerned.
 That outcome does not depend on what the table held, so batches may come in any order, twice, or again
-after a stop.
+after a stop. A batch reads and rewrites only the ranges of line ids and the sale months that it touches.
 """
 
 from __future__ import annotations
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from larder.operators.amendments import is_counted, series_changes, upserted_lines, winning_amendments
 from larder.operators.cleaning import clean_sales
 from larder.operators.series import daily_series, sku_days
-from larder.sources.schemas import SKU
-from larder.sources.sinks import side_by_side, write_table
-from larder.sources.stored_tables import Journal, KeyedTable
+from larder.sources.schemas import AMENDMENTS, SKU
+from larder.sources.sinks import side_by_side
+from larder.sources.stored_tables import KeyedTable, by_id_range, by_period
 from larder.sources.workspace import materialize, stage
 
 _SKU_DAY = [SKU, "ds"]
+_LINE_DAY = ["line_id", *_SKU_DAY]
 
 
 class AmendmentLog:
@@ -31,17 +32,25 @@ class AmendmentLog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.contenders = Journal(spark, f"{folder}/contenders")
-        self.quarantine = Journal(spark, f"{folder}/quarantine")
+        self.contenders = KeyedTable(spark, f"{folder}/contenders", ["line_id"])
+        by_message = ["amendment_id", "amended_at"]
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", by_message, by_period("amended_at"))
+
+    def start(self, id_ranges: str) -> None:
+        """Begin an empty log whose lines are partitioned by ``id_ranges``."""
+        self.contenders.replace(self.spark.read.schema(AMENDMENTS).parquet(), id_ranges)
 
     def record(self, batch: DataFrame) -> DataFrame:
         """Log ``batch``, and return all contenders ever logged for its lines."""
-        steps = [
-            partial(_append_unseen, self.contenders, winning_amendments(batch)),
-            partial(_append_unseen, self.quarantine, batch.filter(~is_counted()).distinct()),
-        ]
-        side_by_side(self.spark, steps)
-        return self.contenders.read().join(batch.select("line_id").distinct(), "line_id", "left_semi")
+
+        def log_winners() -> DataFrame:
+            winners = stage(winning_amendments(batch))
+            concerned = stage(winners.unionByName(self.contenders.look_up(winners)).distinct())
+            self.contenders.merge(concerned)
+            return concerned
+
+        set_aside = partial(self.quarantine.merge, batch.filter(~is_counted()).distinct())
+        return side_by_side(self.spark, [log_winners, set_aside])[0]
 
 
 class StoredSales:
@@ -51,30 +60,44 @@ class StoredSales:
         self.table = KeyedTable(spark, f"{folder}/sales", ["line_id"])
         self.log = AmendmentLog(spark, f"{folder}/amendments")
 
-    def start_from(self, raw_sales: DataFrame) -> None:
-        """Copy ``raw_sales``, unless an earlier run already has."""
+    def start_from(self, raw_sales: DataFrame, id_ranges: str | None = None) -> None:
+        """Copy ``raw_sales``, unless an earlier run already has. By default the ranges are fitted to them."""
         if not self.table.exists():
-            self.table.replace(raw_sales.withColumn("amended", F.lit(False)))
+            id_ranges = id_ranges or by_id_range(raw_sales, "line_id")
+            self.log.start(id_ranges)
+            self.table.replace(raw_sales.withColumn("amended", F.lit(False)), id_ranges)
 
     def merge(self, amendments: DataFrame) -> None:
         """Replace all rows of each amended line by its winning upsert, or by nothing if a void wins."""
-        winners = stage(winning_amendments(self.log.record(amendments)))
+        winners = winning_amendments(self.log.record(amendments))
         self.table.merge(upserted_lines(winners).withColumn("amended", F.lit(True)), clear=winners)
 
 
 class StoredSeries:
-    """A daily series that takes corrections, and the narrow table of clean lines that it was summed from."""
+    """A daily series that takes corrections.
+
+    The clean lines that it was summed from are kept twice, narrow and unchanging: by id, to find the days of a
+    line, and by month, to find the lines of a day. ``overrides`` has a row for every day that an amended line has
+    ever been on, with a quantity only where it is now.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.table = KeyedTable(spark, f"{folder}/series", _SKU_DAY)
+        self.table = KeyedTable(spark, f"{folder}/series", _SKU_DAY, by_period("ds"))
         self.log = AmendmentLog(spark, f"{folder}/amendments")
-        self._lines_path = f"{folder}/lines"
+        self._lines_by_id = KeyedTable(spark, f"{folder}/lines_by_id", ["line_id"])
+        self._lines_by_month = KeyedTable(spark, f"{folder}/lines_by_month", _SKU_DAY, by_period("ds"))
+        self._overrides = KeyedTable(spark, f"{folder}/overrides", _LINE_DAY, by_period("ds"))
 
-    def start_from(self, raw_sales: DataFrame) -> None:
+    def start_from(self, raw_sales: DataFrame, id_ranges: str | None = None) -> None:
         """Store the series of ``raw_sales``, unless an earlier run already has."""
         if not self.table.exists():
-            self.table.replace(daily_series(write_table(_clean_lines(raw_sales), self._lines_path)))
+            id_ranges = id_ranges or by_id_range(raw_sales, "line_id")
+            self._lines_by_month.replace(_clean_lines(raw_sales))
+            lines = self._lines_by_month.read()
+            indexes = [partial(self._lines_by_id.replace, lines.select(_LINE_DAY), id_ranges)]
+            side_by_side(self.spark, [*indexes, partial(self.log.start, id_ranges)])
+            self.table.replace(daily_series(lines))
 
     def amend(self, amendments: DataFrame) -> DataFrame:
         """Sum again every SKU day that an amended line is or was on, and return the ``series_changes``.
@@ -82,29 +105,19 @@ class StoredSeries:
         Days are summed afresh rather than adjusted: subtracting a mistyped, huge quantity from a total
         would not bring back the digits that it drowned.
         """
-        original = self.spark.read.parquet(self._lines_path)
-        concerned = stage(self.log.record(amendments))
-        versions = _look_up(original, concerned, ["line_id"]).union(_clean_lines(upserted_lines(concerned)))
-        touched = stage(versions.select(_SKU_DAY).distinct())
-
-        logged = self.log.contenders.read()
-        unamended = _look_up(original, touched, _SKU_DAY).join(logged, "line_id", "left_anti")
-        amended = _clean_lines(upserted_lines(winning_amendments(logged))).join(touched, _SKU_DAY, "left_semi")
-        before = self.table.read().join(touched, _SKU_DAY, "left_semi")
-        after = materialize(daily_series(unamended.unionByName(amended)))
+        concerned = self.log.record(amendments)
+        offered = _clean_lines(upserted_lines(concerned)).select(_LINE_DAY)
+        touched = stage(offered.unionByName(self._lines_by_id.look_up(concerned)).distinct())
+        current = _clean_lines(upserted_lines(winning_amendments(concerned)))
+        self._overrides.merge(current.unionByName(touched, allowMissingColumns=True))
+
+        overrides = self._overrides.look_up(touched, _SKU_DAY)
+        unamended = self._lines_by_month.look_up(touched).join(overrides, "line_id", "left_anti")
+        before = self.table.look_up(touched)
+        after = materialize(daily_series(unamended.unionByName(overrides.dropna(subset="quantity"))))
         self.table.merge(after, clear=touched)
         return series_changes(before, after)
 
 
-def _look_up(lines: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
-    """The lines with a wanted key. Ids and days rise with time, so their range lets the scan skip most files."""
-    lowest, highest = wanted.agg(F.min(key[-1]), F.max(key[-1])).first()
-    return lines.filter(F.col(key[-1]).between(lowest, highest)).join(wanted, key, "left_semi")
-
-
 def _clean_lines(raw_sales: DataFrame) -> DataFrame:
-    return sku_days(clean_sales(raw_sales)).select("line_id", SKU, "ds", "quantity")
-
-
-def _append_unseen(journal: Journal, amendments: DataFrame) -> None:
-    journal.append(amendments.join(journal.read(), "amendment_id", "left_anti") if journal.versions() else amendments)
+    return sku_days(clean_sales(raw_sales)).select(*_LINE_DAY, "quantity")

@@ -8,22 +8,23 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.amendments import series_changes
 from larder.operators.forecasting import daily_forecast, weekly_forecast, with_horizon
 from larder.operators.models import gather_histories, train
 from larder.plans.forecast_run import report_failed_fits
 from larder.settings import DEFAULTS, Settings
 from larder.sources.schemas import SKU
-from larder.sources.stored_tables import KeyedTable
+from larder.sources.stored_tables import KeyedTable, by_hash
 from larder.sources.workspace import materialize
 
 
 class ModelStore:
-    """One stored model per SKU, with its ``settings``, its ``last_day`` and a ``fingerprint`` of its input."""
+    """One stored model per SKU, with its ``settings``, its ``last_day`` and the history it was ``trained_on``."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
         self.settings = settings
-        self.models = KeyedTable(spark, f"{folder}/models", [SKU])
-        self.weekly = KeyedTable(spark, f"{folder}/weekly_forecast", [SKU])
+        self.models = KeyedTable(spark, f"{folder}/models", [SKU], by_hash(SKU))
+        self.weekly = KeyedTable(spark, f"{folder}/weekly_forecast", [SKU], by_hash(SKU))
 
     def train(self, series: DataFrame) -> None:
         """Fit all SKUs of ``series`` and replace the stored models."""
@@ -38,11 +39,14 @@ class ModelStore:
     def refit(self, series: DataFrame) -> DataFrame:
         """Fit again only the SKUs whose series changed, drop those that are gone, and return the former.
 
-        Changes are found by comparing fingerprints, so none is missed if an earlier run stopped midway.
+        A series has changed if it has ``series_changes`` against what its model was trained on, so none is missed
+        if an earlier run stopped midway. Fingerprints spare most SKUs that comparison. Other settings refit all.
         """
-        stored = self.models.read().select(SKU, F.col("fingerprint").alias("trained_on"))
-        changed = self._histories(series).join(stored, SKU, "left").filter("NOT (fingerprint <=> trained_on)")
-        refitted = materialize(train(changed.drop("trained_on"), self.settings))
+        stored = self.models.read()
+        suspects = materialize(self._histories(series).join(stored, [SKU, "fingerprint"], "left_anti"))
+        before = stored.join(suspects, [SKU, "settings"], "left_semi").select(SKU, F.inline("trained_on"))
+        changes = series_changes(before, suspects.select(SKU, F.inline("history")))
+        refitted = materialize(train(suspects.join(changes, SKU, "left_semi"), self.settings))
         self.models.merge(refitted, clear=stored.join(series.select(SKU).distinct(), SKU, "left_anti"))
         report_failed_fits(refitted)
         return refitted.select(SKU)
@@ -62,5 +66,5 @@ class ModelStore:
 
     def _histories(self, series: DataFrame) -> DataFrame:
         used = F.lit(json.dumps(asdict(self.settings)))
-        stamps = {"settings": used, "fingerprint": F.xxhash64("history", used)}
+        stamps = {"settings": used, "trained_on": F.col("history"), "fingerprint": F.xxhash64("history", used)}
         return gather_histories(series, self.settings).withColumns(stamps)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import cleaning, quality
 from larder.operators.series import daily_series, with_calendar
-from larder.sources.sheets import SheetLayout, quarantined_records, sheet_rows
+from larder.sources.sheets import SheetLayout, quarantined_records, rejected_sheets, sheet_rows
 from larder.sources.sinks import write_all, write_table
 
 log = logging.getLogger(__name__)
@@ -74,6 +74,10 @@ def write_daily_series(sales: DataFrame, folder: str) -> DataFrame:
 
 
 def load_sheets(sheets: DataFrame, layout: SheetLayout, folder: str) -> DataFrame:
-    """Write the readable records as ``rows`` and all others as ``quarantine``; return the former."""
-    tables = {"rows": sheet_rows(sheets, layout), "quarantine": quarantined_records(sheets, layout)}
+    """Write and return the readable records as ``rows``. The rest goes to ``quarantine`` and ``rejected_sheets``."""
+    tables = {
+        "rows": sheet_rows(sheets, layout),
+        "quarantine": quarantined_records(sheets, layout),
+        "rejected_sheets": rejected_sheets(sheets, layout),
+    }
     return write_all(tables, folder)["rows"]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.numeric import decimal_sum
@@ -10,9 +12,10 @@ from larder.operators.cleaning import clean_sales
 from larder.operators.recipe_versions import newest_revisions, original_recipes, recipe_revisions, version_stamp
 from larder.operators.series import sku_days
 from larder.sources.schemas import SKU
-from larder.sources.sheets import SALES_SHEET, is_accepted, sheet_rows
-from larder.sources.stored_tables import Journal, KeyedTable
-from larder.sources.workspace import materialize
+from larder.sources.sheets import SALES_SHEET, first_copies, is_accepted, sheet_rows, text_digest
+from larder.sources.sinks import side_by_side
+from larder.sources.stored_tables import KeyedTable, by_hash, by_period
+from larder.sources.workspace import stage
 
 LOADED, COPY, REJECTED = "loaded", "copy", "rejected"
 
@@ -21,7 +24,7 @@ class StoredRecipes:
     """The bill of materials, in which each SKU has the newest recipe received so far."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/recipes", [SKU])
+        self.table = KeyedTable(spark, f"{folder}/recipes", [SKU], by_hash(SKU))
 
     def start_from(self, recipes: DataFrame) -> None:
         """Store the clean ``recipes``, unless an earlier run already has."""
@@ -30,22 +33,25 @@ class StoredRecipes:
 
     def merge(self, sheets: DataFrame) -> None:
         """Replace the whole recipe of each SKU for which ``sheets`` hold a newer one."""
-        stored = self.table.read().groupBy(SKU).agg(F.max(version_stamp()).alias("stored"))
-        offered = newest_revisions(recipe_revisions(sheets)).join(stored, SKU, "left")
+        offered = stage(newest_revisions(recipe_revisions(sheets)))
+        stored = stage(self.table.look_up(offered).groupBy(SKU).agg(F.max(version_stamp()).alias("stored")))
         is_newer = F.col("stored").isNull() | (version_stamp() > F.col("stored"))
-        self.table.merge(offered.filter(is_newer).drop("stored"))
+        self.table.merge(offered.join(stored, SKU, "left").filter(is_newer).drop("stored"))
 
 
 class SeriesWithSheets:
     """A daily series to which uploaded sales sheets are added, each distinct file once.
 
-    A batch is first entered in the ledger, along with the units that its sheets add. The series then
-    takes those units under the ledger's version number, so it is always known what it still lacks.
+    A batch is first stored on its own, along with the units that its sheets add. The series and the ledger then
+    take it under its version number, so it is always known what they still lack. Only new, distinct sheets are
+    parsed, and only the months that they have sales for are read and rewritten.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/series", [SKU, "ds"])
-        self._ledger = Journal(spark, f"{folder}/ledger")
+        self.spark = spark
+        self.table = KeyedTable(spark, f"{folder}/series", [SKU, "ds"], by_period("ds"))
+        self._ledger = KeyedTable(spark, f"{folder}/ledger", ["sheet_id"])
+        self._batch = KeyedTable(spark, f"{folder}/last_batch", ["sheet_id"])
 
     def start_from(self, series: DataFrame) -> None:
         """Store ``series``, unless an earlier run already has."""
@@ -57,41 +63,38 @@ class SeriesWithSheets:
         return self._ledger.read().select("sheet_id", "file_name", "received_at", "status")
 
     def merge(self, sheets: DataFrame) -> None:
-        """Enter ``sheets`` in the ledger, and add to the series what the ledger has and it lacks."""
+        """Finish the batch of a stopped run, then enter ``sheets`` in the ledger and add them to the series."""
         if not self.table.exists():
             raise FileNotFoundError(f"No series is stored at {self.table.path}; call start_from first")
-        added_through = self.table.version()
-        version = max([added_through, *self._ledger.versions()]) + 1
-        self._ledger.append(self._entries(sheets), version)
-        pending = self._ledger.read(after=added_through).select(F.inline("sku_days"))
-        self.table.add(pending.withColumn("sheet_units", F.col("y")), version)
+        if self._batch.exists():
+            self._apply_batch()
+        self._batch.replace(self._entries(sheets))
+        self._apply_batch()
+
+    def _apply_batch(self) -> None:
+        entries, number = self._batch.read(), self._batch.version()
+        units = entries.select(F.inline("sku_days")).withColumn("sheet_units", F.col("y"))
+        steps = [partial(self.table.add, units, number), partial(self._ledger.append, entries.drop("sku_days"), number)]
+        side_by_side(self.spark, steps)
 
     def _entries(self, sheets: DataFrame) -> DataFrame:
-        arrived = sheets.select(
-            "sheet_id",
-            "file_name",
-            "received_at",
-            F.sha2("csv_text", 256).alias("digest"),
-            is_accepted(SALES_SHEET).alias("accepted"),
-        )
-        known = self._ledger.read() if self._ledger.versions() else arrived.limit(0)
-        unseen = materialize(arrived.join(known, "sheet_id", "left_anti"))
-        # Spark keeps one sheet per digest in each partition before the shuffle, however many copies there are.
-        earliest_first = Window.partitionBy("digest").orderBy("received_at", "sheet_id")
-        originals = (
-            unseen.filter("accepted")
-            .withColumn("copy_number", F.row_number().over(earliest_first))
-            .filter("copy_number = 1")
-            .join(known.select("digest").distinct(), "digest", "left_anti")
-            .select("sheet_id", F.lit(LOADED).alias("status"))
-        )
+        facts = ["sheet_id", "file_name", "received_at", text_digest(), is_accepted(SALES_SHEET).alias("accepted")]
+        unseen = self._not_in_ledger(stage(sheets.select(facts)), "sheet_id")
+        originals = stage(self._not_in_ledger(first_copies(unseen.filter("accepted")), "digest").select("sheet_id"))
         additions = (
-            sku_days(clean_sales(sheet_rows(sheets, SALES_SHEET)))
+            sku_days(clean_sales(sheet_rows(sheets.join(originals, "sheet_id", "left_semi"), SALES_SHEET)))
             .groupBy("sheet_id", SKU, "ds")
             .agg(decimal_sum("quantity").alias("y"))
             .groupBy("sheet_id")
             .agg(F.collect_list(F.struct(SKU, "ds", "y")).alias("sku_days"))
         )
         status = F.coalesce("status", F.when(F.col("accepted"), COPY).otherwise(REJECTED))
-        loaded = originals.join(additions, "sheet_id", "left")
+        loaded = originals.withColumn("status", F.lit(LOADED)).join(additions, "sheet_id", "left")
         return unseen.join(loaded, "sheet_id", "left").withColumn("status", status).drop("accepted")
+
+    def _not_in_ledger(self, sheets: DataFrame, column: str) -> DataFrame:
+        """The known values are looked up first, so that one column of the ledger is scanned but not shuffled."""
+        if not self._ledger.exists():
+            return sheets
+        known = self._ledger.read().join(sheets, column, "left_semi").select(column).distinct()
+        return sheets.join(known, column, "left_anti")

@@ -8,11 +8,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.text import WHITE_SPACE
 from larder.sources.schemas import SALES_CELL_NAMES, SKU
+from larder.sources.workspace import list_files
 
 # RFC 4180. A stray quote reads as ordinary text, so that broken quoting never stops a job. The
 # quantifiers are possessive, which keeps matching free of recursion on cells of any length.
@@ -40,21 +43,55 @@ RECIPE_SHEET = SheetLayout("recipe", (SKU, "pizza_ingredients", "Items_Qty_In_Gr
 
 
 def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One sheet for each non-empty ``.csv`` file in ``folder``.
+    """One sheet for every file directly in ``folder``. One that is not named ``.csv`` has no text.
 
     A file was received when it was last modified. Its ``sheet_id`` is a hash of its name and that time,
     so it stays the same from run to run, while a file uploaded again under its old name is a new sheet.
     """
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.[cC][sS][vV]")
-    name, modified = F.col("_metadata.file_name"), F.col("_metadata.file_modification_time")
-    return files.select(
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="[^_.]*.[cC][sS][vV]")
+    files = files.select("_metadata.file_name", "_metadata.file_modification_time", "value")
+    name, modified = F.col("file_name"), F.col("file_modification_time")
+    return files.union(_files_that_spark_skips(spark, folder)).select(
         F.xxhash64(name, modified).alias("sheet_id"),
-        name.alias("file_name"),
+        name,
         modified.cast("timestamp_ntz").alias("received_at"),
         F.make_valid_utf8("value").alias("csv_text"),
     )
 
 
+def _files_that_spark_skips(spark: SparkSession, folder: str) -> DataFrame:
+    """Name, time and text of the files that are empty, no CSV, or named like hidden files. Tasks read the latter."""
+
+    @F.arrow_udf("binary")
+    def contents(uris: pa.Array) -> pa.Array:
+        def read(uri: str) -> bytes:
+            file_system, path = fs.FileSystem.from_uri(uri)
+            with file_system.open_input_file(path) as file:
+                return file.read()
+
+        return pa.array([uri and read(uri) for uri in uris.to_pylist()], pa.binary())
+
+    listed = [(file, file.name.lower().endswith(".csv")) for file in list_files(spark, folder)]
+    skipped = [
+        (file.name, file.modified, file.uri if is_csv and file.size else None)
+        for file, is_csv in listed
+        if file.name.startswith(("_", ".")) or not (is_csv and file.size)
+    ]
+    table = spark.createDataFrame(skipped, "name string, modified long, uri string")
+    return table.select("name", F.timestamp_millis("modified"), contents("uri").cast("string"))
+
+
+def text_digest() -> Column:
+    """A ``digest`` that is equal for sheets with the same text."""
+    return F.sha2("csv_text", 256).alias("digest")
+
+
+def first_copies(sheets: DataFrame) -> DataFrame:
+    """The earliest sheet of each ``digest``. Spark drops later copies in each partition before the shuffle."""
+    earliest_first = Window.partitionBy("digest").orderBy("received_at", "sheet_id")
+    return sheets.withColumn("_copy", F.row_number().over(earliest_first)).filter("_copy = 1").drop("_copy")
+
+
 def split_records(sheets: DataFrame, layout: SheetLayout) -> DataFrame:
     """One row per data record, with its cells and what its sheet's header lacks.
 
@@ -148,3 +185,9 @@ def quarantined_records(sheets: DataFrame, layout: SheetLayout) -> DataFrame:
         "missing_columns",
         "record",
     )
+
+
+def rejected_sheets(sheets: DataFrame, layout: SheetLayout) -> DataFrame:
+    """The sheets of which nothing is loaded, under their file names and with the reason."""
+    reason = F.when(_text() == "", "no_csv_text").otherwise("missing_columns").alias("reason")
+    return sheets.filter(~is_accepted(layout)).select("sheet_id", "file_name", "received_at", reason)

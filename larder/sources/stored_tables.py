@@ -1,128 +1,202 @@
 """Tables that are kept between runs and changed in small steps, on plain Parquet.
 
-Each write goes to a new numbered folder, which counts only once Spark has marked it ``_SUCCESS``. So a
-write is all or nothing, a stopped job leaves a table as it was, and a frame keeps showing the version
-that it was read at. A table has one writer at a time.
+A table is cut into partitions by a function of its key. A write puts new copies of only the partitions that
+it touches into a new folder, and then records which folders make up the table now. So a write costs what its
+partitions cost and is all or nothing, a read is a plain scan, and a frame keeps showing the version that it
+was read at. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import uuid
+from bisect import bisect_left
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.functions.numeric import decimal_sum
-from larder.sources.workspace import glob_paths, materialize
+from larder.sources.workspace import glob_paths, path_exists, read_text, stage, write_text
 
+_PART = "_part"
+_ONE_PARTITION = "0"
+_APPENDS_PER_FOLD = 8
+_MAX_ID_RANGES = _MIN_ROWS_PER_RANGE = 1 << 16
 
-class Journal:
-    """A table that only grows, by one numbered batch of rows at a time."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._schema: StructType | None = None
-
-    def versions(self) -> list[int]:
-        """The numbers of the finished batches, in order."""
-        return sorted(int(marker.split("/")[-2]) for marker in glob_paths(self.spark, f"{self.path}/*/_SUCCESS"))
-
-    def folder(self, version: int) -> str:
-        """Where one batch is stored."""
-        return f"{self.path}/{version:08d}"
-
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store ``rows`` as the next batch, or under a given, greater number."""
-        if version is None:
-            version = max(self.versions(), default=-1) + 1
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self.folder(version), mode="overwrite")
-        self._schema = rows.schema
-
-    def read(self, after: int = -1) -> DataFrame:
-        """The rows of all batches numbered above ``after``."""
-        folders = [self.folder(version) for version in self.versions() if version > after]
-        if not folders:
-            raise FileNotFoundError(f"Nothing is stored at {self.path} yet")
-        return (self.spark.read.schema(self._schema) if self._schema else self.spark.read).parquet(*folders)
+def by_period(day: str, period: str = "month") -> str:
+    """A layout with one partition per day, week, month or year of a date column."""
+    return f"unix_date(date({day}))" if period == "day" else f"unix_date(trunc(date({day}), '{period}'))"
+
+
+def by_hash(column: str, partitions: int = 16) -> str:
+    """A layout for a key that has no order worth keeping."""
+    return f"pmod(xxhash64({column}), {partitions})"
+
+
+def by_id_range(rows: DataFrame, column: str) -> str:
+    """A layout of equally wide ranges of an id, as narrow as the number and spread of ``rows`` allow."""
+    count, quartiles = rows.agg(F.count(column), F.percentile_approx(column, [0.25, 0.75], 100)).first()
+    spacing = max(2 * (quartiles[1] - quartiles[0]) // count, 1) if count else 1
+    return f"{column} div {min(spacing * max(count // _MAX_ID_RANGES, _MIN_ROWS_PER_RANGE), 1 << 62)}"
+
+
+@dataclass
+class _Contents:
+    """One version of a table. Each partition lists its folders, with the number of appends that each holds."""
+
+    layout: str
+    version: int = -1
+    last_batch: int = -1
+    schema: dict | None = None
+    partitions: dict[str, list[tuple[str, int]]] = field(default_factory=dict)
 
 
 class KeyedTable:
-    """A table that takes upserts and deletes without rewriting what it already holds.
+    """A table that takes upserts, deletes, additions and appends without touching its other partitions.
 
-    It is a snapshot and the changes since, which are folded into a new snapshot every ``compact_after``
-    writes. A key may have several rows, which are replaced together; it must not be null.
+    A key may have several rows, which are replaced together; it must not be null. ``layout`` is a SQL expression
+    that numbers the partition of a key. A stored table keeps the layout that it was created with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 32):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], layout: str = _ONE_PARTITION):
+        self.spark = spark
         self.path = path
         self.key = list(key)
-        self.compact_after = compact_after
-        self._snapshots = Journal(spark, f"{path}/snapshots")
-        self._changes = Journal(spark, f"{path}/changes")
+        self._layout = layout
 
     def version(self) -> int:
-        """The number of the last finished write, or -1 if there is none."""
-        return max(self._snapshots.versions() + self._changes.versions(), default=-1)
+        """The number of the last finished write, or -1. It is found by bisection, so nothing is listed."""
+
+        def is_missing(version: int) -> bool:
+            return not path_exists(self.spark, f"{self._record(version)}.done")
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, key=is_missing) - 1
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._snapshot_version() >= 0
+        return self.version() >= 0
 
     def read(self) -> DataFrame:
         """The current rows."""
-        base = self._snapshot_version()
-        rows = self._snapshots.read(after=base - 1)
-        if self.version() == base:
-            return rows
-        changes = self._changes.read(after=base)
-        newest_first = Window.partitionBy(self.key).orderBy(F.desc("_version"), "_deleted")
-        changed = changes.withColumn("_age", F.rank().over(newest_first)).filter("_age = 1 AND NOT _deleted")
-        unchanged = rows.join(changes, self.key, "left_anti")
-        return unchanged.select(rows.columns).union(changed.select(rows.columns))
-
-    def replace(self, rows: DataFrame) -> None:
+        contents = self._contents()
+        return self._scan(contents, contents.partitions)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of only the partitions that ``rows`` fall into."""
+        contents = self._contents()
+        return self._scan(contents, _partitions_of(rows, contents.layout))
+
+    def look_up(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The current rows that match a row of ``wanted`` in the key, or in the columns ``on``."""
+        return self.read_around(wanted).join(wanted, list(on or self.key), "left_semi")
+
+    def replace(self, rows: DataFrame, layout: str | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._snapshots.append(rows, self.version() + 1)
+        contents = self._contents()
+        self._write(rows, _Contents(layout or contents.layout, contents.version, contents.last_batch))
 
     def merge(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
         """Replace the stored rows of each key in ``rows``, and delete those of other keys in ``clear``."""
-        self._merge(rows, clear, self.version() + 1)
-
-    def add(self, amounts: DataFrame, version: int) -> None:
-        """Add ``amounts`` to the stored numbers of their keys, unless ``version`` is already stored.
-
-        Adding is not repeatable the way an upsert is, so the caller numbers each addition.
+        contents = self._contents()
+        if contents.partitions:
+            changes = rows.withColumn("_kept", F.lit(True))
+            if clear is not None:
+                changes = changes.unionByName(clear.select(self.key), allowMissingColumns=True)
+            changes = stage(changes)
+            others = self._take_out(contents, changes).join(changes, self.key, "left_anti")
+            rows = changes.filter("_kept").drop("_kept").unionByName(others)
+        self._write(rows, contents)
+
+    def add(self, amounts: DataFrame, batch: int, totals: Sequence[Column] = ()) -> None:
+        """Fold ``amounts`` into the stored row of each key with the aggregates ``totals``, by default sums.
+
+        Adding is not repeatable the way an upsert is, so a ``batch`` that is already stored is skipped.
+        """
+        contents = self._contents()
+        if batch <= contents.last_batch:
+            return
+        totals = totals or [decimal_sum(name).alias(name) for name in amounts.columns if name not in self.key]
+        rows = amounts.groupBy(self.key).agg(*totals)
+        if contents.partitions:
+            rows = stage(rows)
+            rows = rows.unionByName(self._take_out(contents, rows)).groupBy(self.key).agg(*totals)
+        contents.last_batch = batch
+        self._write(rows, contents)
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Store rows with new keys, unless ``batch`` is already stored.
+
+        Every eight equally old appends to a partition are folded into one, so its files stay few while a row
+        is rewritten only a logarithmic number of times.
         """
-        if version <= self.version():
+        contents, appends = self._contents(), {}
+        if batch <= contents.last_batch:
             return
-        sums = [decimal_sum(name).alias(name) for name in amounts.columns if name not in self.key]
-        totals = amounts.groupBy(self.key).agg(*sums)
-        if self.exists():
-            added = materialize(totals)
-            totals = added.unionByName(self.read().join(added, self.key, "left_semi")).groupBy(self.key).agg(*sums)
-        self._merge(totals, None, version)
+        if any(len(held) >= _APPENDS_PER_FOLD - 1 for held in contents.partitions.values()):
+            rows, folded, run = stage(rows), [], _APPENDS_PER_FOLD - 1
+            for partition in _partitions_of(rows, contents.layout):
+                held, appends[partition] = contents.partitions.get(partition, []), 1
+                while [count for _, count in held[-run:]] == [appends[partition]] * run:
+                    folded += [held.pop()[0] for _ in range(run)]
+                    appends[partition] *= _APPENDS_PER_FOLD
+            rows = rows.unionByName(self._scan_folders(contents, folded))
+        contents.last_batch = batch
+        self._write(rows, contents, appends)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that new reads no longer use. The table never deletes; a retention job may."""
-        base = self._snapshot_version()
-        snapshots = [self._snapshots.folder(version) for version in self._snapshots.versions() if version < base]
-        return snapshots + [self._changes.folder(version) for version in self._changes.versions() if version <= base]
-
-    def _snapshot_version(self) -> int:
-        return max(self._snapshots.versions(), default=-1)
-
-    def _merge(self, rows: DataFrame, clear: DataFrame | None, version: int) -> None:
-        base = self._snapshot_version()
-        if base < 0:
-            self._snapshots.append(rows, version)
-            return
-        changes = rows.withColumn("_deleted", F.lit(False))
-        if clear is not None:
-            deletions = clear.select(*self.key, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
-        self._changes.append(changes.withColumn("_version", F.lit(version).cast("bigint")), version)
-        if version - base >= self.compact_after:
-            self._snapshots.append(self.read(), version)
+        """Folders that new reads no longer use. The table never deletes; a retention job may, between writes."""
+        used = {folder for held in self._contents().partitions.values() for folder, _ in held}
+        return [path for path in glob_paths(self.spark, f"{self.path}/rows/*/{_PART}=*") if _folder(path) not in used]
+
+    def _record(self, version: int) -> str:
+        return f"{self.path}/versions/{version:08d}"
+
+    def _contents(self) -> _Contents:
+        if (version := self.version()) < 0:
+            return _Contents(self._layout)
+        return _Contents(**json.loads(read_text(self.spark, f"{self._record(version)}.json")))
+
+    def _scan(self, contents: _Contents, partitions: Collection[str]) -> DataFrame:
+        folders = [folder for partition in partitions for folder, _ in contents.partitions.get(partition, ())]
+        return self._scan_folders(contents, folders)
+
+    def _scan_folders(self, contents: _Contents, folders: list[str]) -> DataFrame:
+        if contents.schema is None:
+            raise FileNotFoundError(f"Nothing is stored at {self.path} yet")
+        reader = self.spark.read.schema(StructType.fromJson(contents.schema))
+        return reader.parquet(*(f"{self.path}/rows/{folder}" for folder in folders), recursiveFileLookup=True)
+
+    def _take_out(self, contents: _Contents, rows: DataFrame) -> DataFrame:
+        """The partitions that ``rows`` fall into. ``contents`` forgets them, as they are about to be rewritten."""
+        touched = _partitions_of(rows, contents.layout) & contents.partitions.keys()
+        stored = self._scan(contents, touched)
+        for partition in touched:
+            del contents.partitions[partition]
+        return stored
+
+    def _write(self, rows: DataFrame, contents: _Contents, appends: dict[str, int] | None = None) -> None:
+        contents.version += 1
+        contents.schema = contents.schema or rows.schema.jsonValue()
+        target = f"{self.path}/rows/{contents.version:08d}-{uuid.uuid4().hex[:8]}"
+        # Rebalancing gives each partition few files, and splits one that is too large for a task.
+        rows.withColumn(_PART, F.expr(contents.layout)).hint("rebalance", _PART).write.partitionBy(_PART).parquet(target)
+        for path in glob_paths(self.spark, f"{target}/{_PART}=*"):
+            partition = path.rpartition("=")[2]
+            contents.partitions.setdefault(partition, []).append((_folder(path), (appends or {}).get(partition, 1)))
+        write_text(self.spark, f"{self._record(contents.version)}.json", json.dumps(asdict(contents)))
+        write_text(self.spark, f"{self._record(contents.version)}.done", "")
+
+
+def _partitions_of(rows: DataFrame, layout: str) -> set[str]:
+    return {str(partition) for (partition,) in rows.select(F.expr(layout)).distinct().collect()}
+
+
+def _folder(path: str) -> str:
+    return "/".join(path.split("/")[-2:])

@@ -6,10 +6,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.larder.output.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +43,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def job_folder(spark: SparkSession, job: str) -> str:
+    """Where a ready-made query keeps its tables: under ``spark.larder.output.dir``, or if that is unset in scratch."""
+    output = spark.conf.get(OUTPUT_SETTING, None)
+    return f"{output}/{job}" if output else scratch_folder(spark, job)
+
+
+def lasting_folder(spark: SparkSession, job: str) -> str:
+    """Like ``job_folder``, but by default in the warehouse folder, so that it is the same for every run."""
+    return f"{spark.conf.get(OUTPUT_SETTING, None) or spark.conf.get('spark.sql.warehouse.dir')}/{job}"
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder. Use it for results that are read several times."""
     shared_folder(frame.sparkSession)
@@ -78,3 +92,33 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     return bool(glob_paths(spark, path))
+
+
+class StoredFile(NamedTuple):
+    """A file's full URI, name, size in bytes and time of last change in epoch milliseconds."""
+
+    uri: str
+    name: str
+    size: int
+    modified: int
+
+
+def list_files(spark: SparkSession, folder: str) -> list[StoredFile]:
+    """The files directly in ``folder``, also the empty and hidden ones that Spark's readers skip."""
+    files, path = _locate(spark, folder)
+    found = ((status, status.getPath()) for status in files.listStatus(path) if status.isFile())
+    return [StoredFile(at.toUri().toASCIIString(), at.getName(), s.getLen(), s.getModificationTime()) for s, at in found]
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    files, path = _locate(spark, location)
+    with closing(files.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    files, path = _locate(spark, location)
+    with closing(files.open(path)) as stream:
+        return stream.readAllBytes().decode()

@@ -8,12 +8,11 @@ or SKUs, never single lines.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from larder.session import settings_unless_set
 from larder.sources.schemas import SALES, require_columns
 from larder.sources.workspace import path_exists
 
@@ -64,7 +63,7 @@ class FeedJob(ABC):
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the feed with a batch every ``interval``; without one, stop at the end of what is there."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _unless_set(feed.sparkSession, _STATE_STORE):
+        with settings_unless_set(feed.sparkSession, _STATE_STORE):
             return (
                 self.transform(feed)
                 .writeStream.outputMode(self.output_mode)
@@ -78,16 +77,3 @@ class FeedJob(ABC):
         """Process all that has arrived since the last run, and return the ``result``."""
         self.start(feed).awaitTermination()
         return self.result()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not chosen itself. A query keeps those it was started with."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

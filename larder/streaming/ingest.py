@@ -7,18 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.calendar import month_start
 from larder.operators.cleaning import clean_sales, dropped_sales
 from larder.sources.schemas import SALES
-from larder.sources.sinks import side_by_side, write_table
-from larder.sources.workspace import materialize
+from larder.sources.sinks import side_by_side
+from larder.sources.stored_tables import KeyedTable, by_period
+from larder.sources.workspace import stage
 from larder.streaming.feed import FeedJob
 
 _LINE_COLUMNS = [name for name in SALES.names if name != "received_at"]
-_STORED_SCHEMA = """
-    line_id bigint, order_id bigint, order_date date, order_time string, pizza_name_id string, pizza_name string,
-    quantity double, unit_price double, total_price double, pizza_category string, pizza_size string,
-    fingerprint struct<high: bigint, low: bigint>, batch_id bigint, sale_month date"""
 
 
 class SalesIngest(FeedJob):
@@ -26,52 +22,45 @@ class SalesIngest(FeedJob):
 
     A copy may come any time after its original, so streaming state would have to hold every line ever
     sold. Instead each stored line carries a ``fingerprint`` of its raw cells, and a batch is checked
-    against the stored days that it has lines for. Each batch has a partition of its own, which a
-    repeated batch writes anew.
+    against the stored days that it has lines for. The table has one partition per ``period`` of sale:
+    ``month``, or for a busy feed ``week`` or ``day``.
     """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
         super().__init__(spark, folder)
-        self._sales_path = f"{folder}/clean_sales"
-        self._quarantine_path = f"{folder}/quarantine"
+        key, layout = ["order_date", "fingerprint"], by_period("order_date", period)
+        self.table = KeyedTable(spark, f"{folder}/clean_sales", key, layout)
+        self._quarantine = KeyedTable(spark, f"{folder}/quarantine", ["batch_id"])
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return feed
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         lines = _distinct_clean_lines(batch)
-        if batch_id > 0:
-            lines = _not_among(materialize(lines), self._stored().filter(F.col("batch_id") < batch_id))
-        writes = [
-            partial(write_table, lines, f"{self._sales_path}/batch_id={batch_id}", ["sale_month"]),
-            partial(write_table, dropped_sales(batch), f"{self._quarantine_path}/batch_id={batch_id}"),
-        ]
+        if self.table.exists():
+            lines = self._not_yet_stored(stage(lines))
+        dropped = dropped_sales(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        writes = [partial(self.table.append, lines, batch_id), partial(self._quarantine.append, dropped, batch_id)]
         side_by_side(batch.sparkSession, writes)
 
     def result(self) -> DataFrame:
-        return self._stored().select(_LINE_COLUMNS)
+        return self.table.read().select(_LINE_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """Every row with a bad date or quantity, with that ``finding`` and the ``batch_id`` it came in."""
-        return self.spark.read.parquet(self._quarantine_path)
+        return self._quarantine.read()
 
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(_STORED_SCHEMA).parquet(self._sales_path)
+    def _not_yet_stored(self, lines: DataFrame) -> DataFrame:
+        """The stored copies are looked up first, so that a small batch has its days scanned but not shuffled."""
+        (days,) = lines.agg(F.collect_set("order_date")).first()
+        candidates = self.table.read_around(lines).filter(F.col("order_date").isin(days))
+        return lines.join(candidates.join(lines, "fingerprint", "left_semi"), "fingerprint", "left_anti")
 
 
 def _distinct_clean_lines(raw: DataFrame) -> DataFrame:
     # 128 bits. The hash skips nulls, so it is also told which cells those are.
     cells = [*_LINE_COLUMNS, *(F.isnull(name) for name in _LINE_COLUMNS)]
     fingerprint = F.struct([F.xxhash64(F.lit(half), *cells).alias(half) for half in ("high", "low")])
-    lines = raw.select(_LINE_COLUMNS).distinct().withColumn("fingerprint", fingerprint)
-    return clean_sales(lines).withColumn("sale_month", month_start("order_date"))
-
-
-def _not_among(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored copies are looked up first, so that a small batch has the table scanned but not shuffled."""
-    (days,) = lines.agg(F.collect_set("order_date")).first()
-    months = list({day.replace(day=1) for day in days})
-    candidates = stored.filter(F.col("sale_month").isin(months) & F.col("order_date").isin(days))
-    return lines.join(candidates.join(lines, "fingerprint", "left_semi"), "fingerprint", "left_anti")
+    return clean_sales(raw.select(_LINE_COLUMNS).distinct().withColumn("fingerprint", fingerprint))

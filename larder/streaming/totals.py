@@ -1,4 +1,4 @@
-"""Running totals of the feed. Spark's state holds the totals, and each batch upserts those that changed."""
+"""Running totals of the feed. A batch rewrites only the stored months in which a total changed."""
 
 from __future__ import annotations
 
@@ -14,21 +14,22 @@ from larder.operators.quality import sales_quality_measures
 from larder.operators.series import sku_days
 from larder.settings import DEFAULTS, Settings
 from larder.sources.schemas import SKU
-from larder.sources.stored_tables import KeyedTable
+from larder.sources.stored_tables import KeyedTable, by_hash, by_period
 from larder.streaming.feed import FeedJob
 
 _SECONDS_PER_HOUR = 3600
 
 
 class RunningTotals(FeedJob):
-    """A job whose ``transform`` is an aggregation by ``key``."""
+    """A job whose ``transform`` is an aggregation by ``key``, with few enough keys to keep in Spark's state."""
 
     name: str
     key: tuple[str, ...]
+    layout: str
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/{self.name}", self.key)
+        self.table = KeyedTable(spark, f"{folder}/{self.name}", self.key, self.layout)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.merge(batch)
@@ -37,22 +38,28 @@ class RunningTotals(FeedJob):
         return self.table.read()
 
 
-class DailySeries(RunningTotals):
-    """Units and lines per SKU and sale day. A late line corrects its own day."""
+class DailySeries(FeedJob):
+    """Units and lines per SKU and sale day. A late line corrects its own day.
 
-    name = "daily_series"
-    key = (SKU, "ds")
+    SKU days are too many to keep in Spark's state as well, so each batch's sums are folded into the table.
+    """
+
+    output_mode = "append"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.table = KeyedTable(spark, f"{folder}/daily_series", [SKU, "ds"], by_period("ds"))
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return (
-            sku_days(clean_sales(feed))
-            .groupBy(*self.key)
-            .agg(
-                decimal_sum("quantity").alias("y"),
-                F.count("*").alias("n_lines"),
-                F.max("received_at").alias("last_received"),
-            )
-        )
+        lines = sku_days(clean_sales(feed))
+        return lines.selectExpr(SKU, "ds", "quantity AS y", "1L AS n_lines", "received_at AS last_received")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        totals = {"y": decimal_sum, "n_lines": F.sum, "last_received": F.max}
+        self.table.add(batch, batch_id, [total(name).alias(name) for name, total in totals.items()])
+
+    def result(self) -> DataFrame:
+        return self.table.read()
 
 
 class HourlySales(RunningTotals):
@@ -63,6 +70,7 @@ class HourlySales(RunningTotals):
 
     name = "hourly_sales"
     key = ("ds", "hour", "pizza_category")
+    layout = by_period("ds")
     grace_hours = 48
 
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -94,6 +102,7 @@ class QualityMonitor(RunningTotals):
 
     name = "quality"
     key = ("received_date",)
+    layout = by_period("received_date", "year")
     grace_days = 1
 
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -118,6 +127,7 @@ class DraftOrder(RunningTotals):
 
     name = "weekly_forecast"
     key = (SKU,)
+    layout = by_hash(SKU)
 
     def __init__(self, spark: SparkSession, folder: str, recipes: DataFrame, settings: Settings = DEFAULTS):
         super().__init__(spark, folder)

@@ -1,7 +1,8 @@
 """Ingredient use from the feed.
 
 Joining the stream itself to the recipes would multiply every order line, and load one task with the
-best-selling SKU. So each batch is first summed to SKU days, and its grams are added to a stored table.
+best-selling SKU. So each batch is first summed to SKU days, and its grams are added to the stored months
+that they fall into.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from larder.operators.series import daily_series
 from larder.operators.usage import daily_usage, overuse_alerts, sliding_usage
 from larder.settings import DEFAULTS, Settings
 from larder.sources.schemas import SKU
-from larder.sources.stored_tables import KeyedTable
+from larder.sources.stored_tables import KeyedTable, by_period
 from larder.sources.workspace import materialize
 from larder.streaming.feed import FeedJob
 
@@ -42,15 +43,15 @@ class SlidingUsage(_UsageJob):
 
     def __init__(self, spark: SparkSession, folder: str, recipes: DataFrame, settings: Settings = DEFAULTS):
         super().__init__(spark, folder, recipes, settings)
-        self.usage = KeyedTable(spark, f"{folder}/sliding_usage", ["ingredient", "period_end"])
+        self.usage = KeyedTable(spark, f"{folder}/sliding_usage", ["ingredient", "period_end"], by_period("period_end"))
         self.unmatched = KeyedTable(spark, f"{folder}/unmatched_skus", [SKU])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         series = materialize(daily_series(batch))
         periods = sliding_usage(daily_usage(series, self.recipes), self.settings.horizon_days)
-        self.usage.add(periods, version=batch_id)
+        self.usage.add(periods, batch_id)
         unmatched = without_recipe(series, self.recipes).select(SKU, F.col("y").alias("units"))
-        self.unmatched.add(unmatched, version=batch_id)
+        self.unmatched.add(unmatched, batch_id)
         if count := self.unmatched.read().count():
             log.warning("%d sold SKU(s) have no recipe; see %s", count, self.unmatched.path)
 
@@ -67,12 +68,12 @@ class OveruseAlerts(_UsageJob):
 
     def __init__(self, spark: SparkSession, folder: str, recipes: DataFrame, settings: Settings = DEFAULTS):
         super().__init__(spark, folder, recipes, settings)
-        self.usage = KeyedTable(spark, f"{folder}/daily_usage", ["ingredient", "ds"])
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", ["ingredient", "week_end"])
+        self.usage = KeyedTable(spark, f"{folder}/daily_usage", ["ingredient", "ds"], by_period("ds"))
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", ["ingredient", "week_end"], by_period("week_end"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         added = materialize(daily_usage(daily_series(batch), self.recipes).drop("skus"))
-        self.usage.add(added, version=batch_id)
+        self.usage.add(added, batch_id)
 
         def weeks_around(before: int, after: int) -> DataFrame:
             week = week_end("ds")
@@ -80,7 +81,9 @@ class OveruseAlerts(_UsageJob):
             return added.select("ingredient", F.explode(weeks).alias("week_end")).distinct()
 
         affected, needed, key = weeks_around(0, 1), weeks_around(1, 1), self.alerts.key
-        usage = self.usage.read().withColumn("week_end", week_end("ds")).join(needed, key, "left_semi")
+        mondays_and_sundays = F.explode(F.array(F.date_sub("week_end", WEEK - 1), "week_end")).alias("ds")
+        usage = self.usage.read_around(needed.select(mondays_and_sundays))
+        usage = usage.withColumn("week_end", week_end("ds")).join(needed, key, "left_semi")
         self.alerts.merge(overuse_alerts(usage, self.settings).join(affected, key, "left_semi"), clear=affected)
 
     def result(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small tables for the tests. All products, prices and dirty cells built from them are made up."""
 
 import csv
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
@@ -10,6 +11,7 @@ from unittest import mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from larder.operators.cleaning import clean_recipes, clean_sales
@@ -132,3 +134,25 @@ def stopped_at(owner, method):
     with mock.patch.object(owner, method, side_effect=RuntimeError("job stopped")):
         with pytest.raises(Exception, match="job stopped"):
             yield
+
+
+@contextmanager
+def partitions_read():
+    """Collects the table name and partition number of every stored partition that is opened for reading."""
+    found, read = set(), DataFrameReader.parquet
+
+    def recorded(reader, *paths, **options):
+        found.update((name, int(part)) for name, part in re.findall(r"(\w+)/rows/[^/]+/_part=(-?\d+)", " ".join(paths)))
+        return read(reader, *paths, **options)
+
+    with mock.patch.object(DataFrameReader, "parquet", recorded):
+        yield found
+
+
+def month_number(offset):
+    """The partition of the month that ``day(offset)`` lies in."""
+    return (day(offset).replace(day=1) - date(1970, 1, 1)).days
+
+
+def physical_plan(table):
+    return table._jdf.queryExecution().executedPlan().toString()

@@ -86,3 +86,14 @@ def test_sheets_are_read_from_a_folder_under_stable_ids(spark, tmp_path):
     both = cells(read_sheet_folder(spark, str(tmp_path)))
     assert first in both
     assert sorted(row[2:] for row in both) == [("a", "Crème", "1"), ("b", "Salt", "2")]
+
+
+def test_no_file_of_a_folder_is_lost(spark, tmp_path, folder):
+    for name in ("ok.csv", "_north east.csv", ".south.csv", "notes.txt"):
+        (tmp_path / name).write_text(f"{RECIPE_HEADER}\n{name},Salt,1\n")
+    (tmp_path / "empty.csv").touch()
+    loaded = load_sheets(read_sheet_folder(spark, str(tmp_path)), RECIPE_SHEET, folder)
+    assert rows(loaded, schemas.SKU) == [(".south.csv",), ("_north east.csv",), ("ok.csv",)]
+    rejected = spark.read.parquet(f"{folder}/rejected_sheets")
+    assert rows(rejected, "file_name", "reason") == [("empty.csv", "no_csv_text"), ("notes.txt", "no_csv_text")]
+    assert rows(spark.read.parquet(f"{folder}/quarantine"), "sheet_id") == rows(rejected, "sheet_id")

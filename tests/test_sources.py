@@ -6,12 +6,12 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from larder.sources import schemas, workspace
+from larder.sources import schemas, stored_tables, workspace
 from larder.sources.readers import in_batches, read_input
 from larder.sources.schemas import MissingColumnsError
 from larder.sources.sinks import side_by_side, write_csv
-from larder.sources.stored_tables import KeyedTable
-from tests.builders import assert_same_rows, frame, line, raw_sales, recipe, rows, write_parquet
+from larder.sources.stored_tables import KeyedTable, by_id_range
+from tests.builders import assert_same_rows, frame, line, raw_sales, recipe, rows, stopped_at, write_parquet
 
 
 def pairs(spark, *entries):
@@ -63,8 +63,12 @@ def test_a_failure_among_parallel_steps_is_raised(spark):
         side_by_side(spark, [lambda: 1, lambda: 1 / 0])
 
 
+def by_letter(spark, folder):
+    return KeyedTable(spark, folder, ["key"], "ascii(key)")
+
+
 def test_a_merge_replaces_all_rows_of_a_key(spark, folder):
-    table = KeyedTable(spark, folder, ["key"])
+    table = by_letter(spark, folder)
     table.replace(pairs(spark, ("a", 1), ("a", 2), ("b", 3), ("c", 4), ("c", 4)))
     before = table.read()
     table.merge(pairs(spark, ("a", 5), ("d", 6), ("d", 7)), clear=pairs(spark, ("a", 0), ("b", 0)))
@@ -75,24 +79,45 @@ def test_a_merge_replaces_all_rows_of_a_key(spark, folder):
     assert rows(before) == [("a", 1), ("a", 2), ("b", 3), ("c", 4), ("c", 4)]
 
 
-def test_an_unfinished_write_is_ignored_and_then_overwritten(spark, folder):
-    table = KeyedTable(spark, folder, ["key"])
+def test_an_unfinished_write_is_ignored(spark, folder):
+    table = by_letter(spark, folder)
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(pairs(spark, ("a", 1)))
-    unfinished = Path(folder, "changes", "00000001")
-    unfinished.mkdir(parents=True)
+    with stopped_at(stored_tables, "write_text"):
+        table.merge(pairs(spark, ("a", 9)))
     # Made up for the test: what a killed job might leave behind.
-    (unfinished / "part-00000.parquet").write_bytes(b"half a file")
+    Path(folder, "versions", "00000001.json").write_text('{"half a": ')
     assert rows(table.read()) == [("a", 1)]
     table.merge(pairs(spark, ("b", 2)))
     assert rows(table.read()) == [("a", 1), ("b", 2)]
 
 
-def test_an_addition_counts_once_also_across_compaction(spark, folder):
-    table = KeyedTable(spark, folder, ["key"], compact_after=2)
-    for version in (0, 0, 1, 2, 2, 3):
-        table.add(pairs(spark, ("a", 0.1), ("a", 1), (f"k{version}", 1)), version)
+def test_an_addition_counts_once(spark, folder):
+    table = by_letter(spark, folder)
+    for batch in (0, 0, 1, 2, 2, 3):
+        table.add(pairs(spark, ("a", 0.1), ("a", 1), (f"k{batch}", 1)), batch)
     assert rows(table.read()) == [("a", 4.4), ("k0", 1), ("k1", 1), ("k2", 1), ("k3", 1)]
-    assert len(table.superseded_folders()) == 3
+    assert len(table.superseded_folders()) == 6
     assert not any(old in path for old in table.superseded_folders() for path in table.read().inputFiles())
+
+
+def test_appends_are_folded_into_few_files(spark, folder):
+    table = by_letter(spark, folder)
+    for batch in (*range(9), 8):
+        table.append(pairs(spark, (f"a{batch}", batch)), batch)
+    assert rows(table.read()) == [(f"a{batch}", batch) for batch in range(9)]
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_a_table_may_run_empty(spark, folder):
+    table, entry = by_letter(spark, folder), pairs(spark, ("a", 1))
+    table.replace(entry)
+    table.merge(entry.limit(0), clear=entry)
+    assert rows(table.read(), "key", "amount") == []
+
+
+def test_id_ranges_stay_few_however_ids_are_spread(spark):
+    ids = spark.range(200_000).selectExpr("id", "xxhash64(id) AS scattered")
+    for column in ids.columns:
+        assert 3 <= ids.selectExpr(by_id_range(ids, column)).distinct().count() <= 5

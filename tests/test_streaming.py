@@ -13,7 +13,7 @@ from larder.streaming.feed import read_feed
 from larder.streaming.ingest import SalesIngest
 from larder.streaming.totals import DailySeries, DraftOrder, HourlySales, QualityMonitor
 from larder.streaming.usage import OveruseAlerts, SlidingUsage
-from tests.builders import day, line, noon, recipes, rows, write_parquet
+from tests.builders import day, line, month_number, noon, partitions_read, raw_sales, recipes, rows, write_parquet
 from tests.expected import assert_matches_statement
 
 
@@ -72,6 +72,23 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, small_data, till, fol
     assert_matches_statement(result.toArrow(), statement, small_data)
 
 
+@pytest.mark.parametrize(
+    ("job", "needs_recipes"), [(SalesIngest, False), (DailySeries, False), (SlidingUsage, True), (OveruseAlerts, True)]
+)
+def test_a_batch_of_one_day_reads_only_its_month(spark, folder, job, needs_recipes):
+    job = job(spark, folder, recipes(spark, [("a", "Salt", 10)])) if needs_recipes else job(spark, folder)
+    job.store(job.transform(raw_sales(spark, [line("a", on) for on in range(100)])), 0)
+    with partitions_read() as read:
+        job.store(job.transform(raw_sales(spark, [line("a", 45, 9)])), 1)
+    assert {part for _, part in read} == {month_number(45)}
+
+
+def test_a_row_is_late_from_the_second_day_after_its_sale(spark, folder):
+    lines = [line(on=on, received_at=noon(5)) for on in (6, 5, 4, 3)] + [line(on=0, quantity=0, received_at=noon(5))]
+    counts = QualityMonitor(spark, folder).transform(raw_sales(spark, [*lines, line(on=9, order_date="soon")]))
+    assert rows(counts, "received_date", "late_rows", "max_delay_days") == [(day(5), 1, 2), (day(9), 0, None)]
+
+
 def test_ingest_drops_only_true_copies_and_quarantines_each_row_once(spark, till, folder):
     SalesIngest(spark, folder).catch_up(till.deliver([line(unit_price="5"), line(quantity=0)]))
     copy = line(unit_price="5", received_at=noon(400))

@@ -28,7 +28,10 @@ from tests.builders import (
     frame,
     line,
     lookup,
+    month_number,
     noon,
+    partitions_read,
+    physical_plan,
     raw_sales,
     recipes,
     rows,
@@ -111,6 +114,35 @@ def test_a_later_amendment_takes_back_an_earlier_one_also_after_a_stop(spark, fo
     assert rows(stored.table.read()) == AMENDED_SERIES
 
 
+def test_a_correction_rewrites_only_the_range_of_its_line(spark, folder):
+    stored = StoredSales(spark, folder)
+    stored.start_from(raw_sales(spark, [line(line_id=number) for number in range(50)]), "line_id div 10")
+    files = set(stored.table.read().inputFiles())
+    with partitions_read() as read:
+        stored.merge(messages(spark, [amendment(1, line_id=23, at=1, quantity=2)]))
+    assert read == {("sales", 2)}
+    assert len(files - set(stored.table.read().inputFiles())) == 1
+    assert "Exchange" not in physical_plan(stored.table.read())
+
+
+def test_an_old_and_a_new_correction_leave_the_months_between_alone(spark, folder):
+    stored = StoredSeries(spark, folder)
+    stored.start_from(raw_sales(spark, [line("a", on, line_id=on) for on in range(150)]), "line_id div 50")
+    with partitions_read() as read:
+        changes = stored.amend(messages(spark, [amendment(on, line_id=on, at=200, kind="void") for on in (0, 149)]))
+    assert rows(changes, "ds") == [(day(0),), (day(149),)]
+    months = {(name, month_number(on)) for name in ("series", "lines_by_month", "overrides") for on in (0, 149)}
+    assert read == {("lines_by_id", 0), ("lines_by_id", 2), *months}
+
+
+def test_a_sheet_rewrites_only_its_month(spark, folder):
+    stored = SeriesWithSheets(spark, folder)
+    stored.start_from(series(spark, a=[1] * 100))
+    with partitions_read() as read:
+        stored.merge(uploads(spark, sheet(1, f"{SALES_HEADER}\n2/9/2024,,a,,2,,,,")))
+    assert {part for name, part in read if name == "series"} == {month_number(39)}
+
+
 def test_each_distinct_sales_sheet_is_added_once_also_after_a_stop(spark, folder):
     twice, other = (SALES_HEADER + records for records in ("\n1/1/2024,,a,,2,,,," * 2, "\n1/2/2024,,,New,.5,,,,"))
     stored = SeriesWithSheets(spark, folder)
@@ -177,6 +209,13 @@ def test_refitting_changed_skus_equals_a_full_run_when_the_latest_day_moves(spar
     assert ModelStore(spark, folder, Settings(min_history=25)).refit(amended).count() == 3
 
 
+def test_a_change_too_small_to_report_refits_nothing(spark, folder):
+    before, after = series(spark, a=[1], b=[1]), series(spark, a=[1.0000000001], b=[1.00000001])
+    store = ModelStore(spark, folder)
+    store.train(before)
+    assert rows(store.refit(after)) == rows(series_changes(before, after), SKU) == [("b",)]
+
+
 def test_exactly_the_amended_skus_are_refitted(spark, small_data):
     inputs = Inputs(spark, small_data)
     before, after = series_before_and_after(inputs.raw_sales(), inputs.amendments())
