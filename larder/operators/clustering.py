@@ -16,9 +16,8 @@ from larder.sources.workspace import materialize
 Points = list[list[float]]
 
 _SHARES = [f"share_{weekday}" for weekday in range(WEEK)]
-_MAX_PASSES = 200
-# Clusters have settled once no more than this share of SKUs would still move.
-_SETTLED_SHARE = 0.009
+# Every pass lowers the sum of squared distances, so the search ends. Only rounding could make it go in circles.
+_MAX_PASSES = 10_000
 
 
 def weekday_profiles(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -40,8 +39,8 @@ def cluster_profiles(series: DataFrame, clusters: int = 4, settings: Settings =
     """K-means on the weekday profiles: each SKU's ``cluster_id`` and ``distance`` from its cluster's mean.
 
     Unlike MLlib's k-means, the result does not depend on how the data is partitioned and no cluster is
-    ever empty. Each pass is one aggregation that returns at most ``clusters`` squared rows. Clusters are
-    numbered by their first SKU.
+    ever empty. Passes go on until no SKU moves; each is one aggregation that returns at most ``clusters``
+    squared rows. Clusters are numbered by their first SKU.
     """
     profiles = materialize(weekday_profiles(series, settings))
     distinct = profiles.select(_SHARES).distinct()
@@ -83,8 +82,7 @@ def _settle(profiles: DataFrame, starts: Points) -> tuple[Points, Points, list[i
             .agg(F.count("*").alias("skus"), F.min(SKU).alias(SKU), *(F.sum(s).alias(s) for s in _SHARES))
             .toPandas()
         )
-        moved = moves.loc[moves["was"] != moves["now"], "skus"].sum() / moves["skus"].sum()
-        if centres is not anchors and moved <= _SETTLED_SHARE:
+        if centres is not anchors and (moves["was"] == moves["now"]).all():
             return anchors, centres, moves.groupby("was")[SKU].min().rank().astype(int).tolist()
         sums = moves.groupby("now")[["skus", *_SHARES]].sum()
         if len(sums) == len(starts):

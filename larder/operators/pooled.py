@@ -6,58 +6,62 @@ few shared weights are solved from those, and applied to every SKU in Spark agai
 
 from __future__ import annotations
 
+import logging
 from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from larder.functions.calendar import WEEK
-from larder.functions.numeric import at_least_zero
+from larder.functions.calendar import WEEK, WEEKDAY_NAMES
+from larder.functions.numeric import at_least_zero, or_zero
 from larder.operators.series import gap_filled_series, latest_day
 from larder.sources.schemas import SKU
 from larder.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _RECENT_SPANS = (7, 28, 91)
-_FEATURES = ("long_mean", "weekday_mean", *(f"mean_{span}" for span in _RECENT_SPANS))
+_MEANS = ("long_mean", "weekday_mean", *(f"mean_{span}" for span in _RECENT_SPANS))
+_FEATURES = (*_MEANS, "newness", "is_first_day")
 # The weights are pulled toward "predict the long mean" as hard as about this many units sold would pull.
 _PRIOR_UNITS = 30.0
-# A SKU with fewer days known a week ahead is too new for the model, and is predicted by its plain mean.
-_MIN_KNOWN_DAYS = 14
+# The level that all SKUs share counts as much as this many of a SKU's own days.
+_POOLED_DAYS = 3
 
 
 def pooled_holdout(series: DataFrame) -> DataFrame:
-    """Train one regression on all SKUs up to a week before the end, and predict that last week.
+    """Train one regression on every day of all SKUs up to a week before the end, and predict that last week.
 
     A day's units are a weighted sum of the SKU's own means over several spans, all known a week ahead,
-    with weights that depend on the weekday and are shared by all SKUs. ``baseline`` is the plain mean.
+    with weights that depend on the weekday and are shared by all SKUs. The fewer days a SKU has, the less its
+    means count and the more its ``newness``, whose weight is the level of all SKUs on that weekday.
+    ``baseline`` is the plain mean.
     """
-    is_training, is_known = F.col("is_training"), F.col("long_mean").isNotNull()
-    test_day = F.when(~is_training, F.struct(SKU, "ds", "y", "baseline", *_FEATURES))
+    test_day = F.when(~F.col("is_training"), F.struct(SKU, "ds", "y", "baseline", *_FEATURES))
     # One pass: training days collapse into one row of sums per weekday, while each test day stays a row.
     summary = materialize(
-        _lagged_means(series)
-        .filter(F.when(is_training, is_known).otherwise(F.col("baseline").isNotNull()))
+        _features(series)
         .groupBy(F.weekday("ds").alias("weekday"), test_day.alias("test_day"))
         .agg(_weighted_products().alias("products"))
     )
     weights = _solve_weights(summary.filter(F.col("test_day").isNull()).select("weekday", "products").collect())
     prediction = sum(F.col("weights")[i] * F.col(name) for i, name in enumerate(_FEATURES))
-    yhat = F.when(is_known, at_least_zero(prediction)).otherwise(F.col("baseline"))
     return (
-        summary.filter(F.col("test_day").isNotNull())
+        summary.filter(F.col("test_day.baseline").isNotNull())
         .select("test_day.*", F.lit(weights.tolist())[F.col("weekday")].alias("weights"))
-        .select(SKU, "ds", "y", "baseline", yhat.alias("yhat"))
+        .select(SKU, "ds", "y", "baseline", at_least_zero(prediction).alias("yhat"))
     )
 
 
-def _lagged_means(series: DataFrame) -> DataFrame:
+def _features(series: DataFrame) -> DataFrame:
     latest = latest_day(series)
     in_order = Window.partitionBy(SKU).orderBy("ds")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     a_week_ago = in_order.rowsBetween(Window.unboundedPreceding, -WEEK)
     same_weekday = Window.partitionBy(SKU, F.weekday("ds")).orderBy("ds")
     units, days = F.col("known_units"), F.col("known_days")
+    newness = _POOLED_DAYS / (days + _POOLED_DAYS)
 
     def recent_mean(span: int) -> Column:
         before = F.coalesce(F.lag(units, span).over(in_order), F.lit(0.0))
@@ -71,11 +75,14 @@ def _lagged_means(series: DataFrame) -> DataFrame:
                 "known_units": F.sum("y").over(a_week_ago),
                 "known_days": F.count("*").over(a_week_ago),
                 "baseline": F.avg(F.when(F.col("is_training"), F.col("y"))).over(so_far),
+                # A series starts with a sale, which says nothing about the days to come.
+                "is_first_day": (F.row_number().over(in_order) == 1).cast("double"),
             }
         )
         .withColumns({f"mean_{span}": recent_mean(span) for span in _RECENT_SPANS})
-        .withColumn("long_mean", F.when(days >= _MIN_KNOWN_DAYS, F.try_divide(units, days)))
+        .withColumns({"long_mean": F.try_divide(units, days), "newness": newness})
         .withColumn("weekday_mean", F.avg("y").over(same_weekday.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumns({name: (1 - newness) * or_zero(name) for name in _MEANS})
         .select(SKU, "ds", "y", "is_training", "baseline", *_FEATURES)
     )
 
@@ -97,5 +104,7 @@ def _solve_weights(products_by_weekday: list[Row]) -> np.ndarray:
             moments[upper] = moments.T[upper] = sums
             gram, target = moments[:size, :size] + _PRIOR_UNITS * np.eye(size), moments[:size, size]
             weights[weekday] = np.linalg.lstsq(gram, target + _PRIOR_UNITS * prior, rcond=None)[0]
+        else:
+            log.warning("Quantities overflow on %ss, which are predicted by the mean alone", WEEKDAY_NAMES[weekday])
     # Rounding sheds the float noise of the distributed sums, so that reruns agree.
     return weights.round(8)

@@ -55,12 +55,26 @@ def test_the_pooled_model_learns_the_week_without_seeing_its_test_days(spark):
     assert ((honest["y"] - honest["yhat"]) ** 2).sum() < 0.5 * ((honest["y"] - honest["baseline"]) ** 2).sum()
 
 
+def test_a_sku_of_five_days_takes_on_the_shared_weekday_pattern(spark):
+    demand = {**random_demand(60, 140, [1, 1, 1, 1, 4, 6, 2]), "young": dict.fromkeys(range(128, 133), 3)}
+    young = lookup(pooled.pooled_holdout(series(spark, **demand)).filter(f"{SKU} = 'young'"), "ds", "yhat")
+    monday_to_thursday, friday_and_saturday = ([young[day(on)] for on in ons] for ons in (range(133, 137), (137, 138)))
+    assert min(friday_and_saturday) > 2 * max(monday_to_thursday) > 0
+
+
+def test_an_overflow_in_training_is_reported(spark, caplog):
+    predicted = pooled.pooled_holdout(series(spark, plain=[2] * 28, absurd={0: 1e200})).toPandas()
+    assert np.isfinite(predicted["yhat"]).all()
+    assert "Quantities overflow on Mondays" in caplog.text
+
+
 def test_clusters_are_a_fixed_point_however_rows_are_partitioned(spark):
-    days = series(spark, **random_demand(40, 120, [1] * 7))
+    days = series(spark, **random_demand(1100, 80, [1] * 7))
     found = clustering.cluster_profiles(days).toPandas().set_index(SKU).sort_index()
     profiles = clustering.weekday_profiles(days).toPandas().set_index(SKU).sort_index().filter(like="share")
     centres = profiles.groupby(found["cluster_id"]).mean()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres.to_numpy(), axis=2)
+    assert len(found) > 1000
     assert found["cluster_id"].unique().tolist() == [1, 2, 3, 4]
     assert found["cluster_id"].tolist() == (distances.argmin(axis=1) + 1).tolist()
     np.testing.assert_allclose(found["distance"], distances.min(axis=1), atol=1e-10)
