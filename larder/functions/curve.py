@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from larder.functions.curve_fit import NEAR_DAYS
 from larder.functions.numeric import at_least_zero
 
 
@@ -78,6 +79,13 @@ def drift_deviation(curve: Column, day: Column) -> Column:
     return curve["scale"] * spread * F.abs(season_factor(curve, day))
 
 
+def fit_deviation(curve: Column, day: Column) -> Column:
+    """How far the curve itself may be off on ``day``, in units, because its coefficients are estimates."""
+    ahead = F.greatest(F.unix_date(day) - curve["last_day"], F.lit(1))
+    place = F.when(ahead <= NEAR_DAYS, ahead).otherwise(NEAR_DAYS + F.ceil(F.log2(ahead / NEAR_DAYS)).cast("int"))
+    return curve["scale"] * F.sqrt(F.element_at(curve["fit_variances"], place))
+
+
 def deviation(curve: Column, day: Column) -> Column:
     """The standard deviation of demand on ``day`` around its prediction, in units."""
-    return F.hypot(noise_deviation(curve), drift_deviation(curve, day))
+    return F.hypot(noise_deviation(curve), F.hypot(fit_deviation(curve, day), drift_deviation(curve, day)))

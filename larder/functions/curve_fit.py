@@ -2,16 +2,18 @@
 
 The model is that of Taylor and Letham, "Forecasting at Scale" (2018)::
 
-    y = trend * (1 + weekly + yearly) + noise
+    y = trend * (1 + weekly + yearly + events) + noise
 
 with a piecewise linear trend, a Laplace prior on its slope changes and normal priors on the Fourier
-coefficients of the two seasons. Only this estimation runs in Python. Gathering the series and
-everything done with the coefficients (see ``larder.functions.curve``) stays in Spark.
+coefficients of the two seasons and on the effects of marked days, if any. Only this estimation runs in
+Python. Gathering the series and everything done with the coefficients (see ``larder.functions.curve``)
+stays in Spark.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +36,11 @@ SEASON_PRIOR, LINE_PRIOR, NOISE_PRIOR = 10.0, 5.0, 0.5
 
 # A series with fewer days than coefficients can be met exactly, and its posterior then has no maximum.
 NOISE_FLOOR = 1e-3
+# Such a fit says little about the noise, so the scatter between neighbouring days counts as this many residuals.
+_SCATTER_WEIGHT = 3
+
+# A curve stores how uncertain it is on each of the next ``NEAR_DAYS``, and at doubling distances after them.
+NEAR_DAYS, _DOUBLINGS = 14, 14
 
 _MAX_STEPS, _MAX_HALVINGS, _TOLERANCE, _DAMPING = 200, 20, 1e-6, 1e-10
 _FIRST_MONDAY = 4  # 1970-01-05, in days since the epoch
@@ -49,57 +56,78 @@ _CURVE = pa.struct(
         "bends": pa.list_(pa.struct({"day": pa.int32(), "change": pa.float64()})),
         "weekday_effects": pa.list_(pa.float64()),
         "yearly_waves": pa.list_(pa.struct(dict.fromkeys(("frequency", "amplitude", "phase"), pa.float64()))),
+        "event_effects": pa.list_(pa.float64()),
         "noise_variance": pa.float64(),
+        "fit_variances": pa.list_(pa.float64()),
         "slope_variance": pa.float64(),
+        "converged": pa.bool_(),
     }
 )
 _FIT = pa.struct({"curve": _CURVE, "fit_error": pa.string()})
 FIT_TYPE = from_arrow_type(_FIT)
 
 
-def fit_curve(history: Column, changepoint_prior: Column | float, yearly_min_span: int) -> Column:
+def fit_curve(
+    history: Column, changepoint_prior: Column | float, yearly_min_span: int, events: Sequence[str] = ()
+) -> Column:
     """Fit a date-ordered array of ``(ds, y)``, giving a struct of ``curve`` and ``fit_error``.
 
+    ``events`` names further boolean fields of the array, each of which gets an effect of its own.
     A null history gives neither. A failed fit gives only the error, and never stops other series.
     """
     # Marked nondeterministic only so that the optimizer never copies the call into a filter.
     fit = F.arrow_udf(_fit_batch, FIT_TYPE).asNondeterministic()
-    return fit(history["ds"], history["y"], F.lit(changepoint_prior), F.lit(yearly_min_span))
+    settings = F.lit(changepoint_prior), F.lit(yearly_min_span)
+    return fit(history["ds"], history["y"], *settings, *(history[event] for event in events))
 
 
-def _fit_batch(dates: pa.Array, amounts: pa.Array, priors: pa.Array, min_spans: pa.Array) -> pa.Array:
+def _fit_batch(
+    dates: pa.Array, amounts: pa.Array, priors: pa.Array, min_spans: pa.Array, *events: pa.Array
+) -> pa.Array:
     fits = []
-    for ds, y, prior, min_span in zip(dates, amounts, priors.to_pylist(), min_spans.to_pylist()):
+    for ds, y, prior, min_span, *marks in zip(dates, amounts, priors.to_pylist(), min_spans.to_pylist(), *events):
         if not ds.is_valid:
             fits.append({})
             continue
         days = ds.values.cast(pa.int32()).to_numpy()
+        marked = [mark.values.to_numpy(zero_copy_only=False) for mark in marks]
         try:
             with np.errstate(all="raise", under="ignore"):
-                fits.append({"curve": estimate_curve(days, y.values.to_numpy(), prior, min_span)})
+                fits.append({"curve": estimate_curve(days, y.values.to_numpy(), prior, min_span, marked)})
         except (FloatingPointError, np.linalg.LinAlgError) as error:
             fits.append({"fit_error": str(error)})
     return pa.array(fits, _FIT)
 
 
-def estimate_curve(days: np.ndarray, y: np.ndarray, changepoint_prior: float, yearly_min_span: int = 0) -> dict:
+def estimate_curve(
+    days: np.ndarray,
+    y: np.ndarray,
+    changepoint_prior: float,
+    yearly_min_span: int = 0,
+    events: Sequence[np.ndarray] = (),
+) -> dict:
     """The maximum-posterior curve through amounts ``y`` on ascending epoch ``days``."""
     if not np.isfinite(y).all():
         raise FloatingPointError("a day's amount overflows")
-    scale = np.abs(y).max() or 1.0
+    n, scale = len(y), np.abs(y).max() or 1.0
     span = max(int(days[-1] - days[0]), 1)
     bend_days = _bend_days(days)
-    ramps = np.maximum(days[:, None] - np.append(days[0], bend_days), 0) / span
+    ahead = np.append(np.arange(1, NEAR_DAYS + 1), NEAR_DAYS << np.arange(1, _DOUBLINGS + 1))
+    all_days = np.append(days, days[-1] + ahead)
+    ramps = np.maximum(all_days[:, None] - np.append(days[0], bend_days), 0) / span
+    lines = np.column_stack([np.ones(len(all_days)), ramps])
+    yearly = _fourier(all_days, YEAR_DAYS, YEARLY_ORDER) * (span >= yearly_min_span)
+    marks = (np.append(event, np.zeros(len(ahead))) for event in events)
+    waves = np.column_stack([_fourier(all_days, WEEK_DAYS, WEEKLY_ORDER), yearly, *marks])
     if y.min() == y.max():
-        trend = np.append(y[0] / scale, np.zeros(ramps.shape[1]))
-        season, variance = np.zeros(2 * (WEEKLY_ORDER + YEARLY_ORDER)), 0.0
+        trend, season = np.append(y[0] / scale, np.zeros(ramps.shape[1])), np.zeros(waves.shape[1])
+        noise_variance, fit_variances, converged = 0.0, np.zeros(len(ahead)), True
     else:
-        lines = np.column_stack([np.ones(len(days)), ramps])
-        yearly = _fourier(days, YEAR_DAYS, YEARLY_ORDER) * (span >= yearly_min_span)
-        waves = np.hstack([_fourier(days, WEEK_DAYS, WEEKLY_ORDER), yearly])
-        _, trend, season, variance = _maximise_posterior(lines, waves, y / scale, changepoint_prior)
+        best, converged = _maximise_posterior(lines[:n], waves[:n], y / scale, changepoint_prior)
+        trend, season = best.trend, best.season
+        noise_variance, fit_variances = _uncertainty(lines, waves, y / scale, best, changepoint_prior)
 
-    weekly, sines, cosines = np.split(season, [2 * WEEKLY_ORDER, 2 * WEEKLY_ORDER + YEARLY_ORDER])
+    weekly, sines, cosines, effects = np.split(season, np.cumsum([2 * WEEKLY_ORDER, YEARLY_ORDER, YEARLY_ORDER]))
     changes = trend[2:] / span
     return {
         "scale": scale,
@@ -112,9 +140,12 @@ def estimate_curve(days: np.ndarray, y: np.ndarray, changepoint_prior: float, ye
         "yearly_waves": list(
             zip(_frequencies(YEAR_DAYS, YEARLY_ORDER), np.hypot(sines, cosines), np.arctan2(cosines, sines))
         ),
-        "noise_variance": variance,
+        "event_effects": effects,
+        "noise_variance": noise_variance,
+        "fit_variances": fit_variances,
         # The slope is expected to go on changing as often and as much as it has so far.
         "slope_variance": 2 * np.abs(changes).sum() ** 2 / max(len(changes), 1) / span,
+        "converged": converged,
     }
 
 
@@ -139,8 +170,33 @@ class _Estimate(NamedTuple):
     variance: float
 
 
-def _maximise_posterior(lines: np.ndarray, waves: np.ndarray, y: np.ndarray, bend_prior: float) -> _Estimate:
-    """Gauss-Newton steps on the trend, with seasons and noise solved exactly for each trend tried."""
+def _uncertainty(
+    lines: np.ndarray, waves: np.ndarray, y: np.ndarray, best: _Estimate, bend_prior: float
+) -> tuple[float, np.ndarray]:
+    """The variance of the noise, and that of the fitted curve on the days for which there is no ``y``.
+
+    Near its maximum the fit is a ridge regression. Its degrees of freedom correct the noise, and its
+    coefficients err by the noise that they have absorbed and by what their priors have held back.
+    """
+    level, factor = lines @ best.trend, 1 + waves @ best.season
+    seen, unseen = np.split(np.hstack([lines * factor[:, None], waves * level[:, None]]), [len(y)])
+    counts = [2, lines.shape[1] - 2, waves.shape[1]]
+    penalty = best.variance * np.repeat([LINE_PRIOR**-2, bend_prior**-2 / 2, SEASON_PRIOR**-2], counts)
+    inverse = np.linalg.inv(seen.T @ seen + np.diag(penalty))
+    freedom = max(len(y) - len(penalty) + np.diag(inverse) @ penalty, 0)
+    error = np.square(y - (level * factor)[: len(y)]).sum()
+    noise = (error + _SCATTER_WEIGHT * np.square(np.diff(y)).mean() / 2) / (freedom + _SCATTER_WEIGHT)
+    pull = inverse @ unseen.T
+    return noise, noise * np.square(seen @ pull).sum(axis=0) + best.variance * penalty @ np.square(pull)
+
+
+def _maximise_posterior(
+    lines: np.ndarray, waves: np.ndarray, y: np.ndarray, bend_prior: float
+) -> tuple[_Estimate, bool]:
+    """Gauss-Newton steps on the trend, with seasons and noise solved exactly for each trend tried.
+
+    Returns the best estimate, and whether the steps had come to rest there.
+    """
     n, bends = len(y), lines.shape[1] - 2
     ridge = np.append([LINE_PRIOR**-2] * 2, np.zeros(bends))
     lasso = np.append([0.0, 0.0], np.full(bends, 1 / bend_prior))
@@ -166,16 +222,18 @@ def _maximise_posterior(lines: np.ndarray, waves: np.ndarray, y: np.ndarray, ben
         absorbed = np.linalg.solve(by_season.T @ by_season + variance * season_ridge, overlap).T
         gram = by_trend.T @ by_trend - absorbed @ overlap + _DAMPING * np.eye(len(trend))
         pull = by_trend.T @ residual - absorbed @ (by_season.T @ residual - variance * season_ridge @ season)
-        goal = _solve_lasso(gram + np.diag(variance * ridge), pull + gram @ trend, variance * lasso, trend)
+        goal, solved = _solve_lasso(gram + np.diag(variance * ridge), pull + gram @ trend, variance * lasso, trend)
         trials = (complete(trend + (goal - trend) / 2**i, variance) for i in range(_MAX_HALVINGS))
         best = next((trial for trial in trials if trial.cost <= cost), best)
         if cost - best.cost < _TOLERANCE:
-            break
-    return best
+            return best, solved
+    return best, False
 
 
-def _solve_lasso(gram: np.ndarray, target: np.ndarray, penalty: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Minimise ``x @ gram @ x / 2 - target @ x + penalty @ abs(x)`` by an active-set search."""
+def _solve_lasso(
+    gram: np.ndarray, target: np.ndarray, penalty: np.ndarray, start: np.ndarray
+) -> tuple[np.ndarray, bool]:
+    """Minimise ``x @ gram @ x / 2 - target @ x + penalty @ abs(x)`` by an active-set search, and say if it ended."""
     x, sign, free = start.copy(), np.sign(start), penalty == 0
     for _ in range(_MAX_STEPS):
         active = np.flatnonzero(free | (sign != 0))
@@ -194,6 +252,6 @@ def _solve_lasso(gram: np.ndarray, target: np.ndarray, penalty: np.ndarray, star
         excess[active] = 0
         entering = excess.argmax()
         if excess[entering] <= 0:
-            break
+            return x, True
         sign[entering] = np.sign(pull[entering])
-    return x
+    return x, False

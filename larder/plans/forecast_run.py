@@ -35,11 +35,14 @@ def train_models(
 
 
 def report_failed_fits(models: DataFrame) -> None:
-    """Warn if any SKU fell back on its mean because its fit failed."""
-    failed = models.filter(F.col("fit_error").isNotNull())
-    count, example = failed.agg(F.count("*"), F.min(F.struct(SKU, "fit_error"))).first()
-    if count:
-        log.warning("%d fit(s) failed and fell back on the mean, such as that of %r: %s", count, *example)
+    """Warn if any SKU fell back on its mean because its fit failed, or has a fit that had not come to rest."""
+    failure = F.when(F.col("fit_error").isNotNull(), F.struct(SKU, "fit_error"))
+    unsettled = F.when(~F.col("curve.converged"), F.col(SKU))
+    found = models.agg(F.count(failure), F.min(failure), F.count(unsettled), F.min(unsettled)).first()
+    if found[0]:
+        log.warning("%d fit(s) failed and fell back on the mean, such as that of %r: %s", found[0], *found[1])
+    if found[2]:
+        log.warning("%d fit(s) did not converge and are used as they were, such as that of %r", *found[2:])
 
 
 def weekly_units(weekly: DataFrame) -> DataFrame:
@@ -63,15 +66,23 @@ def write_model_evaluation(series: DataFrame, folder: str, settings: Settings =
     return evaluation
 
 
+def write_holdout_forecast(series: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """``write_weekly_forecast`` for the last known days, from the days before them."""
+    cutoff = _before_last_horizon(series, settings)
+    return write_weekly_forecast(series.filter(F.col("ds") <= cutoff), folder, settings, latest=cutoff)
+
+
+def _before_last_horizon(series: DataFrame, settings: Settings) -> Column:
+    return F.date_sub(latest_day(series), settings.horizon_days)
+
+
 def holdout_order(series: DataFrame, recipes: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Order for the last known days as if they were still to come, and compare with what they used.
 
     The weekly forecast that the order came from is written to ``folder``.
     """
-    cutoff = F.date_sub(latest_day(series), settings.horizon_days)
-    weekly = write_weekly_forecast(series.filter(F.col("ds") <= cutoff), folder, settings, latest=cutoff)
-    order = requirements(explode_recipes(weekly, recipes), settings)
-    usage = daily_usage(series.filter(F.col("ds") > cutoff), recipes)
+    order = requirements(explode_recipes(write_holdout_forecast(series, folder, settings), recipes), settings)
+    usage = daily_usage(series.filter(F.col("ds") > _before_last_horizon(series, settings)), recipes)
     return order_against_usage(order, usage).select(
         "ingredient", "in_order", "used_grams", "ordered_grams", "error_grams", "covered"
     )

@@ -3,8 +3,10 @@
 import numpy as np
 import pytest
 
+from larder.functions import curve_fit
 from larder.functions.curve_fit import estimate_curve
 from larder.operators.models import decompose, gather_histories, train, trend_changepoints
+from larder.plans.forecast_run import train_models
 from larder.sources.schemas import SKU
 from tests.builders import day, series
 
@@ -69,6 +71,14 @@ def test_the_changepoint_is_found_where_the_trend_turned(spark):
     assert turns["growth_after"].iloc[-1] == pytest.approx(-0.05, abs=0.01)
 
 
+def test_a_fit_that_runs_out_of_steps_is_marked_and_reported(spark, monkeypatch, caplog):
+    assert estimate_curve(DAYS, DEMAND, 0.1)["converged"]
+    monkeypatch.setattr(curve_fit, "_MAX_STEPS", 1)
+    models = train_models(series(spark, bent=DEMAND, flat=[2] * 30))
+    assert dict(models.select(SKU, "curve.converged").collect()) == {"bent": False, "flat": True}
+    assert "1 fit(s) did not converge" in caplog.text
+
+
 def test_a_stiffer_prior_bends_less():
     bending = [sum(abs(change) for _, change in estimate_curve(DAYS, DEMAND, p)["bends"]) for p in (1e-4, 0.1)]
     assert bending[0] == 0 < bending[1]
