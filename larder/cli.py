@@ -13,20 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators.cleaning import clean_recipes, clean_sales
 from larder.operators.series import daily_series
+from larder.plans.all_sources_run import run_all_sources
 from larder.plans.backfill import OrderArchive
 from larder.plans.corrections import StoredSales
 from larder.plans.exploration_run import run_exploration
 from larder.plans.model_store import ModelStore
 from larder.plans.preparation import load_sheets
+from larder.plans.publication import publish_run
 from larder.plans.purchase_run import run_purchase
+from larder.plans.release_run import release_forecast
 from larder.queries import forecasts, intake, live, orders, sales, updates
-from larder.session import build_session
+from larder.session import build_session, settings_unless_set
 from larder.settings import Settings
 from larder.sources import schemas
 from larder.sources.readers import read_input
 from larder.sources.sheets import RECIPE_SHEET, SALES_SHEET, read_sheet_folder
 from larder.sources.sinks import write_csv, write_table
-from larder.sources.workspace import materialize
+from larder.sources.workspace import OUTPUT_SETTING, materialize
 from larder.streaming.feed import read_feed
 from larder.streaming.ingest import SalesIngest
 from larder.streaming.totals import DailySeries, DraftOrder, HourlySales, QualityMonitor
@@ -36,7 +39,7 @@ QUERIES = {
     name: query
     for module in (intake, sales, forecasts, orders, updates, live)
     for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__
+    if query.__module__ == module.__name__ and not name.startswith("_")
 }
 
 _SHEET_LAYOUTS = {layout.kind: layout for layout in (SALES_SHEET, RECIPE_SHEET)}
@@ -47,6 +50,8 @@ _PATH_HELP = {
     "recipes": "the bill of materials, as Parquet or .csv",
     "amendments": "a batch of corrections, as Parquet or .csv",
     "sheets": "folder of uploaded .csv files",
+    "sales-sheets": "folder of uploaded sales files",
+    "recipe-sheets": "folder of uploaded recipe files",
     "feed": "folder in which Parquet files of order lines arrive",
     "data": "folder that holds the input tables",
     "models": "folder of the stored models",
@@ -59,6 +64,29 @@ def _purchase_run(spark: SparkSession, args: argparse.Namespace) -> None:
     run_purchase(spark, args.sales, args.recipes, args.output, _settings(args), args.reports)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the weekly job, and keep its hold-out forecast, quarantine, log and list of contents with it."""
+    publish_run(spark, args.sales, args.recipes, args.output, _settings(args))
+
+
+def _all_sources_run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the purchase order from corrected sales, uploaded sales files and the newest recipes."""
+    run_all_sources(
+        read_input(spark, args.sales, schemas.SALES),
+        read_input(spark, args.recipes, schemas.RECIPE_CELLS),
+        read_input(spark, args.amendments, schemas.AMENDMENTS),
+        read_sheet_folder(spark, args.sales_sheets),
+        read_sheet_folder(spark, args.recipe_sheets),
+        args.output,
+        _settings(args),
+    )
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace implausible forecasts by the mean, and write the purchase order made from the rest."""
+    release_forecast(_series(spark, args), _recipes(spark, args), args.output, _settings(args))
+
+
 def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the seven exploration tables and show their control totals."""
     run_exploration(read_input(spark, args.sales, schemas.SALES_CELLS), args.output).show(truncate=False)
@@ -71,8 +99,7 @@ def _load_sheets(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train and store one model per SKU."""
-    series = materialize(daily_series(clean_sales(read_input(spark, args.sales, schemas.SALES_CELLS))))
-    ModelStore(spark, args.models, _settings(args)).train(series)
+    ModelStore(spark, args.models, _settings(args)).train(_series(spark, args))
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,12 +133,16 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query, and show or write its result."""
-    result = QUERIES[args.name](spark, args.data)
-    if args.output:
-        write_table(result, f"{args.output}/{args.name}")
-    else:
-        result.show()
+    """Run a ready-made query and show its result, or write that and, under jobs, all its other tables."""
+    if not args.output:
+        QUERIES[args.name](spark, args.data).show()
+        return
+    with settings_unless_set(spark, {OUTPUT_SETTING: f"{args.output}/jobs"}):
+        write_table(QUERIES[args.name](spark, args.data), f"{args.output}/{args.name}")
+
+
+def _series(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return materialize(daily_series(clean_sales(read_input(spark, args.sales, schemas.SALES_CELLS))))
 
 
 def _recipes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -146,6 +177,13 @@ def build_parser() -> argparse.ArgumentParser:
     purchase.add_argument("--no-reports", dest="reports", action="store_false", help="skip analysis and sheets")
     _add_settings(purchase)
 
+    publish = add("publish", _publish, "sales", "recipes")
+    publish.add_argument("--output", help=f"{_PATH_HELP['output']}; default: weekly_run in Spark's warehouse folder")
+    _add_settings(publish)
+    sources = ("sales", "recipes", "amendments", "sales-sheets", "recipe-sheets")
+    _add_settings(add("all-sources-run", _all_sources_run, *sources, "output"))
+    _add_settings(add("release", _release, "sales", "recipes", "output"))
+
     add("explore", _explore, "sales", "output")
     add("load-sheets", _load_sheets, "sheets", "output").add_argument("kind", choices=_SHEET_LAYOUTS)
     add("amend", _amend, "sales", "amendments", "output")

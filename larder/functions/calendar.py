@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +12,24 @@ WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturd
 WEEK = len(WEEKDAY_NAMES)
 
 
+class Holiday(NamedTuple):
+    """A day of every year. With a ``weekday``, it is the first such weekday of the month from ``day`` on."""
+
+    month: int
+    day: int
+    weekday: int | None = None
+
+
+def is_holiday(day: Column, holidays: Sequence[Holiday]) -> Column:
+    """Whether ``day`` is one of the holidays."""
+    found = F.lit(False)
+    for month, first, weekday in holidays:
+        later = F.dayofmonth(day) - first
+        fits = later == 0 if weekday is None else later.between(0, WEEK - 1) & (F.weekday(day) == weekday)
+        found |= (F.month(day) == month) & fits
+    return found
+
+
 def week_end(day: Column | str) -> Column:
     """The Sunday on or after ``day``."""
     return F.date_add(day, 6 - F.weekday(day))

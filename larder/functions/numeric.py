@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 _FLOAT_NOISE = 1e-15
 _EXACT_INTEGERS = 2.0**53
-_LARGEST_BIGINT = math.nextafter(2.0**63, 0)
 
 
 def round_half_even(value: Column, places: int) -> Column:
@@ -31,9 +28,10 @@ def or_zero(name: str) -> Column:
     return F.coalesce(name, F.lit(0)).alias(name)
 
 
-def whole_units(units: Column) -> Column:
-    """Round units half to even to a bigint. An absurd quantity saturates rather than stopping the run."""
-    return F.least(F.rint(units), F.lit(_LARGEST_BIGINT)).cast("bigint")
+def whole_units(units: Column, owner: Column | str) -> Column:
+    """Round units half to even to a bigint. More than that can hold is an error, which names their ``owner``."""
+    message = F.format_string("The forecast of '%s' has too many units to count; correct its quantities", owner)
+    return F.coalesce(F.rint(units).try_cast("bigint"), F.raise_error(message))
 
 
 def with_buffer(grams: Column, factor: Column | float) -> Column:

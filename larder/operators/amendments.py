@@ -39,6 +39,12 @@ def upserted_lines(amendments: DataFrame) -> DataFrame:
     )
 
 
+def amended_sales(raw_sales: DataFrame, amendments: DataFrame) -> DataFrame:
+    """The raw sales with all rows of each amended line replaced by its winning upsert, or dropped by a void."""
+    winners = stage(winning_amendments(amendments))
+    return raw_sales.join(winners, "line_id", "left_anti").unionByName(upserted_lines(winners))
+
+
 def series_before_and_after(raw_sales: DataFrame, amendments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The daily series without and with the amendments, both from one scan of the sales."""
     winners = stage(winning_amendments(amendments))

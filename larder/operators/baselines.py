@@ -59,7 +59,7 @@ def mean_forecast_backtest(series: DataFrame, latest: Column) -> DataFrame:
         .groupBy(SKU)
         .agg(
             F.sum(origins).cast("int").alias("weeks"),
-            whole_units(F.sum(predicted * origins)).alias("predicted_units"),
+            whole_units(F.sum(predicted * origins), SKU).alias("predicted_units"),
             decimal_sum("actual").alias("actual_units"),
             decimal_sum("predicted * (origins - 1) + abs(predicted - actual)").alias("abs_error"),
         )

@@ -70,3 +70,41 @@ def sku_suggestions(sales: DataFrame, recipes: DataFrame) -> DataFrame:
     return unmatched.join(usual, product, "left").select(
         SKU, *product, "n_lines", "units", "suggested_id", or_zero("support")
     )
+
+
+def recipe_gaps(catalog: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Estimate missing grams and missing recipes from the other SKUs of the same product in ``sku_catalog``.
+
+    A size weighs the mean of its SKUs' known grams, and a donor's grams are scaled by the ratio of the two sizes.
+    Donors are averaged per product and ingredient first, so no SKU is ever paired with another.
+    """
+    product, grams = ["pizza_name", "ingredient"], F.col("grams")
+    skus = stage(catalog.dropna(subset="pizza_name").select(SKU, "pizza_name", "pizza_size", "units", "ingredients"))
+    listed = stage(skus.join(recipe_grams(recipes), SKU))
+    known = listed.filter(grams > 0)
+    weights = stage(
+        known.groupBy(SKU, "pizza_size")
+        .agg(decimal_sum("grams").alias("grams"))
+        .groupBy("pizza_size")
+        .agg((decimal_sum("grams") / F.count("*")).alias("weight"))
+    )
+    donors = stage(
+        known.join(weights, "pizza_size")
+        .groupBy(product)
+        .agg(F.count("*").alias("donors"), F.avg(grams / F.col("weight")).alias("share"))
+    )
+    no_grams = listed.filter(grams <= 0).join(donors, product, "left").drop("grams")
+    no_recipe = skus.filter(F.col("ingredients") == 0).join(donors, "pizza_name")
+    estimate = F.col("share") * F.col("weight")
+    return (
+        no_grams.unionByName(no_recipe)
+        .join(weights, "pizza_size", "left")
+        .select(
+            SKU,
+            "ingredient",
+            F.when(F.col("ingredients") == 0, "no_recipe").otherwise("no_grams").alias("gap_kind"),
+            or_zero("donors"),
+            estimate.alias("estimated_grams"),
+            (estimate * F.col("units")).alias("unrecorded_grams"),
+        )
+    )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from larder.functions import curve as curves
 from larder.functions.calendar import WEEK, date_range
 from larder.functions.curve_fit import fit_curve
-from larder.functions.numeric import round_half_even
+from larder.functions.numeric import at_least_zero, round_half_even
+from larder.functions.sarima import fit_sarima, sarima_expected
 from larder.operators.forecasting import curve_interval
 from larder.operators.models import MEAN_FALLBACK, SEASONAL_TREND, days_after, days_through, fit_where
 from larder.settings import DEFAULTS, Settings
@@ -129,6 +130,41 @@ def rolling_origin_backtest(
     )
 
 
+def cross_validate_models(
+    histories: DataFrame, latest: Column, weeks: int = 4, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Predict each of the last ``weeks`` weeks and the next one from the gap-filled history before it.
+
+    The predictions are the same day a week earlier, the trend model and a seasonal ARIMA. A model whose fit fails
+    predicts the training mean, and ``fit_error`` says why.
+    """
+    train, day, ahead = F.col("train"), F.col("ds"), F.datediff("ds", "origin")
+    fits = {
+        "trend": fit_curve(train, settings.changepoint_prior, settings.yearly_min_span),
+        "sarima": fit_sarima(train["y"]),
+        "mean": _mean(train),
+        "two_weeks": days_after(F.col("history"), F.date_sub("origin", WEEK), 2 * WEEK),
+    }
+    return (
+        histories.withColumn("_latest", latest)
+        .withColumn("origin", F.explode(date_range(F.date_sub("_latest", weeks * WEEK), F.col("_latest"), WEEK)))
+        .withColumn("train", days_through(F.col("history"), F.col("origin")))
+        .filter(F.size(F.array_remove(train["y"], 0.0)) >= settings.min_history)
+        .select(SKU, "origin", *(column.alias(name) for name, column in fits.items()))
+        .withColumn("ds", F.explode(date_range(F.date_add("origin", 1), F.date_add("origin", WEEK))))
+        .select(
+            SKU,
+            "origin",
+            "ds",
+            F.map_from_entries("two_weeks")[day].alias("y"),
+            F.map_from_entries("two_weeks")[F.date_sub(day, WEEK)].alias("naive_yhat"),
+            F.coalesce(curves.predicted(F.col("trend.curve"), day), "mean").alias("trend_yhat"),
+            at_least_zero(F.coalesce(sarima_expected(F.col("sarima.model"), ahead), "mean")).alias("sarima_yhat"),
+            F.coalesce("trend.fit_error", "sarima.fit_error").alias("fit_error"),
+        )
+    )
+
+
 def _mean(history: Column) -> Column:
     """Taken around the first value, so that a constant series gives exactly its constant."""
     first = F.get(history, 0)["y"]

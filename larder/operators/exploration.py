@@ -106,7 +106,7 @@ def price_histogram(counts: DataFrame, bins: int = 30) -> DataFrame:
     The last bin includes its upper edge, and a size with a single price gets a range of one around it.
     """
     price, low, high, index = F.col("unit_price"), F.col("low"), F.col("high"), F.col("bin")
-    prices = materialize(counts).filter(F.col("pizza_size").isin(*STANDARD_SIZES) & price.isNotNull())
+    prices = materialize(counts.filter(F.col("pizza_size").isin(*STANDARD_SIZES) & price.isNotNull()))
     margin = F.when(F.min(price) == F.max(price), 0.5).otherwise(0.0)
     ranges = prices.groupBy("pizza_size").agg(
         (F.min(price) - margin).alias("low"), (F.max(price) + margin).alias("high")

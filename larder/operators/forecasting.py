@@ -89,7 +89,7 @@ def weekly_forecast(horizons: DataFrame) -> DataFrame:
     """Whole units per SKU over the horizon, rounded once after summing. SKUs without a day are absent."""
     return horizons.filter(F.size("horizon") > 0).select(
         SKU,
-        whole_units(horizon_units()).alias("predicted_qty_week"),
+        whole_units(horizon_units(), SKU).alias("predicted_qty_week"),
         F.size("horizon").alias("forecast_days"),
         "method",
     )
@@ -114,7 +114,7 @@ def implausible_forecasts(horizons: DataFrame, factor: float = 3.0) -> DataFrame
 
 def mean_units(horizon_days: int) -> Column:
     """Whole units over a horizon at the mean of the columns ``units`` and ``sale_days``."""
-    return whole_units(horizon_days * F.col("units") / F.col("sale_days"))
+    return whole_units(horizon_days * F.col("units") / F.col("sale_days"), SKU)
 
 
 def mean_weekly_forecast(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

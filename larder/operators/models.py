@@ -30,7 +30,7 @@ def gather_histories(
     the latest day of ``series``.
     """
     days = series.select(key, "ds", "y", F.lit(False).alias("is_filled"))
-    days = days.repartition(_fitting_tasks(series.sparkSession), key)
+    days = days.repartition(fitting_tasks(series.sparkSession), key)
     if settings.fill_gaps:
         days = gap_filled_series(days, latest_day(series) if latest is None else latest, key)
     return days.groupBy(key).agg(
@@ -42,7 +42,7 @@ def gather_histories(
     )
 
 
-def _fitting_tasks(spark: SparkSession) -> int:
+def fitting_tasks(spark: SparkSession) -> int:
     """Fitting is heavy on few bytes, so the count is explicit: left alone, Spark would merge the partitions."""
     cores = spark.sparkContext.defaultParallelism
     if is_single_machine(spark.sparkContext.master):

@@ -12,9 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions import curve as curves
-from larder.functions.numeric import at_least_zero, decimal_sum, or_zero, whole_units, with_buffer
-from larder.operators.forecasting import FALLBACK_UPPER, horizon_units
+from larder.functions.numeric import decimal_sum, or_zero, with_buffer
 from larder.operators.models import MEAN_FALLBACK
 from larder.operators.ranking import leader, ranked, top
 from larder.settings import DEFAULTS, Settings
@@ -100,43 +98,6 @@ def daily_plan(forecast: DataFrame, recipes: DataFrame) -> DataFrame:
     )
 
 
-def service_level_order(horizons: DataFrame, recipes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Order each ingredient at the upper end of the interval for its need, instead of with a flat buffer.
-
-    A SKU's daily noise is independent from day to day, while a drift of its trend moves all days
-    together; a mean forecast's band stands in for its daily interval. SKUs are taken as independent, so
-    an ingredient shared by many needs a smaller margin than one that hangs on a single product.
-    ``flat_buffer_grams`` is what the flat buffer would order.
-    """
-    curve, horizon, grams = F.col("curve"), F.col("horizon"), F.col("grams")
-    band = F.col("units") / F.col("history_days") * (FALLBACK_UPPER - 1) / DEFAULTS.interval_deviations
-    noise = F.coalesce(curves.noise_deviation(curve), band) * F.sqrt(F.size(horizon))
-    drift = F.coalesce(curves.add_up(horizon, lambda day: curves.drift_deviation(curve, day)), F.lit(0.0))
-    skus = horizons.filter(F.size(horizon) > 0).select(
-        SKU, whole_units(horizon_units()).alias("units"), F.hypot(noise, drift).alias("deviation")
-    )
-    required, ordered = F.col("required_grams"), F.col("order_grams")
-    upper_end = required + settings.interval_deviations * F.col("deviation_grams")
-    order = (
-        skus.join(recipe_grams(recipes), SKU)
-        .groupBy("ingredient")
-        .agg(
-            F.count("*").alias("skus"),
-            decimal_sum("grams * units").alias("required_grams"),
-            F.sqrt(F.sum(F.pow(grams * F.col("deviation"), 2))).alias("deviation_grams"),
-        )
-        .withColumn("order_grams", F.ceil(at_least_zero(upper_end)).cast("double"))
-        .withColumns(
-            {
-                "order_kg": ordered / GRAMS_PER_KG,
-                "implied_buffer_pct": F.when(required > 0, 100 * (ordered / required - 1)),
-                "flat_buffer_grams": with_buffer(required, settings.buffer_factor),
-            }
-        )
-    )
-    return ranked(order, "order_grams", "ingredient")
-
-
 def order_delta(old_order: DataFrame, new_order: DataFrame) -> DataFrame:
     """A change order: each ingredient's amount and rank in two orders; an absent side counts as zero."""
 

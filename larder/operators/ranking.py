@@ -48,8 +48,10 @@ def ranked(
             F.sum("total").over(so_far.rowsBetween(Window.unboundedPreceding, -1)).alias("_total_offset"),
         )
     )
-    # Without groups there is one offset per partition. With groups, Spark decides by their size.
-    placed = ranges.join(offsets if within else F.broadcast(offsets), ["_range", *within])
+    if not within:
+        # One offset per partition: few enough to fetch once, so that no reader of the ranks works them out again.
+        offsets = F.broadcast(frame.sparkSession.createDataFrame(offsets.toArrow()))
+    placed = ranges.join(offsets, ["_range", *within])
     columns = [(F.col("_row") + F.col("_rank_offset")).cast("int").alias("rank"), *frame.columns]
     if running_total:
         in_range = decimal_sum(measure, Window.partitionBy("_range", *within).orderBy("_row"))

@@ -17,6 +17,7 @@ from larder.operators.series import latest_day
 from larder.operators.usage import order_against_usage, usage_by_week
 from larder.settings import DEFAULTS, Settings
 from larder.sources.schemas import SKU
+from larder.sources.workspace import stage
 
 
 def weekly_arrivals(raw_sales: DataFrame) -> DataFrame:
@@ -70,7 +71,8 @@ def requirements_as_of(
         )
         .select(SKU, mean_units(settings.horizon_days).alias("predicted"), F.explode(runs).alias("run_date"))
     )
-    exploded = weekly.join(recipe_grams(recipes), SKU).withColumn("total_grams", F.expr("predicted * grams"))
+    # Stored, so that the join shuffles both sides afresh and Spark can split a very long recipe.
+    exploded = stage(weekly).join(recipe_grams(recipes), SKU).withColumn("total_grams", F.expr("predicted * grams"))
     return requirements(exploded, settings, per=["run_date"])
 
 

@@ -13,23 +13,23 @@ from larder.plans.tallies import SalesTallies
 from larder.sources.sinks import write_all, write_csv, write_table
 
 EXPLORATION_TALLIES = ("hours", "products", "prices")
+# Each table by name, with the operator that makes it and the tally that it is made from.
+EXPLORATION_TABLES = {
+    "daily_revenue_trend": (exploration.daily_revenue_trend, "hours"),
+    "category_revenue_share": (exploration.category_revenue_share, "hours"),
+    "top_products": (exploration.top_products, "products"),
+    "monthly_category_units": (exploration.monthly_category_units, "hours"),
+    "weekday_units": (exploration.weekday_units, "hours"),
+    "weekday_hour_heatmap": (exploration.weekday_hour_heatmap, "hours"),
+    "price_histogram": (exploration.price_histogram, "prices"),
+}
 
 _CONTROL_MEASURES = ("revenue", "n_lines", "units")
 
 
 def write_exploration(tallies: SalesTallies, folder: str) -> dict[str, DataFrame]:
     """Write the seven exploration tables from the ``EXPLORATION_TALLIES``, and return them by name."""
-    hours = tallies.clean("hours")
-    tables = {
-        "daily_revenue_trend": exploration.daily_revenue_trend(hours),
-        "category_revenue_share": exploration.category_revenue_share(hours),
-        "top_products": exploration.top_products(tallies.clean("products")),
-        "monthly_category_units": exploration.monthly_category_units(hours),
-        "weekday_units": exploration.weekday_units(hours),
-        "weekday_hour_heatmap": exploration.weekday_hour_heatmap(hours),
-        "price_histogram": exploration.price_histogram(tallies.clean("prices")),
-    }
-    return write_all(tables, folder)
+    return write_all({name: make(tallies.clean(tally)) for name, (make, tally) in EXPLORATION_TABLES.items()}, folder)
 
 
 def run_exploration(raw_sales: DataFrame, folder: str) -> DataFrame:

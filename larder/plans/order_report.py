@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,6 @@ from larder.sources.schemas import SKU
 from larder.sources.sinks import write_all, write_csv
 from larder.sources.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 NOT_AVAILABLE = "N/A"
 
 
@@ -60,23 +59,41 @@ def report_sheets(plan: PurchasePlan, summary: DataFrame) -> dict[str, DataFrame
     }
 
 
-def digest(plan: PurchasePlan, limit: int = 10) -> str:
-    """A few lines of text for a log or a message, ending with the ``limit`` largest ingredients."""
-    lines = [f"Ordering {plan.order.count()} ingredients for {plan.settings.horizon_days} days"]
-    overall_mape = evaluation_summary(plan.evaluation).first()["overall_mape"]
-    if overall_mape is not None:
-        lines.append(f"Overall MAPE of the models: {overall_mape:.2%}")
-    largest = plan.order.filter(F.col("rank") <= limit).select("rank", "ingredient", "with_buffer_kg")
-    lines.extend(f"{rank:>3}. {ingredient}: {kg:,.3f} kg" for rank, ingredient, kg in sorted(largest.collect()))
-    return "\n".join(lines)
+def digest(plan: PurchasePlan, summary: DataFrame, limit: int = 10) -> DataFrame:
+    """What a buyer reads first: three lines of the ``summary``, then the ``limit`` largest ingredients."""
+    # The summary's fields that the digest repeats, and its labels for them.
+    labels = {
+        "Forecast Horizon": "Forecast horizon",
+        "Overall MAPE (%)": "Overall MAPE",
+        "Total Ingredients": "Total unique ingr.",
+    }
+    position = F.array_position(F.lit(list(labels)), F.col("field")).cast("int")
+    heading = summary.filter((position > 0) & (F.col("value") != NOT_AVAILABLE)).select(
+        position, F.lit("summary"), F.element_at(F.lit(list(labels.values())), position), "value"
+    )
+    largest = plan.order.filter(F.col("rank") <= limit).select(
+        F.col("rank") + len(labels), F.lit("ingredient"), "ingredient", F.format_string("%.3f kg", "with_buffer_kg")
+    )
+    return heading.union(largest).toDF("position", "section", "label", "value")
+
+
+class Report(NamedTuple):
+    """The two short tables of a published report."""
+
+    summary: DataFrame
+    digest: DataFrame
 
 
-def publish_report(plan: PurchasePlan, folder: str, generated_at: datetime | None) -> DataFrame:
-    """Write each sheet as a CSV table that replaces an earlier one, log the digest and return the summary."""
+def publish_report(
+    plan: PurchasePlan, folder: str, generated_at: datetime | None, show: Callable[[str], None] = print
+) -> Report:
+    """Write each sheet and the ``Digest`` as a CSV table that replaces an earlier one, and ``show`` the digest."""
     summary = materialize(summarise(plan, generated_at))
-    write_all(report_sheets(plan, summary), folder, write_csv)
-    log.info("%s", digest(plan))
-    return summary
+    lines = digest(plan, summary).toArrow().sort_by("position")
+    report = Report(summary, summary.sparkSession.createDataFrame(lines).coalesce(1))
+    write_all({**report_sheets(plan, summary), "Digest": report.digest}, folder, write_csv)
+    show("\n".join(f"{line['label']}: {line['value']}" for line in lines.to_pylist()))
+    return report
 
 
 def _buffer_label(settings: Settings) -> str:

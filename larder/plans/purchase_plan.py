@@ -16,9 +16,10 @@ from larder.sources.workspace import materialize
 
 @dataclass(frozen=True)
 class PurchasePlan:
-    """The models of a run with their evaluation, weekly forecast and order. All share one set of fits."""
+    """A series with its models, their evaluation, weekly forecast and order. All share one set of fits."""
 
     settings: Settings
+    series: DataFrame
     models: DataFrame
     evaluation: DataFrame
     weekly: DataFrame
@@ -29,5 +30,5 @@ def plan_purchase(series: DataFrame, recipes: DataFrame, settings: Settings = DE
     """Train and score every SKU's model, and turn its forecast into the purchase order."""
     models = train_models(series, settings, score=True)
     weekly = materialize(weekly_units(weekly_forecast(models)))
-    order = materialize(purchase_order(weekly, recipes, settings))
-    return PurchasePlan(settings, models, model_evaluation(models), weekly, order)
+    order = purchase_order(weekly, recipes, settings)
+    return PurchasePlan(settings, series, models, model_evaluation(models), weekly, order)

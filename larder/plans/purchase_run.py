@@ -21,12 +21,14 @@ from larder.plans.purchase_plan import PurchasePlan, plan_purchase
 from larder.plans.tallies import SalesTallies
 from larder.settings import DEFAULTS, Settings
 from larder.sources.readers import read_input
-from larder.sources.schemas import RECIPE_CELLS, SALES_CELLS
+from larder.sources.schemas import RECIPE_CELLS, SALES_CELLS, SKU
 from larder.sources.sinks import side_by_side, write_all, write_csv
 from larder.sources.workspace import path_exists
 
 log = logging.getLogger(__name__)
 
+_LOGGED_SKUS = 10
+
 
 def run_purchase(
     spark: SparkSession,
@@ -44,7 +46,7 @@ def run_purchase(
 
     Always written: ``purchase_order``, ``weekly_forecast`` and ``model_evaluation`` as CSV, and the
     data problems under ``quality``. With ``with_reports`` also: the tables under ``analysis`` and the
-    four sheets under ``report``, which are stamped ``generated_at`` or else now.
+    digest and four sheets under ``report``, which are stamped ``generated_at`` or else now.
     """
     raw_sales = read_input(spark, sales_path, SALES_CELLS)
     raw_recipes = read_input(spark, recipes_path, RECIPE_CELLS)
@@ -52,40 +54,48 @@ def run_purchase(
         raise FileExistsError(f"{folder} holds reports that a run without reports would leave out of date")
 
     tallies = SalesTallies(raw_sales, ["sku_days", *(EXPLORATION_TALLIES if with_reports else ())])
-    order_step = partial(_write_order, tallies, raw_recipes, settings, folder)
+    recipes = clean_recipes(raw_recipes)
+    order_step = partial(write_order, tallies, raw_recipes, recipes, settings, folder)
     if not with_reports:
         return order_step()
 
     plan, _ = side_by_side(spark, [order_step, partial(write_exploration, tallies, f"{folder}/analysis")])
     report_steps = [
-        partial(_analyse_forecast, plan, tallies, clean_recipes(raw_recipes), f"{folder}/analysis"),
+        partial(_analyse_forecast, plan, tallies, recipes, f"{folder}/analysis"),
         partial(publish_report, plan, f"{folder}/report", generated_at or datetime.now()),
     ]
     side_by_side(spark, report_steps)
     return plan
 
 
-def _write_order(tallies: SalesTallies, raw_recipes: DataFrame, settings: Settings, folder: str) -> PurchasePlan:
-    plan = plan_purchase(daily_series(tallies.clean("sku_days")), clean_recipes(raw_recipes), settings)
+def write_order(
+    tallies: SalesTallies, raw_recipes: DataFrame, recipes: DataFrame, settings: Settings, folder: str
+) -> PurchasePlan:
+    """Order by the clean ``recipes``, and write the three result tables and the problems of the raw inputs."""
+    plan = plan_purchase(daily_series(tallies.clean("sku_days")), recipes, settings)
     results = {"purchase_order": plan.order, "weekly_forecast": plan.weekly, "model_evaluation": plan.evaluation}
     steps = [
         partial(write_all, results, folder, write_csv),
-        partial(_report_quality, plan, tallies.assessed("sku_days"), raw_recipes, f"{folder}/quality"),
+        partial(_report_quality, plan, tallies.assessed("sku_days"), raw_recipes, recipes, f"{folder}/quality"),
     ]
     side_by_side(raw_recipes.sparkSession, steps)
     return plan
 
 
-def _report_quality(plan: PurchasePlan, findings: DataFrame, raw_recipes: DataFrame, folder: str) -> None:
+def _report_quality(
+    plan: PurchasePlan, findings: DataFrame, raw_recipes: DataFrame, recipes: DataFrame, folder: str
+) -> None:
     tables = {
         "sales_counts": findings.agg(*sales_quality_measures(F.col("n_lines"))),
         "recipe_counts": recipe_quality_counts(raw_recipes),
-        "unmatched_skus": without_recipe(plan.weekly, clean_recipes(raw_recipes)),
+        "unmatched_skus": without_recipe(plan.weekly, recipes),
     }
     written = write_all(tables, folder)
     report_sales_counts(written["sales_counts"].first().asDict())
     if unmatched := written["unmatched_skus"].count():
-        log.warning("%d forecast SKU(s) have no recipe; see %s/unmatched_skus", unmatched, folder)
+        largest = written["unmatched_skus"].orderBy(F.desc("predicted_qty_week"), SKU).take(_LOGGED_SKUS)
+        names = ", ".join(repr(row[SKU]) for row in largest)
+        log.warning("%d forecast SKU(s) have no recipe, led by %s; see %s/unmatched_skus", unmatched, names, folder)
 
 
 def _analyse_forecast(plan: PurchasePlan, tallies: SalesTallies, recipes: DataFrame, folder: str) -> None:

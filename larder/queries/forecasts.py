@@ -13,23 +13,25 @@ from larder.operators import (
     hierarchy,
     models,
     pooled,
+    promotions,
     seasonality,
     series,
 )
 from larder.operators.models import gather_histories
 from larder.operators.series import latest_day
 from larder.plans.forecast_run import train_models, write_model_evaluation, write_weekly_forecast
+from larder.plans.model_comparison import compare_models
 from larder.plans.model_store import ModelStore
 from larder.plans.preparation import write_daily_series
 from larder.queries.inputs import Inputs
 from larder.settings import Settings
 from larder.sources.schemas import SKU
-from larder.sources.workspace import materialize, scratch_folder
+from larder.sources.workspace import job_folder, materialize
 
 
 def daily_sku_series(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return units per SKU and sale day with calendar features, the input of all forecasting."""
-    return write_daily_series(Inputs(spark, folder).sales(), scratch_folder(spark, "daily_sku_series"))
+    return write_daily_series(Inputs(spark, folder).sales(), job_folder(spark, "daily_sku_series"))
 
 
 def gap_filled_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +77,7 @@ def sku_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the whole units to expect of each SKU next week."""
-    output = scratch_folder(spark, "weekly_forecast")
+    output = job_folder(spark, "weekly_forecast")
     return write_weekly_forecast(Inputs(spark, folder).series(), output).drop("method")
 
 
@@ -102,7 +104,7 @@ def gap_filled_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_model_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Train and store all models, then forecast four weeks from the stored models, stale SKUs included."""
-    store = ModelStore(spark, scratch_folder(spark, "stored_model_forecast"))
+    store = ModelStore(spark, job_folder(spark, "stored_model_forecast"))
     store.train(Inputs(spark, folder).series())
     return store.forecast(days=28).select(SKU, "ds", "method", "yhat")
 
@@ -135,7 +137,7 @@ def holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the method and hold-out percentage error of every SKU."""
-    return write_model_evaluation(Inputs(spark, folder).series(), scratch_folder(spark, "model_evaluation"))
+    return write_model_evaluation(Inputs(spark, folder).series(), job_folder(spark, "model_evaluation"))
 
 
 def evaluation_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,3 +167,13 @@ def model_selection(spark: SparkSession, folder: str) -> DataFrame:
 def changepoint_prior_tuning(spark: SparkSession, folder: str) -> DataFrame:
     """Each SKU's hold-out error with a stiff, the default and a flexible trend."""
     return evaluation.tune_changepoint_prior(gather_histories(Inputs(spark, folder).series()))
+
+
+def promotion_holiday_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each SKU's model with effects of promotions and holidays, and next week both without and with an offer."""
+    return promotions.event_forecast(materialize(promotions.offer_days(Inputs(spark, folder).sales())))
+
+
+def sarima_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """A seasonal ARIMA beside the trend model, on each of the last four weeks and on the next."""
+    return compare_models(Inputs(spark, folder).shared_series(), job_folder(spark, "sarima_cross_validation"))

@@ -10,7 +10,7 @@ from larder.queries.inputs import Inputs
 from larder.sources import sheets
 from larder.sources.readers import read_table
 from larder.sources.sheets import RECIPE_SHEET, SALES_SHEET
-from larder.sources.workspace import scratch_folder
+from larder.sources.workspace import job_folder
 
 
 def validate_sheets(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,13 +22,13 @@ def validate_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_sales_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Load sales files of differing layouts into one raw table, setting aside what cannot be read."""
-    output = scratch_folder(spark, "load_sales_sheets")
+    output = job_folder(spark, "load_sales_sheets")
     return preparation.load_sheets(Inputs(spark, folder).sales_sheets(), SALES_SHEET, output).drop("received_at")
 
 
 def load_recipe_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Load recipe files of differing layouts into one raw table, setting aside what cannot be read."""
-    output = scratch_folder(spark, "load_recipe_sheets")
+    output = job_folder(spark, "load_recipe_sheets")
     return preparation.load_sheets(Inputs(spark, folder).recipe_sheets(), RECIPE_SHEET, output)
 
 
@@ -41,13 +41,13 @@ def sheet_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the typed, repaired sales table."""
-    output = scratch_folder(spark, "clean_sales")
+    output = job_folder(spark, "clean_sales")
     return preparation.write_clean_sales(Inputs(spark, folder).raw_sales(), output).rows
 
 
 def clean_recipes(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the typed recipe rows, with trimmed keys."""
-    output = scratch_folder(spark, "clean_recipes")
+    output = job_folder(spark, "clean_recipes")
     return preparation.write_clean_recipes(Inputs(spark, folder).raw_recipes(), output).rows
 
 
@@ -77,7 +77,7 @@ def recipe_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that cleaning dropped, filled or repaired, with the cell to correct at its source."""
-    output = scratch_folder(spark, "sales_cleaning_audit")
+    output = job_folder(spark, "sales_cleaning_audit")
     return preparation.write_cleaning_audit(Inputs(spark, folder).raw_sales(), output)
 
 
@@ -96,3 +96,8 @@ def unmatched_sku_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """The likely real SKU of lines with a name-derived or mistyped id."""
     inputs = Inputs(spark, folder)
     return catalog.sku_suggestions(inputs.sales(), inputs.recipes())
+
+
+def recipe_gap_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing recipes and grams, estimated from the product's other sizes, and the use that the order overlooks."""
+    return catalog.recipe_gaps(sku_catalog(spark, folder), Inputs(spark, folder).recipes())

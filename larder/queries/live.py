@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.queries.inputs import Inputs
-from larder.sources.workspace import scratch_folder
+from larder.sources.workspace import job_folder
 from larder.streaming.ingest import SalesIngest
 from larder.streaming.totals import DailySeries, DraftOrder, HourlySales, QualityMonitor
 from larder.streaming.usage import OveruseAlerts, SlidingUsage
@@ -13,41 +13,41 @@ from larder.streaming.usage import OveruseAlerts, SlidingUsage
 
 def stream_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The clean sales table of the till feed, without the lines that were sent again."""
-    job = SalesIngest(spark, scratch_folder(spark, "stream_sales_ingest"))
+    job = SalesIngest(spark, job_folder(spark, "stream_sales_ingest"))
     return job.catch_up(Inputs(spark, folder).feed())
 
 
 def stream_daily_series(spark: SparkSession, folder: str) -> DataFrame:
     """The daily series per SKU, with late lines correcting past days."""
-    job = DailySeries(spark, scratch_folder(spark, "stream_daily_series"))
+    job = DailySeries(spark, job_folder(spark, "stream_daily_series"))
     return job.catch_up(Inputs(spark, folder).feed())
 
 
 def stream_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Units and revenue per hour and category; an hour is closed to lines that come over two days late."""
-    job = HourlySales(spark, scratch_folder(spark, "stream_hourly_sales"))
+    job = HourlySales(spark, job_folder(spark, "stream_hourly_sales"))
     return job.catch_up(Inputs(spark, folder).feed())
 
 
 def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's dropped, filled, repaired and late rows per day of arrival."""
-    job = QualityMonitor(spark, scratch_folder(spark, "stream_quality_monitor"))
+    job = QualityMonitor(spark, job_folder(spark, "stream_quality_monitor"))
     return job.catch_up(Inputs(spark, folder).feed())
 
 
 def stream_purchase_order(spark: SparkSession, folder: str) -> DataFrame:
     """A draft purchase order from each SKU's running mean."""
-    inputs, output = Inputs(spark, folder), scratch_folder(spark, "stream_purchase_order")
+    inputs, output = Inputs(spark, folder), job_folder(spark, "stream_purchase_order")
     return DraftOrder(spark, output, inputs.recipes()).catch_up(inputs.feed())
 
 
 def stream_ingredient_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Grams of each ingredient used over every sliding seven days."""
-    inputs, output = Inputs(spark, folder), scratch_folder(spark, "stream_ingredient_usage")
+    inputs, output = Inputs(spark, folder), job_folder(spark, "stream_ingredient_usage")
     return SlidingUsage(spark, output, inputs.recipes()).catch_up(inputs.feed())
 
 
 def stream_overuse_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Stockout warnings: weeks in which an ingredient's use passed the week before plus the buffer."""
-    inputs, output = Inputs(spark, folder), scratch_folder(spark, "stream_overuse_alerts")
+    inputs, output = Inputs(spark, folder), job_folder(spark, "stream_overuse_alerts")
     return OveruseAlerts(spark, output, inputs.recipes()).catch_up(inputs.feed())

@@ -5,39 +5,68 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators import hierarchy, ordering, replay, sketches, usage
+from larder.operators import hierarchy, ordering, replay, service_level, sketches, usage
 from larder.operators.coverage import forecast_skus
 from larder.operators.forecasting import daily_forecast, mean_weekly_forecast
 from larder.operators.series import latest_day
+from larder.plans.all_sources_run import run_all_sources
 from larder.plans.backfill import OrderArchive
 from larder.plans.forecast_run import holdout_order, train_models
-from larder.plans.order_report import publish_report
+from larder.plans.order_report import Report, publish_report
+from larder.plans.publication import publish_run
 from larder.plans.purchase_plan import plan_purchase
 from larder.plans.purchase_run import run_purchase
+from larder.plans.release_run import release_forecast
 from larder.queries.inputs import Inputs
 from larder.settings import MEAN_ONLY
 from larder.sources.schemas import SKU
-from larder.sources.workspace import materialize, scratch_folder
+from larder.sources.workspace import job_folder, materialize
 
 
 def weekly_purchase_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole weekly job with all its reports; returns the ranked and buffered purchase order."""
-    inputs, output = Inputs(spark, folder), scratch_folder(spark, "weekly_purchase_run")
+    inputs, output = Inputs(spark, folder), job_folder(spark, "weekly_purchase_run")
     return run_purchase(spark, inputs.sales_path, inputs.recipes_path, output).order
 
 
 def mean_purchase_run(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly job with every SKU forecast by its mean: a quick order, and the baseline for the models."""
-    inputs, output = Inputs(spark, folder), scratch_folder(spark, "mean_purchase_run")
-    return run_purchase(spark, inputs.sales_path, inputs.recipes_path, output, MEAN_ONLY, with_reports=False).order
+    inputs, output = Inputs(spark, folder), job_folder(spark, "mean_purchase_run")
+    return run_purchase(spark, inputs.sales_path, inputs.recipes_path, output, MEAN_ONLY).order
+
+
+def all_sources_purchase_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly order from corrected till sales, the shops' uploaded sales files and the newest recipes."""
+    inputs, output = Inputs(spark, folder), job_folder(spark, "all_sources_purchase_run")
+    uploads = inputs.sales_sheets(), inputs.recipe_sheets()
+    return run_all_sources(inputs.raw_sales(), inputs.raw_recipes(), inputs.amendments(), *uploads, output)
+
+
+def forecast_release_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace forecasts that a short history threw off by the mean and write that order; returns the verdicts."""
+    inputs = Inputs(spark, folder)
+    return release_forecast(inputs.series(), inputs.recipes(), job_folder(spark, "forecast_release_run"))
+
+
+def publish_run_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a run's reports, digest, hold-out forecast, quarantine and log in one folder; returns what lies there."""
+    inputs = Inputs(spark, folder)
+    return publish_run(spark, inputs.sales_path, inputs.recipes_path)
 
 
 def order_report(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the order as four sheets and a digest, dated by the last arrival; returns the summary."""
-    inputs = Inputs(spark, folder)
+    return _publish_report(Inputs(spark, folder), job_folder(spark, "order_report")).summary
+
+
+def order_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the same report; returns its digest: horizon, overall error and the ten largest ingredients."""
+    return _publish_report(Inputs(spark, folder), job_folder(spark, "order_digest")).digest
+
+
+def _publish_report(inputs: Inputs, output: str) -> Report:
     (last_arrival,) = inputs.raw_sales().agg(F.max("received_at")).first()
-    plan = plan_purchase(inputs.series(), inputs.recipes())
-    return publish_report(plan, scratch_folder(spark, "order_report"), last_arrival)
+    return publish_report(plan_purchase(inputs.series(), inputs.recipes()), output, last_arrival)
 
 
 def recipe_explosion(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +97,7 @@ def ingredient_daily_plan(spark: SparkSession, folder: str) -> DataFrame:
 def service_level_order(spark: SparkSession, folder: str) -> DataFrame:
     """An order at the upper end of a 90% interval for each ingredient's need, beside the flat buffer's."""
     inputs = Inputs(spark, folder)
-    return ordering.service_level_order(train_models(inputs.series()), inputs.recipes())
+    return service_level.service_level_order(inputs.shared_series(), inputs.recipes())
 
 
 def ingredient_direct_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +138,7 @@ def stock_carryover_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_order_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the order of every past Monday, from only the rows that had arrived by then."""
-    inputs, archive = Inputs(spark, folder), OrderArchive(spark, scratch_folder(spark, "weekly_order_backfill"))
+    inputs, archive = Inputs(spark, folder), OrderArchive(spark, job_folder(spark, "weekly_order_backfill"))
     archive.backfill(inputs.raw_sales(), inputs.recipes())
     return archive.read()
 
@@ -123,4 +152,4 @@ def order_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def model_order_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """The modelled order for the last known week beside the grams that the week really used."""
     inputs = Inputs(spark, folder)
-    return holdout_order(inputs.shared_series(), inputs.recipes(), scratch_folder(spark, "model_order_holdout"))
+    return holdout_order(inputs.shared_series(), inputs.recipes(), job_folder(spark, "model_order_holdout"))

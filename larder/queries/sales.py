@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators import clustering, exploration, series, sketches
+from larder.operators import clustering, exploration, promotions, series, sketches
 from larder.plans.exploration_run import run_exploration, write_heatmap
 from larder.queries.inputs import Inputs
-from larder.sources.workspace import scratch_folder
+from larder.sources.workspace import job_folder
 
 
 def sales_exploration_run(spark: SparkSession, folder: str) -> DataFrame:
     """Write all seven exploration tables from one scan of the sales, and return their control totals."""
-    return run_exploration(Inputs(spark, folder).raw_sales(), scratch_folder(spark, "sales_exploration_run"))
+    return run_exploration(Inputs(spark, folder).raw_sales(), job_folder(spark, "sales_exploration_run"))
 
 
 def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,7 @@ def weekday_units(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekday_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     """Units by weekday and hour, to show the rush hours. It is also written as a matrix."""
-    return write_heatmap(Inputs(spark, folder).sales(), scratch_folder(spark, "weekday_hour_heatmap"))
+    return write_heatmap(Inputs(spark, folder).sales(), job_folder(spark, "weekday_hour_heatmap"))
 
 
 def weekday_hour_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +94,8 @@ def approx_active_counts(spark: SparkSession, folder: str) -> DataFrame:
 def approx_top_skus(spark: SparkSession, folder: str) -> DataFrame:
     """The SKUs that carry about one percent or more of each month's units."""
     return sketches.heavy_skus(Inputs(spark, folder).sales())
+
+
+def price_promotions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each SKU's past promotions as its till prices show them, and how much more it sold during them."""
+    return promotions.promotions(promotions.offer_days(Inputs(spark, folder).sales()))

@@ -16,12 +16,12 @@ from larder.plans.uploads import SeriesWithSheets, StoredRecipes
 from larder.queries.inputs import Inputs
 from larder.sources.readers import in_batches
 from larder.sources.schemas import SKU
-from larder.sources.workspace import scratch_folder
+from larder.sources.workspace import job_folder, stage
 
 
 def merge_sales_amendments(spark: SparkSession, folder: str) -> DataFrame:
     """A stored copy of the raw sales after all corrections and voids were merged into it."""
-    inputs, sales = Inputs(spark, folder), StoredSales(spark, scratch_folder(spark, "merge_sales_amendments"))
+    inputs, sales = Inputs(spark, folder), StoredSales(spark, job_folder(spark, "merge_sales_amendments"))
     sales.start_from(inputs.raw_sales())
     for batch in in_batches(inputs.amendments(), "amended_at"):
         sales.merge(batch)
@@ -30,14 +30,14 @@ def merge_sales_amendments(spark: SparkSession, folder: str) -> DataFrame:
 
 def amend_daily_series(spark: SparkSession, folder: str) -> DataFrame:
     """Carry the corrections into a stored daily series, and return the SKU days that changed."""
-    inputs, series = Inputs(spark, folder), StoredSeries(spark, scratch_folder(spark, "amend_daily_series"))
+    inputs, series = Inputs(spark, folder), StoredSeries(spark, job_folder(spark, "amend_daily_series"))
     series.start_from(inputs.raw_sales())
     return series.amend(inputs.amendments())
 
 
 def refit_changed_skus(spark: SparkSession, folder: str) -> DataFrame:
     """The stored weekly forecast after only the SKUs whose history was corrected were trained again."""
-    inputs, store = Inputs(spark, folder), ModelStore(spark, scratch_folder(spark, "refit_changed_skus"))
+    inputs, store = Inputs(spark, folder), ModelStore(spark, job_folder(spark, "refit_changed_skus"))
     before, after = series_before_and_after(inputs.raw_sales(), inputs.amendments())
     store.train(before)
     store.update_weekly_forecast()
@@ -51,7 +51,7 @@ def refit_changed_skus(spark: SparkSession, folder: str) -> DataFrame:
 def merge_sheets_into_series(spark: SparkSession, folder: str) -> DataFrame:
     """A stored daily series after the uploaded sales files were added to it, each distinct file once."""
     inputs = Inputs(spark, folder)
-    series = SeriesWithSheets(spark, scratch_folder(spark, "merge_sheets_into_series"))
+    series = SeriesWithSheets(spark, job_folder(spark, "merge_sheets_into_series"))
     series.start_from(inputs.series())
     for batch in in_batches(inputs.sales_sheets(), "received_at"):
         series.merge(batch)
@@ -60,7 +60,7 @@ def merge_sheets_into_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_recipe_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """The stored bill of materials after each SKU took its newest uploaded recipe."""
-    inputs, recipes = Inputs(spark, folder), StoredRecipes(spark, scratch_folder(spark, "merge_recipe_revisions"))
+    inputs, recipes = Inputs(spark, folder), StoredRecipes(spark, job_folder(spark, "merge_recipe_revisions"))
     recipes.start_from(inputs.recipes())
     for batch in in_batches(inputs.recipe_sheets(), "received_at"):
         recipes.merge(batch)
@@ -79,5 +79,5 @@ def order_revision_delta(spark: SparkSession, folder: str) -> DataFrame:
     before, after = series_before_and_after(inputs.raw_sales(), inputs.amendments())
     recipes = inputs.recipes()
     revised = as_clean_recipes(current_recipes(recipes, recipe_revisions(inputs.recipe_sheets())))
-    placed = purchase_order(mean_weekly_forecast(sku_totals(before)), recipes)
-    return order_delta(placed, purchase_order(mean_weekly_forecast(sku_totals(after)), revised))
+    old_units, new_units = (stage(mean_weekly_forecast(sku_totals(series))) for series in (before, after))
+    return order_delta(purchase_order(old_units, recipes), purchase_order(new_units, revised))

@@ -7,9 +7,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators import evaluation, forecasting, hierarchy, pooled, sketches
-from larder.operators.models import gather_histories
+from larder.operators import evaluation, forecasting, hierarchy, pooled, promotions, sketches
+from larder.operators.models import decompose, gather_histories
 from larder.operators.series import latest_day, sku_totals
+from larder.operators.service_level import service_level_order
 from larder.operators.usage import daily_usage
 from larder.plans.forecast_run import train_models
 from larder.queries.inputs import Inputs
@@ -58,6 +59,36 @@ def test_models_beat_the_mean_and_their_intervals_cover(regulars):
     assert 0.85 <= held_out["y"].between(held_out["yhat_lower"], held_out["yhat_upper"]).mean() <= 0.95
 
 
+def test_intervals_also_cover_on_short_series(days):
+    split = evaluation.split_histories(gather_histories(days))
+    held_out = evaluation.holdout_predictions(split.filter(F.size("train").between(20, 120))).toPandas()
+    assert len(held_out) >= 300
+    assert 0.8 <= held_out["y"].between(held_out["yhat_lower"], held_out["yhat_upper"]).mean() <= 0.97
+
+
+def test_the_service_level_holds_on_the_held_out_week(inputs, days):
+    is_known = F.col("ds") <= F.date_sub(latest_day(days), 7)
+    used = daily_usage(days.filter(~is_known), inputs.recipes()).groupBy("ingredient").sum("used_grams")
+    order = service_level_order(materialize(days.filter(is_known)), inputs.recipes())
+    week = order.join(used.toDF("ingredient", "used"), "ingredient", "left").fillna({"used": 0}).toPandas()
+    assert 0.8 <= week["used"].between(week["low_grams"], week["order_grams"]).mean() <= 0.97
+    assert week["used"].sum() < week["order_grams"].sum() < 1.4 * week["used"].sum()
+
+
+def test_promotions_and_holidays_explain_their_days(inputs, regulars):
+    priced = materialize(promotions.offer_days(inputs.sales().join(regulars, SKU, "left_semi")))
+    marked = promotions.event_forecast(priced).filter("is_holiday OR on_offer").drop("y")
+    both = marked.join(decompose(gather_histories(regulars)), [SKU, "ds"]).select("y", "yhat", "fitted").toPandas()
+    assert len(both) >= 300
+    assert ((both["y"] - both["yhat"]) ** 2).sum() < 0.9 * ((both["y"] - both["fitted"]) ** 2).sum()
+
+
+def test_the_seasonal_arima_beats_last_weeks_sales(regulars):
+    histories = gather_histories(regulars, Settings(fill_gaps=True))
+    weeks = evaluation.cross_validate_models(histories, latest_day(regulars)).toPandas()
+    assert ((weeks["y"] - weeks["sarima_yhat"]) ** 2).sum() < 0.9 * ((weeks["y"] - weeks["naive_yhat"]) ** 2).sum()
+
+
 def test_weekly_error_stays_low_over_four_origins(regulars):
     weeks = evaluation.rolling_origin_backtest(gather_histories(regulars), latest_day(regulars)).toPandas()
     full = weeks[weeks["test_days"] == 7]

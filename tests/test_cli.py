@@ -59,3 +59,23 @@ def test_follow(spark, sales, recipes, folder):
 def test_query(spark, sales, tmp_path, folder):
     main(["query", "top_skus", "--data", str(tmp_path), "--output", folder])
     assert rows(spark.read.parquet(f"{folder}/top_skus")) == [(1, "a", 6)]
+
+
+def test_query_keeps_the_side_tables_of_a_job(spark, sales, recipes, tmp_path, folder):
+    for name in ("model_order_holdout", "order_report"):
+        main(["query", name, "--data", str(tmp_path), "--output", folder])
+    assert read_csv(f"{folder}/jobs/model_order_holdout/weekly_forecast") == [{schemas.SKU: "a", "predicted_qty_week": "14"}]
+    assert read_csv(f"{folder}/jobs/order_report/Digest")[-1]["value"] == "0.231 kg"
+
+
+def test_release(spark, sales, recipes, folder):
+    main(["release", "--sales", sales, "--recipes", recipes, "--output", folder, "--horizon-days", "2"])
+    assert [record["required_grams"] for record in read_csv(f"{folder}/purchase_order")] == ["60.0"]
+
+
+def test_all_sources_run_without_updates_is_the_weekly_order(spark, sales, recipes, tmp_path, folder):
+    (tmp_path / "uploads").mkdir()
+    updates = ["--amendments", write_parquet(tmp_path / "none.parquet", [], schemas.AMENDMENTS)]
+    updates += ["--sales-sheets", f"{tmp_path}/uploads", "--recipe-sheets", f"{tmp_path}/uploads"]
+    main(["all-sources-run", "--sales", sales, "--recipes", recipes, *updates, "--output", folder])
+    assert [record["with_buffer_grams"] for record in read_csv(f"{folder}/purchase_order")] == ["231.0"]

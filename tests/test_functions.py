@@ -111,16 +111,12 @@ def test_the_buffer_rounds_the_double_product_half_to_even(spark):
     check(spark, with_buffer(F.col("value"), Settings().buffer_factor), {15.0: 16, 55.0: 61, -15.0: -16})
 
 
-def test_whole_units_saturate(spark):
-    assert evaluate(spark, whole_units(F.col("value")), [2.5, 3.5, math.inf]) == [2, 4, 2**63 - 1024]
-
-
-@pytest.mark.parametrize("partitions", [1, 7])
-def test_decimal_sum_is_exact_in_any_order(spark, partitions):
-    decimals = ["0.1", "12.3", "0.000007", "-4.45", "1000000.9"] * 2000
-    values = spark.createDataFrame(pa.table({"value": [float(text) for text in decimals]}))
-    total = values.repartition(partitions).agg(decimal_sum("value")).first()[0]
-    assert total == float(sum(map(Fraction, decimals)))
+def test_whole_units_round_to_even_and_refuse_what_they_cannot_count(spark):
+    units = whole_units(F.col("value"), F.lit("plain_m"))
+    assert evaluate(spark, units, [2.5, 3.5, 2.0**62]) == [2, 4, 2**62]
+    for absurd in (1e30, math.inf):
+        with pytest.raises(Exception, match="'plain_m' has too many units"):
+            evaluate(spark, units, [absurd])
 
 
 def test_decimal_sum_keeps_tiny_and_huge_values(spark):

@@ -7,6 +7,7 @@ import pytest
 from larder.operators import ordering, usage
 from larder.operators.forecasting import daily_forecast
 from larder.operators.series import latest_day
+from larder.operators.service_level import demand_distribution, service_level_order
 from larder.plans.forecast_run import holdout_order, train_models
 from larder.sources.schemas import SKU
 from tests.builders import day, read_csv, recipes, rows, series
@@ -45,14 +46,22 @@ def test_the_service_level_order_covers_most_weeks_and_pools_risk(spark):
     demand = np.random.default_rng(2).normal(50, 8, (100, 1107))
     days = series(spark, **{f"sku{i}": sold[:-7] for i, sold in enumerate(demand)})
     menu = recipes(spark, [(f"sku{i}", name, 10) for i in range(100) for name in ("Dough", f"Own {i:02d}")])
-    order = ordering.service_level_order(train_models(days), menu).toPandas().set_index("ingredient").sort_index()
+    order = service_level_order(days, menu).toPandas().set_index("ingredient").sort_index()
     own, dough = order.drop("Dough"), order.loc["Dough"]
-    assert own["deviation_grams"].mean() == pytest.approx(10 * 8 * np.sqrt(7), rel=0.05)
+    # The noise of seven days, and the error of a curve with some 30 free coefficients on each of them.
+    assert own["deviation_grams"].mean() == pytest.approx(10 * 8 * np.sqrt(7 + 7**2 * 30 / 1100), rel=0.05)
     assert 0.88 <= (own["order_grams"] >= 10 * demand[:, -7:].sum(axis=1)).mean() < 1
     assert dough["rank"] == 1
     assert dough["implied_buffer_pct"] == pytest.approx(own["implied_buffer_pct"].mean() / 10, rel=0.05)
 
 
+def test_a_sparse_sku_is_expected_at_its_calendar_mean_with_its_own_variance(spark):
+    sold = np.zeros(70)
+    sold[[0, 30, 69]] = 4, 1, 5
+    ((_, units, deviation),) = rows(demand_distribution(series(spark, rare={0: 4, 30: 1, 69: 5})))
+    assert (units, deviation) == pytest.approx((1, np.sqrt(sold.var(ddof=1) * 7 * 1.1)))
+
+
 def test_the_holdout_order_knows_nothing_of_its_own_week(spark, folder):
     days = series(spark, idle={**dict.fromkeys(range(28), 2), 36: 500}, new={33: 1})
     compared = holdout_order(days, recipes(spark, [("idle", "Dough", 10), ("new", "Figs", 5)]), folder)

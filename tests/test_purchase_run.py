@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from larder.cli import main
-from larder.plans.order_report import digest
+from larder.plans.publication import publish_run
 from larder.plans.purchase_run import run_purchase
 from larder.sources import schemas
 from larder.sources.schemas import SKU
@@ -71,14 +71,18 @@ def test_the_summary_agrees_with_the_evaluation(plan, output):
         ("Safety Buffer Applied", "10%"),
         ("Total Ingredients", "3"),
     ]
-    lines = digest(plan).splitlines()
-    assert lines[:2] == ["Ordering 3 ingredients for 7 days", f"Overall MAPE of the models: {float(percent):.2f}%"]
-    assert len(lines) == 5 and lines[2].startswith("  1. Dough: ")
+    assert [tuple(record.values()) for record in read_csv(f"{output}/report/Digest")] == [
+        ("1", "summary", "Forecast horizon", "7 days"),
+        ("2", "summary", "Overall MAPE", f"{float(percent):.2f}%"),
+        ("3", "summary", "Total unique ingr.", "3"),
+        *((str(3 + rank), "ingredient", name, f"{kg:.3f} kg") for rank, name, *_, kg in rows(plan.order)),
+    ]
 
 
 def test_all_sheets_and_analysis_tables_are_written(plan, output):
     titles = {name: list(read_csv(f"{output}/report/{name}")[0]) for name in os.listdir(f"{output}/report")}
     assert titles == {
+        "Digest": ["position", "section", "label", "value"],
         "Summary": ["Field", "Value"],
         "Purchase Order": [
             "#",
@@ -103,7 +107,7 @@ def test_a_run_without_reports_never_leaves_stale_ones(spark, paths, plan, outpu
         run_purchase(spark, *paths, output, with_reports=False)
 
 
-def test_a_rerun_from_csv_with_other_settings_replaces_everything(spark, paths, tmp_path, folder):
+def test_a_rerun_from_csv_with_other_settings_replaces_everything(spark, paths, tmp_path, folder, capsys):
     run_purchase(spark, *paths, folder)
     (tmp_path / "sales.csv").write_text(f"{SALES_HEADER}\n1/5/2024,,rare,,2,,,,\n")
     (tmp_path / "recipes.csv").write_text(f"{RECIPE_HEADER}\nrare,Figs,5\n")
@@ -114,9 +118,27 @@ def test_a_rerun_from_csv_with_other_settings_replaces_everything(spark, paths,
     (forecast,) = read_csv(f"{folder}/report/Forecast by SKU")
     assert forecast == {"Pizza SKU": "rare", "Predicted Units (Next 10 Days)": "20"}
     assert {"Field": "Overall MAPE (%)", "Value": "N/A"} in read_csv(f"{folder}/report/Summary")
+    assert [record["position"] for record in read_csv(f"{folder}/report/Digest")] == ["1", "3", "4"]
+    assert capsys.readouterr().out.endswith("Forecast horizon: 10 days\nTotal unique ingr.: 1\nFigs: 0.129 kg\n")
     assert len(read_csv(f"{folder}/purchase_order")) == len(read_csv(f"{folder}/model_evaluation")) == 1
 
 
+def test_published_outputs_are_listed_and_other_files_stay(spark, paths, tmp_path, capsys):
+    menu = [recipe(*row) for row in [*MENU, ("rare", "Two\nlines", 1)]]
+    recipes_path, folder = write_parquet(tmp_path / "recipes.parquet", menu, schemas.RECIPES), tmp_path / "run"
+    folder.mkdir()
+    (folder / "notes.txt").write_text("mine")
+    contents = rows(publish_run(spark, paths[0], recipes_path, str(folder)))
+    counts = {name: n_rows for name, location, n_rows in contents if (folder / location).is_dir()}
+    assert len(counts) == 19
+    assert counts["purchase_order"] == counts["sheet_purchase_order"] == counts["top_ingredients"] == 4
+    assert (counts["order_digest"], counts["sales_quarantine"], counts["holdout_weekly_forecast"]) == (7, 1, 3)
+    assert (folder / "notes.txt").read_text() == "mine"
+    assert f"Outputs are in {folder}" in capsys.readouterr().out
+    logged = (folder / "run.log").read_text()
+    assert "Kept 402 of 403 order lines" in logged and "no recipe, led by ' padded'" in logged
+
+
 def test_a_missing_column_stops_the_run_before_it_writes(spark, paths, tmp_path, folder):
     incomplete = write_parquet(tmp_path / "recipes.parquet", [], StructType(schemas.RECIPES.fields[:3]))
     with pytest.raises(SystemExit, match=schemas.GRAMS):

@@ -77,11 +77,28 @@ def test_the_order_follows_from_the_daily_forecast(table):
     assert_close(table("weekly_forecast", SKU)["predicted_qty_week"], units)
     exploded = table("clean_recipes", SKU).join(units, how="inner")
     needed = (exploded[GRAMS] * exploded["yhat"]).groupby(exploded["pizza_ingredients"]).sum()
-    for order in ("weekly_purchase_run", "service_level_order"):
-        assert_close(table(order, "ingredient")["required_grams"], needed)
+    assert_close(table("weekly_purchase_run", "ingredient")["required_grams"], needed)
+    assert_close(table("forecast_release_run", SKU)["model_units"], units)
     assert table("order_report", "field").loc["Total Ingredients", "value"] == str(len(needed))
 
 
+def test_the_digest_and_the_published_tables_are_those_of_the_weekly_run(table, result):
+    largest = table("weekly_purchase_run", "rank").head(10)
+    digest = table("order_digest", "position").loc[4:]
+    assert digest["label"].tolist() == largest["ingredient"].tolist()
+    assert digest["value"].tolist() == [f"{kg:.3f} kg" for kg in largest["with_buffer_kg"]]
+    published = table("publish_run_outputs", "output_name")["n_rows"]
+    assert len(published) == 19
+    assert {name: published[name] for name in QUERIES if name in published} == {
+        name: result(name).num_rows for name in published.index if name in QUERIES
+    }
+
+
+def test_the_compared_trend_model_is_the_gap_filled_one(table):
+    coming = table("sarima_cross_validation", SKU, "ds").query("y.isna()")
+    assert_close(coming["trend_yhat"], table("gap_filled_forecast", SKU, "ds").query("method == 'seasonal_trend'")["yhat"])
+
+
 def test_the_daily_plan_is_the_forecast_times_the_recipes(table):
     exploded = table("clean_recipes", SKU).join(table("sku_forecast", SKU), how="inner").reset_index()
     needed = (exploded[GRAMS] * exploded["yhat"]).groupby([exploded["pizza_ingredients"], exploded["ds"]]).sum()

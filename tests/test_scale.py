@@ -12,7 +12,8 @@ from larder.operators.models import gather_histories
 from larder.operators.quality import repeated_lines
 from larder.operators.series import daily_series
 from larder.queries.inputs import Inputs
-from larder.sources.schemas import SKU
+from larder.session import settings_unless_set
+from larder.sources.schemas import GRAMS, SKU
 from tests.builders import line, raw_sales, rows
 
 
@@ -58,6 +59,52 @@ def test_lines_are_combined_before_they_are_shuffled_or_joined(spark, small_data
     assert not any("Join" in step for step in before_shuffle)
 
 
+def can_split_a_hot_key(joined):
+    """Spark splits a skewed join only if each side comes straight from a shuffle that was made for it."""
+    node = joined._jdf.queryExecution().executedPlan().executedPlan()
+    while "Join" not in node.nodeName():
+        node = node.children().head()
+    sides = [node.left(), node.right()]
+    return all("ENSURE_REQUIREMENTS" in side.children().head().simpleString(100) for side in sides)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "all_sources_purchase_run",
+        "approx_ingredient_reach",
+        "daily_ingredient_usage",
+        "forecast_release_run",
+        "ingredient_daily_plan",
+        "model_order_holdout",
+        "order_backtest",
+        "order_revision_delta",
+        "recipe_explosion",
+        "recipe_gap_estimates",
+        "service_level_order",
+        "top_ingredients",
+        "usage_by_recipe_version",
+        "weekly_ingredient_usage",
+        "weekly_order_backfill",
+        "weekly_purchase_run",
+    ],
+)
+def test_a_very_long_recipe_can_be_split(spark, small_data, monkeypatch, name):
+    frame_type, verdicts = type(spark.range(0)), []
+    join = frame_type.join
+
+    def checked_join(left, right, *args):
+        joined = join(left, right, *args)
+        if {SKU, "ingredient", "grams"} <= set(right.columns) or GRAMS in right.columns:
+            verdicts.append(can_split_a_hot_key(joined))
+        return joined
+
+    monkeypatch.setattr(frame_type, "join", checked_join)
+    with settings_unless_set(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        QUERIES[name](spark, small_data)
+    assert verdicts and all(verdicts)
+
+
 def test_losing_amendments_are_dropped_before_the_shuffle(spark, small_data, plan_of):
     planned = steps(plan_of(winning_amendments(Inputs(spark, small_data).amendments())))
     assert planned.index("WindowGroupLimit") < planned.index("Exchange")
