@@ -9,11 +9,15 @@ from larder.queries import sql
 
 
 def assert_matches_statement(actual, name, folder):
+    assert_matches_sql(actual, sql.statement(name), folder)
+
+
+def assert_matches_sql(actual, statement, folder):
     """Check an Arrow table's columns, types and rows against DuckDB over the Parquet files in ``folder``."""
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
-        expected = database.sql(sql.statement(name)).to_arrow_table()
+        expected = database.sql(statement).to_arrow_table()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     pd.testing.assert_frame_equal(_sorted(actual.to_pandas()), _sorted(expected.to_pandas()), rtol=1e-9)
