@@ -12,7 +12,7 @@ from larder.operators.cleaning import assess_sales, cleaned_cells, is_kept
 from larder.operators.exploration import with_hour
 from larder.sources.schemas import SALES_CELL_NAMES, SKU
 from larder.sources.sinks import write_table
-from larder.sources.workspace import scratch_folder
+from larder.sources.workspace import temporary_folder
 
 TALLY_KEYS = {
     "sku_days": (SKU, "order_date", "missing_id", "price_mismatch"),
@@ -41,7 +41,7 @@ class SalesTallies:
             decimal_sum("total_price").alias("total_price"),
             F.grouping_id().alias("tally"),
         )
-        self._stored = write_table(tallies, scratch_folder(raw_sales.sparkSession, "tallies"), ["tally"])
+        self._stored = write_table(tallies, f"{temporary_folder(raw_sales.sparkSession, 'tallies')}/rows", ["tally"])
 
     def assessed(self, name: str) -> DataFrame:
         """A tally of all lines, the dropped ones apart by their ``drop_reason``."""

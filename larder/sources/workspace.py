@@ -43,6 +43,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty ``scratch_folder`` that goes when this application ends."""
+    folder = scratch_folder(spark, purpose)
+    files, path = _locate(spark, folder)
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
+
+
 def job_folder(spark: SparkSession, job: str) -> str:
     """Where a ready-made query keeps its tables: under ``spark.larder.output.dir``, or if that is unset in scratch."""
     output = spark.conf.get(OUTPUT_SETTING, None)
@@ -66,7 +75,8 @@ def stage(frame: DataFrame) -> DataFrame:
     Use it for the lesser side of a join whose other side may have a hot key. Spark then broadcasts it only
     if it is small, and otherwise shuffles both sides afresh, which lets it split that key.
     """
-    spark, path = frame.sparkSession, scratch_folder(frame.sparkSession, "stage")
+    spark = frame.sparkSession
+    path = f"{temporary_folder(spark, 'stage')}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
