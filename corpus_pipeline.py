@@ -7,6 +7,8 @@ rows are treated as the operator of each stage describes, and an empty table sta
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from larder.llm.quality import drop_low_quality, fit_ratio_model, trusted_docume
 from larder.llm.queries import encode_with_digests, read_corpus_table
 from larder.llm.secret_scan import redact_secrets
 from larder.llm.similarity import drop_near_duplicates
+from larder.session import build_session
 from larder.sources.workspace import stage
 
 
@@ -60,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--corpus", required=True, help="folder that holds the input tables")
+    parser.add_argument("--output", required=True, help="new Parquet table for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

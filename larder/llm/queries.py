@@ -19,17 +19,22 @@ from larder.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from larder.llm.similarity import similarity_classes
 from larder.llm.substrings import remove_repeated_passages
 from larder.llm.token_files import read_token_files, write_token_files
-from larder.sources.workspace import scratch_folder
+from larder.sources.workspace import list_files, scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 _FOLDS = 5
+_ONE_TASK_BYTES = range(4 << 20, 128 << 20)
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
-    """One table of a corpus folder."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """One table of a corpus folder. A lone file that may well be one row group is dealt out to all cores."""
+    path = f"{folder}/{name}.parquet"
+    table = spark.read.parquet(path)
+    if len(table.inputFiles()) == 1 and sum(file.size for file in list_files(spark, path)) in _ONE_TASK_BYTES:
+        return table.repartition(spark.sparkContext.defaultParallelism)
+    return table
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,44 @@ def similarity_classes(documents: DataFrame, words: int = 5, scheme: PrefixSchem
     A text that is null or has no word links with nothing. An id on several rows stands for one of their texts,
     always the same. Rows without an id cannot be named and are left out. Other columns are ignored.
     """
+    members, sets = _distinct_sets(documents, words, scheme)
+    components = _components(sets.dropna(subset="tokens"), scheme)
+    classes = _with_components(sets.select("doc_id", F.col("size").alias("n_shingles")), components)
+    classes = join_side(classes.withColumnRenamed("doc_id", "original"))
+    return members.join(classes, "original").select("doc_id", "n_shingles", "component_id", "n_rows")
+
+
+class SimilarPairs(NamedTuple):
+    """``members`` maps each ``doc_id`` to the ``original`` of its text; ``links`` joins originals."""
+
+    members: DataFrame
+    links: DataFrame
+
+
+def similar_pairs(documents: DataFrame, words: int = 5, scheme: PrefixScheme = PrefixScheme()) -> SimilarPairs:
+    """Every link of ``similarity_classes`` between different texts, as ``left``, ``right`` and ``jaccard``.
+
+    Exact copies are not expanded into pairs. The work grows with the number of links, so where only the groups
+    matter, use ``similarity_classes``.
+    """
+    members, sets = _distinct_sets(documents, words, scheme)
+    sets = sets.dropna(subset="tokens")
+    entries = stage(_entries(sets, scheme))
+    return SimilarPairs(members.drop("n_rows"), _verified(_candidates(entries, entries), sets, scheme))
+
+
+def drop_near_duplicates(documents: DataFrame, words: int = 5, scheme: PrefixScheme = PrefixScheme()) -> DataFrame:
+    """One row of the least id in each of the ``similarity_classes``, and all rows without an id, with all columns."""
+    classes = stage(similarity_classes(documents, words, scheme))
+    is_first, is_repeated = F.col("doc_id") == F.col("component_id"), F.col("n_rows") > 1
+    single = documents.join(join_side(classes.where(~is_first | is_repeated).select("doc_id")), "doc_id", "anti")
+    repeated = documents.join(join_side(classes.where(is_first & is_repeated).select("doc_id")), "doc_id", "semi")
+    standing = repeated.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.md5(whole_text())).alias("row"))
+    return standing.select("row.*").unionByName(single).select(*(f"`{name}`" for name in documents.columns))
+
+
+def _distinct_sets(documents: DataFrame, words: int, scheme: PrefixScheme) -> tuple[DataFrame, DataFrame]:
+    """Each id with the ``original`` of its text and its ``n_rows``, and the ``shared_shingles`` of the originals."""
     texts = documents.select(F.col("doc_id").cast("long"), whole_text()).where(F.col("doc_id").isNotNull())
     texts = texts.withColumn("digest", F.unhex(F.md5("text")))
     versions, corpus = measured(_versions(texts), bytes=F.sum("bytes"))
@@ -51,21 +90,7 @@ def similarity_classes(documents: DataFrame, words: int = 5, scheme: PrefixSchem
     may_link = (F.col("size") > 0) & (100 * F.size("tokens").cast("long") >= scheme.percent * F.col("size"))
     sets = shared_shingles(searched, words, corpus["bytes"] or 0, texts)
     sets = stage(sets.withColumn("tokens", F.when(may_link, F.col("tokens"))))
-    components = _components(sets.where(F.col("tokens").isNotNull()), scheme)
-
-    classes = _with_components(sets.select("doc_id", F.col("size").alias("n_shingles")), components)
-    classes = join_side(classes.withColumnRenamed("doc_id", "original"))
-    return versions.where("stands").join(classes, "original").select("doc_id", "n_shingles", "component_id", "n_rows")
-
-
-def drop_near_duplicates(documents: DataFrame, words: int = 5, scheme: PrefixScheme = PrefixScheme()) -> DataFrame:
-    """One row of the least id in each of the ``similarity_classes``, and all rows without an id, with all columns."""
-    classes = stage(similarity_classes(documents, words, scheme))
-    is_first, is_repeated = F.col("doc_id") == F.col("component_id"), F.col("n_rows") > 1
-    single = documents.join(join_side(classes.where(~is_first | is_repeated).select("doc_id")), "doc_id", "anti")
-    repeated = documents.join(join_side(classes.where(is_first & is_repeated).select("doc_id")), "doc_id", "semi")
-    standing = repeated.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.md5(whole_text())).alias("row"))
-    return standing.select("row.*").unionByName(single).select(*(f"`{name}`" for name in documents.columns))
+    return versions.where("stands").select("doc_id", "original", "n_rows"), sets
 
 
 def _versions(texts: DataFrame) -> DataFrame:
@@ -83,14 +108,13 @@ def _versions(texts: DataFrame) -> DataFrame:
 
 def _components(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """Connects with pivots for as long as that halves the comparisons left, then makes all the remaining ones."""
-    entries = prefix_signatures(sets, scheme).select("*", F.col("doc_id").alias("component_id"))
-    entries, index = measured(entries.withColumn("outsider", F.lit(True)), entries=F.count("*"))
+    entries, index = measured(_entries(sets, scheme), entries=F.count("*"))
     components = sets.select("doc_id", F.col("doc_id").alias("component_id")).limit(0)
     # The first pivots are the sets with the least of their own, which resemble the most; later ones are arbitrary.
     preference, before = F.col("size") / F.col("reach"), math.inf
     for attempt in count():
         links = _verified(_candidates(_pivots(entries, preference), entries), sets, scheme)
-        components = connected_components(components.union(links))
+        components = connected_components(components.union(links.drop("jaccard")))
         entries = _unsettled(_with_components(entries.select("signature", "doc_id", "size", "reach"), components))
         entries, left = measured(entries, comparisons=F.sum(F.when(F.col("outsider"), F.col("n_entries"))))
         if not left["comparisons"]:
@@ -99,7 +123,12 @@ def _components(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
             break
         preference, before = F.xxhash64("doc_id", F.lit(attempt)), left["comparisons"]
     links = _verified(_candidates(entries.where("outsider"), entries), sets, scheme)
-    return connected_components(components.union(links))
+    return connected_components(components.union(links.drop("jaccard")))
+
+
+def _entries(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
+    """The signatures of all sets, each of which is still a component of its own."""
+    return prefix_signatures(sets, scheme).withColumns({"component_id": F.col("doc_id"), "outsider": F.lit(True)})
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -151,6 +180,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, scheme: PrefixScheme) -> D
         return sets.select("doc_id", "size", "tokens").toDF(name, f"{name}_size", f"{name}_tokens")
 
     overlap = F.size(F.array_intersect("left_tokens", "right_tokens")).cast("long")
+    union = F.col("left_size") + F.col("right_size") - overlap
     similar = (100 + scheme.percent) * overlap >= scheme.percent * (F.col("left_size") + F.col("right_size"))
     pairs = side("left").join(join_side(candidates), "left").join(side("right"), "right")
-    return pairs.where(similar).select("left", "right")
+    return pairs.where(similar).select("left", "right", (overlap / union).alias("jaccard"))

@@ -1,4 +1,4 @@
-"""The ready-made reports on the smallest data folder, against brute force, the tokenizer library and labels."""
+"""The ready-made reports on the smallest data folder, against their SQL, brute force, the tokenizer library and labels."""
 
 import hashlib
 import re
@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from larder.llm import queries
+from larder.llm import queries, statements
 from larder.llm.encoder import tokenizer_file
+from tests.expected import assert_matches_sql
 from tests.llm import brute_force
 from tests.llm.corpus import in_order, rows_of
 
@@ -42,6 +43,19 @@ def test_quality_counts_and_labels(spark, small_data, rows):
     assert np.mean([kept[doc_id] == quality for doc_id, quality in labels]) >= 0.95
 
 
+@pytest.mark.parametrize(
+    ("report", "statement"),
+    [
+        (queries.benchmark_contamination, statements.BENCHMARK_CONTAMINATION),
+        (queries.repeated_passages, statements.REPEATED_PASSAGES),
+        (queries.near_duplicate_classes, statements.NEAR_DUPLICATE_CLASSES),
+    ],
+    ids=["contamination", "passages", "classes"],
+)
+def test_a_report_matches_its_statement(spark, small_data, report, statement):
+    assert_matches_sql(report(spark, small_data).toArrow(), statement, small_data)
+
+
 def test_benchmark_contamination(spark, small_data, rows):
     items = stored(small_data, "benchmark", "item_id", "text")
     expected = [

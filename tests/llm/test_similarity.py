@@ -9,7 +9,7 @@ from larder.llm import similarity
 from larder.llm.components import connected_components
 from larder.llm.prefixes import PrefixScheme, prefix_signatures
 from larder.llm.shingles import first_token
-from larder.llm.similarity import drop_near_duplicates, similarity_classes
+from larder.llm.similarity import drop_near_duplicates, similar_pairs, similarity_classes
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, rows_of, table, text, without_broadcasts
 
@@ -68,6 +68,14 @@ def test_similar_sets_share_a_signature_within_reach(spark, scheme):
             assert any(reach >= size_b and reaches[b].get(key, 0) >= size_a for key, reach in reaches[a].items())
 
 
+def test_every_link_between_different_texts_is_listed_once(spark):
+    words = prose(1, 12)
+    rows = enumerate(" ".join(words[:length]) for length in (12, 11, 10, 9, 12))
+    members, links = similar_pairs(documents(spark, rows))
+    assert rows_of(members) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 0)]
+    assert rows_of(links) == [(0, 1, 7 / 8), (0, 2, 6 / 8), (1, 2, 6 / 7), (2, 3, 5 / 6)]
+
+
 def test_one_row_of_each_class_stays(spark):
     first, second = text(1, 100), text(2, 100)
     rows = [(4, first), (2, f"{first} more"), (7, second), (7, second), (9, second), (5, None), (6, None), (None, first)]
