@@ -7,12 +7,28 @@ is built-in expressions, and judging needs no shuffle.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.expressions import NON_SPACE, around, let, matches, positions, space_words, whole_text
+from larder.llm.expressions import (
+    NON_SPACE,
+    PUNCTUATION,
+    WORD_CHARACTER,
+    around,
+    constant_array,
+    let,
+    mark_hash,
+    mark_position,
+    marks,
+    matches,
+    space_words,
+    whole_text,
+    window_hashes,
+)
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -20,8 +36,7 @@ MIN_LOG_RATIO = -0.25
 
 _REPEAT_WINDOW = 5
 _SYMBOL = r"[#*$%&|<>]"
-# A run of letters, digits and non-ASCII characters, or a run of ASCII punctuation.
-_TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
+_TOKEN = f"{WORD_CHARACTER}+|{PUNCTUATION}+"
 # Weights are whole millionths of a nat, so a text's sum is exact.
 _WEIGHT_UNIT = 1_000_000
 
@@ -49,17 +64,18 @@ def fit_ratio_model(corpus: DataFrame, trusted: DataFrame, buckets: int = 1 << 1
     The trusted counts are smoothed toward the raw distribution by one n-gram per bucket. Without trusted
     text all weights are therefore 0, and only the base rules reject anything. Repeated rows count each time.
     """
-
-    def ngrams(texts: DataFrame, is_trusted: bool) -> DataFrame:
-        hashes = texts.select(F.explode(_ngram_hashes(whole_text())).alias("hash"))
-        return hashes.select(F.pmod("hash", F.lit(buckets)).alias("bucket"), F.lit(is_trusted).alias("is_trusted"))
-
-    counts = (
-        ngrams(corpus, False)
-        .union(ngrams(trusted, True))
-        .groupBy("bucket")
-        .agg((F.count_if(~F.col("is_trusted")) + 1).alias("raw"), F.count_if("is_trusted").alias("trusted"))
-    )
+    if buckets.bit_count() != 1:
+        raise ValueError(f"buckets must be a power of two, got {buckets}")
+
+    def counted(texts: DataFrame, name: str) -> DataFrame:
+        pairs = F.inline(F.arrays_zip("tokens", _successors(F.col("tokens")))).alias("token", "successor")
+        successor = F.when(F.col("successor").isNotNull(), F.hash("successor"))
+        bucket = F.explode(F.array(*_buckets(F.hash("token"), successor, buckets))).alias("bucket")
+        tokens = texts.select(matches(whole_text(), _TOKEN).alias("tokens"))
+        return tokens.select(pairs).select(bucket).dropna().groupBy("bucket").agg(F.count("*").alias(name))
+
+    counts = counted(corpus, "raw").join(counted(trusted, "trusted"), "bucket", "full").fillna(0)
+    counts = counts.withColumn("raw", F.col("raw") + 1)
     all_buckets = Window.partitionBy()
     raw = F.col("raw") / F.sum("raw").over(all_buckets)
     target = (F.col("trusted") + buckets * raw) / (F.sum("trusted").over(all_buckets) + buckets)
@@ -76,8 +92,8 @@ def assess_quality(documents: DataFrame, model: RatioModel, min_log_ratio: float
     mean log ratio per n-gram is ``min_log_ratio`` or more. A null text is empty: all is 0 and it fails.
     Repeated rows and null ids pass through; other columns are ignored.
     """
-    text = whole_text()
-    measures = documents.select("doc_id", _base_counts(text).alias("base"), _log_ratio(text, model).alias("log_ratio"))
+    text, texts = F.col("text"), documents.select("doc_id", whole_text())
+    measures = texts.select("doc_id", _base_counts(text).alias("base"), _log_ratio(text, model).alias("log_ratio"))
     failed = _fails_base(F.col("base.n_words"), F.col("base.n_repeat_words"))
     kept = ~failed & (F.col("log_ratio") >= min_log_ratio)
     return measures.select("doc_id", "base.*", failed.alias("base_failed"), kept.alias("kept"), "log_ratio")
@@ -89,24 +105,30 @@ def drop_low_quality(documents: DataFrame, model: RatioModel, min_log_ratio: flo
     return documents.where((_log_ratio(whole_text(), model) >= min_log_ratio) & ~failed)
 
 
-def _ngram_hashes(text: Column) -> Column:
-    def with_bigrams(unigrams: Column) -> Column:
-        pairs = F.greatest(F.size(unigrams) - 1, F.lit(0))
-        bigrams = F.zip_with(F.slice(unigrams, 1, pairs), F.slice(unigrams, 2, pairs), lambda a, b: F.xxhash64(a, b))
-        return F.concat(unigrams, bigrams)
+def _token_hashes(text: Column) -> Column:
+    return F.transform(matches(text, _TOKEN), lambda token: F.hash(token))
+
 
-    return let(F.transform(matches(text, _TOKEN), lambda token: F.xxhash64(token)), with_bigrams)
+def _successors(tokens: Column) -> Column:
+    return F.slice(tokens, 2, F.size(tokens))
+
+
+def _buckets(token: Column, successor: Column, buckets: int) -> list[Column]:
+    """The buckets of a unigram and of its bigram, from the hashes of two tokens. A last token has no bigram."""
+    return [ngram.bitwiseAND(buckets - 1) for ngram in (token, F.shiftright(token, 11).bitwiseXOR(successor))]
 
 
 def _log_ratio(text: Column, model: RatioModel) -> Column:
     def mean_weight(weights: Column, hashes: Column) -> Column:
-        buckets, zero = F.lit(len(model.weights)), F.lit(0).cast("long")
-        total = F.aggregate(hashes, zero, lambda so_far, ngram: so_far + weights[F.pmod(ngram, buckets)])
-        return total / F.greatest(F.size(hashes), F.lit(1)) / _WEIGHT_UNIT
+        def weight(token: Column, successor: Column) -> Column:
+            unigram, bigram = _buckets(token, successor, len(model.weights))
+            return weights[unigram] + F.coalesce(weights[bigram], F.lit(0))
+
+        total = F.aggregate(F.zip_with(hashes, _successors(hashes), weight), F.lit(0).cast("long"), operator.add)
+        return total / F.greatest(2 * F.size(hashes) - 1, F.lit(1)) / _WEIGHT_UNIT
 
-    # One string that Spark folds into a constant array; a list literal costs a JVM call per element.
-    table = F.split(F.lit(",".join(map(str, model.weights))), ",").cast("array<long>")
-    return let(table, lambda weights: let(_ngram_hashes(text), lambda hashes: mean_weight(weights, hashes)))
+    table = constant_array(model.weights)
+    return let(table, lambda weights: let(_token_hashes(text), lambda hashes: mean_weight(weights, hashes)))
 
 
 def _fails_base(n_words: Column, n_repeat_words: Column) -> Column:
@@ -129,22 +151,29 @@ def _base_counts(text: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Only texts that have such a window are sorted."""
+    """How many words lie in a window that occurs twice. Only windows with equal hashes are compared as text."""
 
-    def covered_words(ordered: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
-            return (F.get(ordered, index - 1).text == entry.text) | (F.get(ordered, index + 1).text == entry.text)
+    def spelled_out(start: Column) -> Column:
+        text = F.concat_ws(" ", *around(words, start, range(_REPEAT_WINDOW)))
+        return F.struct(text.alias("text"), start.alias("start"))
 
-        starts = F.filter(ordered, has_twin)["start"]
+    def count(hashes: Column) -> Column:
+        suspects = F.transform(_with_twins(marks(hashes), mark_hash), mark_position)
+        starts = _with_twins(F.transform(suspects, spelled_out), lambda entry: entry["text"])["start"]
         covered = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + _REPEAT_WINDOW - 1)))
-        return F.size(F.array_distinct(covered))
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(F.size(F.array_distinct(covered)))
+
+    return let(window_hashes(words, _REPEAT_WINDOW), count)
+
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, start: F.struct(window.alias("text"), start.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(F.sort_array(numbered), covered_words))
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose ``key``, by which they must sort first, is also that of another."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(entry: Column, index: Column) -> Column:
+            return key(entry).isin(*map(key, around(ordered, index, range(-1, 2, 2))))
 
-    def window_at(start: Column) -> Column:
-        return F.array_join(F.array(*around(words, start, range(_REPEAT_WINDOW))), " ")
+        return F.filter(ordered, has_twin)
 
-    return let(F.transform(positions(F.size(words) - _REPEAT_WINDOW + 1), window_at), count)
+    return let(F.sort_array(entries), among)
