@@ -146,11 +146,12 @@ def _pivots(entries: DataFrame, preference: Column) -> DataFrame:
 def _unsettled(entries: DataFrame) -> DataFrame:
     """The entries that could still link components. An ``outsider`` is not of its signature's largest component."""
     extremes = [F.min("size").alias("size"), F.max("reach").alias("reach")]
+    largest = F.max(F.struct("n_entries", "component_id")).alias("top")
     signatures = (
         entries.groupBy("signature", "component_id")
         .agg(F.count("*").alias("n_entries"), *extremes)
         .groupBy("signature")
-        .agg(F.sum("n_entries").alias("n_entries"), F.max(F.struct("n_entries", "component_id")).alias("top"), *extremes)
+        .agg(F.sum("n_entries").alias("n_entries"), largest, *extremes)
         .where(F.col("n_entries") > F.col("top.n_entries"))
         .withColumnsRenamed({"size": "least_size", "reach": "greatest_reach"})
     )

@@ -1,4 +1,4 @@
-"""The ready-made reports on the smallest data folder, against their SQL, brute force, the tokenizer library and labels."""
+"""The ready-made reports on the smallest data folder, against SQL, brute force, the tokenizers and labels."""
 
 import hashlib
 import re

@@ -16,7 +16,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, in_order, rows_of, text
 
 def der(tag, *parts):
     content = b"".join(parts)
-    return bytes([tag]) + (bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2, "big")) + content
+    length = bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2, "big")
+    return bytes([tag]) + length + content
 
 
 def integers(*values):
@@ -28,7 +29,8 @@ def ssh_strings(*values):
 
 
 def armoured(key, label="PRIVATE KEY"):
-    return "\n".join([f"-----BEGIN {label}-----", *textwrap.wrap(base64.b64encode(key).decode(), 64), f"-----END {label}-----"])
+    lines = textwrap.wrap(base64.b64encode(key).decode(), 64)
+    return "\n".join([f"-----BEGIN {label}-----", *lines, f"-----END {label}-----"])
 
 
 def web_token(header, signature_bytes):
@@ -37,13 +39,14 @@ def web_token(header, signature_bytes):
 
 
 P, Q = 3**200, 5**140
+SSH_HEADER = b"openssh-key-v1\0" + ssh_strings(b"none", b"none", b"") + b"\0\0\0\1"
 KEYS = {
     "rsa_key": der(0x30, integers(0, P * Q, 65537, 7, P, Q, 1, 1, 1)),
     "dsa_key": der(0x30, integers(0, 2 * Q + 1, Q, 2, 3, 4)),
     "ec_key": der(0x30, integers(1), der(4, bytes(range(32))), der(0xA0, der(6, b"\x2a\x01"))),
     "pkcs8_key": der(0x30, integers(0), der(0x30, der(6, b"\x2b\x65\x70")), der(4, der(4, bytes(32)))),
     "encrypted_key": der(0x30, der(0x30, der(6, bytes.fromhex("2a864886f70d01050d"))), der(4, bytes(64))),
-    "openssh_key": b"openssh-key-v1\0" + ssh_strings(b"none", b"none", b"") + b"\0\0\0\1" + ssh_strings(b"p" * 51, b"s" * 99),
+    "openssh_key": SSH_HEADER + ssh_strings(b"p" * 51, b"s" * 99),
 }
 
 
@@ -78,7 +81,8 @@ def test_look_alikes_are_not_reported():
     public = der(0x30, der(0x30, der(6, b"\x2b\x65\x70")), der(3, bytes(33)))
     wrong_modulus = der(0x30, integers(0, P * Q + 2, 65537, 7, P, Q, 1, 1, 1))
     wrong_nesting = KEYS["ec_key"][:-3] + b"\x09" + KEYS["ec_key"][-2:]
-    for data in [public, wrong_modulus, wrong_nesting, random.Random(1).randbytes(9000), *(k[:-30] for k in KEYS.values())]:
+    cut_short = [key[:-30] for key in KEYS.values()]
+    for data in [public, wrong_modulus, wrong_nesting, random.Random(1).randbytes(9000), *cut_short]:
         assert found(armoured(data)) == []
 
 

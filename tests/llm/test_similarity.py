@@ -78,8 +78,8 @@ def test_every_link_between_different_texts_is_listed_once(spark):
 
 def test_one_row_of_each_class_stays(spark):
     first, second = text(1, 100), text(2, 100)
-    rows = [(4, first), (2, f"{first} more"), (7, second), (7, second), (9, second), (5, None), (6, None), (None, first)]
-    corpus = documents(spark, [*rows, (8, "one text"), (8, "another")])
+    rows = [(4, first), (2, f"{first} more"), (7, second), (7, second), (9, second), (5, None), (6, None)]
+    corpus = documents(spark, [*rows, (None, first), (8, "one text"), (8, "another")])
     kept = drop_near_duplicates(corpus)
     assert kept.columns == corpus.columns
     assert rows_of(kept, "doc_id") == [(2,), (5,), (6,), (7,), (8,), (None,)]

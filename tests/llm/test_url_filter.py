@@ -26,7 +26,8 @@ def test_canonical_urls(spark):
         "example.org/a": None,
         None: None,
     }
-    assert rows_of(pages(spark, enumerate(spellings)), "url", canonical_url(F.col("url"))) == in_order(spellings.items())
+    found = rows_of(pages(spark, enumerate(spellings)), "url", canonical_url(F.col("url")))
+    assert found == in_order(spellings.items())
 
 
 def test_the_longest_rule_wins_and_the_list_decides_the_rest(spark):
@@ -44,7 +45,7 @@ def test_the_longest_rule_wins_and_the_list_decides_the_rest(spark):
         ("", "", "", None, ALLOW),
         (None, "", "", None, ALLOW),
     ]
-    listed = ["http://example.org/listed", "http://example.org/listed", "http://example.com/EN/listed", None, "no scheme"]
+    listed = ["http://example.org/listed", "http://example.com/EN/listed", None, "no scheme"] * 2
     rows = [(page_id, case[0]) for case in cases for page_id in (1, 1, None)]
     judged = judge_urls(pages(spark, rows), pages(spark, enumerate(listed)), RULES)
     expected = in_order((page_id, *case[1:]) for case in cases for page_id in (1, 1, None))
