@@ -61,9 +61,8 @@ def service_level_order(series: DataFrame, recipes: DataFrame, settings: Setting
             round_half_even(decimal_sum("grams * units"), 3).alias("required_grams"),
             round_half_even(F.sqrt(F.sum(F.pow(grams * F.col("deviation"), 2))), 3).alias("deviation_grams"),
         )
-        .withColumns(
-            {"low_grams": F.rint(at_least_zero(required - margin)), "order_grams": F.rint(at_least_zero(required + margin))}
-        )
+        .withColumn("low_grams", F.rint(at_least_zero(required - margin)))
+        .withColumn("order_grams", F.rint(at_least_zero(required + margin)))
         .withColumns(
             {
                 "order_kg": ordered / GRAMS_PER_KG,

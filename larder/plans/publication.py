@@ -65,8 +65,8 @@ def publish_run(
 def _contents(spark: SparkSession, folder: str) -> DataFrame:
     def counted(name: str, location: str) -> DataFrame:
         # Counting needs no column, so no schema has to be inferred.
-        reader, path = spark.read.schema("unused string"), f"{folder}/{location}"
-        table = reader.options(**CSV_DIALECT, multiLine=True).csv(path) if name in _CSV_OUTPUTS else reader.parquet(path)
+        options = {"format": "csv", "multiLine": True, **CSV_DIALECT} if name in _CSV_OUTPUTS else {"format": "parquet"}
+        table = spark.read.load(f"{folder}/{location}", schema="unused string", **options)
         return table.agg(F.lit(name), F.lit(location), F.count("*")).toDF("output_name", "location", "n_rows")
 
     return reduce(DataFrame.union, (counted(*output) for output in (_PARQUET_OUTPUTS | _CSV_OUTPUTS).items()))

@@ -186,7 +186,8 @@ class KeyedTable:
         contents.schema = contents.schema or rows.schema.jsonValue()
         target = f"{self.path}/rows/{contents.version:08d}-{uuid.uuid4().hex[:8]}"
         # Rebalancing gives each partition few files, and splits one that is too large for a task.
-        rows.withColumn(_PART, F.expr(contents.layout)).hint("rebalance", _PART).write.partitionBy(_PART).parquet(target)
+        balanced = rows.withColumn(_PART, F.expr(contents.layout)).hint("rebalance", _PART)
+        balanced.write.partitionBy(_PART).parquet(target)
         for path in glob_paths(self.spark, f"{target}/{_PART}=*"):
             partition = path.rpartition("=")[2]
             contents.partitions.setdefault(partition, []).append((_folder(path), (appends or {}).get(partition, 1)))

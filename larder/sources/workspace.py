@@ -117,7 +117,10 @@ def list_files(spark: SparkSession, folder: str) -> list[StoredFile]:
     """The files directly in ``folder``, also the empty and hidden ones that Spark's readers skip."""
     files, path = _locate(spark, folder)
     found = ((status, status.getPath()) for status in files.listStatus(path) if status.isFile())
-    return [StoredFile(at.toUri().toASCIIString(), at.getName(), s.getLen(), s.getModificationTime()) for s, at in found]
+    return [
+        StoredFile(place.toUri().toASCIIString(), place.getName(), status.getLen(), status.getModificationTime())
+        for status, place in found
+    ]
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:

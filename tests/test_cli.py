@@ -64,7 +64,8 @@ def test_query(spark, sales, tmp_path, folder):
 def test_query_keeps_the_side_tables_of_a_job(spark, sales, recipes, tmp_path, folder):
     for name in ("model_order_holdout", "order_report"):
         main(["query", name, "--data", str(tmp_path), "--output", folder])
-    assert read_csv(f"{folder}/jobs/model_order_holdout/weekly_forecast") == [{schemas.SKU: "a", "predicted_qty_week": "14"}]
+    forecast = read_csv(f"{folder}/jobs/model_order_holdout/weekly_forecast")
+    assert forecast == [{schemas.SKU: "a", "predicted_qty_week": "14"}]
     assert read_csv(f"{folder}/jobs/order_report/Digest")[-1]["value"] == "0.231 kg"
 
 

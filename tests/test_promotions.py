@@ -17,7 +17,8 @@ def priced(sku, on, quantity, price):
 
 
 def test_a_run_skips_days_without_a_price_and_ends_at_a_regular_one(spark):
-    regular = [priced("a", on, 2, 10) for on in (3, 4, 5, 6, 34, 35, 36)] + [priced("a", 1, 99, 10), priced("a", 2, 10, 10)]
+    regular = [priced("a", on, 2, 10) for on in (3, 4, 5, 6, 34, 35, 36)]
+    regular += [priced("a", 1, 99, 10), priced("a", 2, 10, 10)]
     offers = [priced("a", 30, 4, 8.5), priced("a", 31, 50, 0), priced("a", 33, 5, 5), priced("a", 33, 3, None)]
     tied = [priced("b", on, 1, price) for on, price in ((0, 10), (1, 10), (2, 5), (2, 10), (3, 8.51))]
     (run,) = rows(promotions(offer_days(sales(spark, regular + offers + tied))))
@@ -26,7 +27,7 @@ def test_a_run_skips_days_without_a_price_and_ends_at_a_regular_one(spark):
 
 def test_the_regular_price_of_two_days_is_the_higher(spark):
     days = offer_days(sales(spark, [priced("a", 0, 1, 5), priced("a", 28, 1, 10), priced("a", 57, 1, 5)]))
-    assert rows(days, "ds", "regular_price", "is_offer") == [(day(0), 10, True), (day(28), 10, False), (day(57), 5, False)]
+    assert rows(days.drop(SKU, "y", "price")) == [(day(0), 10, True), (day(28), 10, False), (day(57), 5, False)]
 
 
 def test_holidays(spark):

@@ -96,7 +96,8 @@ def test_the_digest_and_the_published_tables_are_those_of_the_weekly_run(table,
 
 def test_the_compared_trend_model_is_the_gap_filled_one(table):
     coming = table("sarima_cross_validation", SKU, "ds").query("y.isna()")
-    assert_close(coming["trend_yhat"], table("gap_filled_forecast", SKU, "ds").query("method == 'seasonal_trend'")["yhat"])
+    modelled = table("gap_filled_forecast", SKU, "ds").query("method == 'seasonal_trend'")
+    assert_close(coming["trend_yhat"], modelled["yhat"])
 
 
 def test_the_daily_plan_is_the_forecast_times_the_recipes(table):

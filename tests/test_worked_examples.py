@@ -1,7 +1,6 @@
 """Results worked out by hand, each on the boundary of its rule."""
 
 import pyarrow as pa
-import pytest
 
 from larder.operators import coverage, exploration, forecasting, quality, replay, usage
 from larder.operators.catalog import recipe_gaps, sku_catalog
@@ -57,7 +56,8 @@ def test_a_year_ago_is_52_weeks_ago(spark):
 def test_the_backtest_orders_from_what_had_arrived_and_scores_finished_weeks(spark):
     lines = [line("a", 0, 2), line("a", 1, 50, received_at=noon(7)), line("a", 13, 20)]
     arrivals = replay.weekly_arrivals(raw_sales(spark, lines))
-    assert rows(replay.order_backtest(arrivals, recipes(spark, [("a", "Salt", 10)]))) == [(day(7), "Salt", 154, 200, 0, 46)]
+    weeks = replay.order_backtest(arrivals, recipes(spark, [("a", "Salt", 10)]))
+    assert rows(weeks) == [(day(7), "Salt", 154, 200, 0, 46)]
 
 
 def test_a_change_order_shows_new_dropped_and_changed_ingredients(spark, tmp_path):
@@ -95,7 +95,8 @@ def test_volume_ties_go_by_id_and_calendar_days_run_to_the_last_sale_of_all(spar
 
 def test_the_same_month_of_different_years_is_one_row(spark):
     lines = [line(on=30), line(on=31, quantity=2), line(on=366, quantity=4), line(pizza_category=None)]
-    assert rows(exploration.monthly_category_units(sales(spark, lines))) == [(1, "Garden", 5), (1, "Unknown", 1), (2, "Garden", 2)]
+    months = exploration.monthly_category_units(sales(spark, lines))
+    assert rows(months) == [(1, "Garden", 5), (1, "Unknown", 1), (2, "Garden", 2)]
 
 
 def test_nineteen_sale_days_take_the_mean_and_twenty_do_not(spark):
@@ -123,7 +124,8 @@ def test_the_column_profile_tells_null_blank_and_unreadable_apart(spark):
 def test_gaps_are_filled_from_other_sizes_by_their_weight(spark):
     sizes = {"fig_s": "S", "fig_m": "M", "fig_l": "L", "fig_xl": "XL", "ham_l": "L"}
     sold = sales(spark, [line(sku, quantity=2, pizza_name=sku[:3], pizza_size=size) for sku, size in sizes.items()])
-    known = [("fig_s", "Figs", 4), ("fig_s", "Figs", 6), ("fig_s", "Dough", 90), ("fig_m", "Dough", 200), ("ham_l", "Ham", 400)]
+    known = [("fig_s", "Figs", 4), ("fig_s", "Figs", 6), ("fig_s", "Dough", 90)]
+    known += [("fig_m", "Dough", 200), ("ham_l", "Ham", 400)]
     menu = recipes(spark, [*known, ("fig_m", "Figs", "pinch"), ("ham_l", "Salt", -1), ("unsold", "Figs", 0)])
     assert rows(recipe_gaps(sku_catalog(sold, menu), menu)) == [
         ("fig_l", "Dough", "no_recipe", 2, 380, 760),
@@ -152,7 +154,9 @@ def test_only_short_histories_are_replaced_by_their_mean(spark, folder):
 
 
 def test_the_order_from_all_sources(spark, folder):
-    lines = [*(line("daily", on, 2, line_id=on) for on in range(19)), line("rare", line_id=50), line("voided", line_id=51)]
+    menu = [recipe("daily", "Dough", 100), recipe("rare", "Ham", 9), recipe("voided", "Salt", 1)]
+    lines = [line("daily", on, 2, line_id=on) for on in range(19)]
+    lines += [line("rare", line_id=50), line("voided", line_id=51)]
     corrections = [
         amendment(1, line_id=50, at=1, sku="rare", quantity=3),
         amendment(2, line_id=51, at=1, kind="void"),
@@ -161,15 +165,17 @@ def test_the_order_from_all_sources(spark, folder):
     upload = f"{SALES_HEADER}\n1/20/2024,,daily,,2,,,,\n1/1/2024,,rare,,1,,,,\nragged"
     order = run_all_sources(
         raw_sales(spark, lines),
-        frame(spark, [recipe("daily", "Dough", 100), recipe("rare", "Ham", 9), recipe("voided", "Salt", 1)], schemas.RECIPES),
+        frame(spark, menu, schemas.RECIPES),
         frame(spark, corrections, schemas.AMENDMENTS),
         frame(spark, [sheet(1, upload), sheet(2, upload), sheet(3, "no header")], schemas.SHEETS),
         frame(spark, [sheet(1, f"{RECIPE_HEADER}\nrare,Dough,10")], schemas.SHEETS),
         folder,
     )
     assert rows(order) == [(1, "Dough", 2, 3, 280, 1680, 1848, 1.848)]
-    assert sorted(record["method"] for record in read_csv(f"{folder}/model_evaluation")) == ["mean_fallback", "seasonal_trend"]
-    assert rows(spark.read.parquet(f"{folder}/quarantine/amendments"), "amendment_id", "reason") == [(3, "unknown_kind")]
+    methods = {record[SKU]: record["method"] for record in read_csv(f"{folder}/model_evaluation")}
+    assert methods == {"rare": "mean_fallback", "daily": "seasonal_trend"}
+    set_aside = spark.read.parquet(f"{folder}/quarantine/amendments")
+    assert rows(set_aside, "amendment_id", "reason") == [(3, "unknown_kind")]
     assert rows(spark.read.parquet(f"{folder}/quarantine/sales_records"), "sheet_id", "reason") == [
         (1, "ragged_record"),
         (2, "ragged_record"),
