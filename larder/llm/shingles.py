@@ -7,13 +7,12 @@ identify it. Sorting tokens therefore puts rare shingles first, in the same orde
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from larder.llm.arrays import RabinKarp, lists, offsets, ranges, run_bounds, text_slices, word_hashes
 from larder.llm.hot_keys import find, hot_keys
@@ -21,7 +20,8 @@ from larder.llm.hot_keys import find, hot_keys
 _IDENTITY_BITS = 58
 _MAX_LEVEL = 31
 _TEXT_BYTES_PER_BUCKET = 8 << 20
-_DEALT = "bucket int, size long, doc_ids array<long>, tokens array<long>"
+_SPREAD = np.int64(0x2545F4914F6CDD1D)
+_BLOCKS = "bucket int, counted boolean, owners array<long>, tokens array<long>"
 
 
 def first_token(frequency: np.ndarray | int) -> np.ndarray:
@@ -32,9 +32,9 @@ def first_token(frequency: np.ndarray | int) -> np.ndarray:
 def shared_shingles(texts: DataFrame, words: int, text_bytes: int, corpus: DataFrame) -> DataFrame:
     """Per ``doc_id``: ``size``, its number of distinct shingles, and the sorted ``tokens`` of those that others have.
 
-    Shingles are counted in hash buckets, as many as keep each bucket small for ``text_bytes`` of text. The hot
-    shingles of ``corpus``, from which ``texts`` were drawn, are known beforehand and skip the count, so no
-    bucket swells.
+    Shingles are counted in buckets of shingles and then gathered in buckets of documents, as many as keep each
+    bucket small for ``text_bytes`` of text. The hot shingles of ``corpus``, from which ``texts`` were drawn, are
+    known beforehand and skip the count, so no bucket swells. Rows that share an id must have the same text.
     """
     spark = texts.sparkSession
     hot = spark.sparkContext.broadcast(hot_keys(corpus, lambda batch: _shingles(batch, words)[0]))
@@ -45,16 +45,14 @@ def shared_shingles(texts: DataFrame, words: int, text_bytes: int, corpus: DataF
         for batch in text_slices(batches):
             yield from _deal(batch, words, buckets, *hot.value)
 
-    tokens = F.sort_array(F.array_distinct(F.flatten(F.collect_list("tokens"))))
-    return (
-        texts.select("doc_id", "text")
-        .mapInArrow(deal, _DEALT)
-        .repartitionById(partitions, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_count_bucket, "doc_id long, size long, tokens array<long>")
-        .groupBy("doc_id")
-        .agg(F.max("size").alias("size"), tokens.alias("tokens"))
-    )
+    def per_bucket(blocks: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        return blocks.repartitionById(partitions, "bucket").groupBy("bucket").applyInArrow(work, schema)
+
+    def count(blocks: pa.Table) -> pa.Table:
+        return _count(blocks, buckets)
+
+    by_shingle = texts.select("doc_id", "text").mapInArrow(deal, _BLOCKS)
+    return per_bucket(per_bucket(by_shingle, count, _BLOCKS), _gather, "doc_id long, size long, tokens array<long>")
 
 
 def _shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,49 +72,60 @@ def _shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 def _deal(
     batch: pa.RecordBatch, words: int, buckets: int, hot_shingles: np.ndarray, hot_counts: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """One row per document, with its size and its hot tokens; then one row per bucket, with shingles to count."""
+    """Blocks of shingles to count, and blocks of what is already known: hot tokens and, as negative ones, sizes."""
     doc_ids = batch["doc_id"].to_numpy()
     shingles, rows = _shingles(batch["text"], words)
     place = find(hot_shingles, shingles)
     is_hot = place >= 0
-    hot_tokens = first_token(hot_counts[place[is_hot]]) | place[is_hot]
-    yield pa.record_batch(
-        {
-            "bucket": ((doc_ids[0] + np.arange(len(batch))) % buckets).astype(np.int32),
-            "size": np.bincount(rows, minlength=len(batch)),
-            "doc_ids": lists(np.arange(len(batch) + 1), doc_ids),
-            "tokens": lists(offsets(np.bincount(rows[is_hot], minlength=len(batch))), hot_tokens),
-        }
-    )
-    shingles, rows = shingles[~is_hot], rows[~is_hot]
-    bucket = (shingles % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
+    yield _blocks(shingles[~is_hot] % buckets, doc_ids[rows[~is_hot]], shingles[~is_hot], counted=False)
+
+    sizes = np.bincount(rows, minlength=len(batch))
+    owners = np.concatenate((doc_ids, doc_ids[rows[is_hot]]))
+    known = np.concatenate((~sizes, first_token(hot_counts[place[is_hot]]) | place[is_hot]))
+    yield _blocks(_bucket_of(owners, buckets), owners, known, counted=True)
+
+
+def _count(blocks: pa.Table, buckets: int) -> pa.Table:
+    """Turns the shingles that several documents have into tokens, and addresses those to their documents."""
+    owners, shingles = _unpacked(blocks.filter(pc.invert(blocks["counted"])))
+    order = np.argsort(shingles)
+    counts = np.diff(run_bounds(shingles[order]))
+    frequency = np.empty(len(shingles), np.int32)
+    frequency[order] = np.repeat(counts, counts)
+    shared = np.flatnonzero(frequency > 1)
+    tokens = first_token(frequency[shared]) | shingles[shared]
+    counted = _blocks(_bucket_of(owners[shared], buckets), owners[shared], tokens, counted=True)
+    return pa.concat_tables([pa.table(counted), blocks.filter(blocks["counted"])], promote_options="permissive")
+
+
+def _gather(blocks: pa.Table) -> pa.Table:
+    """One row per document of a bucket. Its size sorts before its tokens."""
+    owners, tokens = _unpacked(blocks)
+    order = np.lexsort((tokens, owners))
+    order = order[run_bounds(owners[order], tokens[order])[:-1]]
+    owners, tokens = owners[order], tokens[order]
+    bounds = run_bounds(owners)
+    sets = lists(bounds - np.arange(len(bounds)), tokens[tokens >= 0])
+    return pa.table({"doc_id": owners[bounds[:-1]], "size": ~tokens[bounds[:-1]], "tokens": sets})
+
+
+def _bucket_of(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
+    return (doc_ids * _SPREAD >> 32) % buckets
+
+
+def _blocks(bucket: np.ndarray, owners: np.ndarray, tokens: np.ndarray, counted: bool) -> pa.RecordBatch:
+    """One row per bucket. In arrays, a token takes about half the shuffle bytes that a row of its own would."""
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
     bounds = run_bounds(bucket[order])
-    yield pa.record_batch(
+    return pa.record_batch(
         {
             "bucket": bucket[order[bounds[:-1]]].astype(np.int32),
-            "size": pa.nulls(len(bounds) - 1, pa.int64()),
-            "doc_ids": lists(bounds, doc_ids[rows[order]]),
-            "tokens": lists(bounds, shingles[order]),
+            "counted": np.full(len(bounds) - 1, counted),
+            "owners": lists(bounds, owners[order]),
+            "tokens": lists(bounds, tokens[order]),
         }
     )
 
 
-def _count_bucket(dealt: pa.Table) -> pa.Table:
-    """Passes on the rows of documents, and adds the tokens that each document shares within this bucket."""
-    is_document = pc.is_valid(dealt["size"])
-    documents, uncounted = dealt.filter(is_document), dealt.filter(pc.invert(is_document))
-    shingles = pc.list_flatten(uncounted["tokens"]).to_numpy()
-    order = np.argsort(shingles)
-    counts = np.diff(run_bounds(shingles[order]))
-    frequency = np.repeat(counts, counts)
-    shared = order[frequency > 1]
-    tokens = first_token(frequency[frequency > 1]) | shingles[shared]
-
-    owners = pc.list_flatten(uncounted["doc_ids"]).to_numpy()[shared]
-    by_owner = np.argsort(owners)
-    bounds = run_bounds(owners[by_owner])
-    names = ["doc_id", "size", "tokens"]
-    counted = [owners[by_owner[bounds[:-1]]], pa.nulls(len(bounds) - 1, pa.int64()), lists(bounds, tokens[by_owner])]
-    passed_on = [pc.list_flatten(documents["doc_ids"]), documents["size"], documents["tokens"]]
-    return pa.concat_tables([pa.table(counted, names), pa.table(passed_on, names)], promote_options="permissive")
+def _unpacked(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return pc.list_flatten(blocks["owners"]).to_numpy(), pc.list_flatten(blocks["tokens"]).to_numpy()
