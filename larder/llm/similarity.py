@@ -39,7 +39,7 @@ def similarity_classes(documents: DataFrame, words: int = 5, scheme: PrefixSchem
     members, sets = _distinct_sets(documents, words, scheme)
     components = _components(sets.dropna(subset="tokens"), scheme)
     classes = _with_components(sets.select("doc_id", F.col("size").alias("n_shingles")), components)
-    classes = join_side(classes.withColumnRenamed("doc_id", "original"))
+    classes = stage(classes.withColumnRenamed("doc_id", "original"))
     return members.join(classes, "original").select("doc_id", "n_shingles", "component_id", "n_rows")
 
 
