@@ -27,13 +27,13 @@ _FEATURES = (*_MEANS, "newness", "is_first_day")
 # The weights are pulled toward "predict the long mean" as hard as about this many units sold would pull.
 _PRIOR_UNITS = 30.0
 # The level that all SKUs share counts as much as this many of a SKU's own days.
-_POOLED_DAYS = 3
+_POOLED_DAYS = 1
 
 
 def pooled_holdout(series: DataFrame) -> DataFrame:
     """Train one regression on every day of all SKUs up to a week before the end, and predict that last week.
 
-    A day's units are a weighted sum of the SKU's own means over several spans, all known a week ahead,
+    A day's units are a weighted sum of the SKU's own means over several spans, all known before its week,
     with weights that depend on the weekday and are shared by all SKUs. The fewer days a SKU has, the less its
     means count and the more its ``newness``, whose weight is the level of all SKUs on that weekday.
     ``baseline`` is the plain mean.
@@ -56,34 +56,32 @@ def pooled_holdout(series: DataFrame) -> DataFrame:
 
 def _features(series: DataFrame) -> DataFrame:
     latest = latest_day(series)
-    in_order = Window.partitionBy(SKU).orderBy("ds")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    a_week_ago = in_order.rowsBetween(Window.unboundedPreceding, -WEEK)
-    same_weekday = Window.partitionBy(SKU, F.weekday("ds")).orderBy("ds")
-    units, days = F.col("known_units"), F.col("known_days")
-    newness = _POOLED_DAYS / (days + _POOLED_DAYS)
-
-    def recent_mean(span: int) -> Column:
-        before = F.coalesce(F.lag(units, span).over(in_order), F.lit(0.0))
-        return F.try_divide(units - before, F.least(days, F.lit(span)))
-
+    by_week = Window.partitionBy(SKU).orderBy("week")
+    earlier_weeks = by_week.rangeBetween(Window.unboundedPreceding, -1)
+    same_weekday = Window.partitionBy(SKU, F.weekday("ds")).orderBy("ds").rowsBetween(Window.unboundedPreceding, -1)
+    spans = [earlier_weeks, same_weekday, *(by_week.rangeBetween(-span // WEEK, -1) for span in _RECENT_SPANS)]
     return (
         gap_filled_series(series, latest)
-        .withColumn("is_training", F.col("ds") <= F.date_sub(latest, WEEK))
+        # Weeks end on the latest day, and the last one is number 0.
+        .withColumn("week", -F.floor(F.datediff(latest, "ds") / WEEK))
         .withColumns(
             {
-                "known_units": F.sum("y").over(a_week_ago),
-                "known_days": F.count("*").over(a_week_ago),
-                "baseline": F.avg(F.when(F.col("is_training"), F.col("y"))).over(so_far),
+                **{name: F.avg("y").over(span) for name, span in zip(_MEANS, spans)},
+                "newness": _POOLED_DAYS / (F.count("*").over(earlier_weeks) + _POOLED_DAYS),
                 # A series starts with a sale, which says nothing about the days to come.
-                "is_first_day": (F.row_number().over(in_order) == 1).cast("double"),
+                "is_first_day": (F.col("ds") == F.min("ds").over(by_week)).cast("double"),
             }
         )
-        .withColumns({f"mean_{span}": recent_mean(span) for span in _RECENT_SPANS})
-        .withColumns({"long_mean": F.try_divide(units, days), "newness": newness})
-        .withColumn("weekday_mean", F.avg("y").over(same_weekday.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumns({name: (1 - newness) * or_zero(name) for name in _MEANS})
-        .select(SKU, "ds", "y", "is_training", "baseline", *_FEATURES)
+        .select(
+            SKU,
+            "ds",
+            "y",
+            (F.col("week") < 0).alias("is_training"),
+            F.col("long_mean").alias("baseline"),
+            *(((1 - F.col("newness")) * or_zero(name)).alias(name) for name in _MEANS),
+            "newness",
+            "is_first_day",
+        )
     )
 
 
