@@ -37,6 +37,7 @@ MIN_LOG_RATIO = -0.25
 _REPEAT_WINDOW = 5
 _SYMBOL = r"[#*$%&|<>]"
 _TOKEN = f"{WORD_CHARACTER}+|{PUNCTUATION}+"
+_SMOOTHING = 8
 # Weights are whole millionths of a nat, so a text's sum is exact.
 _WEIGHT_UNIT = 1_000_000
 
@@ -61,8 +62,9 @@ def trusted_documents(documents: DataFrame, labels: DataFrame, max_documents: in
 def fit_ratio_model(corpus: DataFrame, trusted: DataFrame, buckets: int = 1 << 14) -> RatioModel:
     """Count the n-grams of every ``text`` of both tables. Only ``buckets`` weights reach the caller.
 
-    The trusted counts are smoothed toward the raw distribution by one n-gram per bucket. Without trusted
-    text all weights are therefore 0, and only the base rules reject anything. Repeated rows count each time.
+    The raw counts are scaled to the trusted total and both are smoothed alike, so a bucket with little evidence
+    weighs little. Without trusted text all weights are 0, and only the base rules reject anything. Repeated rows
+    count each time.
     """
     if buckets.bit_count() != 1:
         raise ValueError(f"buckets must be a power of two, got {buckets}")
@@ -75,11 +77,10 @@ def fit_ratio_model(corpus: DataFrame, trusted: DataFrame, buckets: int = 1 << 1
         return tokens.select(pairs).select(bucket).dropna().groupBy("bucket").agg(F.count("*").alias(name))
 
     counts = counted(corpus, "raw").join(counted(trusted, "trusted"), "bucket", "full").fillna(0)
-    counts = counts.withColumn("raw", F.col("raw") + 1)
     all_buckets = Window.partitionBy()
-    raw = F.col("raw") / F.sum("raw").over(all_buckets)
-    target = (F.col("trusted") + buckets * raw) / (F.sum("trusted").over(all_buckets) + buckets)
-    weights = dict(counts.select("bucket", F.round(F.log(target / raw) * _WEIGHT_UNIT).cast("long")).collect())
+    raw = F.col("raw") * F.sum("trusted").over(all_buckets).cast("double") / F.sum("raw").over(all_buckets)
+    log_ratio = F.log((F.col("trusted") + _SMOOTHING) / (F.when(F.col("raw") > 0, raw).otherwise(0) + _SMOOTHING))
+    weights = dict(counts.select("bucket", F.round(log_ratio * _WEIGHT_UNIT).cast("long")).collect())
     return RatioModel(tuple(weights.get(bucket, 0) for bucket in range(buckets)))
 
 

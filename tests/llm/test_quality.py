@@ -44,11 +44,11 @@ def test_junk_goes_and_untrusted_clean_texts_stay(spark, model):
 
 
 def test_log_ratio_by_hand(spark):
-    buckets = 64
-    fitted = fit_ratio_model(documents(spark, [(1, "a"), (2, "b")]), documents(spark, [(1, "a")]), buckets)
-    scores = rows_of(assess_quality(documents(spark, [(1, "a"), (2, "b")]), fitted), "doc_id", "log_ratio")
-    expected = [math.log((seen + buckets / 2) / (1 + buckets) * 2) for seen in (1, 0)]
-    assert [score for _, score in scores] == pytest.approx(expected, abs=1e-6)
+    corpus = documents(spark, [(1, "a"), (2, "b")])
+    fitted = fit_ratio_model(corpus, documents(spark, [(1, "a")] * 24))
+    scores = rows_of(assess_quality(corpus.union(documents(spark, [(3, "a b")])), fitted), "doc_id", "log_ratio")
+    a, b = math.log((24 + 8) / (12 + 8)), math.log(8 / (12 + 8))
+    assert [score for _, score in scores] == pytest.approx([a, b, (a + b) / 3], abs=1e-6)
 
 
 def test_trusted_documents_are_a_bounded_choice_of_the_good_ones(spark):

@@ -41,6 +41,8 @@ def test_quality_counts_and_labels(spark, small_data, rows):
     assert [row[1:7] for row in assessed] == [brute_force.base_counts(text) for _, text in rows]
     kept, labels = {row.doc_id: row.kept for row in assessed}, stored(small_data, "labels", "doc_id", "quality")
     assert np.mean([kept[doc_id] == quality for doc_id, quality in labels]) >= 0.95
+    rejected_by_the_model = [text for row, (_, text) in zip(assessed, rows) if not row.kept and not row.base_failed]
+    assert rejected_by_the_model and all(re.search("[#*$%&|]|!!", text) for text in rejected_by_the_model)
 
 
 @pytest.mark.parametrize(
