@@ -38,7 +38,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
 
     Ids take two bytes if the vocabulary allows, else four. ``folder`` must be on a file system that all
     executors and PyArrow can reach, and hold no token files yet. A null text is empty and gets only the end id.
-    Null ids come first; rows that share an id are all written, ordered by text. An empty table gives an empty
+    Null ids come first; rows that share an id are all written, ordered by their CRC-32. An empty table gives an empty
     manifest. Other columns are ignored.
     """
     spark = documents.sparkSession
@@ -71,7 +71,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
 
     shards = stage(
         documents.select(F.col("doc_id").cast("long"), whole_text())
-        .orderBy("doc_id", "text")
+        .orderBy("doc_id", F.crc32("text"))
         .mapInArrow(write_shard, "shard long, name string, id_bytes long, n_documents long, n_tokens long")
     )
     base = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")

@@ -1,3 +1,4 @@
+import zlib
 from pathlib import Path
 
 import numpy as np
@@ -12,9 +13,13 @@ from tests.llm.corpus import ODD_TEXTS, documents, text
 COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
+def file_order(row):
+    return row[0] is not None, row[0], zlib.crc32((row[1] or "").encode())
+
+
 def expected(rows, end_id):
     tokenizer, start = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER)), 0
-    for doc_id, content in sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or "")):
+    for doc_id, content in sorted(rows, key=file_order):
         ids = [*tokenizer.encode(content or "", add_special_tokens=False).ids, end_id]
         yield doc_id, start, len(ids), ids
         start += len(ids)
@@ -30,7 +35,8 @@ def several_shards(spark):
 def test_round_trip_over_several_shards(spark, tmp_path, several_shards):
     folder = tmp_path / "with space"
     texts = [*ODD_TEXTS, "a  <|endoftext|> b", text(0, 30_000), *(text(seed, 30) for seed in range(40))]
-    rows = [*((1000 - 31 * number, content) for number, content in enumerate(texts)), (None, "no id"), (7, "b"), (7, "a")]
+    rows = [(1000 - 31 * number, content) for number, content in enumerate(texts)]
+    rows += [(None, "no id"), (7, "b"), (7, "a")]
     write_token_files(documents(spark, rows), str(folder), tokenizer_file(BYTE_TOKENIZER), 2)
     # What a task that was lost midway would leave behind.
     (folder / "shard-000001-lost.bin").write_bytes(b"\x01")
