@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from larder.llm.arrays import offsets, portions
+from larder.llm.arrays import offsets, portions, run_bounds
 
 _MAX_REMEMBERED_WORDS = 690_000
 _MAX_REMEMBERED_BYTES = 48
 _LIBRARY_CALL_BYTES = 1 << 13
 # Punctuation, digits, a contraction, accents and mixed white space: what a tokenizer might join across words.
-_PROBE = "One of the words.\n\nIt's  12 345,\r\n\t(café) ́x   end \n"
+_PROBE = "One of the words.\n\nIt's  12 345,\r\n\t(café) ́x   end \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -49,9 +50,11 @@ class WordEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.id_limit = max(tokenizer.get_vocab().values()) + 1
+        definition = json.loads(tokenizer.to_str())
+        self._cuts_at_words = _keeps_words_apart(tokenizer, definition["added_tokens"])
+        token_bytes = _token_bytes(definition) if self._cuts_at_words else None
         # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
-        self._cuts_at_words = _keeps_words_apart(tokenizer)
+        self._shared = spark.sparkContext.broadcast((tokenizer, {}, token_bytes))
 
     @property
     def tokenizer(self) -> Tokenizer:
@@ -79,22 +82,56 @@ class WordEncoder:
             # Frequent words come early, so the later half is the cheaper one to forget.
             for _ in range(len(remembered) // 2):
                 remembered.popitem()
-        for index, ids in zip(new, self._ask_library([distinct[index] for index in new])):
+        for index, ids in zip(new, self._ask_library(coded.dictionary.take(np.array(new, np.int64)))):
             packed[index] = ids
             if len(distinct[index]) <= _MAX_REMEMBERED_BYTES:
                 remembered[distinct[index]] = ids
         data, bounds = utf8_buffer(pa.array(packed, pa.large_binary()).take(coded.indices))
         return data.view(np.int32), bounds // 4
 
-    def _ask_library(self, words: list[bytes]) -> list[bytes]:
-        packed = []
-        for start, stop in portions(np.array([len(word) for word in words], np.int64), _LIBRARY_CALL_BYTES):
-            portion = [word.decode() for word in words[start:stop]]
-            encoding = self.tokenizer.encode(portion, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.int32).tobytes()
-            counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(portion))
-            packed += [ids[first:last] for first, last in pairwise((4 * offsets(counts)).tolist())]
-        return packed
+    def _ask_library(self, words: pa.Array) -> np.ndarray:
+        """The packed ids of each word."""
+        token_bytes = self._shared.value[2]
+        if token_bytes is None:
+            ids, bounds = _encode_apart(self.tokenizer, words)
+        else:
+            ids, bounds = _encode_joined(self.tokenizer, words, token_bytes)
+        return segments(ids.view(np.uint8), 4 * bounds).to_numpy(zero_copy_only=False)
+
+
+def _encode_apart(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    ids, owners = [], []
+    for start, stop in portions(np.diff(utf8_buffer(words)[1]), _LIBRARY_CALL_BYTES):
+        portion = words[start:stop].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        encoding = tokenizer.encode(portion, is_pretokenized=True, add_special_tokens=False)
+        ids += encoding.ids
+        owners.append(start + np.array(encoding.word_ids, np.int64))
+    return np.array(ids, np.int32), np.searchsorted(np.concatenate([[], *owners]), np.arange(len(words) + 1))
+
+
+def _encode_joined(tokenizer: Tokenizer, words: pa.Array, token_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Twice as fast: words are strung together where that is safe, and told apart by the lengths of their tokens."""
+    # Spark already keeps every core busy.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    data, bounds = utf8_buffer(words)
+    unsafe = np.setdiff1d(bounds, _word_bounds(data, []))
+    cuts = np.union1d(unsafe, bounds[run_bounds(bounds // _LIBRARY_CALL_BYTES)[:-1]])
+    texts = segments(data, cuts).cast(pa.large_string()).to_pylist()
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+    return ids, np.searchsorted(offsets(token_bytes[ids]), bounds)
+
+
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """The length of every token, if the tokens of a text are exactly its bytes."""
+    splitter, model, added = definition["pre_tokenizer"], definition["model"], definition["added_tokens"]
+    marks = [model.get(name) for name in ("continuing_subword_prefix", "end_of_word_suffix", "unk_token")]
+    changes = [definition["normalizer"], splitter.get("add_prefix_space"), *marks, *(t["lstrip"] for t in added)]
+    if splitter["type"] != "ByteLevel" or any(changes) or set(ByteLevel.alphabet()) - set(model["vocab"]):
+        return None
+    lengths = {token_id: len(token) for token, token_id in model["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.array([lengths.get(token_id, 0) for token_id in range(max(lengths) + 1)])
 
 
 def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -108,8 +145,7 @@ def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
-def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    added = json.loads(tokenizer.to_str())["added_tokens"]
+def _keeps_words_apart(tokenizer: Tokenizer, added: list[dict]) -> bool:
     if tokenizer.pre_tokenizer is None or any(t["rstrip"] or t["content"].split() != [t["content"]] for t in added):
         return False
     data, bounds = utf8_buffer(pa.array([_PROBE]))
