@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "3",
+        "spark.driver.memory": "4g",
         "spark.default.parallelism": "3",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
