@@ -62,6 +62,21 @@ def similar_pairs(documents: DataFrame, words: int = 5, scheme: PrefixScheme = P
     return SimilarPairs(members.drop("n_rows"), _verified(_candidates(entries, entries), sets, scheme))
 
 
+def link_counts(pairs: SimilarPairs) -> DataFrame:
+    """One row per member of ``similar_pairs``: ``doc_id``, ``component_id`` and ``n_links``.
+
+    ``n_links`` is the number of other documents that it links with directly: its own copies, and every copy of
+    a similar text. Copies are counted, never paired. A text without words has none, and no members give no rows.
+    """
+    members, links = stage(pairs.members), stage(pairs.links.select("left", "right"))
+    copies = stage(members.groupBy("original").agg(F.count("*").alias("n_copies")))
+    both_ways = links.union(links.select("right", "left")).toDF("doc_id", "original")
+    partners = both_ways.join(copies, "original").select("doc_id", "n_copies")
+    totals = partners.union(copies).groupBy("doc_id").agg((F.sum("n_copies") - 1).alias("n_links"))
+    classes = stage(_with_components(totals, connected_components(links)).withColumnRenamed("doc_id", "original"))
+    return members.join(classes, "original").select("doc_id", "component_id", "n_links")
+
+
 def drop_near_duplicates(documents: DataFrame, words: int = 5, scheme: PrefixScheme = PrefixScheme()) -> DataFrame:
     """One row of the least id in each of the ``similarity_classes``, and all rows without an id, with all columns."""
     classes = stage(similarity_classes(documents, words, scheme))

@@ -9,7 +9,7 @@ from larder.llm import similarity
 from larder.llm.components import connected_components
 from larder.llm.prefixes import PrefixScheme, prefix_signatures
 from larder.llm.shingles import first_token
-from larder.llm.similarity import drop_near_duplicates, similar_pairs, similarity_classes
+from larder.llm.similarity import drop_near_duplicates, link_counts, similar_pairs, similarity_classes
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, rows_of, table, text, without_broadcasts
 
@@ -76,6 +76,17 @@ def test_every_link_between_different_texts_is_listed_once(spark):
     assert rows_of(links) == [(0, 1, 7 / 8), (0, 2, 6 / 8), (1, 2, 6 / 7), (2, 3, 5 / 6)]
 
 
+def test_links_are_counted_through_copies(spark):
+    words = prose(1, 12)
+    texts = [" ".join(words[:length]) for length in (12, 11, 10, 9, 12, 12)]
+    rows = [*enumerate([*texts, None, "", "", "A b", "a\tB"]), (0, texts[0]), (None, texts[0])]
+    chain = [(0, 0, 4), (1, 0, 4), (2, 0, 5), (3, 0, 1), (4, 0, 4), (5, 0, 4)]
+    expected = in_order([*chain, (6, 6, 0), (7, 7, 0), (8, 8, 0), (9, 9, 1), (10, 9, 1)])
+    pairs = similar_pairs(documents(spark, rows))
+    assert rows_of(link_counts(pairs)) == expected
+    assert link_counts(similarity.SimilarPairs(*(frame.limit(0) for frame in pairs))).count() == 0
+
+
 def test_one_row_of_each_class_stays(spark):
     first, second = text(1, 100), text(2, 100)
     rows = [(4, first), (2, f"{first} more"), (7, second), (7, second), (9, second), (5, None), (6, None)]
