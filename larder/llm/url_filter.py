@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.expressions import ascii_lower
+from larder.llm.expressions import ascii_lower, let
 from larder.llm.tables import measured
 
 ALLOW, BLOCK = "allow", "block"
@@ -23,6 +23,9 @@ ALLOW, BLOCK = "allow", "block"
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that only track where a visitor came from.
 _TRACKING = r"(?i)^(utm_\w*|gclid|fbclid|msclkid|mc_eid|ref)(=|$)"
+_ESCAPE = r"%\p{XDigit}{2}"
+# The escapes of letters, digits and ``-._~``, which mean the same as the characters themselves (RFC 3986).
+_NEEDLESS_ESCAPE = r"(?i)^%(2[de]|3\d|[46][1-9a-f]|[57][\da]|5f|7e)"
 _LANES = 8
 _URLS_PER_BLOCK = 32
 
@@ -39,13 +42,10 @@ def canonical_url(url: Column) -> Column:
     """One spelling for the URLs that name the same page; null if there is no host.
 
     Scheme, user, default port, ``www.``, fragment, tracking parameters, and doubled or final slashes are
-    dropped. The host is lower-cased and the other parameters are sorted.
+    dropped. The host is lower-cased, ``..`` is resolved and the other parameters are sorted. Escapes of letters,
+    digits and ``-._~`` are decoded; all others are kept, in upper case.
     """
-    host = F.regexp_replace(_host(url), r"^(.*@)?(www\.)?|\.?(:(80|443)?)?\z", "")
-    path = F.regexp_replace(F.regexp_extract(url, _PARTS, 2), r"/\.?(?=/|\z)", "")
-    parameters = F.filter(F.split(F.regexp_extract(url, _PARTS, 3), "&"), lambda p: (p != "") & ~p.rlike(_TRACKING))
-    query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
-    return F.when(host != "", F.concat_ws("?", F.concat(host, path), query))
+    return let(_with_standard_escapes(url), _canonical)
 
 
 def judge_urls(
@@ -87,6 +87,38 @@ def judge_urls(
     return judged.select("page_id", "host", "path", "fit.rule", verdict, "canonical_url", "listed")
 
 
+def _canonical(url: Column) -> Column:
+    host = F.regexp_replace(_host(url), r"^(.*@)?(www\.)?|\.?(:(80|443)?)?\z", "")
+    path = let(F.regexp_replace(F.regexp_extract(url, _PARTS, 2), r"/\.?(?=/|\z)", ""), _without_parents)
+    parameters = F.filter(F.split(F.regexp_extract(url, _PARTS, 3), "&"), lambda p: (p != "") & ~p.rlike(_TRACKING))
+    query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
+    return F.when(host != "", F.concat_ws("?", F.concat(host, path), query))
+
+
+def _with_standard_escapes(url: Column) -> Column:
+    def respelled(piece: Column) -> Column:
+        escape, rest = F.substring(piece, 1, 3), F.substr(piece, F.lit(4))
+        character = F.unhex(F.substring(piece, 2, 2)).cast("string")
+        standard = F.when(escape.rlike(_NEEDLESS_ESCAPE), character).otherwise(F.upper(escape))
+        return F.when(escape.rlike(_ESCAPE), F.concat(standard, rest)).otherwise(piece)
+
+    pieces = F.transform(F.split(url, f"(?={_ESCAPE})"), respelled)
+    return F.when(url.contains("%"), F.array_join(pieces, "")).otherwise(url)
+
+
+def _without_parents(path: Column) -> Column:
+    """Read from the end, every ``..`` cancels the next segment. Those that would leave the root do nothing."""
+
+    def step(state: Column, segment: Column) -> Column:
+        pending = state["pending"] + F.when(segment == "..", 1).otherwise(-1)
+        kept = F.when(pending < 0, F.concat(F.lit("/"), segment, state["kept"])).otherwise(state["kept"])
+        return F.struct(F.greatest(pending, F.lit(0)).alias("pending"), kept.alias("kept"))
+
+    segments = F.reverse(F.array_remove(F.split(path, "/"), ""))
+    start = F.struct(F.lit(0).alias("pending"), F.lit("").alias("kept"))
+    return F.when(path.contains("/.."), F.aggregate(segments, start, step)["kept"]).otherwise(path)
+
+
 def _host(url: Column) -> Column:
     return ascii_lower(F.coalesce(F.regexp_extract(url, _PARTS, 1), F.lit("")))
 

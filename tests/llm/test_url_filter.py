@@ -23,6 +23,11 @@ def test_canonical_urls(spark):
         "HTTPS://user:pw@WWW.Example.org.:443//a/./B/?utm_source=x&b=2&a=1&#top": "example.org/a/B?a=1&b=2",
         "http://example.org:8080/?ref=feed": "example.org:8080",
         "http://m.example.org/.hidden#a?b": "m.example.org/.hidden",
+        "http://%45xample.org/%7e%41%7a%39%2D%5f?%62=1&a=%2b+": "example.org/~Az9-_?a=%2B+&b=1",
+        "http://example.org/a%2fb%3f%40%5b%60%7b%c3%a9/%2541/%/%g": "example.org/a%2Fb%3F%40%5B%60%7B%C3%A9/%2541/%/%g",
+        "http://example.org/a/b/../c/./d/%2e%2E/../..e": "example.org/a/..e",
+        "http://example.org/../../a/..": "example.org",
+        f"http://example.org/a{'/b' * 5000}{'/..' * 5000}": "example.org/a",
         "example.org/a": None,
         None: None,
     }
@@ -40,6 +45,7 @@ def test_the_longest_rule_wins_and_the_list_decides_the_rest(spark):
         ("http://example.com?x=http://y/en/", "example.com", "", None, ALLOW),
         ("http://tie.test/", "tie.test", "/", "tie.test/", BLOCK),
         ("https://www.example.org/listed/#top", "www.example.org", "/listed/", None, BLOCK),
+        ("http://example.org/x/../%6Cisted", "example.org", "/x/../%6Cisted", None, BLOCK),
         (f"http://É.test{long_path}", "É.test", long_path, None, ALLOW),
         ("no scheme", "", "", None, ALLOW),
         ("", "", "", None, ALLOW),
