@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import json
+import re
 from typing import NamedTuple
 
 # DER tags (ITU-T X.690).
@@ -12,6 +13,14 @@ _INTEGER, _OCTETS, _OID, _SEQUENCE, _CONSTRUCTED = 0x02, 0x04, 0x06, 0x30, 0x20
 _PASSWORD_SCHEMES = bytes.fromhex("2a864886f70d0105")
 _MAX_NESTING = 12
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+_ARMOURED = re.compile(rb"-----BEGIN ([A-Z ]+)-----([A-Za-z0-9+/=\s]+)-----END \1-----\s*")
+# OpenPGP (RFC 9580): the first byte of a secret key packet, the packet types that make up a key (signature,
+# secret key, secret subkey, user id, public subkey, user attribute), key versions and public key algorithms.
+_OPENPGP_OPENINGS = (b"\x94", b"\x95", b"\xc5")
+_OPENPGP_SIGNATURE = 2
+_OPENPGP_PARTS = {_OPENPGP_SIGNATURE, 5, 7, 13, 14, 17}
+_OPENPGP_VERSIONS = {4, 5, 6}
+_OPENPGP_ALGORITHMS = {1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28}
 # Signature sizes in bytes of the JSON Web Signature algorithms (RFC 7518, 8037 and 8812).
 _SIGNATURE_BYTES = {
     "HS256": {32},
@@ -33,14 +42,24 @@ class _Element(NamedTuple):
     children: list
 
 
+class _Packet(NamedTuple):
+    tag: int
+    body: bytes
+    end: int
+
+
 def decode_base64(text: str) -> bytes:
     """The whole bytes that unpadded base64 text holds, in the plain or the URL-safe alphabet."""
     return base64.urlsafe_b64decode((text[:-1] if len(text) % 4 == 1 else text) + "==")
 
 
 def private_key(data: bytes) -> tuple[str, int] | None:
-    """The kind and size in bytes of the private key that ``data`` starts with, if any."""
+    """The kind and size in bytes of the private key, or armoured key file, that ``data`` starts with, if any."""
     try:
+        if data.startswith(b"-----"):
+            return _key_file(data)
+        if data.startswith(_OPENPGP_OPENINGS):
+            return "openpgp_key", _openpgp_size(data)
         if data.startswith(_OPENSSH_MAGIC):
             return "openssh_key", _openssh_size(data)
         root = _element(data)
@@ -98,6 +117,47 @@ def _algorithm(identifier: _Element) -> bytes:
     return first[0].content if first and first[0].tag == _OID else b""
 
 
+def _key_file(data: bytes) -> tuple[str, int] | None:
+    """Decodes armoured blocks up to the first that is a key, as parameters or certificates may come before it."""
+    position = 0
+    while block := _ARMOURED.match(data, position):
+        position = block.end()
+        if key := private_key(decode_base64(re.sub(rb"[=\s]", b"", block[2]).decode())):
+            return key[0], position
+    return None
+
+
+def _openpgp_size(data: bytes) -> int:
+    """Walks the packets of a key: the secret key itself, then its user ids, signatures and subkeys."""
+    packets, position = [], 0
+    while (packet := _packet(data, position)) and packet.tag in _OPENPGP_PARTS:
+        packets.append(packet)
+        position = packet.end
+    if all(packet.tag != _OPENPGP_SIGNATURE for packet in packets):
+        raise ValueError("an OpenPGP key without a signature")
+    key = packets[0].body
+    if len(key) < 6 or key[0] not in _OPENPGP_VERSIONS or key[5] not in _OPENPGP_ALGORITHMS:
+        raise ValueError("an OpenPGP key of an unknown version or algorithm")
+    return position
+
+
+def _packet(data: bytes, position: int) -> _Packet | None:
+    """The whole OpenPGP packet at ``position``, with a header in the legacy or the current form."""
+    head = data[position : position + 6].ljust(6, b"\0")
+    if head[0] < 0xC0:
+        tag, width = head[0] >> 2 & 0x0F, 1 << (head[0] & 3)
+        length = int.from_bytes(head[1 : 1 + width], "big")
+    elif head[1] < 192:
+        tag, width, length = head[0] & 0x3F, 1, head[1]
+    elif head[1] < 224:
+        tag, width, length = head[0] & 0x3F, 2, (head[1] - 192) * 256 + head[2] + 192
+    else:
+        tag, width, length = head[0] & 0x3F, 5, int.from_bytes(head[2:], "big")
+    start = position + 1 + width
+    end = start + length
+    return _Packet(tag, data[start:end], end) if head[0] & 0x80 and end <= len(data) else None
+
+
 def _openssh_size(data: bytes) -> int:
     """Walks the cipher, the key derivation and its options, the public keys and the private section."""
 

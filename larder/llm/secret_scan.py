@@ -2,7 +2,8 @@
 
 Three kinds are reported by their pattern alone: assignments of passwords and tokens, cloud access key ids and
 long hex strings. Private keys and signed tokens are reported only after the base64 or hex candidate has been
-decoded and its structure confirmed, so certificates, images and other encoded data are left alone.
+decoded and its structure confirmed, so certificates, images and other encoded data are left alone. A key
+file that was encoded once more as a whole, as cluster configurations do, is decoded layer by layer.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ _HINT = r"(?i:password|passwd|secret|token|api_?key)|AKIA|eyJ|[A-Za-z0-9+/]{24}"
 _TOKEN = re.compile(r"(?<![\w-])eyJ[\w-]+\.[\w-]*\.[\w-]+", re.ASCII)
 # Line breaks and indentation, also as they are escaped inside a JSON string.
 _BREAK = r"(?:\s|\\[rn])"
-_BEGIN = re.compile(rf"-----BEGIN [A-Z ]+-----{_BREAK}*\Z", re.ASCII)
-_END = re.compile(rf"=*(?:{_BREAK}*=*{_BREAK}*-----END [A-Z ]+-----)?", re.ASCII)
+_BEGIN = re.compile(rf"-----BEGIN [A-Z ]+-----(?:{_BREAK}+(?:Version|Comment): [^\r\n\\]*)*{_BREAK}*\Z", re.ASCII)
+_END = re.compile(rf"=*(?:{_BREAK}*(?:=[A-Za-z0-9+/]{{4}}|=*){_BREAK}*-----END [A-Z ]+-----)?", re.ASCII)
 _ARMOUR_CHARS = 128
 # Room for a 16,384-bit RSA key in wrapped hex.
 _KEY_CHARS = 1 << 15
@@ -56,16 +57,17 @@ class _Encoding(NamedTuple):
     decode: Callable[[str], bytes]
 
 
-# A key opens with the tag of a DER sequence, or with "openssh-", here in base64 and in hex.
+# A key opens with the tag of a DER sequence or of an OpenPGP secret key, with "openssh-" or with "-----BEGIN",
+# here in base64 and in hex.
 _ENCODINGS = (
     _Encoding(
-        re.compile(r"(?:M[A-I]|b3BlbnNzaC1rZXk)(?=[A-Za-z0-9+/]{24})"),
+        re.compile(r"(?:M[A-I]|l[A-Q]|x[Q-Za-f]|b3BlbnNzaC1rZXk|LS0tLS1CRUdJTi)(?=[A-Za-z0-9+/]{24})"),
         re.compile(rf"{_BREAK}*([A-Za-z0-9+/]+)", re.ASCII),
         6,
         decode_base64,
     ),
     _Encoding(
-        re.compile(r"(?:30|6[Ff]70656[Ee]7373682[Dd])(?=[0-9A-Fa-f]{24})"),
+        re.compile(r"(?:30|9[45]|[Cc]5|6[Ff]70656[Ee]7373682[Dd]|(?:2[Dd]){5}424547494[Ee])(?=[0-9A-Fa-f]{24})"),
         re.compile(rf"{_BREAK}*((?:[0-9A-Fa-f]{{2}})+)", re.ASCII),
         4,
         bytes.fromhex,

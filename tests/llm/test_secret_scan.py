@@ -40,6 +40,8 @@ def web_token(header, signature_bytes):
 
 P, Q = 3**200, 5**140
 SSH_HEADER = b"openssh-key-v1\0" + ssh_strings(b"none", b"none", b"") + b"\0\0\0\1"
+PGP_SECRET = b"\x04\0\0\0\0\x16" + b"k" * 294
+PGP_IDENTITY = b"\xb4\x04test" + b"\x88\x28" + b"s" * 40
 KEYS = {
     "rsa_key": der(0x30, integers(0, P * Q, 65537, 7, P, Q, 1, 1, 1)),
     "dsa_key": der(0x30, integers(0, 2 * Q + 1, Q, 2, 3, 4)),
@@ -47,6 +49,7 @@ KEYS = {
     "pkcs8_key": der(0x30, integers(0), der(0x30, der(6, b"\x2b\x65\x70")), der(4, der(4, bytes(32)))),
     "encrypted_key": der(0x30, der(0x30, der(6, bytes.fromhex("2a864886f70d01050d"))), der(4, bytes(64))),
     "openssh_key": SSH_HEADER + ssh_strings(b"p" * 51, b"s" * 99),
+    "openpgp_key": b"\x95\x01\x2c" + PGP_SECRET + PGP_IDENTITY,
 }
 
 
@@ -77,6 +80,29 @@ def test_keys_are_confirmed_in_every_encoding(kind):
         assert [span for span in found(f"é key {form} and some more") if span[0] != "hex"] == [(kind, form)]
 
 
+@pytest.mark.parametrize("kind", KEYS)
+def test_a_key_file_is_confirmed_when_it_is_encoded_again(kind):
+    certificate = armoured(der(0x30, der(0x30, integers(2)), der(3, bytes(65))), "CERTIFICATE")
+    for file in (armoured(KEYS[kind]), f"{certificate}\n{armoured(KEYS[kind])}\n"):
+        encoded = base64.b64encode(file.encode()).decode()
+        for form in (encoded, textwrap.fill(encoded, 76), file.encode().hex().upper()):
+            assert [span for span in found(f"key-data: {form}\nuser: me") if span[0] != "hex"] == [(kind, form)]
+    assert found(f"ca-data: {base64.b64encode(certificate.encode()).decode()}") == []
+
+
+@pytest.mark.parametrize("header", [b"\x95\x01\x2c", b"\xc5\xc0\x6c", b"\xc5\xff\0\0\x01\x2c"])
+def test_an_openpgp_block_is_covered_with_its_headers_and_checksum(header):
+    begin, *lines, end = armoured(header + PGP_SECRET + PGP_IDENTITY, "PGP PRIVATE KEY BLOCK").split("\n")
+    block = "\n".join([begin, "Version: Test 1.0", "", *lines, "=AbC1", end])
+    assert found(f"before\n{block}\nafter") == [("openpgp_key", block)]
+
+
+def test_openpgp_look_alikes_are_not_reported():
+    public, unsigned = b"\x99" + KEYS["openpgp_key"][1:], KEYS["openpgp_key"][:-42]
+    for data in (public, unsigned, KEYS["openpgp_key"].replace(b"\x16", b"\x63")):
+        assert found(armoured(data)) == []
+
+
 def test_look_alikes_are_not_reported():
     public = der(0x30, der(0x30, der(6, b"\x2b\x65\x70")), der(3, bytes(33)))
     wrong_modulus = der(0x30, integers(0, P * Q + 2, 65537, 7, P, Q, 1, 1, 1))
@@ -92,7 +118,7 @@ def test_tokens_need_a_header_and_a_signature_that_fit():
     assert found(" ".join(good + bad)) == [("signed_token", token) for token in good]
 
 
-@given(st.sampled_from([b"\x30", b"\x30\x82", b"openssh-key-v1\0"]), st.binary(max_size=60))
+@given(st.sampled_from([b"\x30", b"\x30\x82", b"\x94", b"\xc5", b"-----", b"openssh-key-v1\0"]), st.binary(max_size=60))
 def test_the_parser_survives_any_bytes(opening, rest):
     key = private_key(opening + rest)
     assert key is None or key[1] <= len(opening + rest)
