@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +24,8 @@ from larder.sources.workspace import glob_paths, path_exists, read_text, stage,
 _PART = "_part"
 _ONE_PARTITION = "0"
 _APPENDS_PER_FOLD = 8
+_BROADCAST_KEYS = 500_000
+_MAX_FILES_PER_PARTITION = 4
 _MAX_ID_RANGES = _MIN_ROWS_PER_RANGE = 1 << 16
 
 
@@ -103,16 +105,29 @@ class KeyedTable:
         self._write(rows, _Contents(layout or contents.layout, contents.version, contents.last_batch))
 
     def merge(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
-        """Replace the stored rows of each key in ``rows``, and delete those of other keys in ``clear``."""
+        """Replace the stored rows of each key in ``rows``, and delete those of other keys in ``clear``.
+
+        The rows that stay are already in their partitions, so they are copied without a shuffle, for as many
+        partitions at a time as the changed keys can be broadcast for. Only partitions that have too many changes
+        for that, or have come to lie in too many files, are dealt out anew.
+        """
         contents = self._contents()
-        if contents.partitions:
-            changes = rows.withColumn("_kept", F.lit(True))
-            if clear is not None:
-                changes = changes.unionByName(clear.select(self.key), allowMissingColumns=True)
-            changes = stage(changes)
-            others = self._take_out(contents, changes).join(changes, self.key, "left_anti")
-            rows = changes.filter("_kept").drop("_kept").unionByName(others)
-        self._write(rows, contents)
+        if not contents.partitions:
+            self._write(rows, contents)
+            return
+        changes = rows.withColumn("_kept", F.lit(True))
+        if clear is not None:
+            changes = changes.unionByName(clear.select(self.key), allowMissingColumns=True)
+        for partitions, changed, count in _in_groups(stage(changes), contents.layout):
+            added, keys = changed.filter("_kept").drop("_kept"), changed.select(self.key)
+            stored = self._take_out(contents, partitions)
+            if count <= _BROADCAST_KEYS and len(stored.inputFiles()) < _MAX_FILES_PER_PARTITION * len(partitions):
+                others = stored.join(F.broadcast(keys), self.key, "left_anti")
+                merged = _balanced(added, contents.layout).unionByName(_numbered(others, contents.layout))
+            else:
+                merged = _balanced(added.unionByName(stored.join(keys, self.key, "left_anti")), contents.layout)
+            self._put(merged, contents)
+        self._commit(contents)
 
     def add(self, amounts: DataFrame, batch: int, totals: Sequence[Column] = ()) -> None:
         """Fold ``amounts`` into the stored row of each key with the aggregates ``totals``, by default sums.
@@ -126,7 +141,8 @@ class KeyedTable:
         rows = amounts.groupBy(self.key).agg(*totals)
         if contents.partitions:
             rows = stage(rows)
-            rows = rows.unionByName(self._take_out(contents, rows)).groupBy(self.key).agg(*totals)
+            stored = self._take_out(contents, _partitions_of(rows, contents.layout))
+            rows = rows.unionByName(stored).groupBy(self.key).agg(*totals)
         contents.last_batch = batch
         self._write(rows, contents)
 
@@ -173,28 +189,57 @@ class KeyedTable:
         reader = self.spark.read.schema(StructType.fromJson(contents.schema))
         return reader.parquet(*(f"{self.path}/rows/{folder}" for folder in folders), recursiveFileLookup=True)
 
-    def _take_out(self, contents: _Contents, rows: DataFrame) -> DataFrame:
-        """The partitions that ``rows`` fall into. ``contents`` forgets them, as they are about to be rewritten."""
-        touched = _partitions_of(rows, contents.layout) & contents.partitions.keys()
+    def _take_out(self, contents: _Contents, partitions: set[str]) -> DataFrame:
+        """The rows of ``partitions``. ``contents`` forgets them, as they are about to be rewritten."""
+        touched = partitions & contents.partitions.keys()
         stored = self._scan(contents, touched)
         for partition in touched:
             del contents.partitions[partition]
         return stored
 
     def _write(self, rows: DataFrame, contents: _Contents, appends: dict[str, int] | None = None) -> None:
-        contents.version += 1
-        contents.schema = contents.schema or rows.schema.jsonValue()
-        target = f"{self.path}/rows/{contents.version:08d}-{uuid.uuid4().hex[:8]}"
-        # Rebalancing gives each partition few files, and splits one that is too large for a task.
-        balanced = rows.withColumn(_PART, F.expr(contents.layout)).hint("rebalance", _PART)
-        balanced.write.partitionBy(_PART).parquet(target)
+        self._put(_balanced(rows, contents.layout), contents, appends)
+        self._commit(contents)
+
+    def _put(self, numbered: DataFrame, contents: _Contents, appends: dict[str, int] | None = None) -> None:
+        """Write rows into new folders, which no reader sees until ``contents`` is committed."""
+        contents.schema = contents.schema or numbered.drop(_PART).schema.jsonValue()
+        target = f"{self.path}/rows/{contents.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        numbered.write.partitionBy(_PART).parquet(target, compression="zstd")
         for path in glob_paths(self.spark, f"{target}/{_PART}=*"):
             partition = path.rpartition("=")[2]
             contents.partitions.setdefault(partition, []).append((_folder(path), (appends or {}).get(partition, 1)))
+
+    def _commit(self, contents: _Contents) -> None:
+        contents.version += 1
         write_text(self.spark, f"{self._record(contents.version)}.json", json.dumps(asdict(contents)))
         write_text(self.spark, f"{self._record(contents.version)}.done", "")
 
 
+def _numbered(rows: DataFrame, layout: str) -> DataFrame:
+    return rows.withColumn(_PART, F.expr(layout))
+
+
+def _balanced(rows: DataFrame, layout: str) -> DataFrame:
+    """Rebalancing gives each partition few files, and splits one that is too large for a task."""
+    return _numbered(rows, layout).hint("rebalance", _PART)
+
+
+def _in_groups(rows: DataFrame, layout: str) -> Iterator[tuple[set[str], DataFrame, int]]:
+    """Groups of partitions, with their rows and how many those are. Only a lone partition exceeds a broadcast."""
+    groups: list[dict[str, int]] = []
+    room = 0
+    for partition, count in rows.groupBy(F.expr(layout).alias(_PART)).count().orderBy(_PART).collect():
+        if count > room:
+            groups.append({})
+            room = _BROADCAST_KEYS
+        groups[-1][str(partition)] = count
+        room -= count
+    for group in groups:
+        is_within = f"coalesce(string({layout}), 'None') IN ({', '.join(map(repr, group))})"
+        yield set(group), rows.filter(is_within), sum(group.values())
+
+
 def _partitions_of(rows: DataFrame, layout: str) -> set[str]:
     return {str(partition) for (partition,) in rows.select(F.expr(layout)).distinct().collect()}
 

@@ -2,7 +2,7 @@
 
 import csv
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -11,7 +11,7 @@ from unittest import mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from larder.operators.cleaning import clean_recipes, clean_sales
@@ -156,3 +156,17 @@ def month_number(offset):
 
 def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def plans_written():
+    """Collects the physical plan of every write to a stored table, by the name of the table."""
+    found, write = defaultdict(list), DataFrameWriter.parquet
+
+    def recorded(writer, path, **options):
+        for name in re.findall(r"(\w+)/rows/\d+-", path):
+            found[name].append(physical_plan(writer._df))
+        return write(writer, path, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recorded):
+        yield found

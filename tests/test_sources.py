@@ -11,7 +11,17 @@ from larder.sources.readers import in_batches, read_input
 from larder.sources.schemas import MissingColumnsError
 from larder.sources.sinks import side_by_side, write_csv
 from larder.sources.stored_tables import KeyedTable, by_id_range
-from tests.builders import assert_same_rows, frame, line, raw_sales, recipe, rows, stopped_at, write_parquet
+from tests.builders import (
+    assert_same_rows,
+    frame,
+    line,
+    plans_written,
+    raw_sales,
+    recipe,
+    rows,
+    stopped_at,
+    write_parquet,
+)
 
 
 def pairs(spark, *entries):
@@ -79,6 +89,32 @@ def test_a_merge_replaces_all_rows_of_a_key(spark, folder):
     assert rows(before) == [("a", 1), ("a", 2), ("b", 3), ("c", 4), ("c", 4)]
 
 
+def test_a_merge_shuffles_only_its_new_rows_and_keeps_files_few(spark, folder):
+    table = by_letter(spark, folder)
+    table.replace(pairs(spark, ("a", 1), ("a0", 1), ("b", 2)))
+    with plans_written() as plans:
+        table.merge(pairs(spark, ("a0", 0)))
+    (plan,) = plans["output"]
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("Union") < plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    for number in range(1, 6):
+        table.merge(pairs(spark, (f"a{number}", number)))
+        assert len(table.read().inputFiles()) <= 5
+    assert rows(table.read()) == [("a", 1), *((f"a{number}", number) for number in range(6)), ("b", 2)]
+
+
+def test_a_merge_beyond_one_broadcast_is_still_all_or_nothing(spark, folder, monkeypatch):
+    monkeypatch.setattr(stored_tables, "_BROADCAST_KEYS", 2)
+    table, before = by_letter(spark, folder), [("a1", 1), ("a4", 1), ("b1", 1), ("b2", 1), ("c", 1)]
+    table.replace(pairs(spark, *before))
+    changes = pairs(spark, ("a1", 2), ("a2", 2), ("a3", 2), ("b1", 2), ("d", 2)), pairs(spark, ("c", 0))
+    with stopped_at(stored_tables, "write_text"):
+        table.merge(*changes)
+    assert rows(table.read()) == before
+    table.merge(*changes)
+    assert rows(table.read()) == [("a1", 2), ("a2", 2), ("a3", 2), ("a4", 1), ("b1", 2), ("b2", 1), ("d", 2)]
+
+
 def test_an_unfinished_write_is_ignored(spark, folder):
     table = by_letter(spark, folder)
     with pytest.raises(FileNotFoundError):
