@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from larder.functions.calendar import WEEK, WEEKDAY_NAMES
 from larder.functions.numeric import at_least_zero, or_zero
 from larder.operators.series import gap_filled_series, latest_day
+from larder.session import task_count
 from larder.sources.schemas import SKU
 from larder.sources.workspace import materialize
 
@@ -28,6 +29,7 @@ _FEATURES = (*_MEANS, "newness", "is_first_day")
 _PRIOR_UNITS = 30.0
 # The level that all SKUs share counts as much as this many of a SKU's own days.
 _POOLED_DAYS = 1
+_DAYS_PER_TASK = 500_000
 
 
 def pooled_holdout(series: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def _features(series: DataFrame) -> DataFrame:
     same_weekday = Window.partitionBy(SKU, F.weekday("ds")).orderBy("ds").rowsBetween(Window.unboundedPreceding, -1)
     spans = [earlier_weeks, same_weekday, *(by_week.rangeBetween(-span // WEEK, -1) for span in _RECENT_SPANS)]
     return (
-        gap_filled_series(series, latest)
+        gap_filled_series(_spread_by_filled_days(series), latest)
         # Weeks end on the latest day, and the last one is number 0.
         .withColumn("week", -F.floor(F.datediff(latest, "ds") / WEEK))
         .withColumns(
@@ -85,6 +87,13 @@ def _features(series: DataFrame) -> DataFrame:
     )
 
 
+def _spread_by_filled_days(series: DataFrame) -> DataFrame:
+    """Left alone, Spark sizes tasks by the shuffled sale days, which gap filling then multiplies many times."""
+    skus = series.groupBy(SKU).agg(F.unix_date(F.min("ds")).alias("first"), F.unix_date(F.max("ds")).alias("last"))
+    (days,) = skus.agg(F.count("*") * (F.max("last") + 1) - F.sum("first")).first()
+    return series.repartition(task_count(series.sparkSession, days or 0, _DAYS_PER_TASK), SKU)
+
+
 def _weighted_products() -> Column:
     """Sums of the products of features and units. Counts scatter more the higher they are, so busy SKUs weigh less."""
     pairs = combinations_with_replacement((*_FEATURES, "y"), 2)

@@ -31,6 +31,12 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.getOrCreate()
 
 
+def task_count(spark: SparkSession, rows: int, most_per_task: int) -> int:
+    """Enough tasks that each gets about ``most_per_task`` of ``rows`` at most, and one per core if that is worth it."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, 10 * rows // most_per_task)
+    return max(-(-rows // most_per_task), worthwhile, 1)
+
+
 @contextmanager
 def settings_unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, within a block, the settings that the session has not chosen itself."""

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from larder.operators import clustering, pooled, seasonality
 from larder.operators.series import gap_filled_series, latest_day
@@ -62,6 +63,13 @@ def test_a_sku_of_five_days_takes_on_the_shared_weekday_pattern(spark):
     assert min(friday_and_saturday) > 2 * max(monday_to_thursday) > 0
 
 
+def test_tasks_are_sized_by_the_filled_days_not_by_the_sales(spark, monkeypatch):
+    monkeypatch.setattr(pooled, "_DAYS_PER_TASK", 1000, raising=False)
+    days = series(spark, **{f"sku_{number}": {0: 1, 49: 1} for number in range(200)})
+    per_task = [count for _, count in rows(pooled._features(days).groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 200 * 50 and max(per_task) < 2000
+
+
 def test_an_overflow_in_training_is_reported(spark, caplog):
     predicted = pooled.pooled_holdout(series(spark, plain=[2] * 28, absurd={0: 1e200})).toPandas()
     assert np.isfinite(predicted["yhat"]).all()
