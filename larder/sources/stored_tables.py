@@ -146,11 +146,12 @@ class KeyedTable:
         contents.last_batch = batch
         self._write(rows, contents)
 
-    def append(self, rows: DataFrame, batch: int) -> None:
+    def append(self, rows: DataFrame, batch: int, is_arranged: bool = False) -> None:
         """Store rows with new keys, unless ``batch`` is already stored.
 
         Every eight equally old appends to a partition are folded into one, so its files stay few while a row
-        is rewritten only a logarithmic number of times.
+        is rewritten only a logarithmic number of times. ``is_arranged`` says that each task of ``rows`` holds
+        only a few partitions, so that they need no further shuffle.
         """
         contents, appends = self._contents(), {}
         if batch <= contents.last_batch:
@@ -162,9 +163,10 @@ class KeyedTable:
                 while [count for _, count in held[-run:]] == [appends[partition]] * run:
                     folded += [held.pop()[0] for _ in range(run)]
                     appends[partition] *= _APPENDS_PER_FOLD
-            rows = rows.unionByName(self._scan_folders(contents, folded))
+            rows, is_arranged = rows.unionByName(self._scan_folders(contents, folded)), is_arranged and not folded
         contents.last_batch = batch
-        self._write(rows, contents, appends)
+        self._put((_numbered if is_arranged else _balanced)(rows, contents.layout), contents, appends)
+        self._commit(contents)
 
     def superseded_folders(self) -> list[str]:
         """Folders that new reads no longer use. The table never deletes; a retention job may, between writes."""
@@ -197,8 +199,8 @@ class KeyedTable:
             del contents.partitions[partition]
         return stored
 
-    def _write(self, rows: DataFrame, contents: _Contents, appends: dict[str, int] | None = None) -> None:
-        self._put(_balanced(rows, contents.layout), contents, appends)
+    def _write(self, rows: DataFrame, contents: _Contents) -> None:
+        self._put(_balanced(rows, contents.layout), contents)
         self._commit(contents)
 
     def _put(self, numbered: DataFrame, contents: _Contents, appends: dict[str, int] | None = None) -> None:

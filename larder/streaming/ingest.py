@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.cells import read_date
 from larder.operators.cleaning import clean_sales, dropped_sales
+from larder.session import task_count
 from larder.sources.schemas import SALES
 from larder.sources.sinks import side_by_side
 from larder.sources.stored_tables import KeyedTable, by_period
@@ -15,6 +17,7 @@ from larder.sources.workspace import stage
 from larder.streaming.feed import FeedJob
 
 _LINE_COLUMNS = [name for name in SALES.names if name != "received_at"]
+_LINES_PER_TASK = 500_000
 
 
 class SalesIngest(FeedJob):
@@ -38,11 +41,14 @@ class SalesIngest(FeedJob):
         return feed
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        lines = _distinct_clean_lines(batch)
-        if self.table.exists():
-            lines = self._not_yet_stored(stage(lines))
+        raw = batch.select(_LINE_COLUMNS)
+        tasks = task_count(self.spark, raw.count(), _LINES_PER_TASK)
+        lines = _distinct_clean_lines(self._not_yet_stored(raw) if self.table.exists() else raw, tasks)
         dropped = dropped_sales(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        writes = [partial(self.table.append, lines, batch_id), partial(self._quarantine.append, dropped, batch_id)]
+        writes = [
+            partial(self.table.append, lines, batch_id, is_arranged=True),
+            partial(self._quarantine.append, dropped, batch_id),
+        ]
         side_by_side(batch.sparkSession, writes)
 
     def result(self) -> DataFrame:
@@ -52,15 +58,25 @@ class SalesIngest(FeedJob):
         """Every row with a bad date or quantity, with that ``finding`` and the ``batch_id`` it came in."""
         return self._quarantine.read()
 
-    def _not_yet_stored(self, lines: DataFrame) -> DataFrame:
-        """The stored copies are looked up first, so that a small batch has its days scanned but not shuffled."""
-        (days,) = lines.agg(F.collect_set("order_date")).first()
-        candidates = self.table.read_around(lines).filter(F.col("order_date").isin(days))
-        return lines.join(candidates.join(lines, "fingerprint", "left_semi"), "fingerprint", "left_anti")
+    def _not_yet_stored(self, raw: DataFrame) -> DataFrame:
+        """The stored copies are looked up first, by their keys alone.
 
+        So a small batch has its days scanned but not shuffled, and a batch with few copies is not shuffled either.
+        """
+        keys = stage(raw.select(read_date("order_date").alias("order_date"), _fingerprint())).dropna()
+        (days,) = keys.agg(F.collect_set("order_date")).first()
+        candidates = self.table.read_around(keys).filter(F.col("order_date").isin(days))
+        copies = stage(candidates.select("fingerprint").join(keys, "fingerprint", "left_semi"))
+        return raw.select("*", _fingerprint()).join(copies, "fingerprint", "left_anti").select(_LINE_COLUMNS)
 
-def _distinct_clean_lines(raw: DataFrame) -> DataFrame:
+
+def _fingerprint() -> Column:
     # 128 bits. The hash skips nulls, so it is also told which cells those are.
     cells = [*_LINE_COLUMNS, *(F.isnull(name) for name in _LINE_COLUMNS)]
-    fingerprint = F.struct([F.xxhash64(F.lit(half), *cells).alias(half) for half in ("high", "low")])
-    return clean_sales(raw.select(_LINE_COLUMNS).distinct().withColumn("fingerprint", fingerprint))
+    return F.struct([F.xxhash64(F.lit(half), *cells).alias(half) for half in ("high", "low")]).alias("fingerprint")
+
+
+def _distinct_clean_lines(raw: DataFrame, tasks: int) -> DataFrame:
+    """One shuffle both brings copies together and gives each task a stretch of days, or part of a busy one."""
+    by_day = raw.withColumn("_day", read_date("order_date")).repartitionByRange(tasks, "_day", *_LINE_COLUMNS)
+    return clean_sales(by_day.distinct().select(*_LINE_COLUMNS, _fingerprint()))

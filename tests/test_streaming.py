@@ -13,7 +13,18 @@ from larder.streaming.feed import read_feed
 from larder.streaming.ingest import SalesIngest
 from larder.streaming.totals import DailySeries, DraftOrder, HourlySales, QualityMonitor
 from larder.streaming.usage import OveruseAlerts, SlidingUsage
-from tests.builders import day, line, month_number, noon, partitions_read, raw_sales, recipes, rows, write_parquet
+from tests.builders import (
+    day,
+    line,
+    month_number,
+    noon,
+    partitions_read,
+    plans_written,
+    raw_sales,
+    recipes,
+    rows,
+    write_parquet,
+)
 from tests.expected import assert_matches_statement
 
 
@@ -100,6 +111,15 @@ def test_ingest_drops_only_true_copies_and_quarantines_each_row_once(spark, till
     assert rows(job.quarantine(), "finding", "batch_id") == [("bad_date", 1), ("bad_quantity", 0)]
 
 
+def test_ingest_shuffles_the_lines_of_a_batch_once(spark, till, folder):
+    job = SalesIngest(spark, folder)
+    with plans_written() as plans:
+        job.catch_up(till.deliver([line(on=on) for on in (0, 40, 0)]))
+        result = job.catch_up(till.deliver([line(on=on) for on in (40, 80, 80)]))
+    assert rows(result, "order_date") == [(day(0),), (day(40),), (day(80),)]
+    assert [plan.count("- Exchange ") for plan in plans["clean_sales"]] == [1, 1]
+
+
 def test_an_hour_closes_exactly_48_hours_after_each_sale(spark, till, folder):
     arrivals = [noon(-1), noon(2), datetime(2024, 1, 3, 12, 0, 0, 1)]
     feed = till.deliver([*(line(received_at=at, total_price="4") for at in arrivals), line(order_time="noon")])
