@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ _CELL_READERS = (
     (read_hour, ("order_time",)),
     (read_number, ("quantity", "unit_price", "total_price", GRAMS)),
 )
+# Values of these types are equal exactly when their texts are, and take less room as they are.
+_COMPARED_AS_STORED = ("int", "bigint", "date", "timestamp_ntz")
 
 
 def _count(rows: Column, where: Column) -> Column:
@@ -126,31 +130,29 @@ def table_shape(raw: DataFrame, table_name: str) -> DataFrame:
 
 
 def column_profile(raw: DataFrame, table_name: str) -> DataFrame:
-    """Null, blank, distinct and unreadable cells of every column, exactly and in one scan.
+    """Null, blank, distinct and unreadable cells of every column, exactly.
 
-    Equal cells are counted together first, so each distinct value is shuffled and parsed only once.
+    Equal cells are counted together first, so each distinct value is shuffled and parsed only once. Each column
+    is scanned on its own, so that a task holds the distinct values of one column and not those of all.
     """
-    column, value, cells = F.col("column_name"), F.col("value"), F.col("cells")
-    as_text = raw.select([F.col(name).cast("string") for name in raw.columns])
-    values = as_text.unpivot([], raw.columns, "column_name", "value")
-    counted = values.groupBy(column, value).agg(F.count("*").alias("cells"))
-    # A column is listed even when the table has no rows.
-    listed = raw.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(raw.columns)).alias("column_name"))
-    unreadable = F.coalesce(
-        *(
-            F.when(column.isin(*names), value.isNotNull() & read("value").isNull())
-            for read, names in _CELL_READERS
-        )
-    )
+    profiles = (_profile(raw, name, kind) for name, kind in raw.dtypes)
+    return reduce(DataFrame.union, profiles).select(F.lit(table_name).alias("table_name"), "*")
+
+
+def _profile(raw: DataFrame, name: str, kind: str) -> DataFrame:
+    value, cells, is_text = F.col("value"), F.col("cells"), kind not in _COMPARED_AS_STORED
+    values = raw.select((raw[name].cast("string") if is_text else raw[name]).alias("value"))
+    read = next((read for read, names in _CELL_READERS if name in names), None)
+    unreadable = _count(cells, value.isNotNull() & read("value").isNull()) if read else F.lit(None).cast("long")
     return (
-        counted.unionByName(listed, allowMissingColumns=True)
-        .withColumn("unreadable", unreadable)
-        .groupBy(F.lit(table_name).alias("table_name"), column)
+        values.groupBy(value)
+        .agg(F.count("*").alias("cells"))
         .agg(
+            F.lit(name).alias("column_name"),
             _count(cells, F.lit(True)).alias("n_rows"),
             _count(cells, value.isNull()).alias("n_null"),
-            _count(cells, trim_space("value") == "").alias("n_blank"),
+            _count(cells, trim_space("value") == "" if is_text else F.lit(False)).alias("n_blank"),
             F.count(value).alias("n_distinct"),
-            F.when(F.count("unreadable") > 0, _count(cells, F.col("unreadable"))).alias("n_unreadable"),
+            unreadable.alias("n_unreadable"),
         )
     )

@@ -9,12 +9,12 @@ from larder.cli import QUERIES
 from larder.operators.amendments import winning_amendments
 from larder.operators.cleaning import clean_sales
 from larder.operators.models import gather_histories
-from larder.operators.quality import repeated_lines
+from larder.operators.quality import column_profile, repeated_lines
 from larder.operators.series import daily_series
 from larder.queries.inputs import Inputs
 from larder.session import settings_unless_set
-from larder.sources.schemas import GRAMS, SKU
-from tests.builders import line, raw_sales, rows
+from larder.sources.schemas import GRAMS, SALES, SKU
+from tests.builders import line, raw_sales, rows, write_parquet
 
 
 @pytest.fixture
@@ -59,6 +59,17 @@ def test_lines_are_combined_before_they_are_shuffled_or_joined(spark, small_data
     assert not any("Join" in step for step in before_shuffle)
 
 
+def test_a_task_of_the_profile_holds_the_values_of_one_column(spark, plan_of, tmp_path):
+    lines = [line(line_id=1, order_id=None), line(line_id=2, quantity=" "), line(line_id=2)]
+    profile = column_profile(spark.read.parquet(write_parquet(tmp_path / "sales.parquet", lines, SALES)), "sales")
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(profile))
+    assert [re.findall(r"(\w+):", scan) for scan in scans] == [[name] for name in SALES.names]
+    counts = {name: counts for _, name, *counts in rows(profile)}
+    assert counts["line_id"] == [3, 0, 0, 2, None]
+    assert counts["order_id"] == [3, 1, 0, 1, None]
+    assert counts["quantity"] == [3, 0, 1, 2, 1]
+
+
 def can_split_a_hot_key(joined):
     """Spark splits a skewed join only if each side comes straight from a shuffle that was made for it."""
     node = joined._jdf.queryExecution().executedPlan().executedPlan()
