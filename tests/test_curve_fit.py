@@ -1,6 +1,9 @@
 """The demand model on synthetic series whose true shape is known."""
 
+from unittest import mock
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from larder.functions import curve_fit
@@ -93,3 +96,19 @@ def test_awkward_series_give_finite_curves(length, spacing):
         with np.errstate(all="raise", under="ignore"):
             curve = estimate_curve(np.arange(length) * spacing, y, 0.1)
         assert np.isfinite([curve["level"], curve["slope"], *curve["weekday_effects"]]).all()
+
+
+def test_series_share_the_solver_calls_but_get_the_curves_they_would_get_alone():
+    def fitted(amounts):
+        dates = pa.array([[day(2 * on) for on in range(len(y))] for y in amounts])
+        settings = pa.array([0.1] * len(amounts)), pa.array([0] * len(amounts))
+        with mock.patch.object(np.linalg, "solve", wraps=np.linalg.solve) as solve:
+            return curve_fit._fit_batch(dates, pa.array(amounts), *settings).to_pylist(), solve.call_count
+
+    noisy = np.random.default_rng(2).poisson(3, (60, 90)) + 1.0
+    amounts = [*noisy, np.full(90, 2.0), np.full(90, np.inf), noisy[0, :25], noisy[1, :25]]
+    together, calls = fitted(amounts)
+    alone = [fitted([y]) for y in amounts]
+    assert together == [fit for (fit,), _ in alone]
+    assert [row for row, fit in enumerate(together) if fit["fit_error"]] == [61]
+    assert calls < sum(count for _, count in alone) / 2
