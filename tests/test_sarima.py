@@ -4,9 +4,13 @@ import numpy as np
 import pytest
 
 from larder.functions.sarima import estimate_sarima
+from larder.operators.evaluation import cross_validate_models
+from larder.operators.models import gather_histories
+from larder.operators.series import latest_day
 from larder.plans.model_comparison import compare_models
+from larder.settings import Settings
 from larder.sources.schemas import SKU
-from tests.builders import day, rows, series
+from tests.builders import day, physical_plan, rows, series
 
 
 def simulate(shocks, carry, damping):
@@ -46,3 +50,22 @@ def test_comparison_sees_no_future_and_survives_a_failed_fit(spark, folder, capl
     assert "1 fit(s) failed" in caplog.text
     errors = spark.read.parquet(f"{folder}/errors_by_sku").filter(f"{SKU} = 'flat'")
     assert rows(errors, "held_out_days", "trend_rmse", "sarima_rmse") == [(28, 0, 0)]
+
+
+def test_unsold_days_are_filled_in_without_becoming_rows(spark):
+    days = series(spark, sparse={0: 2, 3: 1}, last={5: 4})
+    histories = gather_histories(days, Settings(fill_gaps=True))
+    assert rows(histories, SKU, "history.ds", "history.y", "history_days", "sale_days", "units", "last_day") == [
+        ("last", [day(5)], [4], 1, 1, 4, day(5)),
+        ("sparse", [day(on) for on in range(6)], [2, 0, 0, 1, 0, 0], 6, 2, 3, day(5)),
+    ]
+    assert "Generate" not in physical_plan(histories)
+
+
+def test_rows_that_wait_for_their_fits_do_not_hold_the_whole_history(spark):
+    days = series(spark, flat=[2] * 30)
+    compared = cross_validate_models(gather_histories(days, Settings(fill_gaps=True)), latest_day(days))
+    node = compared._jdf.queryExecution().sparkPlan()
+    while "Python" not in node.nodeName():
+        node = node.children().head()
+    assert "array<struct" not in node.children().head().schema().catalogString()
