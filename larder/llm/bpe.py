@@ -28,6 +28,8 @@ _ROLLING_BYTES = 16
 _ROLL = np.uint32(0x9E3779B1)
 # Longer chunks are always encoded in place, which bounds the table of shared ones.
 _SHARED_CHUNK_FACTOR = 4
+# Encoding and decoding a slice of text takes dozens of times its size.
+_SLICE_BYTES = 1 << 18
 
 
 def encode_documents(
@@ -53,7 +55,10 @@ def encode_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = _decoder(encoder.tokenizer) if with_decoded else None
-        for batch in text_slices(batches):
+        # A reused worker still holds the buffers that its earlier tasks have freed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        for batch in text_slices(batches, _SLICE_BYTES):
             token_ids = _encode_texts(batch["text"], encoder, shared.value, chunk_bytes)
             decoded = {"decoded": decode(token_ids)} if decode else {}
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids, **decoded})

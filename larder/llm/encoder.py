@@ -4,18 +4,24 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from larder.llm.arrays import offsets, portions, run_bounds
+from larder.llm.arrays import RabinKarp, offsets, portions, run_bounds
 
 _MAX_REMEMBERED_WORDS = 690_000
 _MAX_REMEMBERED_BYTES = 48
+# The most that the remembered words take up, and their ids likewise.
+_STORE_BYTES = 16 << 20
+_SLOT_BITS = 21
+_SLOT_MIXER = np.uint64(0xD6E8FEB86659FD93)
 _LIBRARY_CALL_BYTES = 1 << 13
 # Punctuation, digits, a contraction, accents and mixed white space: what a tokenizer might join across words.
 _PROBE = "One of the words.\n\nIt's  12 345,\r\n\t(café) ́x   end \n"
@@ -73,30 +79,73 @@ class WordEncoder:
 
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each word on its own, and each word's offset in them."""
-        remembered = self._shared.value[1]
+        state = self._shared.value[1]
+        if not state:
+            state["words"] = _RememberedWords()
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(remembered.get, distinct))
-        new = [index for index, ids in enumerate(packed) if ids is None]
-        if len(remembered) + len(new) > _MAX_REMEMBERED_WORDS:
-            # Frequent words come early, so the later half is the cheaper one to forget.
-            for _ in range(len(remembered) // 2):
-                remembered.popitem()
-        for index, ids in zip(new, self._ask_library(coded.dictionary.take(np.array(new, np.int64)))):
-            packed[index] = ids
-            if len(distinct[index]) <= _MAX_REMEMBERED_BYTES:
-                remembered[distinct[index]] = ids
-        data, bounds = utf8_buffer(pa.array(packed, pa.large_binary()).take(coded.indices))
+        packed = state["words"].look_up(coded.dictionary.cast(pa.large_binary()), self._ask_library)
+        data, bounds = utf8_buffer(packed.take(coded.indices))
         return data.view(np.int32), bounds // 4
 
-    def _ask_library(self, words: pa.Array) -> np.ndarray:
+    def _ask_library(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word."""
         token_bytes = self._shared.value[2]
         if token_bytes is None:
             ids, bounds = _encode_apart(self.tokenizer, words)
         else:
             ids, bounds = _encode_joined(self.tokenizer, words, token_bytes)
-        return segments(ids.view(np.uint8), 4 * bounds).to_numpy(zero_copy_only=False)
+        return segments(ids.view(np.uint8), 4 * bounds)
+
+
+class _RememberedWords:
+    """Words and their packed ids in arrays of fixed size. As Python objects they would take three times the memory.
+
+    A word's entry stands in the first free slot from its hash on. Entry 0 is the empty word and marks a free slot.
+    """
+
+    def __init__(self):
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._data = np.zeros((2, _STORE_BYTES), np.uint8)
+        self._bounds = np.zeros((2, _MAX_REMEMBERED_WORDS + 1), np.int64)
+        self._count = 1
+
+    def look_up(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The packed ids of distinct ``words``. ``encode`` is asked for those that are not remembered."""
+        known_words, known_ids = map(segments, self._data, self._bounds[:, : self._count + 1])
+        data, bounds = utf8_buffer(words)
+        hashes = RabinKarp(np.append(data, np.uint8(0))).hashes(bounds[:-1], np.diff(bounds)).view(np.uint64)
+        slots = (hashes * _SLOT_MIXER >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+        searching = np.arange(len(words))
+        while len(searching):
+            entries = self._slots[slots[searching]]
+            differs = pc.not_equal(known_words.take(entries), words.take(searching)).to_numpy(zero_copy_only=False)
+            searching = searching[differs & (entries > 0)]
+            slots[searching] = (slots[searching] + 1) % len(self._slots)
+        entries = self._slots[slots]
+        new, packed = np.flatnonzero(entries == 0), known_ids.take(entries)
+        if not len(new):
+            return packed
+        new_ids = encode(words.take(new))
+        short = np.flatnonzero(np.diff(bounds)[new] <= _MAX_REMEMBERED_BYTES)
+        # Of several words that reach the same free slot, the others get theirs when they next occur.
+        kept = np.sort(short[np.unique(slots[new[short]], return_index=True)[1]])
+        self._add(slots[new[kept]], words.take(new[kept]), new_ids.take(kept))
+        sources = np.arange(len(words))
+        sources[new] = len(words) + np.arange(len(new))
+        return pa.concat_arrays([packed, new_ids]).take(sources)
+
+    def _add(self, slots: np.ndarray, words: pa.Array, ids: pa.Array) -> None:
+        first, stop = self._count, self._count + len(slots)
+        columns, used = [utf8_buffer(words), utf8_buffer(ids)], self._bounds[:, first].copy()
+        if stop > _MAX_REMEMBERED_WORDS or (used + [len(data) for data, _ in columns]).max() > _STORE_BYTES:
+            # Frequent words come early, so the later half is the cheaper one to forget.
+            self._count = max(first // 2, 1)
+            self._slots[self._slots >= self._count] = 0
+            return
+        for column, (data, bounds) in enumerate(columns):
+            self._data[column, used[column] : used[column] + len(data)] = data
+            self._bounds[column, first : stop + 1] = used[column] + bounds
+        self._slots[slots], self._count = np.arange(first, stop), stop
 
 
 def _encode_apart(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

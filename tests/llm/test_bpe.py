@@ -1,4 +1,5 @@
 import random
+import sys
 
 import pyarrow as pa
 import pytest
@@ -6,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
+from larder.llm import encoder as encoder_module
 from larder.llm.arrays import lists
 from larder.llm.bpe import decode_documents, encode_documents, shared_chunks
 from larder.llm.encoder import WordEncoder, tokenizer_file, utf8_buffer
@@ -46,6 +48,25 @@ def test_encoding_word_by_word_equals_the_library(encoder, texts):
     assert lists(bounds, ids).to_pylist() == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_remembered_words_are_not_kept_as_python_objects(encoder):
+    words = pa.array([f" word{number}" for number in range(20_000)], pa.large_binary())
+    encoder.encode_words(words[:100])
+    before = sys.getallocatedblocks()
+    encoder.encode_words(words)
+    assert sys.getallocatedblocks() - before < len(words) / 10
+
+
+@pytest.mark.parametrize("store_bytes", [300, 10_000])
+def test_colliding_and_forgotten_words_keep_their_ids(spark, path, monkeypatch, store_bytes):
+    for name, value in {"_SLOT_BITS": 6, "_MAX_REMEMBERED_WORDS": 50, "_STORE_BYTES": store_bytes}.items():
+        monkeypatch.setattr(encoder_module, name, value)
+    small, rng = WordEncoder(spark, path), random.Random(4)
+    for _ in range(200):
+        content = " ".join(f"w{rng.randrange(150)}" for _ in range(rng.randrange(40)))
+        ids, _ = small.encode(*utf8_buffer(pa.array([content])))
+        assert ids.tolist() == small.tokenizer.encode(content, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize(("chunk_bytes", "max_shared_chunks"), [(3, 50), (256, 1000)])
 def test_repaired_chunks_equal_the_library(spark, path, chunk_bytes, max_shared_chunks):
     rows = tricky_rows()
