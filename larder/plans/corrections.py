@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from larder.operators.amendments import is_counted, series_changes, upserted_lines, winning_amendments
 from larder.operators.cleaning import clean_sales
 from larder.operators.series import daily_series, sku_days
+from larder.session import settings_unless_set
 from larder.sources.schemas import AMENDMENTS, SKU
 from larder.sources.sinks import side_by_side
 from larder.sources.stored_tables import KeyedTable, by_id_range, by_period
@@ -23,6 +24,15 @@ from larder.sources.workspace import materialize, stage
 _SKU_DAY = [SKU, "ds"]
 _LINE_DAY = ["line_id", *_SKU_DAY]
 
+# To write partitions, a task sorts all its rows, which take over ten times their stored size. With a file open
+# for each partition it passes them straight through instead. Small tasks keep the open files few, and a task
+# that still meets too many partitions sorts the rest of its rows.
+_STREAMED_WRITES = {
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+}
+
 
 class AmendmentLog:
     """What is kept of the amendments: each batch's winner per line, and those of unknown kind in quarantine.
@@ -54,9 +64,13 @@ class AmendmentLog:
 
 
 class StoredSales:
-    """A copy of the raw sales that takes corrections. ``amended`` marks the rows that came from one."""
+    """A copy of the raw sales that takes corrections. ``amended`` marks the rows that came from one.
+
+    It changes its session's settings while it writes, so give jobs that run beside it a session of their own.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.table = KeyedTable(spark, f"{folder}/sales", ["line_id"])
         self.log = AmendmentLog(spark, f"{folder}/amendments")
 
@@ -65,12 +79,14 @@ class StoredSales:
         if not self.table.exists():
             id_ranges = id_ranges or by_id_range(raw_sales, "line_id")
             self.log.start(id_ranges)
-            self.table.replace(raw_sales.withColumn("amended", F.lit(False)), id_ranges)
+            with settings_unless_set(self.spark, _STREAMED_WRITES):
+                self.table.replace(raw_sales.withColumn("amended", F.lit(False)), id_ranges)
 
     def merge(self, amendments: DataFrame) -> None:
         """Replace all rows of each amended line by its winning upsert, or by nothing if a void wins."""
         winners = winning_amendments(self.log.record(amendments))
-        self.table.merge(upserted_lines(winners).withColumn("amended", F.lit(True)), clear=winners)
+        with settings_unless_set(self.spark, _STREAMED_WRITES):
+            self.table.merge(upserted_lines(winners).withColumn("amended", F.lit(True)), clear=winners)
 
 
 class StoredSeries:

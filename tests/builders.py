@@ -2,6 +2,7 @@
 
 import csv
 import re
+import uuid
 from collections import Counter, defaultdict
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
@@ -158,14 +159,21 @@ def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def partitioned_write_plan(table):
+    """Like ``physical_plan``, but with the steps that Spark adds in order to write a folder per partition."""
+    spark, name = table.sparkSession, f"planned_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TABLE {name} ({table.schema.toDDL()}) USING parquet PARTITIONED BY (_part)")
+    return spark.sql(f"EXPLAIN INSERT INTO {name} SELECT * FROM {{table}}", table=table).first().plan
+
+
 @contextmanager
-def plans_written():
+def plans_written(plan_of=physical_plan):
     """Collects the physical plan of every write to a stored table, by the name of the table."""
     found, write = defaultdict(list), DataFrameWriter.parquet
 
     def recorded(writer, path, **options):
         for name in re.findall(r"(\w+)/rows/\d+-", path):
-            found[name].append(physical_plan(writer._df))
+            found[name].append(plan_of(writer._df))
         return write(writer, path, **options)
 
     with mock.patch.object(DataFrameWriter, "parquet", recorded):

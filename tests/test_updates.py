@@ -30,8 +30,10 @@ from tests.builders import (
     lookup,
     month_number,
     noon,
+    partitioned_write_plan,
     partitions_read,
     physical_plan,
+    plans_written,
     raw_sales,
     recipes,
     rows,
@@ -125,6 +127,26 @@ def test_a_correction_rewrites_only_the_range_of_its_line(spark, folder):
     assert "Exchange" not in physical_plan(stored.table.read())
 
 
+def test_sales_are_copied_and_merged_without_being_sorted(spark, folder):
+    stored, settings = StoredSales(spark, folder), spark.conf.getAll
+    with plans_written(partitioned_write_plan) as plans:
+        stored.start_from(raw_sales(spark, LINES), "line_id div 2")
+        stored.merge(messages(spark, AMENDMENTS))
+    assert [("WriteFiles" in plan, "- Sort " in plan) for plan in plans["sales"]] == [(True, False)] * 2
+    assert spark.conf.getAll == settings
+
+
+def test_odd_rows_stay_when_a_task_meets_more_ranges_than_it_keeps_open(spark, folder):
+    # Made up for the test: ids out of order and twice over, a line without an id, and one without any cell.
+    lines = [line(line_id=number * 7 % 40) for number in range(80)] + [line(line_id=None), {"line_id": 40}]
+    raw, stored = raw_sales(spark, lines).coalesce(1), StoredSales(spark, folder)
+    stored.start_from(raw, "line_id div 2")
+    stored.merge(messages(spark, []))
+    assert_same_rows(stored.table.read(), raw)
+    stored.merge(messages(spark, [amendment(odd, line_id=odd, at=1, kind="void") for odd in range(1, 42, 2)]))
+    assert_same_rows(stored.table.read(), raw.filter("line_id IS NULL OR line_id % 2 = 0"))
+
+
 def test_an_old_and_a_new_correction_leave_the_months_between_alone(spark, folder):
     stored = StoredSeries(spark, folder)
     stored.start_from(raw_sales(spark, [line("a", on, line_id=on) for on in range(150)]), "line_id div 50")
