@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.cells import read_date
@@ -18,6 +21,8 @@ from larder.streaming.feed import FeedJob
 
 _LINE_COLUMNS = [name for name in SALES.names if name != "received_at"]
 _LINES_PER_TASK = 500_000
+# More days than there are in all the years that ``read_date`` accepts.
+_MAX_DAYS = 250_000
 
 
 class SalesIngest(FeedJob):
@@ -41,10 +46,10 @@ class SalesIngest(FeedJob):
         return feed
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        dropped, lines_per_day = _dropped_and_counted(batch)
+        dropped = dropped.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         raw = batch.select(_LINE_COLUMNS)
-        tasks = task_count(self.spark, raw.count(), _LINES_PER_TASK)
-        lines = _distinct_clean_lines(self._not_yet_stored(raw) if self.table.exists() else raw, tasks)
-        dropped = dropped_sales(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        lines = _distinct_clean_lines(self._not_yet_stored(raw) if self.table.exists() else raw, lines_per_day)
         writes = [
             partial(self.table.append, lines, batch_id, is_arranged=True),
             partial(self._quarantine.append, dropped, batch_id),
@@ -76,7 +81,43 @@ def _fingerprint() -> Column:
     return F.struct([F.xxhash64(F.lit(half), *cells).alias(half) for half in ("high", "low")]).alias("fingerprint")
 
 
-def _distinct_clean_lines(raw: DataFrame, tasks: int) -> DataFrame:
-    """One shuffle both brings copies together and gives each task a stretch of days, or part of a busy one."""
-    by_day = raw.withColumn("_day", read_date("order_date")).repartitionByRange(tasks, "_day", *_LINE_COLUMNS)
-    return clean_sales(by_day.distinct().select(*_LINE_COLUMNS, _fingerprint()))
+def _day_number() -> Column:
+    return F.unix_date(read_date("order_date"))
+
+
+def _dropped_and_counted(batch: DataFrame) -> tuple[DataFrame, dict[int | None, int]]:
+    """The rows that cleaning drops and the number of all rows per ``_day_number``, both from one scan.
+
+    An observation cannot group, but a list of the most frequent days with room for every day comes to the same.
+    """
+    counted, room = Observation(), F.lit(_MAX_DAYS)
+    per_day = F.call_function("approx_top_k", F.col("_day"), room, room).alias("per_day")
+    observed = batch.withColumn("_day", _day_number()).observe(counted, per_day).drop("_day")
+    dropped = stage(dropped_sales(observed))
+    return dropped, dict(counted.get["per_day"])
+
+
+def _dealt_by_day(raw: DataFrame, lines_per_day: Mapping[int | None, int]) -> DataFrame:
+    """Give each ``_task`` equally many lines: a stretch of days, or part of a busy one. Copies get the same task.
+
+    The days are laid end to end, and a line's hash is its place within its day. Lines without a day go anywhere.
+    """
+    spark, days = raw.sparkSession, sorted(lines_per_day.keys() - {None})
+    tasks = task_count(spark, sum(lines_per_day.values()), _LINES_PER_TASK)
+    sizes = [lines_per_day[day] for day in days]
+    *starts, end = accumulate(sizes, initial=0)
+    calendar = pa.table({"_day": days, "_start": starts, "_size": sizes})
+    calendar = spark.createDataFrame(calendar, "_day int, _start bigint, _size bigint")
+
+    places = F.lit(max(end, 1))
+    place = F.coalesce("_start", F.lit(0)) + F.pmod(F.xxhash64(*_LINE_COLUMNS), F.coalesce("_size", places))
+    return (
+        raw.join(F.broadcast(calendar), _day_number() == F.col("_day"), "left")
+        .select(*_LINE_COLUMNS, (place * tasks / places).cast("int").alias("_task"))
+        .repartitionById(tasks, "_task")
+    )
+
+
+def _distinct_clean_lines(raw: DataFrame, lines_per_day: Mapping[int | None, int]) -> DataFrame:
+    """One shuffle both brings copies together and leaves each task only a few partitions to write."""
+    return clean_sales(_dealt_by_day(raw, lines_per_day).distinct().select(*_LINE_COLUMNS, _fingerprint()))

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from larder.queries.inputs import Inputs
 from larder.sources import schemas
+from larder.streaming import ingest
 from larder.streaming.feed import read_feed
 from larder.streaming.ingest import SalesIngest
 from larder.streaming.totals import DailySeries, DraftOrder, HourlySales, QualityMonitor
@@ -120,6 +121,32 @@ def test_ingest_shuffles_the_lines_of_a_batch_once(spark, till, folder):
     assert [plan.count("- Exchange ") for plan in plans["clean_sales"]] == [1, 1]
 
 
+def test_ingest_reads_its_first_batch_only_twice(spark, till, folder, monkeypatch):
+    monkeypatch.setattr(ingest, "_LINES_PER_TASK", 10)
+    query = SalesIngest(spark, folder).start(till.deliver([line(on=on) for on in range(40)]))
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == 2 * 40
+
+
+def test_ingest_splits_a_busy_day_evenly_and_still_drops_its_copies(spark, till, folder, monkeypatch):
+    monkeypatch.setattr(ingest, "_LINES_PER_TASK", 200)
+    lines = [line(order_id=order) for order in range(400)] + [line(None, on, line_id=None) for on in range(1, 91)]
+    job = SalesIngest(spark, folder)
+    result = job.catch_up(till.deliver([*lines, line(order_date=None)] * 2))
+    assert result.count() == result.distinct().count() == len(lines)
+    assert rows(job.quarantine(), "finding") == [("bad_date",)] * 2
+    file_sizes = [pq.read_metadata(file).num_rows for file in result.inputFiles()]
+    assert len(file_sizes) <= 7 and max(file_sizes) <= 130
+
+
+@pytest.mark.parametrize("lines", [[], [{}, line(order_date="soon")]], ids=["empty", "undated"])
+def test_ingest_takes_a_batch_without_any_sale_day(spark, till, folder, lines):
+    job = SalesIngest(spark, folder)
+    assert rows(job.catch_up(till.deliver(lines))) == []
+    assert rows(job.catch_up(till.deliver([line()])), "order_date") == [(day(0),)]
+    assert rows(job.quarantine(), "finding", "batch_id") == [("bad_date", 0)] * len(lines)
+
+
 def test_an_hour_closes_exactly_48_hours_after_each_sale(spark, till, folder):
     arrivals = [noon(-1), noon(2), datetime(2024, 1, 3, 12, 0, 0, 1)]
     feed = till.deliver([*(line(received_at=at, total_price="4") for at in arrivals), line(order_time="noon")])
