@@ -129,16 +129,17 @@ class KeyedTable:
             self._put(merged, contents)
         self._commit(contents)
 
-    def add(self, amounts: DataFrame, batch: int, totals: Sequence[Column] = ()) -> None:
+    def add(self, amounts: DataFrame, batch: int, totals: Sequence[Column] = (), is_summed: bool = False) -> None:
         """Fold ``amounts`` into the stored row of each key with the aggregates ``totals``, by default sums.
 
         Adding is not repeatable the way an upsert is, so a ``batch`` that is already stored is skipped.
+        ``is_summed`` says that ``amounts`` have one row per key, so that they need no grouping of their own.
         """
         contents = self._contents()
         if batch <= contents.last_batch:
             return
         totals = totals or [decimal_sum(name).alias(name) for name in amounts.columns if name not in self.key]
-        rows = amounts.groupBy(self.key).agg(*totals)
+        rows = amounts if is_summed else amounts.groupBy(self.key).agg(*totals)
         if contents.partitions:
             rows = stage(rows)
             stored = self._take_out(contents, _partitions_of(rows, contents.layout))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.calendar import WEEK, date_range, week_end
@@ -63,7 +63,7 @@ class OveruseAlerts(_UsageJob):
     """Weeks in which an ingredient's use passed the week before plus the buffer.
 
     A late line changes its own week's use and the next week's limit, so it can add, move or withdraw
-    the alerts of those two weeks. Only they are worked out again.
+    the alerts of those two weeks. Only they are worked out again, for all ingredients.
     """
 
     def __init__(self, spark: SparkSession, folder: str, recipes: DataFrame, settings: Settings = DEFAULTS):
@@ -73,18 +73,25 @@ class OveruseAlerts(_UsageJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         added = materialize(daily_usage(daily_series(batch), self.recipes).drop("skus"))
-        self.usage.add(added, batch_id)
+        self.usage.add(added, batch_id, is_summed=True)
+        touched = materialize(added.select(week_end("ds").alias("week_end")).distinct())
 
         def weeks_around(before: int, after: int) -> DataFrame:
-            week = week_end("ds")
-            weeks = date_range(F.date_sub(week, before * WEEK), F.date_add(week, after * WEEK), WEEK)
-            return added.select("ingredient", F.explode(weeks).alias("week_end")).distinct()
+            weeks = date_range(F.date_sub("week_end", before * WEEK), F.date_add("week_end", after * WEEK), WEEK)
+            return touched.select(F.explode(weeks).alias("week_end"))
 
-        affected, needed, key = weeks_around(0, 1), weeks_around(1, 1), self.alerts.key
+        affected, needed = weeks_around(0, 1), weeks_around(1, 1)
         mondays_and_sundays = F.explode(F.array(F.date_sub("week_end", WEEK - 1), "week_end")).alias("ds")
         usage = self.usage.read_around(needed.select(mondays_and_sundays))
-        usage = usage.withColumn("week_end", week_end("ds")).join(needed, key, "left_semi")
-        self.alerts.merge(overuse_alerts(usage, self.settings).join(affected, key, "left_semi"), clear=affected)
+        usage = usage.withColumn("week_end", week_end("ds")).filter(_is_among(needed))
+        is_affected = _is_among(affected)
+        outdated = self.alerts.read_around(affected).filter(is_affected) if self.alerts.exists() else None
+        self.alerts.merge(overuse_alerts(usage, self.settings).filter(is_affected), clear=outdated)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
+
+
+def _is_among(weeks: DataFrame) -> Column:
+    """Whether a row's ``week_end`` is one of ``weeks``. The calendar bounds their number, so this needs no join."""
+    return F.col("week_end").isin({week for (week,) in weeks.collect()})

@@ -1,6 +1,7 @@
 """Streaming jobs give the batch answer, however the feed is cut and wherever a job is stopped."""
 
 import random
+import re
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -161,6 +162,30 @@ def test_late_lines_move_and_withdraw_an_alert(spark, till, folder):
     assert rows(job.catch_up(till.deliver([line("a", 3, 5)]))) == []
 
 
+def test_summed_usage_is_shuffled_once_to_be_stored_and_once_for_its_alerts(spark, till, folder):
+    job = OveruseAlerts(spark, folder, recipes(spark, [("a", "Salt", 10)]))
+    with plans_written() as plans:
+        alerts = job.catch_up(till.deliver([line("a", 0), line("a", 7, 2)]))
+    assert rows(alerts) == [("Salt", day(13), 11, day(7), 20)]
+    (usage_plan,), (alerts_plan,) = plans["daily_usage"], plans["alerts"]
+    assert re.findall(r"Exchange \w+\((\w+)", usage_plan) == ["_part"]
+    assert re.findall(r"Exchange \w+\((\w+)", alerts_plan) == ["_part", "ingredient"]
+    assert "Join" not in alerts_plan
+
+
+def test_a_batch_keeps_the_alerts_of_other_ingredients_and_weeks(spark, till, folder):
+    # Made up for the test: a doubled and an incomplete recipe row, repeated lines, and lines that use nothing.
+    menu = recipes(spark, [("a", "Salt", 5), ("a", "Salt", 5), ("a", None, 1), ("b", "Figs", 10)])
+    lines = [line(sku, on) for sku in "ab" for on, times in ((20, 1), (27, 2), (34, 4), (41, 8)) for _ in range(times)]
+    unused = [{}, line(None, 27, pizza_name=None), line("c", 27), line("a", 27, None)]
+    job = OveruseAlerts(spark, folder, menu)
+    assert rows(job.catch_up(till.deliver([]))) == []
+    alerts = [(name, day(on)) for name in ("Figs", "Salt") for on in (27, 34, 41)]
+    assert rows(job.catch_up(till.deliver(lines)), "ingredient", "week_end") == alerts
+    assert rows(job.catch_up(till.deliver(unused)), "ingredient", "week_end") == alerts
+    assert rows(job.catch_up(till.deliver([line("a", 28, 4)])), "ingredient", "week_end") == alerts[:-1]
+
+
 def test_sold_skus_without_a_recipe_are_reported(spark, till, folder, caplog):
     job = SlidingUsage(spark, folder, recipes(spark, [("a", "Salt", 10)]))
     usage = job.catch_up(till.deliver([line("a"), line("A", 0, 2), line("A", 1, 3)]))
