@@ -121,11 +121,11 @@ class KeyedTable:
         for partitions, changed, count in _in_groups(stage(changes), contents.layout):
             added, keys = changed.filter("_kept").drop("_kept"), changed.select(self.key)
             stored = self._take_out(contents, partitions)
+            others = stored.join(F.broadcast(keys) if count <= _BROADCAST_KEYS else keys, self.key, "left_anti")
             if count <= _BROADCAST_KEYS and len(stored.inputFiles()) < _MAX_FILES_PER_PARTITION * len(partitions):
-                others = stored.join(F.broadcast(keys), self.key, "left_anti")
                 merged = _balanced(added, contents.layout).unionByName(_numbered(others, contents.layout))
             else:
-                merged = _balanced(added.unionByName(stored.join(keys, self.key, "left_anti")), contents.layout)
+                merged = _balanced(added.unionByName(others), contents.layout)
             self._put(merged, contents)
         self._commit(contents)
 

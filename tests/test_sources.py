@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
+from larder.session import settings_unless_set
 from larder.sources import schemas, stored_tables, workspace
 from larder.sources.readers import in_batches, read_input
 from larder.sources.schemas import MissingColumnsError
@@ -103,6 +104,18 @@ def test_a_merge_shuffles_only_its_new_rows_and_keeps_files_few(spark, folder):
     assert rows(table.read()) == [("a", 1), *((f"a{number}", number) for number in range(6)), ("b", 2)]
 
 
+def test_a_merge_that_gathers_scattered_files_shuffles_their_rows_once(spark, folder, monkeypatch):
+    monkeypatch.setattr(stored_tables, "_MAX_FILES_PER_PARTITION", 1)
+    table = by_letter(spark, folder)
+    table.replace(pairs(spark, (None, 1), ("a", 1), ("a", 1), ("a0", None), ("a0", None)))
+    with settings_unless_set(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), plans_written() as plans:
+        table.merge(pairs(spark, ("a", 2)))
+    (plan,) = plans["output"]
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "SortMergeJoin" not in plan
+    assert rows(table.read()) == [(None, 1), ("a", 2), ("a0", None), ("a0", None)]
+
+
 def test_a_merge_beyond_one_broadcast_is_still_all_or_nothing(spark, folder, monkeypatch):
     monkeypatch.setattr(stored_tables, "_BROADCAST_KEYS", 2)
     table, before = by_letter(spark, folder), [("a1", 1), ("a4", 1), ("b1", 1), ("b2", 1), ("c", 1)]
